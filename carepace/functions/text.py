@@ -15,8 +15,13 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 
 
 def clean_text(column: str) -> Column:
-    """The text without white space at either end, or null if nothing else is left."""
-    return F.nullif(F.btrim(column, F.lit(WHITE_SPACE)), F.lit(""))
+    """The text without white space at either end, or null if nothing else is left.
+
+    Trimming by a character set is slow, so text that begins and ends with a visible ASCII character skips it.
+    """
+    text = F.col(column)
+    is_tidy = text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_tidy, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def clean_code(column: str) -> Column:

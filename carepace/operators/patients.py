@@ -87,6 +87,12 @@ def latest_snapshot(rows: DataFrame, time: str = "snapshot_ts") -> DataFrame:
     return latest_by(rows, ["patient_id"], newest_first([time], ties))
 
 
+def phone_validity(intake: DataFrame, vip: DataFrame) -> DataFrame:
+    """Just ``patient_id`` and ``is_valid_phone`` of the universe, for which the outcomes need not be read."""
+    checked = union_feeds(intake, vip).groupBy("patient_id")
+    return checked.agg(F.bool_or(is_valid_phone()).alias("is_valid_phone"))
+
+
 def unify_patients(snapshots: DataFrame, arrivals: DataFrame, flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join each patient's newest snapshot, newest arrival and outcome flags. Flags alone do not make a patient.
 

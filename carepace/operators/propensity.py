@@ -62,7 +62,7 @@ class BookingModel:
         if usable.isEmpty():
             return cls(0.0, dict.fromkeys(names, 0.0))
         features = VectorAssembler(inputCols=names, outputCol="features").transform(usable)
-        fitted = LogisticRegression(family="binomial", regParam=0.0, tol=1e-11, maxIter=200).fit(features)
+        fitted = LogisticRegression(family="binomial", regParam=0.0, tol=1e-8, maxIter=200).fit(features)
         return cls(fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist())))
 
     @classmethod

@@ -15,10 +15,13 @@ from carepace.operators.relational import upsert
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.feeds import Feeds
-from carepace.sources.warehouse import Warehouse, label_for
+from carepace.sources.warehouse import Warehouse, label_for, new_label
 
 LOOK_BACK = timedelta(days=7)
 
+# Begins the label of a universe with which the tables of newest rows are in step.
+_REFRESHABLE = "refreshable_"
+
 
 def build_silver(warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY) -> None:
     """Replace curated outcomes, the universe and the scores. A table already built from the same inputs is kept."""
@@ -57,33 +60,50 @@ def reconcile_late_outcomes(
     )
 
 
+def start_refreshing(warehouse: Warehouse, feeds: Feeds, run_date: date, policy: Policy = STANDARD_POLICY) -> None:
+    """Store the universe of these feeds, and the curated events and newest rows from which a refresh goes on."""
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[catalog.OUTCOMES].replace(outcomes.curate_outcomes(feeds.outcomes)),
+        lambda: _store_newest_rows(warehouse, feeds),
+    )
+    state = [warehouse[spec].read() for spec in (catalog.NEWEST_INTAKE, catalog.NEWEST_ARRIVALS, catalog.OUTCOMES)]
+    universe = patients.assemble_universe(*state, F.lit(run_date), policy)
+    warehouse[catalog.UNIVERSE].replace(universe, _REFRESHABLE + new_label())
+
+
 def refresh_universe(warehouse: Warehouse, new_rows: Feeds, run_date: date, policy: Policy = STANDARD_POLICY) -> None:
     """Bring the stored universe up to date from newly loaded rows, without reading the feeds' history again.
 
-    Besides the curated events it keeps each patient's newest snapshot and arrival, so the first refresh of a
-    warehouse must be given the whole feeds. Only the affected patients are worked out again; the others just grow
-    older. The universe is stored before the state it came from, so after a stop the same rows can simply be given again.
+    Only the affected patients are worked out again; the others just grow older. The universe is stored before the
+    state it came from, so after a stop the same rows can simply be given again. ``build_silver`` does not keep each
+    patient's newest rows, so the first refresh after it takes them from Bronze.
     """
     snapshots, arrivals = warehouse[catalog.NEWEST_INTAKE], warehouse[catalog.NEWEST_ARRIVALS]
     universe, curated = warehouse[catalog.UNIVERSE], warehouse[catalog.OUTCOMES].read()
+    if not universe.exists():
+        raise ValueError("there is no universe to refresh; use start_refreshing or build_silver first")
+    if not universe.labels()[-1].startswith(_REFRESHABLE):
+        _store_newest_rows(warehouse, warehouse.feeds())
+
     new_snapshots, new_arrivals, changes = run_together(
         warehouse.spark,
         lambda: materialize(patients.newest_intake(patients.clean_intake(new_rows.intake))),
         lambda: materialize(patients.newest_arrivals(patients.clean_arrivals(new_rows.vip))),
         lambda: materialize(outcomes.version_changes(curated, outcomes.clean_outcomes(new_rows.outcomes))),
     )
-    state = [
-        snapshots.read().unionByName(new_snapshots),
-        arrivals.read().unionByName(new_arrivals),
-        outcomes.suppressing_events(upsert(curated, outcomes.new_versions(changes), ["event_id"])),
-    ]
-    unaffected = universe.read()
-    if universe.exists():
-        affected = materialize(affected_patients(new_snapshots, new_arrivals, changes))
-        state = [rows_of(affected, rows) for rows in state]
-        unaffected = unaffected.join(affected, "patient_id", "left_anti")
+    affected = materialize(affected_patients(new_snapshots, new_arrivals, changes))
+    events = outcomes.suppressing_events(upsert(curated, outcomes.new_versions(changes), ["event_id"]))
+    rebuilt = patients.assemble_universe(
+        rows_of(affected, snapshots.read()).unionByName(new_snapshots),
+        rows_of(affected, arrivals.read()).unionByName(new_arrivals),
+        rows_of(affected, events.select("patient_id", "event_type").distinct()),
+        F.lit(run_date),
+        policy,
+    )
+    unaffected = universe.read().join(affected, "patient_id", "left_anti")
     aged = unaffected.withColumn("days_since_pcp_visit", days_since_visit(F.lit(run_date)))
-    universe.replace(aged.unionByName(patients.assemble_universe(*state, F.lit(run_date), policy)))
+    universe.replace(aged.unionByName(rebuilt), _REFRESHABLE + new_label())
 
     run_together(
         warehouse.spark,
@@ -93,6 +113,11 @@ def refresh_universe(warehouse: Warehouse, new_rows: Feeds, run_date: date, poli
     )
 
 
+def _store_newest_rows(warehouse: Warehouse, feeds: Feeds) -> None:
+    warehouse[catalog.NEWEST_INTAKE].replace(patients.newest_intake(patients.clean_intake(feeds.intake)))
+    warehouse[catalog.NEWEST_ARRIVALS].replace(patients.newest_arrivals(patients.clean_arrivals(feeds.vip)))
+
+
 def _store_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Rewrite the days that gain an event or lose one to a correction."""
     winners = outcomes.new_versions(changes)

@@ -99,7 +99,7 @@ def refresh_universe_incrementally(
     """Store the universe as of the last run, refresh it from the later rows alone, and mark the new patients."""
     data = Dataset(spark, data_dir)
     warehouse, feeds = data.working_copy(), data.feeds()
-    silver.refresh_universe(warehouse, feeds.loaded_by(last_run), utc_day(last_run))
+    silver.start_refreshing(warehouse, feeds.loaded_by(last_run), utc_day(last_run))
     earlier = warehouse[catalog.UNIVERSE].read().select("patient_id", F.lit(False).alias("is_new"))
     silver.refresh_universe(warehouse, feeds.loaded_after(last_run), utc_day(run_time))
     return warehouse[catalog.UNIVERSE].read().join(earlier, "patient_id", "left").fillna({"is_new": True})

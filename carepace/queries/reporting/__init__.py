@@ -8,8 +8,9 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from carepace.operators import outcomes
+from carepace.operators.patients import phone_validity
 from carepace.operators.relational import upsert
-from carepace.queries.defaults import scores_of, universe_of
+from carepace.queries.defaults import scores_of
 from carepace.reports import activity, audit, estimates, performance, protected
 from carepace.session import materialize
 from carepace.sources.dataset import Dataset
@@ -33,7 +34,8 @@ def weekly_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliverability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of bad vendor codes per campaign and day, by whether the patient's number is valid."""
     data = Dataset(spark, data_dir)
-    return activity.deliverability_report(outcomes.curate_outcomes(data.raw_outcomes()), universe_of(data))
+    phones = phone_validity(data.intake(), data.vip_arrivals())
+    return activity.deliverability_report(outcomes.curate_outcomes(data.raw_outcomes()), phones)
 
 
 def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

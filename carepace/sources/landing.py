@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from carepace.sources import catalog
 from carepace.sources.catalog import TEXT, TIME, TableSpec
+from carepace.sources.files import Folder
 
 REJECTED_LINE = "_rejected_line"
 
@@ -78,6 +79,15 @@ def read_feed_csv(spark: SparkSession, path: str, feed: LandedFeed) -> DataFrame
     return _with_origin(reader.csv(path, feed.record_schema, header=True, recursiveFileLookup=True))
 
 
+def read_landing_folder(spark: SparkSession, path: str) -> dict[LandedFeed, DataFrame]:
+    """The records of each feed that has a folder of its name under ``path``."""
+    present = Folder(spark, path).names()
+    feeds = [feed for feed in LANDED_FEEDS if feed.name in present]
+    if not feeds:
+        raise FileNotFoundError(f"{path} has none of the folders {', '.join(feed.name for feed in LANDED_FEEDS)}")
+    return {feed: read_feed_csv(spark, f"{path}/{feed.name}", feed) for feed in feeds}
+
+
 def stream_feed_csv(
     spark: SparkSession,
     path: str,

@@ -17,6 +17,7 @@ import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,11 +49,11 @@ class _Write(NamedTuple):
     @classmethod
     def parse(cls, folder: str) -> _Write:
         number, kind, label = folder.removeprefix("write=").split("-", 2)
-        return cls(int(number), kind, label)
+        return cls(int(number), kind, unquote(label))
 
     @property
     def folder(self) -> str:
-        return f"write={self.number:06d}-{self.kind}-{self.label}"
+        return f"write={self.number:06d}-{self.kind}-{quote(self.label, safe='')}"
 
 
 class Table:

@@ -68,7 +68,7 @@ def keep_eligibility(
         rebuilt = patients.assemble_universe(
             rows_of(affected, snapshots.read()),
             rows_of(affected, arrivals.read()),
-            _standing_events(rows_of(affected, suppressing_events(events.read()))),
+            rows_of(affected, _standing_events(suppressing_events(events.read()))),
             F.current_date(),
             policy,
         )
