@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carepace.functions.text import all_present
@@ -13,24 +13,22 @@ from carepace.operators.relational import latest_by, lookup
 HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 4_096
 
-# A hot key's history is cut into spans of 2**24 microseconds, about 17 seconds.
+# A hot key's history is cut into spans of 2**24 distinct times; for timestamps that is about 17 seconds.
 _SPAN_BITS = 24
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str) -> DataFrame:
     """Left-join each row to the latest version with the same ``key`` at or before the row's time.
 
-    Among versions of one instant the smallest wins, comparing their other columns in order with nulls last. Rows
-    and versions are merged into one timeline per key and the last version is carried forward, so no pairs are formed.
-    Apart from the key, the two sides must not share column names.
+    Times are timestamps or whole numbers. Among versions of one instant the smallest wins, comparing their other
+    columns in order with nulls last. Rows and versions are merged into one timeline per key and the last version is
+    carried forward, so no pairs are formed. Apart from the key, the two sides must not share column names.
     """
     fields = [column for column in versions.columns if column != key]
-    timeline = rows.select(key, F.col(row_time).alias("_time"), F.struct(*rows.columns).alias("_row")).unionByName(
-        versions.where(all_present(key, version_time)).select(
-            key, F.col(version_time).alias("_time"), F.struct(*fields).alias("_version")
-        ),
-        allowMissingColumns=True,
-    )
+    asked = rows.select(key, _ticks(rows, row_time), F.struct(*rows.columns).alias("_row"))
+    usable = versions.where(all_present(key, version_time))
+    given = usable.select(key, _ticks(versions, version_time), F.struct(*fields).alias("_version"))
+    timeline = asked.unionByName(given, allowMissingColumns=True)
     ties = [F.col("_version")[field] for field in fields]
 
     hot_keys = _hot_keys(timeline, key)
@@ -43,12 +41,17 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, ve
     return matched.select("_row.*", "_version.*")
 
 
+def _ticks(rows: DataFrame, time: str) -> Column:
+    is_timestamp = dict(rows.dtypes)[time] == "timestamp"
+    return (F.unix_micros(time) if is_timestamp else F.col(time).cast("long")).alias("_time")
+
+
 def _hot_keys(timeline: DataFrame, key: str) -> list:
     heavy = timeline.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
     return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def _last_version(window, end: int = Window.currentRow) -> Column:
+def _last_version(window: WindowSpec, end: int = Window.currentRow) -> Column:
     return F.last("_version", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, end))
 
 
@@ -62,7 +65,7 @@ def _match_by_key(timeline: DataFrame, key: str, ties: list[Column]) -> DataFram
 def _match_by_span(timeline: DataFrame, key: str, ties: list[Column]) -> DataFrame:
     """Resolve each distinct instant within its span of time, or else from the spans before; then join the rows back."""
     instants = latest_by(timeline.drop("_row"), [key, "_time"], [tie.asc_nulls_last() for tie in ties])
-    instants = instants.withColumn("_span", F.shiftright(F.unix_micros("_time"), _SPAN_BITS))
+    instants = instants.withColumn("_span", F.shiftright("_time", _SPAN_BITS))
 
     closing = F.max_by("_version", F.when(F.isnotnull("_version"), F.col("_time")))
     spans = instants.groupBy(key, "_span").agg(closing.alias("_version"))

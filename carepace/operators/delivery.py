@@ -49,7 +49,7 @@ def build_outbox(dispatches: DataFrame) -> DataFrame:
     payload = F.struct(
         "campaign_id", "patient_id", F.lit(CHANNEL).alias("channel"), F.lit(MESSAGE_TYPE).alias("message_type")
     )
-    return dispatches.where(is_planned()).select("dispatch_id", "week_num", payload.alias("payload"))
+    return dispatches.where(is_planned()).select("dispatch_id", "week_num", "dispatch_ts", payload.alias("payload"))
 
 
 def send_results(responses: DataFrame) -> DataFrame:

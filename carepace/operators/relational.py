@@ -45,6 +45,8 @@ def lookup(
     """
     if not match_nulls:
         table = table.where(all_present(*keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(all_present(*keys))
     renamed = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -45,7 +45,7 @@ def load_feed(warehouse: Warehouse, feed: LandedFeed, records: DataFrame) -> Non
     claims = warehouse[feed.loaded_files]
     for label in claims.labels()[-1:]:
         if any(label not in warehouse[spec].labels() for spec in (feed.table, feed.rejected_lines)):
-            claimed = lookup(records, claims.read_write(label), ["_source_file"], "left_semi")
+            claimed = lookup(records, claims.read_labelled(label), ["_source_file"], "left_semi")
             store_records(warehouse, feed, materialize(claimed), label)
 
     unseen = materialize(lookup(records, claims.read(), ["_source_file"], "left_anti"))

@@ -95,7 +95,7 @@ def _steps(
 def pending_messages(warehouse: Warehouse, run: CampaignRun) -> DataFrame:
     """The week's released messages whose ledger rows are still planned, each with its rank."""
     planned = warehouse[catalog.LEDGER].read().where(in_week(run) & is_planned())
-    messages = sending.read_outbox(warehouse).join(planned, ["dispatch_id", *DISPATCH_KEY])
+    messages = sending.read_outbox(warehouse, around=planned).join(planned, ["dispatch_id", *DISPATCH_KEY])
     return messages.select("dispatch_id", "campaign_id", "patient_id", "selected_rank", "channel", "message_type")
 
 

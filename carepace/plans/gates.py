@@ -88,10 +88,10 @@ def _evaluate(
         checks = make_checks()
         found = all_violations(checks).withColumns({"layer": F.lit(layer), "checked_at": instant(run_time)})
         violations.append(found, label)
-        counts = dict(violations.read_write(label).groupBy("rule").count().collect())
+        counts = dict(violations.read_labelled(label).groupBy("rule").count().collect())
         rows = [
             (layer, run_time, rule, severity, counts.get(rule, 0), severity == Severity.HALT and rule in counts)
             for rule, severity, _ in checks
         ]
         findings.append(inline_table(warehouse.spark, rows, catalog.FINDINGS.schema), label)
-    return Verdict(findings.read_write(label).drop("layer", "checked_at"), violations.read_write(label))
+    return Verdict(findings.read_labelled(label).drop("layer", "checked_at"), violations.read_labelled(label))

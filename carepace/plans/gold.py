@@ -63,8 +63,9 @@ def _merge(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
         table.replace(upsert(stored, source, keys))
         return
     changed = materialize(source.select(stored.columns).subtract(stored))
+    if changed.isEmpty():
+        return
     if table.spec.day_of:
-        outdated = stored.join(changed, list(keys), "left_semi")
-        table.rewrite_days(changed.unionByName(outdated), lambda rows: upsert(rows, changed, keys))
-    elif not changed.isEmpty():
+        table.rewrite_days(stored.join(changed, list(keys), "left_semi"), lambda rows: upsert(rows, changed, keys))
+    else:
         table.replace(upsert(stored, changed, keys))

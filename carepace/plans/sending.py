@@ -79,14 +79,16 @@ def release_due_messages(warehouse: Warehouse, day: date, policy: Policy = STAND
 
 def release_messages(warehouse: Warehouse, cleared: DataFrame) -> None:
     """Add a message to the outbox for each planned row that has passed the final gate and has no message yet."""
-    unsent = cleared.join(read_outbox(warehouse), DISPATCH_KEY, "left_anti")
+    planned = cleared.where(is_planned())
+    unsent = planned.join(read_outbox(warehouse, around=planned), DISPATCH_KEY, "left_anti")
     warehouse[catalog.OUTBOX].append(delivery.build_outbox(unsent))
 
 
-def read_outbox(warehouse: Warehouse) -> DataFrame:
-    """Every message released so far, with its payload unpacked."""
-    messages = warehouse[catalog.OUTBOX].read().select("dispatch_id", "week_num", "payload.*")
-    return messages.select("dispatch_id", *DISPATCH_KEY, "channel", "message_type")
+def read_outbox(warehouse: Warehouse, around: DataFrame | None = None) -> DataFrame:
+    """The released messages with their payloads unpacked: all, or those of the dispatch days of the rows ``around``."""
+    outbox = warehouse[catalog.OUTBOX]
+    stored = outbox.read() if around is None else outbox.read_days_of(around)
+    return stored.select("*", "payload.*").select("dispatch_id", *DISPATCH_KEY, "channel", "message_type")
 
 
 def _send_time_view(universe: DataFrame, policy: Policy) -> DataFrame:
@@ -108,7 +110,7 @@ def _answered(draft: LedgerDraft, responses: DataFrame) -> LedgerDraft:
 
 
 def _store(warehouse: Warehouse, draft: LedgerDraft) -> LedgerDraft:
-    """Put the working set in place of the stored planned rows. Days without either are not rewritten."""
-    working = draft.working.select(catalog.LEDGER.columns)
-    warehouse[catalog.LEDGER].rewrite_days(working, lambda stored: stored.where(~is_planned()).unionByName(working))
+    """Put the working set in place of the stored planned rows. Days that had none are not rewritten."""
+    ledger, working = warehouse[catalog.LEDGER], draft.working.select(catalog.LEDGER.columns)
+    ledger.rewrite_days(draft.working.where("added_in = 0"), lambda stored: stored.where(~is_planned()).union(working))
     return draft

@@ -119,6 +119,7 @@ def _store_newest_rows(warehouse: Warehouse, feeds: Feeds) -> None:
 
 
 def _store_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Rewrite the days that gain an event or lose one to a correction."""
-    winners = outcomes.new_versions(changes)
-    warehouse[catalog.OUTCOMES].rewrite_days(changes, lambda stored: upsert(stored, winners, ["event_id"]))
+    """Add the new versions, rewriting only the days that lose an event to a correction."""
+    if not changes.isEmpty():
+        winners, losers = outcomes.new_versions(changes), changes.where(F.col("sign") == -1)
+        warehouse[catalog.OUTCOMES].rewrite_days(losers, lambda stored: upsert(stored, winners, ["event_id"]))

@@ -13,47 +13,47 @@ from carepace.sources import catalog, landing
 from carepace.sources.dataset import Dataset
 
 
-def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all landed files into Bronze; per feed and event day, count the stored rows, the new ones and patients."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = data.working_copy(*catalog.BRONZE)
     bronze.load_bronze(warehouse, data.landed_records())
     return feed_reports.load_summary(warehouse.feeds())
 
 
-def land_intake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_intake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed intake files into an empty Bronze table and return its rows."""
-    return _land(Dataset(spark, data_dir), landing.INTAKE_FILES)
+    return _land(Dataset(spark, sf_dir), landing.INTAKE_FILES)
 
 
-def land_vip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_vip_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed priority-arrival files into an empty Bronze table and return its rows."""
-    return _land(Dataset(spark, data_dir), landing.VIP_FILES)
+    return _land(Dataset(spark, sf_dir), landing.VIP_FILES)
 
 
-def land_outcome_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_outcome_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed outcome files into an empty Bronze table and return its rows."""
-    return _land(Dataset(spark, data_dir), landing.OUTCOME_FILES)
+    return _land(Dataset(spark, sf_dir), landing.OUTCOME_FILES)
 
 
-def rejected_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The landed lines that a load would quarantine, to send back to whoever wrote the files."""
     rejected = [
         landing.rejected_lines(records).select(F.lit(feed.name).alias("feed"), "*")
-        for feed, records in Dataset(spark, data_dir).landed_records().items()
+        for feed, records in Dataset(spark, sf_dir).landed_records().items()
     ]
     return reduce(DataFrame.union, rejected)
 
 
-def validate_intake_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_intake_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge each intake row's payload, quarantine the malformed and incomplete ones, and return every verdict."""
-    screened = bronze.screen_payloads(Dataset(spark, data_dir).working_copy(catalog.INTAKE))
+    screened = bronze.screen_payloads(Dataset(spark, sf_dir).working_copy(catalog.INTAKE))
     return screened.select("patient_id", "intake_ts", "_ingested_at", "verdict", "bad_fields")
 
 
-def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feed and load day: the rows, those more than a day late, the worst lag and the gap since the last load."""
-    return feed_reports.feed_freshness(Dataset(spark, data_dir).feeds())
+    return feed_reports.feed_freshness(Dataset(spark, sf_dir).feeds())
 
 
 def _land(data: Dataset, feed: landing.LandedFeed) -> DataFrame:

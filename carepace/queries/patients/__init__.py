@@ -18,74 +18,74 @@ from carepace.sources.dataset import Dataset
 from carepace.sources.warehouse import Warehouse
 
 
-def clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every valid delivery of every event, normalized: the versions among which curation chooses."""
-    return outcomes.clean_outcomes(Dataset(spark, data_dir).raw_outcomes())
+    return outcomes.clean_outcomes(Dataset(spark, sf_dir).raw_outcomes())
 
 
-def curate_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return the last delivered valid version of each event."""
-    return _stored(catalog.OUTCOMES, outcomes.curate_outcomes(Dataset(spark, data_dir).raw_outcomes()))
+    return _stored(catalog.OUTCOMES, outcomes.curate_outcomes(Dataset(spark, sf_dir).raw_outcomes()))
 
 
-def appointment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def appointment_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The curated bookings, moves and cancellations, as they would be merged into the appointment facts."""
-    return outcomes.appointment_events(outcomes.curate_outcomes(Dataset(spark, data_dir).raw_outcomes()))
+    return outcomes.appointment_events(outcomes.curate_outcomes(Dataset(spark, sf_dir).raw_outcomes()))
 
 
-def outcome_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every patient with events, whether they have ever opted out or booked."""
-    return outcomes.outcome_flags(outcomes.curate_events(Dataset(spark, data_dir).raw_outcomes()))
+    return outcomes.outcome_flags(outcomes.curate_events(Dataset(spark, sf_dir).raw_outcomes()))
 
 
-def latest_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_intake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each patient's current intake snapshot."""
-    return patients.latest_intake(Dataset(spark, data_dir).intake())
+    return patients.latest_intake(Dataset(spark, sf_dir).intake())
 
 
-def latest_vip_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_vip_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each patient's most recent priority arrival."""
-    return patients.latest_vip(Dataset(spark, data_dir).vip_arrivals())
+    return patients.latest_vip(Dataset(spark, sf_dir).vip_arrivals())
 
 
-def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def union_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What intake and arrivals each say about a patient now, one above the other, before they are reconciled."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return patients.union_feeds(data.intake(), data.vip_arrivals())
 
 
-def patient_universe(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def patient_universe(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store and return one current row per patient, with whether the patient may be contacted."""
-    return _stored(catalog.UNIVERSE, universe_of(Dataset(spark, data_dir), run_time))
+    return _stored(catalog.UNIVERSE, universe_of(Dataset(spark, sf_dir), run_time))
 
 
-def patient_priority_scores(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def patient_priority_scores(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store and return every patient's tier rank and weighted score."""
-    return _stored(catalog.SCORES, scores_of(Dataset(spark, data_dir), run_time))
+    return _stored(catalog.SCORES, scores_of(Dataset(spark, sf_dir), run_time))
 
 
-def silver_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_build(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build the three Silver tables, and read back each patient's standing, score and number of events."""
-    warehouse = Dataset(spark, data_dir).working_copy(*catalog.BRONZE)
+    warehouse = Dataset(spark, sf_dir).working_copy(*catalog.BRONZE)
     silver.build_silver(warehouse, run_time)
     return population.patient_overview(*(warehouse[spec].read() for spec in catalog.SILVER))
 
 
-def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligibility_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many patients may be contacted, and how many are held back for each reason."""
-    return population.eligibility_funnel(universe_of(Dataset(spark, data_dir)))
+    return population.eligibility_funnel(universe_of(Dataset(spark, sf_dir)))
 
 
-def eligibility_changes(spark: SparkSession, data_dir: str, since: datetime = LAUNCH_TIME) -> DataFrame:
+def eligibility_changes(spark: SparkSession, sf_dir: str, since: datetime = LAUNCH_TIME) -> DataFrame:
     """Who entered or left the eligible pool, or changed tier within it, since the launch."""
-    return population.eligibility_changes(Dataset(spark, data_dir).feeds(), since)
+    return population.eligibility_changes(Dataset(spark, sf_dir).feeds(), since)
 
 
 def reconcile_late_outcomes(
-    spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN_TIME, run_time: datetime = RUN_TIME
+    spark: SparkSession, sf_dir: str, last_run: datetime = LAST_RUN_TIME, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Curate the events known at the last run, fold in the later ones, and return both the table and the too-late."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse, feeds = data.working_copy(), data.feeds()
     warehouse[catalog.OUTCOMES].replace(outcomes.curate_outcomes(feeds.loaded_by(last_run).outcomes))
     silver.reconcile_late_outcomes(warehouse, feeds.loaded_after(last_run).outcomes, run_time)
@@ -94,10 +94,10 @@ def reconcile_late_outcomes(
 
 
 def refresh_universe_incrementally(
-    spark: SparkSession, data_dir: str, last_run: datetime = LAST_RUN_TIME, run_time: datetime = RUN_TIME
+    spark: SparkSession, sf_dir: str, last_run: datetime = LAST_RUN_TIME, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Store the universe as of the last run, refresh it from the later rows alone, and mark the new patients."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse, feeds = data.working_copy(), data.feeds()
     silver.start_refreshing(warehouse, feeds.loaded_by(last_run), utc_day(last_run))
     earlier = warehouse[catalog.UNIVERSE].read().select("patient_id", F.lit(False).alias("is_new"))

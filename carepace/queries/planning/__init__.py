@@ -31,90 +31,90 @@ HIGH_TIER_FLOOR = Fraction(1, 4)
 
 
 def campaign_calendar(
-    spark: SparkSession, data_dir: str, campaign_id: str = CAMPAIGN_ID, launch: datetime = LAUNCH_TIME
+    spark: SparkSession, sf_dir: str, campaign_id: str = CAMPAIGN_ID, launch: datetime = LAUNCH_TIME
 ) -> DataFrame:
     """A five-week calendar sized to reach everybody who is eligible today, a fifth each week."""
-    pool = universe_of(Dataset(spark, data_dir)).where("is_eligible")
+    pool = universe_of(Dataset(spark, sf_dir)).where("is_eligible")
     target = pool.agg(F.lit(campaign_id).alias("campaign_id"), F.count("*").alias("target_count"))
     return pacing.even_calendar(target, utc_day(launch))
 
 
-def upsert_campaign_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_campaign_weeks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the waiting calendar rows, and return the stored calendar."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = data.working_copy(catalog.WEEKS)
     gold.merge_calendar(warehouse, data.week_updates())
     return warehouse[catalog.WEEKS].read()
 
 
-def upsert_appointment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_appointment_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the curated appointment events, and return the stored facts."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = data.working_copy(catalog.APPOINTMENTS)
     gold.merge_appointments(warehouse, outcomes.curate_outcomes(data.raw_outcomes()))
     return warehouse[catalog.APPOINTMENTS].read()
 
 
-def weekly_reserved(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_reserved(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Planned and sent rows for every campaign and week in the ledger, also those that the calendar lacks."""
-    return pacing.weekly_reserved(Dataset(spark, data_dir).ledger())
+    return pacing.weekly_reserved(Dataset(spark, sf_dir).ledger())
 
 
-def pacing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pacing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many more patients each campaign week may take."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return pacing.pacing_report(data.weeks(), data.ledger())
 
 
-def week_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each campaign week's rows by status, the running total, and which cap binds."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return pacing.week_progress(data.weeks(), data.ledger())
 
 
-def priority_queue(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def priority_queue(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every eligible patient's place in the queue. The score is shown to two decimals but ranked in full."""
-    queue = selection.rank_queue(scores_of(Dataset(spark, data_dir), run_time))
+    queue = selection.rank_queue(scores_of(Dataset(spark, sf_dir), run_time))
     return queue.withColumn("weighted_priority_score", F.round("weighted_priority_score", 2))
 
 
-def available_patients(spark: SparkSession, data_dir: str, run: CampaignRun = NEXT_WEEK) -> DataFrame:
+def available_patients(spark: SparkSession, sf_dir: str, run: CampaignRun = NEXT_WEEK) -> DataFrame:
     """The eligible patients whom the campaign could still choose."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return selection.available_patients(scores_of(data, run.run_time, run.policy), data.ledger(), run)
 
 
-def dispatch_candidates(spark: SparkSession, data_dir: str, run: CampaignRun = NEXT_WEEK) -> DataFrame:
+def dispatch_candidates(spark: SparkSession, sf_dir: str, run: CampaignRun = NEXT_WEEK) -> DataFrame:
     """Store and return the patients to text in the week: the first available ones that both caps allow."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = data.working_copy(catalog.WEEKS, catalog.LEDGER)
     return gold.choose_candidates(warehouse, scores_of(data, run.run_time, run.policy), run)
 
 
 def select_with_tier_floor(
-    spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK, share: Fraction = HIGH_TIER_FLOOR
+    spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK, share: Fraction = HIGH_TIER_FLOOR
 ) -> DataFrame:
     """The week's choice when a share of its slots is kept for the HIGH tier."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     scored = scores_of(data, run.run_time, run.policy)
     return selection.select_with_tier_floor(scored, data.ledger(), data.weeks(), run, share)
 
 
-def plan_campaign(spark: SparkSession, data_dir: str, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
+def plan_campaign(spark: SparkSession, sf_dir: str, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
     """Today's queue dealt out over all weeks of the campaign's revised calendar, as if nothing had been sent."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return selection.plan_campaign(scores_of(data), upsert(data.weeks(), data.week_updates(), WEEK_KEY), campaign_id)
 
 
-def plan_open_campaigns(spark: SparkSession, data_dir: str, week_of: datetime = NEXT_RUN_TIME) -> DataFrame:
+def plan_open_campaigns(spark: SparkSession, sf_dir: str, week_of: datetime = NEXT_RUN_TIME) -> DataFrame:
     """Next week's patients for every campaign that will then be running."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return selection.plan_open_campaigns(scores_of(data), data.ledger(), data.weeks(), utc_day(week_of))
 
 
-def gold_build(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def gold_build(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """Merge the calendar, plan the week and merge the appointment facts; return the whole stored ledger."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     needed = F.col("event_type").isin(*Event.SUPPRESSING, *Event.APPOINTMENT)
     events = materialize(outcomes.curate_outcomes(data.raw_outcomes()).where(needed))
     universe = patients.patient_universe(data.feeds(), utc_day(run.run_time), run.policy, events)

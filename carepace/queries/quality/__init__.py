@@ -16,104 +16,104 @@ from carepace.sources.dataset import Dataset
 from carepace.sources.warehouse import Warehouse
 
 
-def bronze_quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def bronze_quality_gate(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Check the raw feeds, quarantine the rows without keys, and return a finding per rule."""
-    return gates.bronze_gate(Dataset(spark, data_dir).working_copy(*catalog.BRONZE), run_time).findings
+    return gates.bronze_gate(Dataset(spark, sf_dir).working_copy(*catalog.BRONZE), run_time).findings
 
 
-def silver_quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def silver_quality_gate(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build Silver, check the stored tables, and return a finding per rule."""
-    warehouse = Dataset(spark, data_dir).working_copy(*catalog.BRONZE)
+    warehouse = Dataset(spark, sf_dir).working_copy(*catalog.BRONZE)
     build_silver(warehouse, run_time)
     return gates.silver_gate(warehouse, run_time).findings
 
 
-def gold_quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def gold_quality_gate(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Check the ledger as it stands, and return a finding per rule."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     tables = data.initial_rows(catalog.WEEKS, catalog.LEDGER) | {catalog.SCORES.name: scores_of(data, run_time)}
     return gates.gold_gate(Warehouse.scratch(spark, tables), run_time).findings
 
 
-def dq_intake_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_intake_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshots delivered more than once for one patient, time and source."""
-    return bronze.intake_duplicates(Dataset(spark, data_dir).intake())
+    return bronze.intake_duplicates(Dataset(spark, sf_dir).intake())
 
 
-def dq_intake_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_intake_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshots without a batch, a time or a patient."""
-    return bronze.intake_missing_keys(Dataset(spark, data_dir).intake())
+    return bronze.intake_missing_keys(Dataset(spark, sf_dir).intake())
 
 
-def dq_consent_without_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_consent_without_phone(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Snapshots that agree to texts but give no usable number."""
-    return bronze.consent_without_phone(Dataset(spark, data_dir).intake())
+    return bronze.consent_without_phone(Dataset(spark, sf_dir).intake())
 
 
-def dq_vip_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_vip_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arrivals delivered more than once for one patient and time."""
-    return bronze.vip_duplicates(Dataset(spark, data_dir).vip_arrivals())
+    return bronze.vip_duplicates(Dataset(spark, sf_dir).vip_arrivals())
 
 
-def dq_outcome_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_outcome_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw events without an id, a time, a patient or a type."""
-    return bronze.outcome_missing_keys(Dataset(spark, data_dir).raw_outcomes())
+    return bronze.outcome_missing_keys(Dataset(spark, sf_dir).raw_outcomes())
 
 
-def dq_outcomes_not_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_outcomes_not_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw events that curation has to drop or whose type it has to clean, found with the Silver rule."""
-    return silver.outcomes_not_normalized(Dataset(spark, data_dir).raw_outcomes())
+    return silver.outcomes_not_normalized(Dataset(spark, sf_dir).raw_outcomes())
 
 
-def dq_outcome_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_outcome_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event ids that the raw feed delivered more than once, found with the Silver rule."""
-    return silver.outcome_duplicates(Dataset(spark, data_dir).raw_outcomes())
+    return silver.outcome_duplicates(Dataset(spark, sf_dir).raw_outcomes())
 
 
-def dq_universe_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_universe_missing_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients whose tier or contact permissions are unknown."""
-    return silver.universe_missing_fields(universe_of(Dataset(spark, data_dir)))
+    return silver.universe_missing_fields(universe_of(Dataset(spark, sf_dir)))
 
 
-def dq_score_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_score_missing_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scored patients without a tier, a tier rank or a score."""
-    return silver.score_missing_fields(scores_of(Dataset(spark, data_dir)))
+    return silver.score_missing_fields(scores_of(Dataset(spark, sf_dir)))
 
 
-def dq_dispatch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dispatch_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients with more than one ledger row in a campaign week."""
-    return gold.dispatch_duplicates(Dataset(spark, data_dir).ledger())
+    return gold.dispatch_duplicates(Dataset(spark, sf_dir).ledger())
 
 
-def dq_dispatch_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dispatch_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ledger rows without a campaign, a week, a patient or an id."""
-    return gold.dispatch_missing_keys(Dataset(spark, data_dir).ledger())
+    return gold.dispatch_missing_keys(Dataset(spark, sf_dir).ledger())
 
 
-def dq_dispatch_bad_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_dispatch_bad_tier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Planned or sent rows whose tier may not be contacted."""
-    return gold.dispatch_bad_tier(Dataset(spark, data_dir).ledger())
+    return gold.dispatch_bad_tier(Dataset(spark, sf_dir).ledger())
 
 
-def dq_weekly_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_weekly_cap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weeks over their own cap."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return gold.weekly_cap(week_totals(data.weeks(), data.ledger()))
 
 
-def dq_cumulative_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_cumulative_cap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weeks at whose end the campaign is over its cumulative cap."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return gold.cumulative_cap(week_totals(data.weeks(), data.ledger()))
 
 
-def dq_sent_ineligible(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_sent_ineligible(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sent rows whose patient is not eligible today."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return gold.sent_ineligible(data.ledger(), scores_of(data))
 
 
-def dq_missing_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_missing_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suppressed rows that nobody replaced although their week has room."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return gold.missing_backfill(data.ledger(), week_totals(data.weeks(), data.ledger()))

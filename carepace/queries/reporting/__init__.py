@@ -20,86 +20,91 @@ log = logging.getLogger(__name__)
 PSEUDONYM_SECRET_SETTING = "spark.carepace.pseudonym.secret"
 
 
-def daily_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_outcome_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sends, replies, opt-outs and appointment events per campaign and day, with rates per send."""
-    return activity.daily_outcome_report(_events(Dataset(spark, data_dir)))
+    return activity.daily_outcome_report(_events(Dataset(spark, sf_dir)))
 
 
-def weekly_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_outcome_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same figures for each week of each campaign's calendar."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return activity.weekly_outcome_report(_events(data), data.weeks())
 
 
-def deliverability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliverability_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of bad vendor codes per campaign and day, by whether the patient's number is valid."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     phones = phone_validity(data.intake(), data.vip_arrivals())
     return activity.deliverability_report(outcomes.curate_outcomes(data.raw_outcomes()), phones)
 
 
-def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each campaign against its target: patients reached, displaced, booked and opted out."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return performance.campaign_scorecard(data.weeks(), data.ledger(), _events(data))
 
 
-def booking_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each booking with the last message sent to its patient before it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return performance.booking_attribution(data.ledger(), _events(data))
 
 
-def conversion_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_by_priority(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Booking rates by the tier and score band at which patients were chosen."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return performance.conversion_by_priority(data.ledger(), _events(data))
 
 
-def appointment_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def appointment_current_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each appointment stands after its bookings, moves and cancellations."""
-    return performance.appointment_current_state(_appointment_facts(Dataset(spark, data_dir)))
+    return performance.appointment_current_state(_appointment_facts(Dataset(spark, sf_dir)))
 
 
-def dispatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each ledger row, the capacity used up to it, the capacity left, and the basis on which it was chosen."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return audit.dispatch_audit(data.ledger(), data.weeks())
 
 
-def replacement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def replacement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each suppressed dispatch, the number of reserved rows ranked after it in its week."""
-    return audit.replacement_counts(Dataset(spark, data_dir).ledger())
+    return audit.replacement_counts(Dataset(spark, sf_dir).ledger())
 
 
-def consent_at_dispatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def replacement_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each suppressed dispatch, the patient who moved up into its place."""
+    return audit.replacement_pairs(Dataset(spark, sf_dir).ledger())
+
+
+def consent_at_dispatch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages that should not have been sent, judged by what was true when they were."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return audit.consent_at_dispatch_audit(data.ledger(), data.intake(), _events(data))
 
 
-def reconcile_sends_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sends_with_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the ledger and the vendor's events disagree on how often a patient was texted."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return audit.reconcile_sends_with_events(data.ledger(), _events(data))
 
 
-def approx_patient_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_patient_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct patients texted per campaign and week, per campaign, per week and overall."""
-    return estimates.patient_reach(_events(Dataset(spark, data_dir)))
+    return estimates.patient_reach(_events(Dataset(spark, sf_dir)))
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated scores that cut each tier's eligible patients into fifths."""
-    return estimates.score_quantiles(scores_of(Dataset(spark, data_dir)))
+    return estimates.score_quantiles(scores_of(Dataset(spark, sf_dir)))
 
 
-def approx_outcome_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outcome_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the time that each kind of event takes to arrive."""
-    return estimates.outcome_lag(_events(Dataset(spark, data_dir)))
+    return estimates.outcome_lag(_events(Dataset(spark, sf_dir)))
 
 
-def protected_reporting_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def protected_reporting_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dispatch and appointment facts under pseudonyms, without clinical fields or exact times.
 
     The secret comes from the setting ``spark.carepace.pseudonym.secret``. Without it the session draws a random one,
@@ -108,13 +113,13 @@ def protected_reporting_extract(spark: SparkSession, data_dir: str) -> DataFrame
     if not spark.conf.get(PSEUDONYM_SECRET_SETTING, None):
         log.warning("%s is not set; pseudonyms will hold for this session only", PSEUDONYM_SECRET_SETTING)
         spark.conf.set(PSEUDONYM_SECRET_SETTING, secrets.token_hex(32))
-    data, secret = Dataset(spark, data_dir), spark.conf.get(PSEUDONYM_SECRET_SETTING).encode()
+    data, secret = Dataset(spark, sf_dir), spark.conf.get(PSEUDONYM_SECRET_SETTING).encode()
     return protected.reporting_extract(data.ledger(), _appointment_facts(data), secret)
 
 
-def protected_reporting_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def protected_reporting_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients per campaign, week and status, free of identifiers and with small counts masked."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return protected.reporting_summary(data.ledger(), _appointment_facts(data))
 
 

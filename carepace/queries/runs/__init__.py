@@ -19,21 +19,21 @@ from carepace.sources.warehouse import Warehouse
 
 
 def campaign_run(
-    spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK, location: str | None = None
+    spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK, location: str | None = None
 ) -> DataFrame:
     """Do the scheduled run in the warehouse at ``location``, and return the week's messages unless a gate halted it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = _open(data, location or scratch_folder(spark, "warehouse"))
     released = campaign.run_campaign(warehouse, run, data.landed_records(), data.week_updates())
     return campaign.pending_messages(warehouse, run).where(F.lit(released))
 
 
-def campaign_run_restart(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def campaign_run_restart(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """A recovery drill: stop the run twice, finish it, run it once more, and return the size of each stored table.
 
     Each attempt knows only what the earlier ones stored. The sizes equal those after one undisturbed run.
     """
-    data, location = Dataset(spark, data_dir), scratch_folder(spark, "warehouse")
+    data, location = Dataset(spark, sf_dir), scratch_folder(spark, "warehouse")
     for last_step in (Step.BRONZE_LOAD, Step.LEDGER_APPEND, Step.OUTBOX, Step.OUTBOX):
         warehouse = _open(data, location)
         campaign.run_campaign(warehouse, run, data.landed_records(), data.week_updates(), stop_after=last_step)
@@ -41,16 +41,16 @@ def campaign_run_restart(spark: SparkSession, data_dir: str, run: CampaignRun =
     return table_sizes(tables | {catalog.OUTBOX.name: read_outbox(warehouse)})
 
 
-def first_campaign_run(spark: SparkSession, data_dir: str, run: CampaignRun = FIRST_WEEK) -> DataFrame:
+def first_campaign_run(spark: SparkSession, sf_dir: str, run: CampaignRun = FIRST_WEEK) -> DataFrame:
     """Launch the campaign in empty storage with the standard calendar, and return the ledger of its first week."""
-    warehouse = Dataset(spark, data_dir).working_copy(*catalog.BRONZE)
+    warehouse = Dataset(spark, sf_dir).working_copy(*catalog.BRONZE)
     campaign.launch_campaign(warehouse, standard_calendar(spark, run.campaign_id, utc_day(run.run_time)), run)
     return warehouse[catalog.LEDGER].read()
 
 
-def replay_campaign_weeks(spark: SparkSession, data_dir: str, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
+def replay_campaign_weeks(spark: SparkSession, sf_dir: str, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
     """Whom each week's run would have chosen on the data known at the time, starting from an empty ledger."""
-    warehouse = Dataset(spark, data_dir).working_copy(*catalog.BRONZE, catalog.WEEKS)
+    warehouse = Dataset(spark, sf_dir).working_copy(*catalog.BRONZE, catalog.WEEKS)
     campaign.replay_campaign(warehouse, campaign_id)
     return warehouse[catalog.LEDGER].read().drop("dispatch_id", "send_status", "suppression_reason")
 

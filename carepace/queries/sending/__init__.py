@@ -19,9 +19,9 @@ from carepace.sources.dataset import Dataset
 from carepace.sources.warehouse import Warehouse
 
 
-def apply_late_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_late_suppressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each planned row would end if sent now: suppressed if its patient is on the last-minute list, else sent."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return delivery.apply_suppressions(data.ledger().where(is_planned()), data.late_suppressions()).select(
         "dispatch_id",
         *catalog.DISPATCH_KEY,
@@ -32,59 +32,59 @@ def apply_late_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recheck_suppressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def recheck_suppressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suppress the planned rows of patients who are no longer eligible; return every row that was planned."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     draft = sending.recheck_ledger(data.working_copy(catalog.LEDGER), universe_of(data))
     return draft.working.select(catalog.LEDGER.columns)
 
 
-def backfill_vacancies(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def backfill_vacancies(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """Recheck the ledger and refill the week; return the week's rows, with the replacements marked."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     draft = sending.refill_week(_ledger_copy(data), universe_of(data, run.run_time, run.policy), run)
     return _week_rows(draft, run, (F.col("added_in") > 0).alias("is_backfill"))
 
 
-def displace_for_vips(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def displace_for_vips(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """Admit the waiting VIPs, displacing others if need be; return the week's rows, with the admitted marked."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     draft = sending.admit_vips(_ledger_copy(data), universe_of(data, run.run_time, run.policy), run)
     return _week_rows(draft, run, (F.col("added_in") > 0).alias("is_new"))
 
 
-def backfill_until_full(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def backfill_until_full(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """Send and refill the week until it is full; return its rows, each with the number of the refill that added it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     scored = scores_of(data, run.run_time, run.policy)
     draft = sending.send_until_full(_ledger_copy(data), scored, data.late_suppressions(), run)
     return _week_rows(draft, run, F.col("added_in").alias("round_added"))
 
 
-def send_cycle(spark: SparkSession, data_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+def send_cycle(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
     """Take the week through the five stages of send time; return its rows, each with the stage that added it."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     universe = universe_of(data, run.run_time, run.policy)
     draft = sending.run_send_cycle(_ledger_copy(data), universe, data.vendor_responses(), run)
     return _week_rows(draft, run, F.col("added_in").alias("added_in_stage"))
 
 
-def gated_outbox(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def gated_outbox(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Release this week's messages for every campaign that passes the halting rules, and return the outbox."""
-    warehouse = _ledger_copy(Dataset(spark, data_dir))
+    warehouse = _ledger_copy(Dataset(spark, sf_dir))
     sending.release_due_messages(warehouse, utc_day(run_time))
     return sending.read_outbox(warehouse)
 
 
-def classify_send_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_send_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each answered message was sent or failed, after how many attempts, and when it was accepted."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return delivery.classify_send_results(data.ledger(), data.vendor_responses())
 
 
-def merge_send_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_send_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Record the vendor's answers, and return the whole stored ledger."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     warehouse = data.working_copy(catalog.LEDGER)
     sending.record_responses(warehouse, data.vendor_responses())
     return warehouse[catalog.LEDGER].read()

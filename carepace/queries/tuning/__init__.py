@@ -17,17 +17,17 @@ from carepace.sources.dataset import Dataset
 LAUNCH_DAY_START = LAUNCH_TIME.replace(hour=0)
 
 
-def fit_priority_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_priority_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How one unit of each input of the score changes the log-odds of booking, over all texted patients."""
-    examples = _examples(Dataset(spark, data_dir))
+    examples = _examples(Dataset(spark, sf_dir))
     counts = examples.where("is_finite").agg(F.count("*"), F.count_if("booked")).first()
     sizes = {name: F.lit(count).cast("long") for name, count in zip(["example_count", "booked_count"], counts)}
     return BookingModel.fit(examples).as_table(spark).withColumns(sizes)
 
 
-def booking_propensity(spark: SparkSession, data_dir: str, train_before: datetime = LAUNCH_DAY_START) -> DataFrame:
+def booking_propensity(spark: SparkSession, sf_dir: str, train_before: datetime = LAUNCH_DAY_START) -> DataFrame:
     """Each recently texted patient's chance of booking, by a model trained on those texted before the launch."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, sf_dir)
     return train_booking_model(data.working_copy(), _examples(data), train_before)
 
 

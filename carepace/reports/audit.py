@@ -14,7 +14,7 @@ from carepace.operators.pacing import week_totals
 from carepace.operators.patients import INTAKE_FIELDS, clean_intake
 from carepace.operators.ranking import running_total
 from carepace.operators.relational import lookup
-from carepace.sources.catalog import PAIR_KEY, WEEK_KEY
+from carepace.sources.catalog import DISPATCH_KEY, PAIR_KEY, WEEK_KEY
 
 RANK_KEY = [*WEEK_KEY, "selected_rank"]
 
@@ -61,9 +61,25 @@ def replacement_counts(ledger: DataFrame) -> DataFrame:
     backwards = F.bitwise_not("selected_rank")
     onward = running_total(_reserved_per_rank(ranked), WEEK_KEY, backwards, F.col("reserved"), "onward")
     after = onward.where("has_vacancy").select(*RANK_KEY, (F.col("onward") - F.col("reserved")).alias("after"))
-    vacancies = ledger.where(has_status(Status.SUPPRESSED)).select(*WEEK_KEY, "patient_id", "selected_rank").distinct()
-    counted = lookup(vacancies, after, RANK_KEY)
-    return counted.select(*vacancies.columns, F.zeroifnull("after").alias("replacement_count"))
+    counted = lookup(_vacancies(ledger), after, RANK_KEY)
+    return counted.select(*DISPATCH_KEY, "selected_rank", F.zeroifnull("after").alias("replacement_count"))
+
+
+def replacement_pairs(ledger: DataFrame) -> DataFrame:
+    """Each suppressed dispatch with the nearest reserved row ranked after it in its week, if there is one.
+
+    That is the patient who moved up into the vacancy. The rows further back are counted by ``replacement_counts``.
+    """
+    week, backwards = F.concat("week_num", F.lit(":"), "campaign_id").alias("week"), F.bitwise_not("selected_rank")
+    vacancies = _vacancies(ledger).select("*", week, backwards.alias("vacant_at"))
+    reserved = ledger.where(is_reserved()).select(
+        week,
+        F.try_add(backwards, F.lit(1)).alias("available_from"),
+        F.col("patient_id").alias("replacement_patient_id"),
+        F.col("selected_rank").alias("replacement_rank"),
+    )
+    pairs = as_of_join(vacancies, reserved, "week", "vacant_at", "available_from")
+    return pairs.drop("week", "vacant_at", "available_from")
 
 
 def consent_at_dispatch_audit(ledger: DataFrame, intake: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,6 +121,10 @@ def reconcile_sends_with_events(ledger: DataFrame, events: DataFrame) -> DataFra
     return counts.where(F.col("ledger_sent") != F.col("event_sent")).withColumn("mismatch", mismatch)
 
 
+def _vacancies(ledger: DataFrame) -> DataFrame:
+    return ledger.where(has_status(Status.SUPPRESSED)).select(*DISPATCH_KEY, "selected_rank").distinct()
+
+
 def _reserved_per_rank(ledger: DataFrame) -> DataFrame:
     ranks = ledger.where(all_present(*WEEK_KEY)).groupBy(*RANK_KEY)
     return ranks.agg(

@@ -22,9 +22,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps the key material of ``functions.privacy.pseudonym`` out of printed plans and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
 }
 
@@ -39,6 +41,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("carepace").config(map=chosen | dict(settings or {})).getOrCreate()

@@ -228,8 +228,10 @@ OUTBOX = TableSpec(
     schema(
         dispatch_id=TEXT,
         week_num=LONG,
+        dispatch_ts=TIME,
         payload=schema(campaign_id=TEXT, patient_id=TEXT, channel=TEXT, message_type=TEXT),
     ),
+    "dispatch_ts",
     format="json",
 )
 

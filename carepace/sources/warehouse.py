@@ -19,7 +19,7 @@ from collections.abc import Callable, Mapping
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.functions.dates import utc_date
@@ -31,7 +31,7 @@ from carepace.sources.files import Folder
 from carepace.sources.inline import inline_table
 
 # Below this estimated size no day can overload a task, and a write is bound by the number of files it opens.
-SMALL_WRITE_BYTES = 64 * 1024 * 1024
+SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
 # A log is condensed once a reader would have to combine this many writes.
 MAX_LOG_WRITES = 32
@@ -89,7 +89,11 @@ class Table:
         empty = inline_table(self.spark, [], self.spec.schema)
         return empty if self._initial is None else empty.unionByName(self._initial, allowMissingColumns=True)
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of the days on which ``rows`` lie, without opening the files of other days."""
+        return self._read_days(self._days_of(rows)) if self.exists() else self.read()
+
+    def read_labelled(self, label: str) -> DataFrame:
         """Only the rows of the newest write with this label."""
         folders = {write.label: write.folder for write in self._writes()}
         return self._scan([folders[label]]).select(self.spec.columns)
@@ -119,24 +123,17 @@ class Table:
             self.replace(condense(self.read()))
         self.append(rows, label)
 
-    def rewrite_days(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply ``change`` to the days on which rows of ``touched`` lie; other days are neither read nor written.
+    def rewrite_days(self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the days on which ``outdated`` rows lie by what ``change`` makes of them, leaving the others unread.
 
-        ``touched`` must cover every row that ``change`` alters, adds or removes.
+        ``outdated`` must cover every stored row that ``change`` alters or removes. Rows that it adds may lie on any day.
         """
         if not self.exists():
             self.replace(change(self.read()))
             return
-
-        def day_name(day):
-            return F.coalesce(day.cast("string"), F.lit(_NULL_DAY))
-
-        days = [day for (day,) in touched.select(day_name(utc_date(self.spec.day_of))).distinct().collect()]
-        if days:
-            stored = self._scan(self._live_folders()).where(day_name(F.col(self.spec.day_column)).isin(days))
-            write = self._next_write(_DAYS, None)
-            self._folder.create_text(f"{write.folder}/{_DAY_LIST}", "\n".join(days))
-            self._save(change(stored.select(self.spec.columns)), write)
+        days, write = self._days_of(outdated), self._next_write(_DAYS, None)
+        self._folder.create_text(f"{write.folder}/{_DAY_LIST}", "\n".join(days))
+        self._save(change(self._read_days(days)), write)
 
     def superseded_paths(self) -> list[str]:
         """Folders of earlier or abandoned writes that no new reader will open, for a retention job to remove."""
@@ -145,6 +142,13 @@ class Table:
         old = [write.folder for write in self._attempts() if write.number < newest]
         return [f"{self._folder.path}/{folder}" for folder in old if folder not in live]
 
+    def _days_of(self, rows: DataFrame) -> list[str]:
+        return [day for (day,) in rows.select(_day_name(utc_date(self.spec.day_of))).distinct().collect()]
+
+    def _read_days(self, days: list[str]) -> DataFrame:
+        wanted = _day_name(F.col(self.spec.day_column)).isin(days)
+        return self._scan(self._live_folders()).where(wanted).select(self.spec.columns)
+
     def _attempts(self) -> list[_Write]:
         return sorted(_Write.parse(name) for name in self._folder.names() if name.startswith("write="))
 
@@ -235,6 +239,10 @@ def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return spread.sortWithinPartitions(spec.day_column, *spec.cluster_by)
 
 
+def _day_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(_NULL_DAY))
+
+
 def new_label() -> str:
     """A label that no other write has."""
     return uuid.uuid4().hex[:16]

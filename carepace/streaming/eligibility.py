@@ -64,7 +64,7 @@ def keep_eligibility(
             absorb(batch.persist(), label)
         finally:
             batch.unpersist()
-        affected = affected_patients(*(state.read_write(label) for state in (snapshots, arrivals, events)))
+        affected = affected_patients(*(state.read_labelled(label) for state in (snapshots, arrivals, events)))
         rebuilt = patients.assemble_universe(
             rows_of(affected, snapshots.read()),
             rows_of(affected, arrivals.read()),

@@ -52,4 +52,4 @@ def log_event_changes(log: Table, batch: DataFrame, label: str) -> DataFrame:
         return dedup_outcomes(changes.where(F.col("sign") == 1))
 
     log.append_to_log(version_changes(new_versions(log.read()), batch), survivors, label)
-    return log.read_write(label)
+    return log.read_labelled(label)

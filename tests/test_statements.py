@@ -21,6 +21,7 @@ WITH_SEPARATE_LARGE_ROUTE = [
     "plan_open_campaigns",
     "priority_queue",
     "replacement_counts",
+    "replacement_pairs",
     "select_with_tier_floor",
     "send_cycle",
 ]

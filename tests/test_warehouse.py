@@ -120,8 +120,9 @@ def test_merging_appointments_writes_only_what_changed_and_deletes_nothing(spark
     merge(*corrected)
     merge(*corrected)
     assert facts.version() == 2
-    rewritten = (newest_write(warehouse, catalog.APPOINTMENTS) / "_DAYS").read_text().split()
-    assert sorted(rewritten) == ["2026-10-02", "2026-10-09"]
+    write = newest_write(warehouse, catalog.APPOINTMENTS)
+    rewritten, added_to = (write / "_DAYS").read_text().split(), days_in(write)
+    assert (rewritten, added_to) == (["2026-10-02"], ["2026-10-09"])
     expected = [("kept", "SCHEDULED"), ("moved", "CANCELLED"), ("retyped", "SCHEDULED")]
     assert values(facts.read(), "outcome_id", "event_type") == expected
 
