@@ -138,7 +138,8 @@ def patient_universe(
 
 def with_priority(universe: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add the tier rank and the weighted score."""
-    return universe.withColumns({"risk_tier_rank": tier_rank(policy), "weighted_priority_score": priority_score(policy)})
+    priority = {"risk_tier_rank": tier_rank(policy), "weighted_priority_score": priority_score(policy)}
+    return universe.withColumns(priority)
 
 
 def score_patients(universe: DataFrame, run_time: datetime, policy: Policy = STANDARD_POLICY) -> DataFrame:

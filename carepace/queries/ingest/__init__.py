@@ -46,7 +46,7 @@ def rejected_landing_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_intake_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge each intake row's payload, quarantine the malformed and incomplete ones, and return every verdict."""
+    """Check each intake row's payload, quarantine the malformed and incomplete ones, and return every verdict."""
     screened = bronze.screen_payloads(Dataset(spark, sf_dir).working_copy(catalog.INTAKE))
     return screened.select("patient_id", "intake_ts", "_ingested_at", "verdict", "bad_fields")
 

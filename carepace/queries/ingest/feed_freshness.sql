@@ -3,7 +3,8 @@ WITH loads(feed, loaded, happened) AS (
     UNION ALL SELECT 'vip', _ingested_at, arrival_ts FROM vip_arrivals
     UNION ALL SELECT 'outcomes', _ingested_at, event_ts FROM outreach_outcomes_raw
 ), lags AS (
-    SELECT feed, timezone('UTC', loaded)::DATE AS load_date, (epoch_us(loaded) - epoch_us(happened)) / 3.6e9 AS lag_hours
+    SELECT feed, timezone('UTC', loaded)::DATE AS load_date,
+           (epoch_us(loaded) - epoch_us(happened)) / 3.6e9 AS lag_hours
     FROM loads
 )
 SELECT feed, load_date, count(*) AS row_count, count(*) FILTER (lag_hours > 24) AS late_count,

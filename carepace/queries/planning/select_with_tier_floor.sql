@@ -1,6 +1,7 @@
 WITH scores AS (SELECT *, true AS is_eligible FROM {{available_patients}}),
 waiting AS (
-    SELECT *, (SELECT selection_limit FROM {{pacing_report}} WHERE campaign_id = 'CAMPAIGN_A' AND week_num = 3) AS slots,
+    SELECT *, (SELECT selection_limit FROM {{pacing_report}} WHERE campaign_id = 'CAMPAIGN_A' AND week_num = 3)
+               AS slots,
            row_number() OVER (PARTITION BY risk_tier ORDER BY place) AS place_in_tier
     FROM {{queue_of_scores}}
 ), chosen AS (

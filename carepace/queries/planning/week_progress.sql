@@ -9,7 +9,8 @@ WITH counted AS (
     GROUP BY ALL
 ), running AS (
     SELECT *, weekly_target_count - planned_sends - sent_count AS weekly_room,
-           sum(planned_sends + sent_count) OVER (PARTITION BY campaign_id ORDER BY week_num)::BIGINT AS cumulative_reserved
+           sum(planned_sends + sent_count) OVER (PARTITION BY campaign_id ORDER BY week_num)::BIGINT
+               AS cumulative_reserved
     FROM counted
 )
 SELECT * EXCLUDE (weekly_target_count, cumulative_target_count, weekly_room),

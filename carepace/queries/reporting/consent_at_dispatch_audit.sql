@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT *, row_number() OVER () AS message FROM fact_campaign_dispatch WHERE send_status = 'SENT' AND patient_id IS NOT NULL
+    SELECT *, row_number() OVER () AS message
+    FROM fact_campaign_dispatch WHERE send_status = 'SENT' AND patient_id IS NOT NULL
 ), judged AS (
     SELECT DISTINCT ON (message) dispatch_id, campaign_id, m.patient_id, dispatch_ts,
            CASE WHEN EXISTS (FROM {{curate_outcomes}}
@@ -10,7 +11,8 @@ WITH messages AS (
                 WHEN consent_sms IS NOT TRUE THEN 'NO_CONSENT'
                 WHEN (phone_e164 SIMILAR TO '\+[1-9][0-9]{7,14}') IS NOT TRUE THEN 'INVALID_PHONE' END AS finding
     FROM messages m LEFT JOIN patient_api_intake i ON m.patient_id = i.patient_id AND intake_ts <= dispatch_ts
-    ORDER BY message, intake_ts DESC, _ingested_at DESC, upper(i.risk_tier), if(isnan(risk_score_raw), NULL, risk_score_raw),
+    ORDER BY message, intake_ts DESC, _ingested_at DESC, upper(i.risk_tier),
+             if(isnan(risk_score_raw), NULL, risk_score_raw),
              consent_sms, do_not_contact, phone_e164
 )
 FROM judged WHERE finding IS NOT NULL

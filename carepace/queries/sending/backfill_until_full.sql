@@ -1,6 +1,7 @@
 -- Each refill calls up as many patients as the one before it lost.
 WITH RECURSIVE queue AS {{current_queue}},
-listed AS (SELECT patient_id, true AS is_listed, min(suppression_reason) AS reason FROM late_suppressions GROUP BY patient_id),
+listed AS (SELECT patient_id, true AS is_listed, min(suppression_reason) AS reason
+           FROM late_suppressions GROUP BY patient_id),
 marked AS (
     SELECT *, campaign_id = 'CAMPAIGN_A' AND week_num = 3 AND send_status = 'PLANNED' AS is_due
     FROM fact_campaign_dispatch LEFT JOIN listed USING (patient_id)
@@ -20,5 +21,6 @@ SELECT patient_id, risk_tier, weighted_priority_score, selected_rank, send_statu
 FROM ledger
 WHERE campaign_id = 'CAMPAIGN_A' AND week_num = 3
 UNION ALL
-SELECT patient_id, risk_tier, weighted_priority_score, selected_rank, if(is_listed, 'SUPPRESSED', 'SENT'), reason, refill
+SELECT patient_id, risk_tier, weighted_priority_score, selected_rank, if(is_listed, 'SUPPRESSED', 'SENT'), reason,
+       refill
 FROM waiting JOIN refills ON turn BETWEEN first_turn AND last_turn

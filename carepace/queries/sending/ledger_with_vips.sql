@@ -14,7 +14,8 @@ numbered AS (
     FROM marked
 )
 SELECT * EXCLUDE (can_yield, nth) REPLACE (
-    if(can_yield AND nth <= (SELECT count(*) FROM admitted WHERE turn > slots), 'DISPLACED', send_status) AS send_status)
+    if(can_yield AND nth <= (SELECT count(*)
+                             FROM admitted WHERE turn > slots), 'DISPLACED', send_status) AS send_status)
 FROM numbered
 UNION ALL BY NAME
 SELECT * EXCLUDE (turn, slots), 2::BIGINT AS added_in FROM admitted

@@ -39,8 +39,8 @@ def daily_outcome_report(events: DataFrame) -> DataFrame:
 def weekly_outcome_report(events: DataFrame, weeks: DataFrame) -> DataFrame:
     """The same figures for every calendar week, also those without events."""
     days = weeks.select(*WEEK_KEY, F.explode_outer(_days_of_week()).alias("event_date"))
-    counted = days.join(daily_counts(events), DAY_KEY, "left")
-    return _with_rates(counted.groupBy(*WEEK_KEY).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in EVENT_COUNTS)))
+    by_week = days.join(daily_counts(events), DAY_KEY, "left").groupBy(*WEEK_KEY)
+    return _with_rates(by_week.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in EVENT_COUNTS)))
 
 
 def deliverability_report(outcomes: DataFrame, universe: DataFrame) -> DataFrame:

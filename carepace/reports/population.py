@@ -24,7 +24,8 @@ def eligibility_funnel(universe: DataFrame) -> DataFrame:
         "ineligible_opted_out": is_true("has_opted_out"),
         "ineligible_already_scheduled": is_true("already_scheduled"),
     }
-    return universe.agg(F.count("*").alias("total_patients"), *(F.count_if(c).alias(name) for name, c in groups.items()))
+    counts = [F.count_if(condition).alias(name) for name, condition in groups.items()]
+    return universe.agg(F.count("*").alias("total_patients"), *counts)
 
 
 def patient_overview(events: DataFrame, universe: DataFrame, scored: DataFrame) -> DataFrame:

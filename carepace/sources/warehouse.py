@@ -126,7 +126,7 @@ class Table:
     def rewrite_days(self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the days on which ``outdated`` rows lie by what ``change`` makes of them, leaving the others unread.
 
-        ``outdated`` must cover every stored row that ``change`` alters or removes. Rows that it adds may lie on any day.
+        ``outdated`` must cover every stored row that ``change`` alters or removes. Added rows may lie on any day.
         """
         if not self.exists():
             self.replace(change(self.read()))

@@ -48,7 +48,8 @@ def keep_eligibility(
 
     Every write is an append the size of the batch, however many patients there are.
     """
-    snapshots, arrivals, events, results = (warehouse[spec] for spec in (_SNAPSHOTS, _ARRIVALS, _EVENTS, ELIGIBILITY_LOG))
+    snapshots, arrivals, events = warehouse[_SNAPSHOTS], warehouse[_ARRIVALS], warehouse[_EVENTS]
+    results = warehouse[ELIGIBILITY_LOG]
 
     def absorb(batch: DataFrame, label: str) -> None:
         new = Feeds(*(batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in Feeds._fields))

@@ -46,7 +46,7 @@ def keep_daily_counts(warehouse: Warehouse, raw: DataFrame, every: str | None =
 
 
 def log_event_changes(log: Table, batch: DataFrame, label: str) -> DataFrame:
-    """Append a batch's ``version_changes`` to a log of ``EVENT_CHANGES`` and return them; a replay gets the same ones."""
+    """Append a batch's ``version_changes`` to a log of ``EVENT_CHANGES`` and return them, also on a replay."""
 
     def survivors(changes: DataFrame) -> DataFrame:
         return dedup_outcomes(changes.where(F.col("sign") == 1))

@@ -69,24 +69,29 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     ledger = _sound_campaign(draw) + draw.with_variants(lambda: _faulty_dispatch(draw), 150)
     answered = [row["dispatch_id"] for row in ledger] + ["unknown", None]
+    revised_weeks = [week(3, 40, 75), week(4, 5, 77), week(6, 9, 200)]
     return {
         "patient_api_intake": draw.with_variants(lambda: _snapshot(draw), 500),
         "vip_arrivals": draw.with_variants(lambda: _arrival(draw), 130),
         "outreach_outcomes_raw": draw.with_variants(lambda: _event(draw, ledger), 400) + _bookings(draw, ledger),
         "landing_lines": _landing_lines(draw),
         "dim_campaign_week": _calendar(draw),
-        "campaign_week_updates": [week(3, 40, 75), week(4, 5, 77), week(6, 9, 200), week(1, 0, 0, "B"), week(1, 2, 2, "E")],
+        "campaign_week_updates": [*revised_weeks, week(1, 0, 0, "B"), week(1, 2, 2, "E")],
         "fact_campaign_dispatch": ledger,
         "fact_appointment_outcome": [_stored_fact(draw, number) for number in range(280, 320)],
-        "vendor_responses": draw.with_variants(
-            lambda: response(draw.choice(answered), draw.choice([200, 202, 201, 500, 500, None]), draw.randint(20, 21)), 200
-        ),
-        "late_suppressions": draw.with_variants(
-            lambda: {"patient_id": draw.patient(), "suppression_reason": draw.choice(["NO_CONSENT", "away", "", None])}, 200
-        ),
+        "vendor_responses": draw.with_variants(lambda: _response(draw, answered), 200),
+        "late_suppressions": draw.with_variants(lambda: _suppression(draw), 200),
     }
 
 
+def _response(draw: _Draw, dispatch_ids: list) -> dict:
+    return response(draw.choice(dispatch_ids), draw.choice([200, 202, 201, 500, 500, None]), draw.randint(20, 21))
+
+
+def _suppression(draw: _Draw) -> dict:
+    return {"patient_id": draw.patient(), "suppression_reason": draw.choice(["NO_CONSENT", "away", "", None])}
+
+
 def _snapshot(draw: _Draw) -> dict:
     return snapshot(
         draw.patient(),

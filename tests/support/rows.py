@@ -59,7 +59,12 @@ def snapshot(patient: str | None, day: int = 1, **values) -> dict:
 
 
 def arrival(patient: str | None, day: int = 1, **values) -> dict:
-    return {"arrival_ts": october(day), "patient_id": patient, "risk_tier": "VIP", "_ingested_at": october(day, 9)} | values
+    return {
+        "arrival_ts": october(day),
+        "patient_id": patient,
+        "risk_tier": "VIP",
+        "_ingested_at": october(day, 9),
+    } | values
 
 
 def event(event_id: str | None, patient: str | None, kind: str | None, day: int = 1, loaded: int = 0, **values) -> dict:

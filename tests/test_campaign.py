@@ -58,7 +58,8 @@ def test_a_send_cycle_on_a_stored_ledger_stores_exactly_its_draft(spark, folders
 def replayed_by_hand(folder: str) -> list[tuple]:
     """Each week's queue from a universe of its own, cut in plain Python."""
     ledger: list[tuple] = []
-    for row in records(sql_result(folder, f"FROM dim_campaign_week WHERE campaign_id = '{CAMPAIGN}' ORDER BY week_num")):
+    calendar = sql_result(folder, f"FROM dim_campaign_week WHERE campaign_id = '{CAMPAIGN}' ORDER BY week_num")
+    for row in records(calendar):
         run_time = datetime.combine(row["week_start_date"], campaign.WEEKLY_RUN_TIME)
         known = f"WHERE _ingested_at <= TIMESTAMPTZ '{run_time}'"
         queue = sql_result(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -25,8 +26,8 @@ SELECT campaign_id, patient_id, first_sent_ts, booked IS TRUE AS booked, isfinit
 FROM (SELECT campaign_id, patient_id, min(dispatch_ts) AS first_sent_ts FROM fact_campaign_dispatch
       WHERE send_status = 'SENT' AND campaign_id IS NOT NULL GROUP BY ALL)
 JOIN {{patient_priority_scores}} USING (patient_id)
-LEFT JOIN (SELECT DISTINCT campaign_id, patient_id, true AS booked FROM {{curate_outcomes}} WHERE event_type = 'SCHEDULED')
-    USING (campaign_id, patient_id)
+LEFT JOIN (SELECT DISTINCT campaign_id, patient_id, true AS booked FROM {{curate_outcomes}}
+           WHERE event_type = 'SCHEDULED') USING (campaign_id, patient_id)
 """
 
 
@@ -36,8 +37,9 @@ def test_reach_is_close_to_the_exact_count(spark, folders, tables):
     sends = "FROM {{curate_outcomes}} WHERE event_type = 'SENT' AND campaign_id IS NOT NULL"
     for send in records(sql_result(folders[tables], sends)):
         name, monday = send["campaign_id"], send["event_ts"].date() - timedelta(days=send["event_ts"].weekday())
-        for key in [("CAMPAIGN_WEEK", name, monday), ("CAMPAIGN", name, None), ("WEEK", None, monday), ("ALL", None, None)]:
-            groups[key].append(send["patient_id"])
+        levels = dict(CAMPAIGN_WEEK=(name, monday), CAMPAIGN=(name, None), WEEK=(None, monday), ALL=(None, None))
+        for level, key in levels.items():
+            groups[(level, *key)].append(send["patient_id"])
 
     estimates = reporting.approx_patient_reach(spark, folders[tables]).collect()
     assert len(estimates) == len(groups)
@@ -49,7 +51,7 @@ def test_reach_is_close_to_the_exact_count(spark, folders, tables):
 def assert_quantiles(estimates, exact, percentiles) -> None:
     groups = {name: rows["value"].to_numpy() for name, rows in exact.to_pandas().groupby("name")}
     rows = estimates.collect()
-    assert sorted(row[:2] for row in rows) == sorted((name, percentile) for name in groups for percentile in percentiles)
+    assert sorted(row[:2] for row in rows) == sorted(product(groups, percentiles))
     for name, percentile, count, estimate in rows:
         rank, slack = percentile / 100 * count, 0.001 * count + 1
         assert count == len(groups[name]) and estimate in groups[name]
@@ -119,9 +121,10 @@ def test_the_stored_model_ignores_held_out_labels_and_its_quality_is_recorded(sp
 
 @pytest.mark.parametrize("trained_on", [[], ["a"]], ids=["nobody", "nobody who booked"])
 def test_too_little_history_still_gives_probabilities(spark, tmp_path, trained_on):
+    history = [dispatch(patient, "SENT", dispatch_ts=october(1)) for patient in trained_on]
     tables = {
         "patient_api_intake": [snapshot("a"), snapshot("b", risk_score_raw=float("inf"))],
-        "fact_campaign_dispatch": [dispatch("b", "SENT"), *(dispatch(p, "SENT", dispatch_ts=october(1)) for p in trained_on)],
+        "fact_campaign_dispatch": [dispatch("b", "SENT"), *history],
     }
     folder = write_dataset(tmp_path, tables)
     (probability,) = values(tuning.booking_propensity(spark, folder), "booking_probability")

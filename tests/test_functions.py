@@ -28,7 +28,8 @@ def apply(spark, expression, inputs, kind=TEXT) -> list:
 def test_a_phone_is_a_plus_and_eight_to_fifteen_ascii_digits(spark):
     # The numbers are made up for the test.
     valid = ["+" + "9" * 8, "+" + "9" * 15]
-    invalid = ["+" + "9" * 7, "+" + "9" * 16, "+099999999", "999999999", "+99999999\n", " +99999999", "+９" * 9, "", None]
+    wrong_digits = ["+" + "9" * 7, "+" + "9" * 16, "+099999999", "+9" + "９" * 9]
+    invalid = [*wrong_digits, "999999999", "+99999999\n", " +99999999", "", None]
     assert apply(spark, is_valid_phone("value"), valid + invalid) == [True] * len(valid) + [False] * len(invalid)
 
 

@@ -151,7 +151,11 @@ def test_a_refresh_goes_on_from_a_full_build(spark, tmp_path):
 
 def test_late_events_are_set_aside_unless_they_are_opt_outs(spark, warehouse):
     warehouse[catalog.OUTCOMES].replace(frame(spark, catalog.OUTCOMES, [event("stored", "P", "SENT", 1)]))
-    late = [event("stored", "P", "REPLY", 1, 20), event("stop", "P", "opt_out", 1, 20), event("edge", "P", "SENT", 14, 20)]
+    late = [
+        event("stored", "P", "REPLY", day=1, loaded=20),
+        event("stop", "P", "opt_out", day=1, loaded=20),
+        event("edge", "P", "SENT", day=14, loaded=20),
+    ]
     for _ in range(2):
         silver.reconcile_late_outcomes(warehouse, frame(spark, catalog.OUTCOME_FEED, late), october(21))
     curated = values(warehouse[catalog.OUTCOMES].read(), "event_id", "event_type")

@@ -47,7 +47,7 @@ def test_files_are_read_by_their_declared_schema(spark, warehouse, tmp_path):
     assert outcomes.isEmpty() and warehouse[catalog.RAW_OUTCOMES].exists()
 
 
-@pytest.mark.parametrize("spec", [VIP_FILES.loaded_files, VIP_FILES.table, VIP_FILES.rejected_lines], ids=lambda s: s.name)
+@pytest.mark.parametrize("spec", [VIP_FILES.loaded_files, VIP_FILES.table, VIP_FILES.rejected_lines])
 def test_a_file_is_loaded_once_even_if_another_lands_during_an_outage(spark, warehouse, tmp_path, spec):
     def load():
         load_bronze(warehouse, read_landing_folder(spark, str(tmp_path)))
@@ -64,14 +64,16 @@ def test_a_file_is_loaded_once_even_if_another_lands_during_an_outage(spark, war
 
 def test_a_landing_stream_resumes_and_takes_old_files_too(spark, warehouse, tmp_path):
     def ingest():
-        ingest_landing(warehouse, VIP_FILES, stream_feed_csv(spark, str(tmp_path / "vip"), VIP_FILES)).awaitTermination()
+        records = stream_feed_csv(spark, str(tmp_path / "vip"), VIP_FILES)
+        ingest_landing(warehouse, VIP_FILES, records).awaitTermination()
 
     land(tmp_path / "vip/first.csv", arrival_line("a"), arrival_line("x", "soon"), day=30)
     with stopping_before_write_to(VIP_FILES.rejected_lines.name):
         ingest()
     land(tmp_path / "vip/delayed.csv", arrival_line("b"), day=1)
     ingest()
-    assert values(warehouse[VIP_FILES.table].read(), "patient_id", "_ingested_at") == [("a", october(30)), ("b", october(1))]
+    loaded = values(warehouse[VIP_FILES.table].read(), "patient_id", "_ingested_at")
+    assert loaded == [("a", october(30)), ("b", october(1))]
     assert values(warehouse[VIP_FILES.rejected_lines].read(), "line_text") == [arrival_line("x", "soon")]
 
 

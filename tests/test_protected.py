@@ -36,7 +36,7 @@ def test_pseudonyms_link_a_text_to_its_booking_only_under_the_same_secret(spark)
     extract = reporting_extract(ledger, appointments, SECRET)
     text, visit = records(extract)
 
-    assert list(text) == ["fact_type", "fact_key", "patient_key", "appointment_key", "campaign_id", "week_start", "status"]
+    assert list(text) == "fact_type fact_key patient_key appointment_key campaign_id week_start status".split()
     assert (text["status"], visit["status"]) == ("OTHER", "SCHEDULED")
     assert text["patient_key"] == visit["patient_key"]
     assert len({visit["fact_key"], visit["patient_key"], visit["appointment_key"]}) == 3

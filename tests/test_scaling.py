@@ -33,7 +33,9 @@ def with_hot_key(spark, hot) -> DataFrame:
     return spark.range(90_000, numPartitions=16).withColumn("key", key)
 
 
-@pytest.mark.parametrize(("how", "hot"), [("left", 1), ("left", None), ("inner", 1), ("left_semi", 1), ("left_anti", -1)])
+@pytest.mark.parametrize(
+    ("how", "hot"), [("left", 1), ("left", None), ("inner", 1), ("left_semi", 1), ("left_anti", -1)]
+)
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, configure, how, hot):
     configure(SMALL_SKEW_LIMITS)
     table = spark.range(45_000).groupBy((F.col("id") + 1).alias("key")).agg(F.count("*").alias("rows"))

@@ -19,7 +19,8 @@ from tests.support.rows import dispatch, event, frame, october, week
 
 
 def ledger_rows(spark, **days):
-    return frame(spark, catalog.LEDGER, [dispatch(name, "SENT", dispatch_ts=d and october(d)) for name, d in days.items()])
+    rows = [dispatch(patient, "SENT", dispatch_ts=day and october(day)) for patient, day in days.items()]
+    return frame(spark, catalog.LEDGER, rows)
 
 
 def newest_write(warehouse, spec) -> Path:
@@ -39,8 +40,8 @@ def test_a_table_is_empty_until_written_and_may_be_created_twice(warehouse):
 
 
 def test_the_first_write_takes_over_the_initial_rows(spark, tmp_path):
-    root = str(tmp_path)
-    Warehouse(spark, root, {catalog.LEDGER.name: ledger_rows(spark, a=1)})[catalog.LEDGER].append(ledger_rows(spark, b=2))
+    root, initial = str(tmp_path), {catalog.LEDGER.name: ledger_rows(spark, a=1)}
+    Warehouse(spark, root, initial)[catalog.LEDGER].append(ledger_rows(spark, b=2))
     assert values(Warehouse(spark, root)[catalog.LEDGER].read(), "patient_id") == ["a", "b"]
 
 
@@ -116,7 +117,7 @@ def test_merging_appointments_writes_only_what_changed_and_deletes_nothing(spark
 
     facts = warehouse[catalog.APPOINTMENTS]
     merge(*(event(name, "P", "SCHEDULED", day) for day, name in enumerate(["kept", "moved", "retyped"], 1)))
-    corrected = [event("kept", "P", "SCHEDULED", 1), event("moved", "P", "CANCELLED", 9), event("retyped", "P", "SENT", 3)]
+    corrected = [event("kept", "P", "SCHEDULED"), event("moved", "P", "CANCELLED", 9), event("retyped", "P", "SENT", 3)]
     merge(*corrected)
     merge(*corrected)
     assert facts.version() == 2

@@ -15,7 +15,19 @@ from carepace.quality.silver import universe_missing_fields
 from carepace.reports.population import eligibility_funnel
 from carepace.sources import catalog
 from tests.support.compare import records, values
-from tests.support.rows import CAMPAIGN, arrival, dispatch, event, feeds_of, frame, october, run_of, score, snapshot, week
+from tests.support.rows import (
+    CAMPAIGN,
+    arrival,
+    dispatch,
+    event,
+    feeds_of,
+    frame,
+    october,
+    run_of,
+    score,
+    snapshot,
+    week,
+)
 
 FIELDS = ("risk_tier", "risk_score_raw", "last_pcp_visit_dt", "chronic_condition_count", "no_show_count_12m")
 PILOT = {
