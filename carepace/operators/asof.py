@@ -6,12 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carepace.functions.text import all_present
-from carepace.operators.relational import latest_by, lookup
-
-# A key with more rows than this is spread over many tasks. Should more keys than ``MAX_HOT_KEYS`` qualify, the
-# lighter ones take the ordinary route, where each holds less than 1/MAX_HOT_KEYS of the rows. Both routes are exact.
-HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 4_096
+from carepace.operators.relational import latest_by
+from carepace.operators.skew import hot_key_test, lookup
 
 # A hot key's history is cut into spans of 2**24 distinct times; for timestamps that is about 17 seconds.
 _SPAN_BITS = 24
@@ -31,13 +27,12 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, ve
     timeline = asked.unionByName(given, allowMissingColumns=True)
     ties = [F.col("_version")[field] for field in fields]
 
-    hot_keys = _hot_keys(timeline, key)
-    if hot_keys:
-        is_hot = F.coalesce(F.col(key).isin(hot_keys), F.isnull(key))
+    is_hot = hot_key_test(timeline, [key])
+    if is_hot is None:
+        matched = _match_by_key(timeline, key, ties)
+    else:
         ordinary = _match_by_key(timeline.where(~is_hot), key, ties)
         matched = ordinary.unionByName(_match_by_span(timeline.where(is_hot), key, ties))
-    else:
-        matched = _match_by_key(timeline, key, ties)
     return matched.select("_row.*", "_version.*")
 
 
@@ -46,11 +41,6 @@ def _ticks(rows: DataFrame, time: str) -> Column:
     return (F.unix_micros(time) if is_timestamp else F.col(time).cast("long")).alias("_time")
 
 
-def _hot_keys(timeline: DataFrame, key: str) -> list:
-    heavy = timeline.groupBy(key).count().where(F.col("count") > HOT_KEY_ROWS)
-    return [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
 def _last_version(window: WindowSpec, end: int = Window.currentRow) -> Column:
     return F.last("_version", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, end))
 
@@ -72,7 +62,7 @@ def _match_by_span(timeline: DataFrame, key: str, ties: list[Column]) -> DataFra
     opening = spans.select(key, "_span", _last_version(Window.partitionBy(key).orderBy("_span"), -1).alias("_opening"))
 
     within = instants.withColumn("_version", _last_version(Window.partitionBy(key, "_span").orderBy("_time")))
-    in_force = lookup(within, opening, [key, "_span"]).select(
+    in_force = within.join(opening, [key, "_span"], "left").select(
         key, "_time", F.coalesce("_version", "_opening").alias("_version")
     )
     rows = timeline.where(F.isnotnull("_row")).drop("_version")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepace.config import Status
 from carepace.functions.contact import contact_objection, is_true
 from carepace.functions.dispatch import is_accepted, is_planned
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 
 # The only kind of message that the programme sends.
 CHANNEL = "sms"
@@ -26,20 +26,17 @@ def recheck_suppressions(dispatches: DataFrame, universe: DataFrame) -> DataFram
 
 def apply_suppressions(dispatches: DataFrame, suppressions: DataFrame) -> DataFrame:
     """Settle the planned rows against a last-minute list: listed patients are suppressed, the others sent."""
-    marked = mark_listed(dispatches, suppressions)
-    return settle_listed(marked).select(dispatches.columns)
+    return settle_listed(lookup(dispatches, listed_patients(suppressions), ["patient_id"])).select(dispatches.columns)
 
 
-def mark_listed(rows: DataFrame, suppressions: DataFrame) -> DataFrame:
-    """Add ``is_listed`` and ``listed_reason``, the smallest of the reasons given for the patient, if any."""
-    listed = suppressions.groupBy("patient_id").agg(
-        F.lit(True).alias("is_listed"), F.min("suppression_reason").alias("listed_reason")
-    )
-    return lookup(rows, listed, ["patient_id"]).withColumn("is_listed", is_true("is_listed"))
+def listed_patients(suppressions: DataFrame) -> DataFrame:
+    """One row per listed patient, with ``is_listed`` and ``listed_reason``, the smallest of the reasons given."""
+    reason = F.min("suppression_reason").alias("listed_reason")
+    return suppressions.groupBy("patient_id").agg(F.lit(True).alias("is_listed"), reason)
 
 
 def settle_listed(marked: DataFrame) -> DataFrame:
-    """Give planned rows that went through ``mark_listed`` their final status."""
+    """Give their final status to planned rows that have been left-joined to ``listed_patients``."""
     status = F.when(F.col("is_listed"), Status.SUPPRESSED).otherwise(Status.SENT)
     return with_status(marked, is_planned(), status, F.col("listed_reason"))
 
@@ -66,7 +63,7 @@ def classify_send_results(dispatches: DataFrame, responses: DataFrame) -> DataFr
         F.min(F.when(F.col("accepted"), F.col("response_ts"))).alias("accepted_ts"),
     )
     messages = dispatches.select("dispatch_id", "campaign_id", "patient_id").distinct()
-    return lookup(messages, results, ["dispatch_id"], "inner")
+    return lookup(messages, results, ["dispatch_id"], "inner", skewed_like=dispatches)
 
 
 def merge_send_results(dispatches: DataFrame, results: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from carepace.config import STANDARD_POLICY, Policy
 from carepace.functions.dates import instant, utc_date
 from carepace.operators.outcomes import DETAIL_COLUMNS, clean_outcomes, dedup_outcomes, suppressing_events
 from carepace.operators.patients import assemble_universe, clean_arrivals, clean_intake
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.sources.feeds import Feeds
 
 # A moment at which every row is known.
@@ -49,5 +49,5 @@ def affected_patients(intake: DataFrame, arrivals: DataFrame, event_changes: Dat
 
 
 def rows_of(patients: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows that belong to one of these patients."""
-    return lookup(rows, patients, ["patient_id"], "left_semi")
+    """Those of ``rows``, which has only a few per patient, that belong to one of these patients."""
+    return rows.join(patients, "patient_id", "left_semi")

@@ -16,7 +16,7 @@ from carepace.functions.contact import is_true
 from carepace.functions.dispatch import has_status
 from carepace.functions.priority import is_finite, score_input
 from carepace.functions.text import all_present
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.sources import catalog
 from carepace.sources.catalog import PAIR_KEY
 from carepace.sources.inline import inline_table
@@ -44,7 +44,7 @@ def booking_examples(
         is_finite("weighted_priority_score").alias("is_finite"),
         *(score_input(term).cast("double").alias(term.name) for term in policy.score_terms),
     )
-    return lookup(pairs.where(F.isnotnull("first_sent_ts")), inputs, ["patient_id"], "inner")
+    return lookup(pairs.where(F.isnotnull("first_sent_ts")), inputs, ["patient_id"], "inner", skewed_like=texts)
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepace.functions.text import all_present
-
 
 def newest_first(times: Sequence[str], ties: Sequence[str] = ()) -> list[Column]:
     """Order by ``times`` descending, then by ``ties`` ascending, so that the order of the input never decides."""
@@ -32,21 +30,3 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], count_name: str = "dup_
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows replace the target rows with their key or are added. The source must hold each key once."""
     return target.join(source, list(keys), "left_anti").unionByName(source).select(target.columns)
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
-) -> DataFrame:
-    """Join ``rows``, in which one key may dominate, to a ``table`` that holds each key once.
-
-    Adaptive execution splits an oversized partition only when both sides come straight from a shuffle. A table
-    that was just aggregated by the join key would keep its partitioning and so switch the splitting off. Null-safe
-    equality hashes the key differently, which gives that side a shuffle of its own.
-    """
-    if not match_nulls:
-        table = table.where(all_present(*keys))
-        if how in ("inner", "left_semi"):
-            rows = rows.where(all_present(*keys))
-    renamed = {key: f"_table_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

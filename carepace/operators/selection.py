@@ -17,7 +17,7 @@ from carepace.functions.priority import queue_order
 from carepace.functions.text import all_present
 from carepace.operators.pacing import WeekState, campaign_schedule, pacing_report, week_state, weeks_containing
 from carepace.operators.ranking import first_rows, running_total, with_each_position, with_position
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
 from carepace.sources.catalog import WEEK_KEY
@@ -153,11 +153,10 @@ def plan_open_campaigns(
 
     deepest = demands.agg(F.zeroifnull(F.max("depth"))).first()[0]
     queue = materialize(first_rows(eligible_pool(scored), queue_order(), deepest).select(*PATIENT_COLUMNS, "position"))
-    open_holds = lookup(holds, demands.select("campaign_id").distinct(), ["campaign_id"], "left_semi")
-    held_places = lookup(open_holds.select("campaign_id", "patient_id").distinct(), queue, ["patient_id"], "inner")
+    held_places = lookup(holds, queue, ["patient_id"], "inner").select("campaign_id", "position").distinct()
 
     places = with_each_position(demands, F.least("depth", F.lit(queue.count())))
     free_places = places.join(held_places, ["campaign_id", "position"], "left_anti")
     ranked = running_total(free_places, WEEK_KEY, F.col("position"), F.lit(1), "selected_rank")
-    chosen = ranked.where(F.col("selected_rank") <= F.col("selection_limit"))
+    chosen = materialize(ranked.where(F.col("selected_rank") <= F.col("selection_limit")))
     return lookup(chosen, queue, ["position"]).select(*WEEK_KEY, *PATIENT_COLUMNS, "selected_rank")

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from carepace.config import CampaignRun, Status, Tier
 from carepace.functions.dispatch import in_week, is_one_of, is_planned
 from carepace.functions.priority import queue_order
-from carepace.operators.delivery import apply_suppressions, mark_listed, settle_listed, with_status
+from carepace.operators.delivery import apply_suppressions, listed_patients, settle_listed, with_status
 from carepace.operators.pacing import week_state
 from carepace.operators.ranking import first_rows
-from carepace.operators.relational import lookup
 from carepace.operators.selection import available_patients, stamp_dispatch
+from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
 
@@ -24,7 +24,7 @@ class LedgerDraft:
     """A ledger on its way through several changes, none of them stored yet.
 
     Only planned rows ever change, and they are a small part of a ledger. They and any added rows are the
-    ``working`` set, which is checkpointed after each change; the ``settled`` history is read but never copied.
+    ``working`` set, which is materialized after each change; the ``settled`` history is read but never copied.
     ``added_in`` tells which step added a row, and is 0 for rows that were there before.
     """
 
@@ -114,7 +114,8 @@ def backfill_until_full(
     if not slots:
         return draft
 
-    waiting = materialize(mark_listed(available_patients(scored, draft.rows, run, new_to_week=True), suppressions))
+    available = available_patients(scored, draft.rows, run, new_to_week=True)
+    waiting = materialize(available.join(listed_patients(suppressions), "patient_id", "left"))
     listed = waiting.where("is_listed").count()
     line = first_rows(waiting, queue_order(), slots + listed).withColumn("replaces", F.col("position") - slots)
     dropouts = first_rows(line.where("is_listed"), [F.asc("position")], listed, "dropout")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepace.functions.dates import instant
 from carepace.operators.payloads import INVALID_VERDICTS, validate_payloads
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
@@ -48,7 +48,7 @@ def load_feed(warehouse: Warehouse, feed: LandedFeed, records: DataFrame) -> Non
             claimed = lookup(records, claims.read_labelled(label), ["_source_file"], "left_semi")
             store_records(warehouse, feed, materialize(claimed), label)
 
-    unseen = materialize(lookup(records, claims.read(), ["_source_file"], "left_anti"))
+    unseen = materialize(lookup(records, claims.read(), ["_source_file"], "left_anti") if claims.exists() else records)
     if unseen.isEmpty():
         warehouse[feed.table].create()
         return

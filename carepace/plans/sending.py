@@ -11,8 +11,8 @@ from carepace.functions.dispatch import is_planned
 from carepace.operators import delivery, vacancies
 from carepace.operators.pacing import week_totals, weeks_containing
 from carepace.operators.patients import with_priority
-from carepace.operators.relational import lookup
 from carepace.operators.selection import PATIENT_COLUMNS
+from carepace.operators.skew import lookup
 from carepace.operators.vacancies import LedgerDraft
 from carepace.quality.checks import all_violations, blocked_campaigns
 from carepace.quality.gold import halting_checks

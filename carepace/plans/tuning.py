@@ -22,7 +22,7 @@ def train_booking_model(
     """Fit on patients first texted before ``train_before``, and return the predictions for everybody else.
 
     The split is by time, as in real use. The model is stored, and its quality on the held-out examples is added to
-    a running record. ``examples`` is read several times and should be stored or checkpointed.
+    a running record. ``examples`` is read several times and should be stored or materialized.
     """
     is_training = F.col("first_sent_ts") < instant(train_before)
     training, held_out = examples.where(is_training), examples.where(~is_training)

@@ -9,7 +9,8 @@ from carepace.config import STANDARD_POLICY, Policy, Status
 from carepace.functions.dispatch import has_status, is_one_of, is_reserved
 from carepace.functions.text import any_missing
 from carepace.operators.patients import latest_snapshot
-from carepace.operators.relational import duplicate_keys, lookup
+from carepace.operators.relational import duplicate_keys
+from carepace.operators.skew import lookup
 from carepace.quality.checks import Check, Severity
 from carepace.sources.catalog import DISPATCH_KEY, WEEK_KEY
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carepace.config import ACCEPTED_CODES, Event
 from carepace.functions.dates import utc_date
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
+from carepace.session import materialize
 from carepace.sources.catalog import WEEK_KEY
 
 DAY_KEY = ["campaign_id", "event_date"]
@@ -44,20 +45,15 @@ def weekly_outcome_report(events: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def deliverability_report(outcomes: DataFrame, universe: DataFrame) -> DataFrame:
-    """The share of events with a bad vendor code per campaign and day, by whether the patient's number is valid.
-
-    Events are counted per patient before the join, because the placeholder for unmatched numbers has so many.
-    """
+    """The share of events with a bad vendor code per campaign and day, by whether the patient's number is valid."""
     is_failure = ~F.col("vendor_status_code").isin(*map(str, ACCEPTED_CODES))
-    per_patient = (
-        outcomes.where(F.isnotnull("vendor_status_code"))
-        .groupBy("patient_id", "campaign_id", utc_date("event_ts").alias("event_date"))
-        .agg(F.count("*").alias("coded"), F.count_if(is_failure).alias("failed"))
+    coded = outcomes.where(F.isnotnull("vendor_status_code")).select(
+        "patient_id", "campaign_id", utc_date("event_ts").alias("event_date"), is_failure.alias("is_failure")
     )
     counts = (
-        lookup(per_patient, universe.select("patient_id", "is_valid_phone"), ["patient_id"])
+        lookup(materialize(coded), universe.select("patient_id", "is_valid_phone"), ["patient_id"])
         .groupBy(*DAY_KEY, "is_valid_phone")
-        .agg(F.sum("coded").alias("coded_events"), F.sum("failed").alias("failed_events"))
+        .agg(F.count("*").alias("coded_events"), F.count_if("is_failure").alias("failed_events"))
     )
     return counts.withColumn("failure_rate", F.col("failed_events") / F.col("coded_events"))
 

@@ -13,7 +13,7 @@ from carepace.operators.asof import as_of_join
 from carepace.operators.pacing import week_totals
 from carepace.operators.patients import INTAKE_FIELDS, clean_intake
 from carepace.operators.ranking import running_total
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.sources.catalog import DISPATCH_KEY, PAIR_KEY, WEEK_KEY
 
 RANK_KEY = [*WEEK_KEY, "selected_rank"]
@@ -25,7 +25,7 @@ def dispatch_audit(ledger: DataFrame, weeks: DataFrame) -> DataFrame:
     Rows of equal rank count together, and rows without a rank come last.
     """
     used = running_total(_reserved_per_rank(ledger), WEEK_KEY, F.col("selected_rank"), F.col("reserved"), "used")
-    ranks = lookup(used, week_totals(weeks, ledger), WEEK_KEY, "inner")
+    ranks = lookup(used, week_totals(weeks, ledger), WEEK_KEY, "inner", skewed_like=ledger)
     used_in_all = F.col("cumulative_reserved") - F.col("reserved_or_sent") + F.col("used")
     left = F.least(F.col("weekly_target_count") - F.col("used"), F.col("cumulative_target_count") - used_in_all)
     explained = ranks.select(
@@ -61,7 +61,7 @@ def replacement_counts(ledger: DataFrame) -> DataFrame:
     backwards = F.bitwise_not("selected_rank")
     onward = running_total(_reserved_per_rank(ranked), WEEK_KEY, backwards, F.col("reserved"), "onward")
     after = onward.where("has_vacancy").select(*RANK_KEY, (F.col("onward") - F.col("reserved")).alias("after"))
-    counted = lookup(_vacancies(ledger), after, RANK_KEY)
+    counted = lookup(_vacancies(ledger), after, RANK_KEY, skewed_like=ledger)
     return counted.select(*DISPATCH_KEY, "selected_rank", F.zeroifnull("after").alias("replacement_count"))
 
 
@@ -91,8 +91,9 @@ def consent_at_dispatch_audit(ledger: DataFrame, intake: DataFrame, events: Data
     snapshots = clean_intake(intake).select("patient_id", "intake_ts", latest_load_first, *deciding_fields)
     in_force = as_of_join(messages, snapshots, "patient_id", "dispatch_ts", "intake_ts")
 
-    opt_outs = events.where(F.col("event_type") == Event.OPT_OUT).groupBy("patient_id")
-    checked = lookup(in_force, opt_outs.agg(F.min("event_ts").alias("opted_out_ts")), ["patient_id"])
+    opt_outs = events.where(F.col("event_type") == Event.OPT_OUT)
+    first_opt_outs = opt_outs.groupBy("patient_id").agg(F.min("event_ts").alias("opted_out_ts"))
+    checked = lookup(in_force, first_opt_outs, ["patient_id"], skewed_like=messages)
     finding = (
         F.when(F.col("opted_out_ts") <= F.col("dispatch_ts"), "OPTED_OUT")
         .when(F.isnull("intake_ts"), "NO_INTAKE")

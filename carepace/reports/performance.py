@@ -12,7 +12,7 @@ from carepace.functions.priority import is_finite
 from carepace.functions.text import all_present
 from carepace.operators.asof import as_of_join
 from carepace.operators.outcomes import suppressing_events
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources.catalog import PAIR_KEY
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +23,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps the key material of ``functions.privacy.pseudonym`` out of printed plans and event logs.
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
 }
 
-_checkpoint_setup = threading.Lock()
-
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings: on this machine with ``local_cores``, otherwise as submitted."""
@@ -53,28 +49,45 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset, and then gets a temporary folder that goes away on exit.
     """
     context = spark.sparkContext
-    with _checkpoint_setup:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            own_folder = tempfile.mkdtemp(prefix="carepace-")
-            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-            folder = own_folder
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    own_folder = tempfile.mkdtemp(prefix="carepace-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
+    return own_folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/carepace-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps survive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, so that later steps survive the loss of any executor.
+
+    Parquet is used rather than ``checkpoint()`` because it can be pruned, and its true size guides the joins.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Unlike ``materialize`` it leaves no files, which suits endless streams."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is computed from, known without running anything; huge if Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

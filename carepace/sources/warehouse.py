@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.functions.dates import utc_date
-from carepace.session import scratch_folder
+from carepace.session import input_bytes, scratch_folder
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.feeds import Feeds
 from carepace.sources.files import Folder
 from carepace.sources.inline import inline_table
 
-# Below this estimated size no day can overload a task, and a write is bound by the number of files it opens.
+# With less input than this no day can overload a task, and a write is bound by the number of files it opens.
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
 # A log is condensed once a reader would have to combine this many writes.
@@ -232,7 +232,7 @@ def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if not spec.day_of:
         return rows
     dated = rows.withColumn(spec.day_column, utc_date(spec.day_of))
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_WRITE_BYTES:
+    if input_bytes(rows) < SMALL_WRITE_BYTES:
         spread = dated.repartition(rows.sparkSession.sparkContext.defaultParallelism, spec.day_column)
     else:
         spread = dated.hint("rebalance", spec.day_column)

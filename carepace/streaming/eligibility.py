@@ -13,7 +13,7 @@ from carepace.operators import patients
 from carepace.operators.history import affected_patients, rows_of
 from carepace.operators.outcomes import DETAIL_COLUMNS, clean_outcomes, suppressing_events
 from carepace.operators.relational import latest_by
-from carepace.session import run_together
+from carepace.session import cached, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import FLAG, LONG, TEXT, TIME, TableSpec
 from carepace.sources.feeds import Feeds
@@ -61,10 +61,8 @@ def keep_eligibility(
         )
 
     def update(batch: DataFrame, label: str) -> None:
-        try:
-            absorb(batch.persist(), label)
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            absorb(batch, label)
         affected = affected_patients(*(state.read_labelled(label) for state in (snapshots, arrivals, events)))
         rebuilt = patients.assemble_universe(
             rows_of(affected, snapshots.read()),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from carepace.functions.dispatch import has_status, is_planned
 from carepace.operators.delivery import merge_send_results, send_results
 from carepace.operators.pacing import STATUS_COUNTS, week_totals
-from carepace.operators.relational import lookup
+from carepace.operators.skew import lookup
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import LONG, TEXT, WEEK_KEY, TableSpec

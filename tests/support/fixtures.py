@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from carepace import Warehouse, build_session
-from carepace.operators import asof, ranking
+from carepace.operators import ranking, skew
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_dataset
 
@@ -61,5 +61,6 @@ def as_if_large(monkeypatch, configure) -> None:
     """Send even a handful of rows down the routes that are meant for billions."""
     monkeypatch.setattr(ranking, "HEAP_LIMIT", 0)
     monkeypatch.setattr(ranking, "BLOCK_BITS", 2)
-    monkeypatch.setattr(asof, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from carepace.operators import asof
+from carepace.operators import asof, skew
 from carepace.operators.ranking import first_rows, running_total, with_each_position, with_position
 from carepace.sources.catalog import LONG, TEXT, TIME, schema
 from tests.support.compare import bag, values
@@ -44,10 +44,11 @@ def test_each_position_is_generated_once(spark, as_if_large):
     assert values(expanded, "id", "position") == [(last, at) for last in range(11) for at in range(1, last + 1)]
 
 
-@pytest.mark.parametrize(("hot_key_rows", "max_hot_keys"), [(10**6, 100), (40, 100), (0, 100), (0, 2)])
+@pytest.mark.parametrize(("hot_key_rows", "max_hot_keys"), [(10**6, 100), (40, 100), (1, 100), (1, 2)])
 def test_as_of_join_equals_a_search(spark, monkeypatch, hot_key_rows, max_hot_keys):
-    monkeypatch.setattr(asof, "HOT_KEY_ROWS", hot_key_rows)
-    monkeypatch.setattr(asof, "MAX_HOT_KEYS", max_hot_keys)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     draw = random.Random(5)
     keys = ["hot"] * 6 + ["a", "b", "c", "", None]
     times = [None, *(october(day) + timedelta(seconds=second) for day in (1, 2, 9) for second in (0, 1, 2, 40, 41))]

@@ -9,19 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepace import Dataset
-from carepace.operators.relational import latest_by, lookup
+from carepace.operators.relational import latest_by
 from carepace.operators.selection import plan_week
+from carepace.operators.skew import lookup
 from carepace.queries import all_queries
 from carepace.queries.defaults import NEXT_WEEK, scores_of, universe_of
-
-SMALL_SKEW_LIMITS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-}
+from tests.support.compare import assert_same_rows
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -36,12 +29,13 @@ def with_hot_key(spark, hot) -> DataFrame:
 @pytest.mark.parametrize(
     ("how", "hot"), [("left", 1), ("left", None), ("inner", 1), ("left_semi", 1), ("left_anti", -1)]
 )
-def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, configure, how, hot):
-    configure(SMALL_SKEW_LIMITS)
+def test_a_hot_key_is_spread_over_many_tasks_without_changing_the_join(spark, as_if_large, configure, how, hot):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    rows = with_hot_key(spark, hot).drop("id")
     table = spark.range(45_000).groupBy((F.col("id") + 1).alias("key")).agg(F.count("*").alias("rows"))
-    joined = lookup(with_hot_key(spark, hot), table, ["key"], how).select("id", F.spark_partition_id().alias("task"))
-    tasks = joined.toArrow().to_pandas()["task"].value_counts()
-    assert tasks.sum() >= 60_000 and tasks.max() < 10_000
+    joined = lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(joined.drop_columns("task"), rows.join(table, "key", how))
+    assert joined.num_rows >= 60_000 and joined.to_pandas()["task"].value_counts().max() < 10_000
 
 
 def test_the_latest_row_is_picked_before_the_shuffle_as_well(spark):

@@ -136,10 +136,9 @@ def test_a_calendar_update_that_repeats_a_week_is_refused(spark, warehouse):
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
-    before = set(folder.glob("*/rdd-*"))
     kept = materialize(spark.range(3))
-    assert set(folder.glob("*/rdd-*")) - before and kept.count() == 3
-    assert Path(Warehouse.scratch(spark).root).parent == folder
+    assert kept.count() == 3 and {file.startswith(folder.as_uri()) for file in kept.inputFiles()} == {True}
+    assert Path(Warehouse.scratch(spark).root).is_relative_to(folder)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
