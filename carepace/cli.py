@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carepace.config import CampaignRun, require_time_zone, utc_day
+from carepace.functions.dispatch import in_campaign
 from carepace.operators.pacing import STANDARD_TARGET, STANDARD_WEEKS, standard_calendar
 from carepace.plans import bronze, campaign, sending
 from carepace.plans.campaign import Step
@@ -54,7 +55,7 @@ def _send_cycle(spark: SparkSession, options: argparse.Namespace) -> int:
     responses = spark.read.schema(catalog.VENDOR_RESPONSES).parquet(options.responses)
     sending.run_send_cycle(warehouse, warehouse[catalog.UNIVERSE].read(), responses, run)
     sending.release_due_messages(warehouse, utc_day(run.run_time))
-    return 0
+    return 0 if warehouse[catalog.BLOCKED_CAMPAIGNS].read().where(in_campaign(run)).isEmpty() else HALTED
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if input_bytes(rows) < SMALL_INPUT_BYTES:
         return None
-    key, fraction = F.xxhash64(*keys), min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    # Hashing the keys as text lets the predicate also work on a table that stores them in a narrower type.
+    key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     return key.isin([row.key for row in hot]) if hot else None
@@ -49,11 +52,12 @@ def lookup(
     key is repeated for every salt. This also spreads a mass of identical rows, which compresses too well for adaptive
     execution to notice it. If ``rows`` is costly to compute, name the stored rows behind it as ``skewed_like``.
     """
-    keys, is_hot = list(keys), hot_key_test(rows if skewed_like is None else skewed_like, keys)
+    is_hot = hot_key_test(rows if skewed_like is None else skewed_like, keys)
     if is_hot is not None:
         rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
         table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-        keys.append("_salt")
+        keys = [*keys, "_salt"]
     renamed = {key: f"_table_{key}" for key in keys}
-    same_key = [F.equal_null(*pair) if match_nulls else F.col(pair[0]) == F.col(pair[1]) for pair in renamed.items()]
+    equals = F.equal_null if match_nulls else operator.eq
+    same_key = [equals(F.col(key), F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())

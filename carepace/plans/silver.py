@@ -12,7 +12,7 @@ from carepace.functions.priority import days_since_visit
 from carepace.operators import outcomes, patients
 from carepace.operators.history import affected_patients, rows_of
 from carepace.operators.relational import upsert
-from carepace.session import cached, materialize, run_together
+from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.feeds import Feeds
 from carepace.sources.warehouse import Warehouse, label_for, new_label
@@ -40,8 +40,9 @@ def build_silver(warehouse: Warehouse, run_time: datetime, policy: Policy = STAN
 
 def merge_outcomes(warehouse: Warehouse, cleaned: DataFrame) -> None:
     """Fold cleaned deliveries into the curated table. The result is that of curating everything again."""
-    with cached(outcomes.version_changes(warehouse[catalog.OUTCOMES].read(), cleaned)) as changes:
-        _store_changes(warehouse, changes)
+    changes = warehouse[catalog.LAST_OUTCOME_CHANGES]
+    changes.replace(outcomes.version_changes(warehouse[catalog.OUTCOMES].read(), cleaned))
+    _store_changes(warehouse, changes.read())
 
 
 def reconcile_late_outcomes(

@@ -117,6 +117,7 @@ OUTCOMES = TableSpec(
     ("campaign_id", "patient_id"),
 )
 LATE_OUTCOMES = TableSpec("silver", "late_outcomes", OUTCOMES.schema)
+LAST_OUTCOME_CHANGES = TableSpec("silver", "last_outcome_changes", schema(OUTCOMES.schema, sign=LONG))
 UNIVERSE = TableSpec(
     "silver",
     "patient_universe",

@@ -86,8 +86,9 @@ class Table:
         """The table as of its last finished write. The result stays valid whatever is written later."""
         if self.exists():
             return self._scan(self._live_folders()).select(self.spec.columns)
-        empty = inline_table(self.spark, [], self.spec.schema)
-        return empty if self._initial is None else empty.unionByName(self._initial, allowMissingColumns=True)
+        if self._initial is None:
+            return inline_table(self.spark, [], self.spec.schema)
+        return self._initial.to(self.spec.schema)
 
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows of the days on which ``rows`` lie, without opening the files of other days."""
@@ -111,7 +112,7 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless any finished write already carries ``label``."""
         if not self.exists():
-            self.replace(self.read().unionByName(rows.select(self.spec.columns)), label)
+            self.replace(self.read().union(conform(rows, self.spec)), label)
         elif label not in self.labels():
             self._save(rows, self._next_write(_APPEND, label))
 
@@ -223,12 +224,17 @@ class Warehouse:
         return Feeds(*(table.read() for table in self.bronze()))
 
 
+def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table's columns in its order and types. Other columns are dropped, and a missing one is an error."""
+    return rows.select(spec.columns).to(spec.schema)
+
+
 def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform rows to the table's schema and arrange them by day, sorted by the clustering columns.
 
     Rebalancing lets Spark cut a heavy day into many files and write light days together.
     """
-    rows = rows.select(spec.columns).to(spec.schema)
+    rows = conform(rows, spec)
     if not spec.day_of:
         return rows
     dated = rows.withColumn(spec.day_column, utc_date(spec.day_of))

@@ -13,7 +13,7 @@ from carepace.operators import patients
 from carepace.operators.history import affected_patients, rows_of
 from carepace.operators.outcomes import DETAIL_COLUMNS, clean_outcomes, suppressing_events
 from carepace.operators.relational import latest_by
-from carepace.session import cached, run_together
+from carepace.session import run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import FLAG, LONG, TEXT, TIME, TableSpec
 from carepace.sources.feeds import Feeds
@@ -48,30 +48,10 @@ def keep_eligibility(
 
     Every write is an append the size of the batch, however many patients there are.
     """
-    snapshots, arrivals, events = warehouse[_SNAPSHOTS], warehouse[_ARRIVALS], warehouse[_EVENTS]
-    results = warehouse[ELIGIBILITY_LOG]
-
-    def absorb(batch: DataFrame, label: str) -> None:
-        new = Feeds(*(batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in Feeds._fields))
-        run_together(
-            warehouse.spark,
-            lambda: snapshots.append_to_log(patients.newest_intake(new.intake), patients.newest_intake, label),
-            lambda: arrivals.append_to_log(patients.newest_arrivals(new.vip), patients.newest_arrivals, label),
-            lambda: log_event_changes(events, new.outcomes, label),
-        )
 
     def update(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            absorb(batch, label)
-        affected = affected_patients(*(state.read_labelled(label) for state in (snapshots, arrivals, events)))
-        rebuilt = patients.assemble_universe(
-            rows_of(affected, snapshots.read()),
-            rows_of(affected, arrivals.read()),
-            rows_of(affected, _standing_events(suppressing_events(events.read()))),
-            F.current_date(),
-            policy,
-        )
-        results.append_to_log(rebuilt.withColumn("version", F.lit(results.version() + 1)), _newest, label)
+        _remember(warehouse, _separate(batch), label)
+        _reassess(warehouse, policy, label)
 
     return start_stream(warehouse, "patient_eligibility", _interleave(streams), update, every)
 
@@ -92,6 +72,35 @@ def _interleave(streams: Feeds) -> DataFrame:
     return reduce(lambda merged, rows: merged.unionByName(rows, allowMissingColumns=True), wrapped)
 
 
+def _separate(batch: DataFrame) -> Feeds:
+    return Feeds(*(batch.where(F.isnotnull(feed)).select(f"{feed}.*") for feed in Feeds._fields))
+
+
+def _remember(warehouse: Warehouse, new: Feeds, label: str) -> None:
+    """Add to the state what the batch says of each patient and event."""
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[_SNAPSHOTS].append_to_log(patients.newest_intake(new.intake), patients.newest_intake, label),
+        lambda: warehouse[_ARRIVALS].append_to_log(patients.newest_arrivals(new.vip), patients.newest_arrivals, label),
+        lambda: log_event_changes(warehouse[_EVENTS], new.outcomes, label),
+    )
+
+
+def _reassess(warehouse: Warehouse, policy: Policy, label: str) -> None:
+    """Store a new row for each patient whose state was added to under this label."""
+    snapshots, arrivals, events = warehouse[_SNAPSHOTS], warehouse[_ARRIVALS], warehouse[_EVENTS]
+    affected = affected_patients(*(state.read_labelled(label) for state in (snapshots, arrivals, events)))
+    rebuilt = patients.assemble_universe(
+        rows_of(affected, snapshots.read()),
+        rows_of(affected, arrivals.read()),
+        rows_of(affected, _standing_events(suppressing_events(events.read()))),
+        F.current_date(),
+        policy,
+    )
+    results = warehouse[ELIGIBILITY_LOG]
+    results.append_to_log(rebuilt.withColumn("version", F.lit(results.version() + 1)), _newest, label)
+
+
 def _standing_events(changes: DataFrame) -> DataFrame:
     """The kinds of event that each patient still has once corrections are taken off."""
     return changes.groupBy("patient_id", "event_type").agg(F.sum("sign").alias("events")).where(F.col("events") > 0)

@@ -32,7 +32,7 @@ def with_hot_key(spark, hot) -> DataFrame:
 def test_a_hot_key_is_spread_over_many_tasks_without_changing_the_join(spark, as_if_large, configure, how, hot):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     rows = with_hot_key(spark, hot).drop("id")
-    table = spark.range(45_000).groupBy((F.col("id") + 1).alias("key")).agg(F.count("*").alias("rows"))
+    table = spark.range(45_000).groupBy((F.col("id") + 1).cast("int").alias("key")).agg(F.count("*").alias("rows"))
     joined = lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(joined.drop_columns("task"), rows.join(table, "key", how))
     assert joined.num_rows >= 60_000 and joined.to_pandas()["task"].value_counts().max() < 10_000
