@@ -44,7 +44,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str =
     if count > HEAP_LIMIT:
         return with_position(rows, order, name).where(F.col(name) <= count)
     top = rows.orderBy(*order).limit(max(count, 0))
-    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return top.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)
 
 
 def running_total(rows: DataFrame, group: Sequence[str], position: Column, amount: Column, name: str) -> DataFrame:

@@ -83,19 +83,18 @@ def displace_for_vips(
 
 def _displace_lowest(draft: LedgerDraft, vips: DataFrame, run: CampaignRun, wanted: int) -> tuple[LedgerDraft, int]:
     """Displace up to ``wanted`` rows and say how many. Rows have no reliable key, so they are numbered, not joined."""
-    marked = lookup(draft.working, vips.select("patient_id", F.lit(True).alias("is_vip_now")), ["patient_id"])
-    can_yield = in_week(run) & is_planned() & ~is_one_of("risk_tier", Tier.VIP) & F.isnull("is_vip_now")
-    marked = materialize(marked.withColumn("can_yield", can_yield))
-    available = marked.where("can_yield").count()
-
-    lowest_first = [
-        F.asc_nulls_first("weighted_priority_score"),
-        *map(F.desc_nulls_first, ["patient_id", "selected_rank"]),
-        *map(F.desc_nulls_first, ["risk_tier", "suppression_reason", "dispatch_ts", "dispatch_id"]),
-    ]
-    numbered = first_rows(marked.where("can_yield"), lowest_first, available)
-    yielded = with_status(numbered, F.col("position") <= wanted, F.lit(Status.DISPLACED)).drop("position")
-    return draft.revised(marked.where(~F.col("can_yield")).unionByName(yielded)), min(wanted, available)
+    exposed = in_week(run) & is_planned() & ~is_one_of("risk_tier", Tier.VIP)
+    vip_marks = vips.select("patient_id", F.lit(True).alias("is_vip_now"))
+    marked = materialize(lookup(draft.working.where(exposed), vip_marks, ["patient_id"]))
+    displaceable = marked.where(F.isnull("is_vip_now"))
+    available = displaceable.count()
+
+    ties = ["patient_id", "selected_rank", "risk_tier", "suppression_reason", "dispatch_ts", "dispatch_id"]
+    lowest_first = [F.asc_nulls_first("weighted_priority_score"), *map(F.desc_nulls_first, ties)]
+    numbered = first_rows(displaceable, lowest_first, available)
+    decided = with_status(numbered, F.col("position") <= wanted, F.lit(Status.DISPLACED)).drop("position")
+    week_rows = marked.where("is_vip_now").unionByName(decided).drop("is_vip_now")
+    return draft.revised(draft.working.where(~exposed).unionByName(week_rows)), min(wanted, available)
 
 
 def backfill_until_full(

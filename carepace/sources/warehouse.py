@@ -14,6 +14,7 @@ table has one writer at a time. Superseded folders stay until the owner's retent
 from __future__ import annotations
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -64,7 +65,9 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._initial = initial
-        self._scans: dict[tuple[str, ...], DataFrame] = {}
+        self._listing = threading.Lock()
+        self._scanned_folders: list[str] = []
+        self._scanned: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -177,17 +180,17 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         """Open the folders, listing their files only once for as long as the same ones are asked for."""
-        scan = self._scans.get(tuple(folders))
-        if scan is None:
-            partitions = {"write": catalog.TEXT} | ({self.spec.day_column: catalog.DATE} if self.spec.day_of else {})
-            scan = self.spark.read.load(
-                [f"{self._folder.path}/{folder}" for folder in folders],
-                format=self.spec.format,
-                schema=catalog.schema(self.spec.schema, **partitions),
-                basePath=self._folder.path,
-            )
-            self._scans = {tuple(folders): scan}
-        return scan
+        with self._listing:
+            if folders != self._scanned_folders:
+                day = {self.spec.day_column: catalog.DATE} if self.spec.day_of else {}
+                self._scanned = self.spark.read.load(
+                    [f"{self._folder.path}/{folder}" for folder in folders],
+                    format=self.spec.format,
+                    schema=catalog.schema(self.spec.schema, write=catalog.TEXT, **day),
+                    basePath=self._folder.path,
+                )
+                self._scanned_folders = folders
+            return self._scanned
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
         partition = self.spec.day_column or self.spec.split_by

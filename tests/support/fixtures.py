@@ -19,10 +19,10 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.log.level": "ERROR",
     }
-    return SparkSession.getActiveSession() or build_session(os.cpu_count(), settings)
+    return SparkSession.getActiveSession() or build_session(4, settings)
 
 
 @pytest.fixture(scope="session")

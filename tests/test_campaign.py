@@ -14,7 +14,7 @@ from carepace.queries.defaults import THIS_WEEK, universe_of
 from carepace.sources import catalog
 from tests.support.compare import assert_same_rows, records, sql_result, values
 from tests.support.faults import stopping_before_write_to
-from tests.support.rows import CAMPAIGN, dispatch, snapshot, week, write_dataset
+from tests.support.rows import CAMPAIGN, dispatch, frame, response, snapshot, week, write_dataset
 
 
 def test_a_run_that_crashes_before_every_write_ends_like_an_undisturbed_one(spark, folders, tmp_path):
@@ -93,7 +93,8 @@ def test_two_weeks_from_the_command_line(spark, warehouse, tmp_path):
 
     def command(name: str, day: int, *more: str) -> int:
         job = ["--warehouse", warehouse.root, "--campaign", "PILOT", "--run-time", f"2026-10-{day:02d}T08:00:00Z"]
-        return cli.main([name, *job, "--landing", str(tmp_path / "landing"), *more])
+        landing = [] if name == "send-cycle" else ["--landing", str(tmp_path / "landing")]
+        return cli.main([name, *job, *landing, *more])
 
     # The patients are made up for the test.
     land("intake/1.csv", *(f"b,2026-10-01T00:00:00Z,P{n},,HIGH,{n},true,false,+99955501234,,,," for n in range(9)))
@@ -106,6 +107,14 @@ def test_two_weeks_from_the_command_line(spark, warehouse, tmp_path):
     assert chosen == [(1, 1, "P8"), (1, 2, "P7"), (2, 1, "P0"), (2, 2, "P5")]
     assert values(sending.read_outbox(warehouse), "patient_id") == ["P0", "P5"]
 
+    ids = dict(values(sending.read_outbox(warehouse), "patient_id", "dispatch_id"))
+    answers = frame(spark, catalog.VENDOR_RESPONSES, [response(ids["P0"], 202), response(ids["P5"], 500)])
+    answers.write.parquet(str(tmp_path / "answers"))
+    assert command("send-cycle", 13, "--week", "2", "--responses", str(tmp_path / "answers")) == 0
+    second_week = values(warehouse[catalog.LEDGER].read().where("week_num = 2"), "patient_id", "send_status")
+    assert second_week == [("P0", "SENT"), ("P4", "PLANNED"), ("P5", "FAILED")]
+    assert values(sending.read_outbox(warehouse), "patient_id") == ["P0", "P4", "P5"]
+
 
 def test_a_blocked_campaign_gives_a_failing_exit_status(spark, warehouse, tmp_path):
     tables = {"dim_campaign_week": [week(1, 1, 9)], "fact_campaign_dispatch": [dispatch(p, "PLANNED") for p in "ab"]}
