@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,13 +56,17 @@ class BookingModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, policy: Policy = STANDARD_POLICY) -> BookingModel:
-        """The unpenalized maximum-likelihood fit, on the inputs' own scales. Without examples the odds are even."""
+        """The unpenalized maximum-likelihood fit, on the inputs' own scales. Without examples the odds are even.
+
+        With so few inputs, reweighted least squares needs fewer passes over the data than a gradient method, and a
+        wild value such as a visit in the year 9999 does not stall it.
+        """
         names = [term.name for term in policy.score_terms]
         usable = examples.where("is_finite").withColumn("label", F.col("booked").cast("double"))
         if usable.isEmpty():
             return cls(0.0, dict.fromkeys(names, 0.0))
         features = VectorAssembler(inputCols=names, outputCol="features").transform(usable)
-        fitted = LogisticRegression(family="binomial", regParam=0.0, tol=1e-8, maxIter=200).fit(features)
+        fitted = GeneralizedLinearRegression(family="binomial", tol=1e-9, maxIter=50).fit(features)
         return cls(fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist())))
 
     @classmethod

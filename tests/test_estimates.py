@@ -76,7 +76,7 @@ def newton_fit(examples) -> np.ndarray:
     inputs, labels = examples[TERMS].to_numpy(), examples["booked"].to_numpy(float)
     weights = np.zeros(len(TERMS))
     for _ in range(30):
-        chance = 1 / (1 + np.exp(-inputs @ weights))
+        chance = (1 + np.tanh(inputs @ weights / 2)) / 2
         weights += np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs, inputs.T @ (labels - chance))
     return weights
 
@@ -94,6 +94,14 @@ def test_fitted_weights_are_the_maximum_likelihood_ones(spark, folders, tables):
     assert {row[2:] for row in fitted.values()} == {(len(examples), examples["booked"].sum())}
 
 
+@pytest.mark.parametrize("booked", [False, True])
+def test_one_wild_input_does_not_derail_the_fit(spark, folders, booked):
+    examples = sql_result(folders["sf0.01"], EXAMPLES).to_pandas()[[*TERMS, "booked", "is_finite"]]
+    examples.loc[0, ["days", "booked"]] = [-2_900_000.0, booked]
+    model = BookingModel.fit(spark.createDataFrame(examples))
+    assert [*model.coefficients.values(), model.intercept] == pytest.approx(newton_fit(examples), rel=1e-3)
+
+
 def test_propensity_foretells_bookings_that_it_has_not_seen(spark, folders):
     examples = sql_result(folders["sf0.1"], EXAMPLES).to_pandas()
     is_training = examples["first_sent_ts"] < october(5, 0)

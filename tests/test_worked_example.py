@@ -82,6 +82,12 @@ def test_once_the_arrival_has_been_through_intake(spark):
     assert tuple(eligibility_funnel(universe).first()) == (13, 8, 1, 1, 1, 1, 1)
     assert queue_of(universe)[:4] == [("P013", 118.9), ("P001", 67.7), ("P004", 48.6), ("P012", 115.35)]
 
+    days = {"P001": 120, "P002": 210, "P003": 14, "P004": 30, "P005": 365, "P008": 60, "P012": 365, "P013": 365}
+    given_days = F.map_from_arrays(F.lit(list(days)), F.lit(list(days.values())))[F.col("patient_id")]
+    patients = ["P013", "P001", "P004", "P012", "P005", "P002", "P008", "P003"]
+    scores = [118.9, 67.7, 48.4, 115.35, 108.6, 82.5, 45.2, 40.15]
+    assert queue_of(universe.withColumn("days_since_pcp_visit", given_days)) == list(zip(patients, scores))
+
 
 def test_the_standard_calendar_is_two_hundred_a_week(spark):
     calendar = standard_calendar(spark, CAMPAIGN, date(2026, 10, 5))
