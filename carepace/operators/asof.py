@@ -9,8 +9,10 @@ from carepace.functions.text import all_present
 from carepace.operators.relational import latest_by
 from carepace.operators.skew import hot_key_test, lookup
 
-# A hot key's history is cut into spans of 2**24 distinct times; for timestamps that is about 17 seconds.
-_SPAN_BITS = 24
+# A hot key's history is cut into spans of 2**n possible times: about four seconds of timestamps, which are sparse,
+# and a smaller range of whole numbers, which may be dense.
+_TIMESTAMP_SPAN_BITS = 22
+_NUMBER_SPAN_BITS = 16
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, version_time: str) -> DataFrame:
@@ -32,13 +34,17 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, ve
         matched = _match_by_key(timeline, key, ties)
     else:
         ordinary = _match_by_key(timeline.where(~is_hot), key, ties)
-        matched = ordinary.unionByName(_match_by_span(timeline.where(is_hot), key, ties))
+        span_bits = _TIMESTAMP_SPAN_BITS if _is_timestamp(rows, row_time) else _NUMBER_SPAN_BITS
+        matched = ordinary.unionByName(_match_by_span(timeline.where(is_hot), key, ties, span_bits))
     return matched.select("_row.*", "_version.*")
 
 
+def _is_timestamp(rows: DataFrame, column: str) -> bool:
+    return dict(rows.dtypes)[column] == "timestamp"
+
+
 def _ticks(rows: DataFrame, time: str) -> Column:
-    is_timestamp = dict(rows.dtypes)[time] == "timestamp"
-    return (F.unix_micros(time) if is_timestamp else F.col(time).cast("long")).alias("_time")
+    return (F.unix_micros(time) if _is_timestamp(rows, time) else F.col(time).cast("long")).alias("_time")
 
 
 def _last_version(window: WindowSpec, end: int = Window.currentRow) -> Column:
@@ -52,10 +58,10 @@ def _match_by_key(timeline: DataFrame, key: str, ties: list[Column]) -> DataFram
     return timeline.select("_row", in_force.alias("_version")).where(F.isnotnull("_row"))
 
 
-def _match_by_span(timeline: DataFrame, key: str, ties: list[Column]) -> DataFrame:
+def _match_by_span(timeline: DataFrame, key: str, ties: list[Column], span_bits: int) -> DataFrame:
     """Resolve each distinct instant within its span of time, or else from the spans before; then join the rows back."""
     instants = latest_by(timeline.drop("_row"), [key, "_time"], [tie.asc_nulls_last() for tie in ties])
-    instants = instants.withColumn("_span", F.shiftright("_time", _SPAN_BITS))
+    instants = instants.withColumn("_span", F.shiftright("_time", span_bits))
 
     closing = F.max_by("_version", F.when(F.isnotnull("_version"), F.col("_time")))
     spans = instants.groupBy(key, "_span").agg(closing.alias("_version"))

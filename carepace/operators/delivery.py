@@ -62,8 +62,8 @@ def classify_send_results(dispatches: DataFrame, responses: DataFrame) -> DataFr
         F.count("response_ts").alias("attempts"),
         F.min(F.when(F.col("accepted"), F.col("response_ts"))).alias("accepted_ts"),
     )
-    messages = dispatches.select("dispatch_id", "campaign_id", "patient_id").distinct()
-    return lookup(messages, results, ["dispatch_id"], "inner", skewed_like=dispatches)
+    messages = dispatches.select("dispatch_id", "campaign_id", "patient_id")
+    return lookup(messages, results, ["dispatch_id"], "inner").distinct()
 
 
 def merge_send_results(dispatches: DataFrame, results: DataFrame) -> DataFrame:

@@ -87,12 +87,6 @@ def latest_snapshot(rows: DataFrame, time: str = "snapshot_ts") -> DataFrame:
     return latest_by(rows, ["patient_id"], newest_first([time], ties))
 
 
-def phone_validity(intake: DataFrame, vip: DataFrame) -> DataFrame:
-    """Just ``patient_id`` and ``is_valid_phone`` of the universe, for which the outcomes need not be read."""
-    checked = union_feeds(intake, vip).groupBy("patient_id")
-    return checked.agg(F.bool_or(is_valid_phone()).alias("is_valid_phone"))
-
-
 def unify_patients(snapshots: DataFrame, arrivals: DataFrame, flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join each patient's newest snapshot, newest arrival and outcome flags. Flags alone do not make a patient.
 
@@ -136,6 +130,12 @@ def patient_universe(
     return assemble_universe(clean_intake(feeds.intake), clean_arrivals(feeds.vip), events, F.lit(run_date), policy)
 
 
+def patient_profiles(feeds: Feeds, run_date: date) -> DataFrame:
+    """The universe without the three columns that depend on outcomes. The largest feed is then not read at all."""
+    universe = patient_universe(feeds, run_date, events=feeds.outcomes.where(F.lit(False)))
+    return universe.drop("has_opted_out", "already_scheduled", "is_eligible")
+
+
 def with_priority(universe: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Add the tier rank and the weighted score."""
     priority = {"risk_tier_rank": tier_rank(policy), "weighted_priority_score": priority_score(policy)}

@@ -43,7 +43,9 @@ def available_patients(scored: DataFrame, ledger: DataFrame, run: CampaignRun, n
     another week, because the ledger takes one row per patient and week and their slot would stay empty.
     """
     holds = in_campaign(run) & has_status(*run.policy.blocking_statuses)
-    held = ledger.where(holds | in_week(run) if new_to_week else holds).select("patient_id").distinct()
+    if new_to_week:
+        holds = holds | in_week(run)
+    held = ledger.where(holds).select("patient_id").distinct()
     return eligible_pool(scored).join(held, "patient_id", "left_anti")
 
 
@@ -94,15 +96,10 @@ def select_with_tier_floor(
     slots = week_state(weeks, ledger, run).selection_limit
     waiting = materialize(available_patients(scored, ledger, run))
     sizes = dict.fromkeys(run.policy.tiers, 0) | dict(waiting.groupBy("risk_tier").count().collect())
+    on_merit = _tier_quotas(sizes, slots, {})
 
-    def quotas(floor: int) -> dict[str, int]:
-        taken = {name: min(floor, size) if name == tier else 0 for name, size in sizes.items()}
-        for name, size in sizes.items():
-            taken[name] += min(size - taken[name], slots - sum(taken.values()))
-        return taken
-
-    on_merit, parts, ahead = quotas(0), [], 0
-    for name, quota in quotas(math.ceil(slots * share)).items():
+    parts, ahead = [], 0
+    for name, quota in _tier_quotas(sizes, slots, {tier: math.ceil(slots * share)}).items():
         chosen = first_rows(waiting.where(F.col("risk_tier") == name), queue_order(), quota)
         parts.append(
             chosen.select(
@@ -117,21 +114,26 @@ def select_with_tier_floor(
     return reduce(DataFrame.union, parts)
 
 
+def _tier_quotas(sizes: dict[str, int], slots: int, floors: dict[str, int]) -> dict[str, int]:
+    """How many slots each tier gets: first its floor, as far as it has patients, then the rest in tier order."""
+    quotas = {tier: min(floors.get(tier, 0), size) for tier, size in sizes.items()}
+    for tier, size in sizes.items():
+        quotas[tier] += min(size - quotas[tier], slots - sum(quotas.values()))
+    return quotas
+
+
 def plan_campaign(scored: DataFrame, weeks: DataFrame, campaign_id: str) -> DataFrame:
     """Deal today's queue out over all weeks of a campaign that has sent nothing yet, within both caps."""
-    slots, placements = 0, [F.lit(None).cast("struct<week_num:bigint,ahead:bigint>")]
+    # Each week takes the queue places that follow those of the weeks before it, up to its own last slot.
+    slots, places = 0, [F.lit(None).cast("struct<week_num:bigint,selected_rank:bigint>")]
     for week in campaign_schedule(weeks, campaign_id):
-        place = F.struct(F.lit(week.week_num).cast("long").alias("week_num"), F.lit(slots).cast("long").alias("ahead"))
+        rank = (F.col("position") - slots).alias("selected_rank")
         slots += max(0, min(week.weekly_target_count, week.cumulative_target_count - slots))
-        placements.append(F.when(F.col("position") <= slots, place))
-
-    placed = first_rows(eligible_pool(scored), queue_order(), slots).withColumn("place", F.coalesce(*placements))
-    return placed.select(
-        F.lit(campaign_id).alias("campaign_id"),
-        "place.week_num",
-        *PATIENT_COLUMNS,
-        (F.col("position") - F.col("place.ahead")).alias("selected_rank"),
-    )
+        places.append(F.when(F.col("position") <= slots, F.struct(F.lit(week.week_num).alias("week_num"), rank)))
+
+    placed = first_rows(eligible_pool(scored), queue_order(), slots).withColumn("place", F.coalesce(*places))
+    campaign = F.lit(campaign_id).alias("campaign_id")
+    return placed.select(campaign, "place.week_num", *PATIENT_COLUMNS, "place.selected_rank")
 
 
 def plan_open_campaigns(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from carepace.config import STANDARD_POLICY, CampaignRun, Policy, utc_day
-from carepace.operators.patients import patient_universe, score_patients
+from carepace.operators.patients import patient_profiles, patient_universe, score_patients
 from carepace.sources.dataset import Dataset
 
 CAMPAIGN_ID = "CAMPAIGN_A"
@@ -27,6 +27,11 @@ def universe_of(data: Dataset, run_time: datetime = RUN_TIME, policy: Policy = S
     return patient_universe(data.feeds(), utc_day(run_time), policy)
 
 
+def profiles_of(data: Dataset) -> DataFrame:
+    """``universe_of`` for queries that need neither the outcome flags nor eligibility."""
+    return patient_profiles(data.feeds(), utc_day(RUN_TIME))
+
+
 def scores_of(data: Dataset, run_time: datetime = RUN_TIME, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The scores of ``universe_of``."""
     return score_patients(universe_of(data, run_time, policy), run_time, policy)

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from carepace.operators.pacing import week_totals
+from carepace.operators.patients import with_priority
 from carepace.plans import gates
 from carepace.plans.silver import build_silver
 from carepace.quality import bronze, gold, silver
-from carepace.queries.defaults import RUN_TIME, scores_of, universe_of
+from carepace.queries.defaults import RUN_TIME, profiles_of, scores_of
 from carepace.sources import catalog
 from carepace.sources.dataset import Dataset
 from carepace.sources.warehouse import Warehouse
@@ -72,12 +73,12 @@ def dq_outcome_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dq_universe_missing_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients whose tier or contact permissions are unknown."""
-    return silver.universe_missing_fields(universe_of(Dataset(spark, sf_dir)))
+    return silver.universe_missing_fields(profiles_of(Dataset(spark, sf_dir)))
 
 
 def dq_score_missing_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scored patients without a tier, a tier rank or a score."""
-    return silver.score_missing_fields(scores_of(Dataset(spark, sf_dir)))
+    return silver.score_missing_fields(with_priority(profiles_of(Dataset(spark, sf_dir))))
 
 
 def dq_dispatch_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 
 from carepace.operators import outcomes
-from carepace.operators.patients import phone_validity
 from carepace.operators.relational import upsert
-from carepace.queries.defaults import scores_of
+from carepace.queries.defaults import profiles_of, scores_of
 from carepace.reports import activity, audit, estimates, performance, protected
 from carepace.session import materialize
 from carepace.sources.dataset import Dataset
@@ -34,8 +33,7 @@ def weekly_outcome_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deliverability_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The share of bad vendor codes per campaign and day, by whether the patient's number is valid."""
     data = Dataset(spark, sf_dir)
-    phones = phone_validity(data.intake(), data.vip_arrivals())
-    return activity.deliverability_report(outcomes.curate_outcomes(data.raw_outcomes()), phones)
+    return activity.deliverability_report(outcomes.curate_outcomes(data.raw_outcomes()), profiles_of(data))
 
 
 def campaign_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from carepace import Dataset, Warehouse, cli
 from carepace.operators import patients
+from carepace.operators.pacing import standard_calendar
 from carepace.plans import campaign, sending
-from carepace.queries.defaults import THIS_WEEK, universe_of
+from carepace.queries.defaults import FIRST_WEEK, THIS_WEEK, universe_of
+from carepace.queries.runs import replay_campaign_weeks
 from carepace.sources import catalog
 from tests.support.compare import assert_same_rows, records, sql_result, values
 from tests.support.faults import stopping_before_write_to
 from tests.support.rows import CAMPAIGN, dispatch, frame, response, snapshot, week, write_dataset
 
+REPLAYED = ["week_num", "selected_rank", "dispatch_ts", "patient_id", "risk_tier", "weighted_priority_score"]
 
-def test_a_run_that_crashes_before_every_write_ends_like_an_undisturbed_one(spark, folders, tmp_path):
+
+def test_a_run_that_crashes_at_every_stage_ends_like_an_undisturbed_one(spark, folders, tmp_path):
     data = Dataset(spark, folders["awkward"])
 
     def attempt() -> bool:
@@ -36,6 +40,16 @@ def test_a_run_that_crashes_before_every_write_ends_like_an_undisturbed_one(spar
     assert {stored[spec].version() for spec in (*catalog.BRONZE, *catalog.SILVER, *catalog.GOLD)} == {1}
 
 
+def test_a_second_launch_adds_nothing(spark, folders):
+    warehouse = Dataset(spark, folders["awkward"]).working_copy(*catalog.BRONZE)
+    calendar = standard_calendar(spark, CAMPAIGN, FIRST_WEEK.run_time.date(), target=50)
+    for _ in range(2):
+        campaign.launch_campaign(warehouse, calendar, FIRST_WEEK)
+        assert [warehouse[spec].version() for spec in catalog.GOLD] == [2, 2, 2]
+    assert [warehouse[spec].read().count() for spec in (catalog.WEEKS, catalog.LEDGER)] == [5, 10]
+    assert_same_rows(warehouse[catalog.APPOINTMENTS].read(), sql_result(folders["awkward"], "{{appointment_events}}"))
+
+
 def test_a_fault_in_silver_stops_the_run_before_gold(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(patients, "is_eligible", lambda policy: F.lit(True))
     tables = {"patient_api_intake": [snapshot("a", consent_sms=False)], "dim_campaign_week": [week(3, 5, 5)]}
@@ -81,8 +95,11 @@ def test_a_replay_resumes_and_equals_one_done_by_hand(spark, folders, tables):
     warehouse = Dataset(spark, folders[tables]).working_copy(*catalog.BRONZE, catalog.WEEKS)
     for last_week in (2, None, None):
         campaign.replay_campaign(warehouse, CAMPAIGN, last_week=last_week)
-    columns = ["week_num", "selected_rank", "dispatch_ts", "patient_id", "risk_tier", "weighted_priority_score"]
-    assert values(warehouse[catalog.LEDGER].read(), *columns) == replayed_by_hand(folders[tables])
+    assert values(warehouse[catalog.LEDGER].read(), *REPLAYED) == replayed_by_hand(folders[tables])
+
+
+def test_the_replay_query_equals_one_done_by_hand(spark, folders):
+    assert values(replay_campaign_weeks(spark, folders["sf0.001"]), *REPLAYED) == replayed_by_hand(folders["sf0.001"])
 
 
 def test_two_weeks_from_the_command_line(spark, warehouse, tmp_path):

@@ -50,6 +50,10 @@ def test_the_universe_reads_each_feed_once_without_payloads_and_shuffles_snapsho
     assert sum("phone_e164" in columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan)) == 1
 
 
+def test_rules_that_need_no_outcomes_do_not_read_them(spark, folders):
+    assert "event_id" not in plan_of(all_queries()["dq_universe_missing_fields"](spark, folders["sf0.001"]))
+
+
 def test_a_small_selection_uses_a_heap_and_reads_only_its_campaign(spark, folders):
     data = Dataset(spark, folders["sf0.001"])
     plan = plan_of(plan_week(scores_of(data), data.ledger(), data.weeks(), NEXT_WEEK))
