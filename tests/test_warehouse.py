@@ -145,3 +145,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_single_machine_without_a_shared_folder_gets_one_and_keeps_it():
+    assigned: list[str] = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=assigned.append, getCheckpointDir=lambda: next(iter(assigned), None)
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert [shared_folder(session)] == [shared_folder(session)] == assigned and Path(assigned[0]).is_dir()
