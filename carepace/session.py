@@ -6,8 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
 }
 
+# For each open ``releasing_steps`` block, outermost first, the step folders that were made inside it.
+_step_folders: ContextVar[tuple[list[str], ...]] = ContextVar("step_folders", default=())
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings: on this machine with ``local_cores``, otherwise as submitted."""
@@ -64,16 +69,46 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/carepace-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps survive the loss of any executor.
 
-    Parquet is used rather than ``checkpoint()`` because it can be pruned, and its true size guides the joins.
+    Parquet is used rather than ``checkpoint()`` because it can be pruned, and its true size guides the joins. The
+    copy lasts until the innermost ``releasing_steps`` block ends, or with ``keep`` until the one around that does.
     """
     path = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
+    if owners := _step_folders.get()[: -1 if keep else None]:
+        owners[-1].append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends or fails, the folders that ``materialize`` made inside it, and no others."""
+    made: list[str] = []
+    opened = _step_folders.set((*_step_folders.get(), made))
+    try:
+        yield
+    finally:
+        _step_folders.reset(opened)
+        hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(hadoop_settings).delete(folder, True)
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` is computed from, known without running anything; huge if Spark cannot tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -83,5 +118,5 @@ def input_bytes(rows: DataFrame) -> int:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side, wait for all of them, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
