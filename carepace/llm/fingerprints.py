@@ -122,5 +122,7 @@ def likeness(left: Column, right: Column) -> Column:
     def agreement(one: Column, other: Column) -> Column:
         return F.when((one != _EMPTY_ENTRY) | (other != _EMPTY_ENTRY), one == other)
 
-    filled = F.array_compact(F.zip_with(F.split(left, ":"), F.split(right, ":"), agreement))
-    return bind(filled, lambda entries: F.try_divide(F.array_size(F.array_remove(entries, False)), F.size(entries)))
+    def share(filled: Column) -> Column:
+        return 1 - F.array_size(F.array_remove(filled, True)) / F.greatest(F.size(filled), F.lit(1))
+
+    return bind(F.array_compact(F.zip_with(F.split(left, ":"), F.split(right, ":"), agreement)), share)
