@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SECRET_BYTES = 16
@@ -15,18 +16,22 @@ _INNER_PAD = 0x36
 _OUTER_PAD = 0x5C
 
 
-def pseudonym(identifier: str, kind: str, secret: bytes) -> Column:
+def pseudonym(spark: SparkSession, identifier: str, kind: str, secret: bytes) -> Column:
     """HMAC-SHA256 of ``kind:identifier`` as hex text; null stays null.
 
     Identifiers are short and guessable, so a plain hash could be reversed by trying them all. With the secret
     withheld that is impossible, yet equal identifiers of one kind still join.
+
+    The key enters the query as a row of data, never as a literal, so no plan or event log shows it, whatever the
+    session's settings.
     """
     if len(secret) < MIN_SECRET_BYTES:
         raise ValueError(f"the pseudonym secret needs at least {MIN_SECRET_BYTES} bytes")
     key = (hashlib.sha256(secret).digest() if len(secret) > _BLOCK_BYTES else secret).ljust(_BLOCK_BYTES, b"\0")
 
     def keyed_hash(pad: int, message: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in key)), message), 256)
+        padded_key = spark.createDataFrame(pa.table({"padded_key": [bytes(byte ^ pad for byte in key)]}))
+        return F.sha2(F.concat(padded_key.scalar(), message), 256)
 
     inner = keyed_hash(_INNER_PAD, F.concat(F.lit(f"{kind}:"), identifier).cast("binary"))
     return keyed_hash(_OUTER_PAD, F.unhex(inner))

@@ -15,8 +15,8 @@ from carepace.operators.patients import assemble_universe, clean_arrivals, clean
 from carepace.operators.skew import lookup
 from carepace.sources.feeds import Feeds
 
-# A moment at which every row is known.
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# Stands for the current universe among the moments. It is a name, not a cut-off: no row is filtered for it.
+CURRENT = datetime(9999, 12, 31, tzinfo=UTC)
 
 
 def universe_history(feeds: Feeds, moments: Iterable[datetime], policy: Policy = STANDARD_POLICY) -> DataFrame:
@@ -28,7 +28,8 @@ def universe_history(feeds: Feeds, moments: Iterable[datetime], policy: Policy =
     as_of = F.explode(F.array(*map(instant, sorted(set(moments)))))
 
     def known_at_each_moment(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("as_of", as_of).where(F.col("_ingested_at") <= F.col("as_of"))
+        is_known = (F.col("as_of") == instant(CURRENT)) | (F.col("_ingested_at") <= F.col("as_of"))
+        return rows.withColumn("as_of", as_of).where(is_known)
 
     versions = clean_outcomes(feeds.outcomes).drop(*DETAIL_COLUMNS)
     relevant = lookup(versions, suppressing_events(versions).select("event_id").distinct(), ["event_id"], "left_semi")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepace.config import STANDARD_POLICY, Policy
 from carepace.functions.contact import is_false, is_true
 from carepace.functions.dates import instant
-from carepace.operators.history import END_OF_TIME, universe_history
+from carepace.operators.history import CURRENT, universe_history
 from carepace.sources.feeds import Feeds
 
 
@@ -39,7 +39,7 @@ def patient_overview(events: DataFrame, universe: DataFrame, scored: DataFrame)
 def eligibility_changes(feeds: Feeds, since: datetime, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The patients who entered or left the eligible pool, or changed tier within it, after ``since``."""
     then = F.col("as_of") == instant(since)
-    versions = universe_history(feeds, [since, END_OF_TIME], policy)
+    versions = universe_history(feeds, [since, CURRENT], policy)
     compared = versions.groupBy("patient_id").agg(
         F.bool_or(then & is_true("is_eligible")).alias("was_in"),
         F.bool_or(~then & is_true("is_eligible")).alias("is_in"),

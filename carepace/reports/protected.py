@@ -20,11 +20,12 @@ def reporting_extract(ledger: DataFrame, appointments: DataFrame, secret: bytes)
     withheld, times are coarsened to the week, and a status outside the known ones, which could be free text, reads
     ``OTHER``. The rows are pseudonymous, not anonymous: for a wide audience use ``reporting_summary``.
     """
+    spark = ledger.sparkSession
     return _facts(ledger, appointments).select(
         "fact_type",
-        pseudonym("fact_id", "fact", secret).alias("fact_key"),
-        pseudonym("patient_id", "patient", secret).alias("patient_key"),
-        pseudonym("appointment_id", "appointment", secret).alias("appointment_key"),
+        pseudonym(spark, "fact_id", "fact", secret).alias("fact_key"),
+        pseudonym(spark, "patient_id", "patient", secret).alias("patient_key"),
+        pseudonym(spark, "appointment_id", "appointment", secret).alias("appointment_key"),
         "campaign_id",
         "week_start",
         "status",

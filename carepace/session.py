@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on any of these; they concern speed, housekeeping and what shows up in logs.
+# Results do not depend on any of these; they concern speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,8 +25,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Keeps the key material of ``functions.privacy.pseudonym`` out of printed plans and event logs.
-    "spark.sql.redaction.string.regex": "0x[0-9A-F]{128}",
 }
 
 # For each open ``releasing_steps`` block, outermost first, the step folders that were made inside it.

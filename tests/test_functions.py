@@ -59,12 +59,12 @@ def test_days_and_weeks_are_those_of_utc(spark, configure):
 @pytest.mark.parametrize("secret", [b"s" * 16, b"m" * 64, b"l" * 65])
 def test_a_pseudonym_is_a_standard_hmac(spark, secret):
     expected = [hmac.new(secret, f"patient:{value}".encode(), "sha256").hexdigest() for value in ("P1", "", "Pé")]
-    assert apply(spark, pseudonym("value", "patient", secret), ["P1", "", "Pé", None]) == [*expected, None]
+    assert apply(spark, pseudonym(spark, "value", "patient", secret), ["P1", "", "Pé", None]) == [*expected, None]
 
 
-def test_a_guessable_secret_is_refused():
+def test_a_guessable_secret_is_refused(spark):
     with pytest.raises(ValueError, match="at least"):
-        pseudonym("value", "patient", b"short")
+        pseudonym(spark, "value", "patient", b"short")
 
 
 def test_a_run_time_needs_a_zone():

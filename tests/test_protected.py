@@ -7,6 +7,7 @@ from carepace.queries.reporting import protected_reporting_extract
 from carepace.reports.protected import reporting_extract
 from carepace.sources import catalog
 from tests.support.compare import records, sql_result, values
+from tests.support.events import record
 from tests.support.rows import dispatch, event, frame, october
 
 # Both secrets are made up for the tests.
@@ -43,7 +44,13 @@ def test_pseudonyms_link_a_text_to_its_booking_only_under_the_same_secret(spark)
     assert text["patient_key"] not in values(reporting_extract(ledger, appointments, OTHER_SECRET), "patient_key")
 
 
-def test_the_key_does_not_show_in_query_plans(spark, folders, capsys):
+def test_the_key_shows_neither_in_plans_nor_in_the_event_log_without_any_redaction(spark, folders, tmp_path, capsys):
+    assert not spark.conf.get("spark.sql.redaction.string.regex", None)
     data = Dataset(spark, folders["sf0.001"])
-    reporting_extract(data.ledger(), data.appointments(), SECRET).explain("extended")
-    assert bytes(byte ^ 0x36 for byte in SECRET).hex() not in capsys.readouterr().out.lower()
+    extract = reporting_extract(data.ledger(), data.appointments(), SECRET)
+    log = record(spark, tmp_path, extract.collect)
+    for mode in ("extended", "formatted", "codegen"):
+        extract.explain(mode)
+    shown = (capsys.readouterr().out + log.text).lower()
+    assert "sha2" in log.text
+    assert not any(bytes(byte ^ pad for byte in SECRET).hex() in shown for pad in (0, 0x36, 0x5C))
