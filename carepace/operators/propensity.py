@@ -59,15 +59,20 @@ class BookingModel:
         """The unpenalized maximum-likelihood fit, on the inputs' own scales. Without examples the odds are even.
 
         With so few inputs, reweighted least squares needs fewer passes over the data than a gradient method, and a
-        wild value such as a visit in the year 9999 does not stall it.
+        wild value such as a visit in the year 9999 does not stall it. Each input is divided by its largest magnitude
+        for the fit, so that no finite value can overflow a sum of squares.
         """
         names = [term.name for term in policy.score_terms]
         usable = examples.where("is_finite").withColumn("label", F.col("booked").cast("double"))
-        if usable.isEmpty():
+        largest = usable.agg(*(F.max(F.abs(name)) for name in names)).first()
+        if largest[0] is None:
             return cls(0.0, dict.fromkeys(names, 0.0))
-        features = VectorAssembler(inputCols=names, outputCol="features").transform(usable)
-        fitted = GeneralizedLinearRegression(family="binomial", tol=1e-9, maxIter=50).fit(features)
-        return cls(fitted.intercept, dict(zip(names, fitted.coefficients.toArray().tolist())))
+        scales = {name: max(size, 1.0) for name, size in zip(names, largest)}
+        scaled = usable.withColumns({name: F.col(name) / scale for name, scale in scales.items()})
+        features = VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
+        fitted = GeneralizedLinearRegression(family="binomial", tol=1e-7, maxIter=50).fit(features)
+        sizes = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, {name: size / scales[name] for name, size in zip(names, sizes)})
 
     @classmethod
     def from_table(cls, table: DataFrame) -> BookingModel:

@@ -15,7 +15,7 @@ from carepace.plans.tuning import train_booking_model
 from carepace.queries import reporting, tuning
 from carepace.sources import catalog
 from tests.support.compare import records, sql_result, values
-from tests.support.rows import dispatch, october, snapshot, write_dataset
+from tests.support.rows import dispatch, event, october, snapshot, write_dataset
 
 TABLES = ["sf0.1", "awkward", "empty"]
 TERMS = ["risk", "days", "chronic", "no_shows", "intercept"]
@@ -138,3 +138,18 @@ def test_too_little_history_still_gives_probabilities(spark, tmp_path, trained_o
     (probability,) = values(tuning.booking_propensity(spark, folder), "booking_probability")
     assert 0 <= probability <= 1
     assert values(tuning.fit_priority_weights(spark, folder), "example_count") == [len(trained_on)] * 5
+
+
+def test_an_absurd_but_finite_score_stops_neither_model(spark, tmp_path):
+    risks = [1e300, *(float(number % 50) for number in range(1, 60))]
+    patients = [f"P{number}" for number in range(60)]
+    tables = {
+        "patient_api_intake": [snapshot(patient, risk_score_raw=risk) for patient, risk in zip(patients, risks)],
+        "outreach_outcomes_raw": [event(patient, patient, "SCHEDULED") for patient in patients[::3]],
+        "fact_campaign_dispatch": [dispatch(patient, "SENT", dispatch_ts=october(1)) for patient in patients]
+        + [dispatch(patient, "SENT", campaign_id="LATER") for patient in patients[:5]],
+    }
+    folder = write_dataset(tmp_path, tables)
+    assert values(tuning.fit_priority_weights(spark, folder), "example_count") == [60] * 5
+    probabilities = values(tuning.booking_propensity(spark, folder), "booking_probability")
+    assert len(probabilities) == 5 and all(0 <= probability <= 1 for probability in probabilities)
