@@ -71,7 +71,7 @@ def replacement_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def replacement_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each suppressed dispatch, the patient who moved up into its place."""
+    """For each suppressed dispatch, the next reserved row of its week."""
     return audit.replacement_pairs(Dataset(spark, sf_dir).ledger())
 
 

@@ -68,7 +68,7 @@ def replacement_counts(ledger: DataFrame) -> DataFrame:
 def replacement_pairs(ledger: DataFrame) -> DataFrame:
     """Each suppressed dispatch with the nearest reserved row ranked after it in its week, if there is one.
 
-    That is the patient who moved up into the vacancy. The rows further back are counted by ``replacement_counts``.
+    That is the next reserved row, which need not be a refill. All later ones are counted by ``replacement_counts``.
     """
     week, backwards = F.concat("week_num", F.lit(":"), "campaign_id").alias("week"), F.bitwise_not("selected_rank")
     vacancies = _vacancies(ledger).select("*", week, backwards.alias("vacant_at"))

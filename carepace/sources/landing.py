@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "columnNameOfCorruptRecord": REJECTED_LINE,
 }
 
+# Java reads ``12f``, ``7d`` and hexadecimal fractions as numbers. In a feed they are typing mistakes.
+_JAVA_NUMBER = r"(?i)[0-9.][fd]\s*\z|x"
+
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -43,8 +46,14 @@ class LandedFeed:
 
     @property
     def record_schema(self) -> T.StructType:
-        not_in_file = (self.payload, "_ingested_at", "_source_file")
-        return catalog.schema(self.table.schema, without=not_in_file, **{REJECTED_LINE: TEXT})
+        """How a line is first read. Decimal numbers stay text until their spelling has been checked."""
+        fields = catalog.schema(self.table.schema, without=(self.payload, "_ingested_at", "_source_file"))
+        types = {field.name: field.dataType for field in fields}
+        return catalog.schema(**types | dict.fromkeys([*self.decimal_fields, REJECTED_LINE], TEXT))
+
+    @property
+    def decimal_fields(self) -> list[str]:
+        return [field.name for field in self.table.schema if field.dataType == catalog.DOUBLE]
 
     @property
     def loaded_files(self) -> TableSpec:
@@ -69,14 +78,16 @@ def parse_lines(lines: DataFrame, feed: LandedFeed) -> DataFrame:
         F.from_csv("line_text", feed.record_schema.simpleString(), CSV_OPTIONS).alias("record"),
         F.col("file_name").alias("_source_file"),
         F.col("landed_at").alias("_ingested_at"),
+        "line_text",
     )
-    return parsed.select("record.*", "_source_file", "_ingested_at")
+    records = parsed.select("record.*", "_source_file", "_ingested_at", "line_text")
+    return _with_decimals(records, feed, F.col("line_text")).drop("line_text")
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: LandedFeed) -> DataFrame:
     """Records from the headed CSV files under ``path``. A file landed when it was last modified."""
     reader = spark.read.options(**CSV_OPTIONS)
-    return _with_origin(reader.csv(path, feed.record_schema, header=True, recursiveFileLookup=True))
+    return _with_origin(reader.csv(path, feed.record_schema, header=True, recursiveFileLookup=True), feed)
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> dict[LandedFeed, DataFrame]:
@@ -97,7 +108,7 @@ def stream_feed_csv(
 ) -> DataFrame:
     """Like ``read_feed_csv``, as a stream. ``landed_at`` may derive the arrival time from the file's ``_metadata``."""
     reader = spark.readStream.options(**CSV_OPTIONS, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return _with_origin(reader.csv(path, feed.record_schema, header=True, recursiveFileLookup=True), landed_at)
+    return _with_origin(reader.csv(path, feed.record_schema, header=True, recursiveFileLookup=True), feed, landed_at)
 
 
 def accepted_rows(records: DataFrame, feed: LandedFeed) -> DataFrame:
@@ -115,6 +126,19 @@ def rejected_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_origin(files: DataFrame, landed_at: Column | None = None) -> DataFrame:
+def _with_origin(files: DataFrame, feed: LandedFeed, landed_at: Column | None = None) -> DataFrame:
     arrival = F.col("_metadata.file_modification_time") if landed_at is None else landed_at
-    return files.select("*", F.col("_metadata.file_path").alias("_source_file"), arrival.alias("_ingested_at"))
+    origin = [F.col("_metadata.file_path").alias("_source_file"), arrival.alias("_ingested_at")]
+    # The reader keeps a line's text only if it rejects the line itself, so any other is written out from its fields.
+    verbatim = CSV_OPTIONS | dict.fromkeys(["ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"], "false")
+    line = F.to_csv(F.struct(*files.drop(REJECTED_LINE).columns), verbatim | {"timeZone": "UTC"})
+    return _with_decimals(files.select("*", *origin), feed, line)
+
+
+def _with_decimals(records: DataFrame, feed: LandedFeed, line: Column) -> DataFrame:
+    """Convert the decimal fields, and reject the ``line`` of a record in which one is no plain number."""
+    for name in feed.decimal_fields:
+        number = F.when(~F.col(name).rlike(_JAVA_NUMBER), F.col(name).try_cast("double"))
+        rejected = F.coalesce(REJECTED_LINE, F.when(F.isnotnull(name) & number.isNull(), line))
+        records = records.withColumns({name: number, REJECTED_LINE: rejected})
+    return records

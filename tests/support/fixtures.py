@@ -28,6 +28,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: the sample data, small tables full of ties and faults, and tables without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},

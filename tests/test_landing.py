@@ -95,3 +95,11 @@ def test_only_malformed_and_incomplete_payloads_are_quarantined(spark, folders):
     assert set(values(quarantined, "verdict")) == {"MALFORMED", "INCOMPLETE"}
     assert None not in values(quarantined, "payload_json")
     assert set(values(screened.where("disposition = 'accepted'"), "verdict")) == {"VALID", "NO_PAYLOAD"}
+
+
+def test_a_risk_score_with_a_letter_is_rejected(spark, warehouse, tmp_path):
+    lines = [f"b,,{number},,,{risk},,,,,,," for number, risk in enumerate(["12f", "7d", "0x1p3", "high", "1e1", "-.5"])]
+    land(tmp_path / "intake/one.csv", *lines)
+    load_bronze(warehouse, read_landing_folder(spark, str(tmp_path)))
+    assert values(warehouse[catalog.INTAKE].read(), "risk_score_raw") == [-0.5, 10.0]
+    assert values(warehouse[INTAKE_FILES.rejected_lines].read(), "line_text") == lines[:4]
