@@ -6,7 +6,7 @@ import operator
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from carepace.config import Policy, ScoreTerm
@@ -42,6 +42,14 @@ def queue_order() -> list[Column]:
     return [F.asc("risk_tier_rank"), F.desc("weighted_priority_score"), F.asc("patient_id")]
 
 
+def is_not_behind(patient: Row) -> Column:
+    """Whether a row is that of ``patient`` or comes before it in ``queue_order``."""
+    rank, score = F.col("risk_tier_rank"), F.col("weighted_priority_score")
+    within_score = (score == patient.weighted_priority_score) & (F.col("patient_id") <= patient.patient_id)
+    within_tier = (rank == patient.risk_tier_rank) & ((score > patient.weighted_priority_score) | within_score)
+    return (rank < patient.risk_tier_rank) | within_tier
+
+
 def is_finite(column: str) -> Column:
     """True for a double that is neither NaN nor infinite."""
     return F.abs(column) < float("inf")

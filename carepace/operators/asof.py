@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carepace.functions.text import all_present
 from carepace.operators.relational import latest_by
 from carepace.operators.skew import hot_key_test, lookup
+from carepace.session import materialize
 
 # A hot key's history is cut into spans of 2**n possible times: about four seconds of timestamps, which are sparse,
 # and a smaller range of whole numbers, which may be dense.
@@ -35,7 +36,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, row_time: str, ve
     else:
         ordinary = _match_by_key(timeline.where(~is_hot), key, ties)
         span_bits = _TIMESTAMP_SPAN_BITS if _is_timestamp(rows, row_time) else _NUMBER_SPAN_BITS
-        matched = ordinary.unionByName(_match_by_span(timeline.where(is_hot), key, ties, span_bits))
+        matched = ordinary.unionByName(_match_by_span(materialize(timeline.where(is_hot)), key, ties, span_bits))
     return matched.select("_row.*", "_version.*")
 
 

@@ -39,9 +39,13 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str = "positio
     return ranged.withColumn(name, start + F.col("_row").bitwiseAND(2**_OFFSET_BITS - 1)).drop("_row")
 
 
+def fits_in_heap(count: int) -> bool:
+    return count <= HEAP_LIMIT
+
+
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str = "position") -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from 1. The count may be in the millions."""
-    if count > HEAP_LIMIT:
+    if not fits_in_heap(count):
         return with_position(rows, order, name).where(F.col(name) <= count)
     top = rows.orderBy(*order).limit(max(count, 0))
     return top.coalesce(1).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id() + 1)

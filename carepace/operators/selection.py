@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepace.config import STANDARD_POLICY, CampaignRun, Policy, Status, Tier
 from carepace.functions.dates import instant
 from carepace.functions.dispatch import has_status, in_campaign, in_week
-from carepace.functions.priority import queue_order
-from carepace.functions.text import all_present
+from carepace.functions.priority import is_not_behind, queue_order
 from carepace.operators.pacing import WeekState, campaign_schedule, pacing_report, week_state, weeks_containing
-from carepace.operators.ranking import first_rows, running_total, with_each_position, with_position
+from carepace.operators.ranking import first_rows, fits_in_heap, running_total, with_each_position, with_position
 from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
-from carepace.sources.catalog import WEEK_KEY
+from carepace.sources.catalog import PAIR_KEY, WEEK_KEY
 
 PATIENT_COLUMNS = ("patient_id", "risk_tier", "weighted_priority_score")
 
+# To find where a large selection ends, a sample is drawn that holds about this many of the selected patients.
+CUT_OFF_SAMPLE = 1_000
+
 
 def eligible_pool(scored: DataFrame) -> DataFrame:
     """The patients known to be eligible, with just the columns that order the queue."""
@@ -36,6 +38,22 @@ def rank_queue(scored: DataFrame) -> DataFrame:
     return ranked.select(*PATIENT_COLUMNS, "selected_rank")
 
 
+def first_in_queue(pool: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` patients of ``pool`` in queue order, numbered from 1 by ``position``.
+
+    A large count sorts only the patients up to a cut-off, which a sample puts a fifth beyond the count. The cut-off
+    includes the id, so it also works when all scores tie. Should it fall short, the whole pool is sorted instead.
+    """
+    if not fits_in_heap(count):
+        pool = materialize(pool)
+        depth = math.ceil(1.2 * min(count, CUT_OFF_SAMPLE))
+        sampled = pool.sample(min(1.0, CUT_OFF_SAMPLE / count), seed=0).orderBy(*queue_order()).take(depth)
+        if len(sampled) == depth:
+            front = pool.where(is_not_behind(sampled[-1]))
+            pool = front if front.count() >= count else pool
+    return first_rows(pool, queue_order(), count)
+
+
 def available_patients(scored: DataFrame, ledger: DataFrame, run: CampaignRun, new_to_week: bool = False) -> DataFrame:
     """Eligible patients whom the run's campaign does not hold in any week.
 
@@ -50,20 +68,23 @@ def available_patients(scored: DataFrame, ledger: DataFrame, run: CampaignRun, n
 
 
 def stamp_dispatch(chosen: DataFrame, run: CampaignRun, week: WeekState, after_rank: int = 0) -> DataFrame:
-    """Add the ledger's columns to patients numbered by ``position``, as planned rows ranked after ``after_rank``.
+    """Add the ledger's columns to patients numbered by ``position``, as planned rows ranked after ``after_rank``."""
+    place = {"campaign_id": F.lit(run.campaign_id), "week_num": F.lit(run.week).cast("long")}
+    ranked = chosen.withColumns(place | {"selected_rank": F.col("position") + after_rank})
+    return as_planned(ranked, run.run_time, F.lit(week.ledger_rows))
+
+
+def as_planned(chosen: DataFrame, run_time: datetime, ledger_rows: Column) -> DataFrame:
+    """Give an id, a time and a status to patients chosen for a campaign week that has ``ledger_rows`` rows so far.
 
     The id is a hash, so a retried task or a repeated run produces the same one. It covers how many rows the week
     already has, and a week only grows, so it differs from the id of any earlier row for the same patient.
     """
-    campaign = f"{len(run.campaign_id)}:{run.campaign_id}"
-    origin = map(F.lit, [campaign, run.week, F.unix_micros(instant(run.run_time)), week.ledger_rows])
+    origin = [F.length("campaign_id"), *WEEK_KEY, F.unix_micros(instant(run_time)), ledger_rows]
     return chosen.withColumns(
         {
             "dispatch_id": F.md5(F.concat_ws(":", *origin, "patient_id")),
-            "campaign_id": F.lit(run.campaign_id),
-            "week_num": F.lit(run.week).cast("long"),
-            "dispatch_ts": instant(run.run_time),
-            "selected_rank": F.col("position") + after_rank,
+            "dispatch_ts": instant(run_time),
             "send_status": F.lit(Status.PLANNED),
             "suppression_reason": F.lit(None).cast("string"),
         }
@@ -73,7 +94,7 @@ def stamp_dispatch(chosen: DataFrame, run: CampaignRun, week: WeekState, after_r
 def plan_week(scored: DataFrame, ledger: DataFrame, weeks: DataFrame, run: CampaignRun) -> DataFrame:
     """The run's candidates: the first available patients, as many as both caps allow, ranked from 1."""
     week = week_state(weeks, ledger, run)
-    chosen = first_rows(available_patients(scored, ledger, run), queue_order(), week.selection_limit)
+    chosen = first_in_queue(available_patients(scored, ledger, run), week.selection_limit)
     return stamp_dispatch(chosen, run, week).select(catalog.LEDGER.columns)
 
 
@@ -86,32 +107,37 @@ def new_dispatches(candidates: DataFrame, ledger: DataFrame, run: CampaignRun) -
 def select_with_tier_floor(
     scored: DataFrame, ledger: DataFrame, weeks: DataFrame, run: CampaignRun, share: Fraction, tier: str = Tier.HIGH
 ) -> DataFrame:
-    """Choose the week's patients, keeping ``share`` of the slots for ``tier`` however many wait in the tiers above.
+    """Choose the week's patients by ``fill_with_tier_floor``, ranked from 1."""
+    slots = week_state(weeks, ledger, run).selection_limit
+    return fill_with_tier_floor(available_patients(scored, ledger, run), slots, share, run.policy, tier).select(
+        F.lit(run.campaign_id).alias("campaign_id"),
+        F.lit(run.week).cast("long").alias("week_num"),
+        *PATIENT_COLUMNS,
+        F.col("position").alias("selected_rank"),
+        "by_floor",
+    )
+
+
+def fill_with_tier_floor(
+    waiting: DataFrame, slots: int, share: Fraction, policy: Policy, tier: str = Tier.HIGH
+) -> DataFrame:
+    """Fill the slots, keeping ``share`` of them for ``tier`` however many wait in the tiers above.
 
     Slots that the tier cannot fill go back to the common queue. ``by_floor`` marks those who owe their slot to the
     floor. The queue runs tier by tier, so the sizes of the tiers alone decide how many come from each.
     """
-    if not 0 <= share <= 1 or tier not in run.policy.tiers:
+    if not 0 <= share <= 1 or tier not in policy.tiers:
         raise ValueError("the floor must be a share between 0 and 1, for a tier that the policy contacts")
-    slots = week_state(weeks, ledger, run).selection_limit
-    waiting = materialize(available_patients(scored, ledger, run))
-    sizes = dict.fromkeys(run.policy.tiers, 0) | dict(waiting.groupBy("risk_tier").count().collect())
+    waiting = materialize(waiting)
+    sizes = dict.fromkeys(policy.tiers, 0) | dict(waiting.groupBy("risk_tier").count().collect())
     on_merit = _tier_quotas(sizes, slots, {})
 
     parts, ahead = [], 0
     for name, quota in _tier_quotas(sizes, slots, {tier: math.ceil(slots * share)}).items():
-        chosen = first_rows(waiting.where(F.col("risk_tier") == name), queue_order(), quota)
-        parts.append(
-            chosen.select(
-                F.lit(run.campaign_id).alias("campaign_id"),
-                F.lit(run.week).cast("long").alias("week_num"),
-                *PATIENT_COLUMNS,
-                (F.col("position") + ahead).alias("selected_rank"),
-                (F.col("position") > on_merit[name]).alias("by_floor"),
-            )
-        )
+        chosen, position = first_in_queue(waiting.where(F.col("risk_tier") == name), quota), F.col("position")
+        parts.append(chosen.withColumns({"position": position + ahead, "by_floor": position > on_merit[name]}))
         ahead += quota
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _tier_quotas(sizes: dict[str, int], slots: int, floors: dict[str, int]) -> dict[str, int]:
@@ -131,7 +157,7 @@ def plan_campaign(scored: DataFrame, weeks: DataFrame, campaign_id: str) -> Data
         slots += max(0, min(week.weekly_target_count, week.cumulative_target_count - slots))
         places.append(F.when(F.col("position") <= slots, F.struct(F.lit(week.week_num).alias("week_num"), rank)))
 
-    placed = first_rows(eligible_pool(scored), queue_order(), slots).withColumn("place", F.coalesce(*places))
+    placed = first_in_queue(eligible_pool(scored), slots).withColumn("place", F.coalesce(*places))
     campaign = F.lit(campaign_id).alias("campaign_id")
     return placed.select(campaign, "place.week_num", *PATIENT_COLUMNS, "place.selected_rank")
 
@@ -139,14 +165,21 @@ def plan_campaign(scored: DataFrame, weeks: DataFrame, campaign_id: str) -> Data
 def plan_open_campaigns(
     scored: DataFrame, ledger: DataFrame, weeks: DataFrame, day: date, policy: Policy = STANDARD_POLICY
 ) -> DataFrame:
-    """Choose for every campaign week that contains ``day``, each under its own caps and holds.
+    """Choose for every campaign week that contains ``day``, each under its own caps and holds."""
+    limits = pacing_report(weeks_containing(weeks, day), ledger)
+    return choose_for_weeks(scored, limits, ledger.where(has_status(*policy.blocking_statuses)))
+
+
+def choose_for_weeks(scored: DataFrame, limits: DataFrame, holds: DataFrame) -> DataFrame:
+    """For each week of ``limits``, the first ``selection_limit`` patients whom its campaign does not have in ``holds``.
 
     Campaigns are never paired with the whole queue. One that has ``k`` slots and holds ``h`` patients finds its
     choices among the first ``k + h`` places, so only those places are generated, and its held ones are struck out.
-    The work grows with the ledger and the result.
+    The work grows with the result and with the holds of the campaigns that have slots; no others reach the queue.
     """
-    limits = pacing_report(weeks_containing(weeks, day), ledger).where(F.col("selection_limit") > 0)
-    holds = ledger.where(has_status(*policy.blocking_statuses) & all_present("campaign_id", "patient_id"))
+    limits = materialize(limits.where(F.col("selection_limit") > 0).select(*WEEK_KEY, "selection_limit"))
+    choosing = limits.select("campaign_id").distinct()
+    holds = materialize(lookup(holds.select(*PAIR_KEY).dropna(), choosing, ["campaign_id"], "left_semi"))
     hold_counts = holds.groupBy("campaign_id").agg(F.count("*").alias("holds"))
     depth = F.col("selection_limit") + F.zeroifnull("holds")
     demands = materialize(
@@ -154,7 +187,7 @@ def plan_open_campaigns(
     )
 
     deepest = demands.agg(F.zeroifnull(F.max("depth"))).first()[0]
-    queue = materialize(first_rows(eligible_pool(scored), queue_order(), deepest).select(*PATIENT_COLUMNS, "position"))
+    queue = materialize(first_in_queue(eligible_pool(scored), deepest).select(*PATIENT_COLUMNS, "position"))
     held_places = lookup(holds, queue, ["patient_id"], "inner").select("campaign_id", "position").distinct()
 
     places = with_each_position(demands, F.least("depth", F.lit(queue.count())))

@@ -22,11 +22,15 @@ SALTS = 1_024
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# The hot keys found so far, by the query that found them. An outdated entry can cost time but cannot change a result.
+_known_hot_keys: dict[int, list[int]] = {}
+_MAX_REMEMBERED = 256
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate that holds for the hot keys of ``rows``, a null key included, or ``None`` if there are none.
 
-    It costs a sampled scan of the key columns. The answer only chooses a route for each key, never a result.
+    It costs one sampled scan of the key columns per table and key. It only chooses a route, never a result.
     """
     if input_bytes(rows) < SMALL_INPUT_BYTES:
         return None
@@ -34,8 +38,14 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     key = F.xxhash64(*(F.col(name).cast("string") for name in keys))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return key.isin([row.key for row in hot]) if hot else None
+    heaviest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    question = heaviest.semanticHash()
+    hot = _known_hot_keys.get(question)
+    if hot is None:
+        if len(_known_hot_keys) >= _MAX_REMEMBERED:
+            _known_hot_keys.clear()
+        hot = _known_hot_keys[question] = [row.key for row in heaviest.take(MAX_HOT_KEYS)]
+    return key.isin(hot) if hot else None
 
 
 def lookup(

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from carepace.config import CampaignRun, Status, Tier
 from carepace.functions.dispatch import in_week, is_one_of, is_planned
-from carepace.functions.priority import queue_order
 from carepace.operators.delivery import apply_suppressions, listed_patients, settle_listed, with_status
 from carepace.operators.pacing import week_state
 from carepace.operators.ranking import first_rows
-from carepace.operators.selection import available_patients, stamp_dispatch
+from carepace.operators.selection import available_patients, first_in_queue, stamp_dispatch
 from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
@@ -57,7 +56,7 @@ def backfill(draft: LedgerDraft, scored: DataFrame, weeks: DataFrame, run: Campa
     if not week.selection_limit:
         return draft
     waiting = available_patients(scored, draft.rows, run, new_to_week=True)
-    chosen = first_rows(waiting, queue_order(), week.selection_limit)
+    chosen = first_in_queue(waiting, week.selection_limit)
     return draft.extended(stamp_dispatch(chosen, run, week, week.highest_rank), step)
 
 
@@ -77,7 +76,7 @@ def displace_for_vips(
     displaced = 0
     if without_slot > 0:
         draft, displaced = _displace_lowest(draft, scored.where(is_vip), run, without_slot)
-    admitted = first_rows(waiting, queue_order(), week.selection_limit + displaced)
+    admitted = first_in_queue(waiting, week.selection_limit + displaced)
     return draft.extended(stamp_dispatch(admitted, run, week, week.highest_rank), step)
 
 
@@ -116,7 +115,7 @@ def backfill_until_full(
     available = available_patients(scored, draft.rows, run, new_to_week=True)
     waiting = materialize(available.join(listed_patients(suppressions), "patient_id", "left"))
     listed = waiting.where("is_listed").count()
-    line = first_rows(waiting, queue_order(), slots + listed).withColumn("replaces", F.col("position") - slots)
+    line = first_in_queue(waiting, slots + listed).withColumn("replaces", F.col("position") - slots)
     dropouts = first_rows(line.where("is_listed"), [F.asc("position")], listed, "dropout")
     called_up = dropouts.where(F.col("replaces") < F.col("dropout")).select("dropout", "replaces")
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from carepace import Dataset
 from carepace.operators.relational import latest_by
-from carepace.operators.selection import plan_week
+from carepace.operators.selection import first_in_queue, plan_open_campaigns, plan_week
 from carepace.operators.skew import lookup
 from carepace.queries import all_queries
 from carepace.queries.defaults import NEXT_WEEK, scores_of, universe_of
-from tests.support.compare import assert_same_rows
+from carepace.sources import catalog
+from tests.support.compare import assert_same_rows, values
+from tests.support.events import record
+from tests.support.rows import dispatch, frame, october, score, week
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -75,6 +78,36 @@ def test_a_small_selection_uses_a_heap_and_reads_only_its_campaign(spark, folder
         "weekly_outcome_report",
     ],
 )
-def test_no_single_task_no_pairs_no_forced_broadcast_and_no_python(spark, folders, as_if_large, name):
-    plan = plan_of(all_queries()[name](spark, folders["sf0.001"]))
-    assert not re.search("SinglePartition|Cartesian|Broadcast|EvalPython|InPandas", plan)
+def test_no_step_has_a_single_task_pairs_a_forced_broadcast_or_python(spark, folders, tmp_path, as_if_large, name):
+    log = record(spark, tmp_path, lambda: all_queries()[name](spark, folders["sf0.001"]).toArrow())
+    for started in log.events("SQLExecutionStart"):
+        assert not re.search("Cartesian|Broadcast|EvalPython|InPandas", started["physicalPlanDescription"])
+        assert all("partial_" in source for source in sent_to_one_task(started["sparkPlanInfo"]))
+
+
+def sent_to_one_task(node: dict) -> list[str]:
+    """The operators whose whole output goes to a single task. A partial aggregate sends one row per partition."""
+    own = [child["simpleString"] for child in node["children"] if "SinglePartition" in node["simpleString"]]
+    return own + [source for child in node["children"] for source in sent_to_one_task(child)]
+
+
+@pytest.mark.parametrize("scores", [1, 1_000], ids=["all scores tie", "spread"])
+def test_a_large_selection_sorts_little_more_than_it_selects(spark, tmp_path, scores):
+    pool = spark.range(100_000, 200_000).select(
+        F.col("id").cast("string").alias("patient_id"),
+        F.lit(2).alias("risk_tier_rank"),
+        (F.col("id") % scores).cast("double").alias("weighted_priority_score"),
+    )
+    chosen = []
+    log = record(spark, tmp_path, lambda: chosen.extend(values(first_in_queue(pool, 6_000), "position", "patient_id")))
+    queue = sorted(range(100_000, 200_000), key=lambda number: -(number % scores))
+    assert chosen == list(enumerate(map(str, queue[:6_000]), 1)) and log.rows_shuffled() < 9_000
+
+
+def test_the_holds_of_closed_campaigns_never_reach_the_queue(spark, tmp_path):
+    closed = [dispatch(f"P{number}", "SENT", campaign_id="CLOSED") for number in range(5_000)]
+    ledger = frame(spark, catalog.LEDGER, [dispatch("P0", "SENT"), *closed])
+    scored = frame(spark, catalog.SCORES, [score(f"P{number}", 9 - number) for number in range(9)])
+    weeks = frame(spark, catalog.WEEKS, [week(2, 2, 9), week(1, 9_999, 9_999, "CLOSED")])
+    log = record(spark, tmp_path, lambda: plan_open_campaigns(scored, ledger, weeks, october(12).date()).collect())
+    assert log.rows_shuffled() + log.rows_written() < 200
