@@ -1,7 +1,8 @@
-"""The quality gate after each layer. Findings and violating rows are kept, so every verdict can be looked up later."""
+"""The quality gate after each layer. Its findings are kept, so every verdict can be looked up later."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,10 +15,10 @@ from carepace.functions.dates import instant
 from carepace.functions.text import any_missing
 from carepace.operators.pacing import week_totals
 from carepace.quality.bronze import INTAKE_KEYS, OUTCOME_KEYS, bronze_checks
-from carepace.quality.checks import Check, Severity, all_violations, blocked_campaigns
+from carepace.quality.checks import Check, Severity, all_violations, blocked_campaigns, violation_counts
 from carepace.quality.gold import gold_checks
 from carepace.quality.silver import silver_checks
-from carepace.session import materialize, run_together
+from carepace.session import materialize, releasing_steps, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.inline import inline_table
@@ -26,15 +27,21 @@ from carepace.sources.warehouse import Warehouse, label_for
 
 @dataclass(frozen=True)
 class Verdict:
-    """What a gate stored: one finding per rule, also for rules that found nothing, and the violating rows."""
+    """What a gate stored: one finding per rule, also for rules that found nothing."""
 
     findings: DataFrame
-    violations: DataFrame
 
     def halts(self) -> bool:
         """Whether any halting rule fired."""
         return not self.findings.where("halts").isEmpty()
 
+
+@dataclass(frozen=True)
+class LedgerVerdict(Verdict):
+    """The Gold gate also keeps the violating rows, because the ledger that they were found in will change."""
+
+    violations: DataFrame
+
     def blocked_campaigns(self) -> DataFrame:
         """The campaigns that may not send. One campaign's faults never hold up another."""
         return blocked_campaigns(self.violations)
@@ -68,30 +75,41 @@ def silver_gate(warehouse: Warehouse, run_time: datetime) -> Verdict:
     return _evaluate(warehouse, "silver", run_time, label_for(run_time, *tables), checks)
 
 
-def gold_gate(warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY) -> Verdict:
+def gold_gate(warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY) -> LedgerVerdict:
     """Check the whole ledger against the calendar and the scores. Blocked campaigns must not send."""
     ledger, weeks, scores = (warehouse[spec] for spec in (catalog.LEDGER, catalog.WEEKS, catalog.SCORES))
+    violations, label = warehouse[catalog.VIOLATIONS], label_for(run_time, policy, ledger, weeks, scores)
 
     def checks() -> list[Check]:
         totals = materialize(week_totals(weeks.read(), ledger.read()))
         return gold_checks(ledger.read(), totals, scores.read(), policy)
 
-    return _evaluate(warehouse, "gold", run_time, label_for(run_time, policy, ledger, weeks, scores), checks)
+    def store_and_count(checks: Sequence[Check]) -> dict[str, int]:
+        found = all_violations(checks).withColumns({"layer": F.lit("gold"), "checked_at": instant(run_time)})
+        violations.append(found, label)
+        return dict(violations.read_labelled(label).groupBy("rule").count().collect())
+
+    with releasing_steps(warehouse.spark):
+        verdict = _evaluate(warehouse, "gold", run_time, label, checks, store_and_count)
+    return LedgerVerdict(verdict.findings, violations.read_labelled(label))
 
 
 def _evaluate(
-    warehouse: Warehouse, layer: str, run_time: datetime, label: str, make_checks: Callable[[], Sequence[Check]]
+    warehouse: Warehouse,
+    layer: str,
+    run_time: datetime,
+    label: str,
+    make_checks: Callable[[], Sequence[Check]],
+    count: Callable[[Sequence[Check]], dict[str, int]] = violation_counts,
 ) -> Verdict:
-    """Run all of a layer's rules as one Spark job, unless the same tables were already checked for this run."""
-    findings, violations = warehouse[catalog.FINDINGS], warehouse[catalog.VIOLATIONS]
-    if label not in findings.labels():
+    """Run all of a layer's rules as one query, unless the same tables were already checked for this run."""
+    findings = warehouse[catalog.FINDINGS]
+    if not findings.has(label):
         checks = make_checks()
-        found = all_violations(checks).withColumns({"layer": F.lit(layer), "checked_at": instant(run_time)})
-        violations.append(found, label)
-        counts = dict(violations.read_labelled(label).groupBy("rule").count().collect())
+        counts = Counter(count(checks))
         rows = [
-            (layer, run_time, rule, severity, counts.get(rule, 0), severity == Severity.HALT and rule in counts)
-            for rule, severity, _ in checks
+            (layer, run_time, rule, severity, counts[rule], severity == Severity.HALT and counts[rule] > 0)
+            for rule, severity, *_ in checks
         ]
         findings.append(inline_table(warehouse.spark, rows, catalog.FINDINGS.schema), label)
-    return Verdict(findings.read_labelled(label).drop("layer", "checked_at"), violations.read_labelled(label))
+    return Verdict(findings.read_labelled(label).drop("layer", "checked_at"))

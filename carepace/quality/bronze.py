@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepace.functions.contact import is_valid_phone
 from carepace.functions.text import any_missing
-from carepace.operators.relational import duplicate_keys
-from carepace.quality.checks import Check, Severity
+from carepace.quality.checks import Check, RowRule, Severity, UniqueRule
 from carepace.sources.feeds import Feeds
 
 INTAKE_KEYS = ("intake_batch_id", "intake_ts", "patient_id")
+ARRIVAL_KEYS = ("arrival_batch_id", "arrival_ts", "patient_id")
 OUTCOME_KEYS = ("event_id", "event_ts", "patient_id", "event_type")
 
+# Snapshots delivered more than once for one patient, time and source.
+intake_duplicates = UniqueRule(("patient_id", "intake_ts", "source_system"))
 
-def intake_duplicates(intake: DataFrame) -> DataFrame:
-    """Snapshots delivered more than once for one patient, time and source."""
-    return duplicate_keys(intake, ["patient_id", "intake_ts", "source_system"])
+intake_missing_keys = RowRule(lambda: any_missing(*INTAKE_KEYS), (*INTAKE_KEYS, "source_system"))
 
+# Snapshots that agree to texts but give no number that could receive one.
+consent_without_phone = RowRule(
+    lambda: F.col("consent_sms") & ~is_valid_phone(), ("patient_id", "consent_sms", "phone_e164")
+)
 
-def intake_missing_keys(intake: DataFrame) -> DataFrame:
-    """Snapshots without a batch, a time or a patient."""
-    return intake.where(any_missing(*INTAKE_KEYS)).select(*INTAKE_KEYS, "source_system")
+vip_duplicates = UniqueRule(("patient_id", "arrival_ts"))
 
+# An arrival without a time or a patient makes nobody a VIP. This audit finds those; it is not part of the gate.
+vip_missing_keys = RowRule(lambda: any_missing(*ARRIVAL_KEYS), (*ARRIVAL_KEYS, "_ingested_at"))
 
-def consent_without_phone(intake: DataFrame) -> DataFrame:
-    """Snapshots that agree to texts but give no number that could receive one."""
-    return intake.where(F.col("consent_sms") & ~is_valid_phone()).select("patient_id", "consent_sms", "phone_e164")
-
-
-def vip_duplicates(vip: DataFrame) -> DataFrame:
-    """Arrivals delivered more than once for one patient and time."""
-    return duplicate_keys(vip, ["patient_id", "arrival_ts"])
-
-
-def outcome_missing_keys(raw: DataFrame) -> DataFrame:
-    """Events without an id, a time, a patient or a type. A blank type is left to the Silver rules."""
-    return raw.where(any_missing(*OUTCOME_KEYS)).select(*OUTCOME_KEYS)
+# A blank type is left to the Silver rules.
+outcome_missing_keys = RowRule(lambda: any_missing(*OUTCOME_KEYS), OUTCOME_KEYS)
 
 
 def bronze_checks(feeds: Feeds) -> list[Check]:
     return [
-        Check("dq_intake_duplicates", Severity.WARN, intake_duplicates(feeds.intake)),
-        Check("dq_intake_missing_keys", Severity.QUARANTINE, intake_missing_keys(feeds.intake)),
-        Check("dq_consent_without_phone", Severity.WARN, consent_without_phone(feeds.intake)),
-        Check("dq_vip_duplicates", Severity.WARN, vip_duplicates(feeds.vip)),
-        Check("dq_outcome_missing_keys", Severity.QUARANTINE, outcome_missing_keys(feeds.outcomes)),
+        Check("dq_intake_duplicates", Severity.WARN, feeds.intake, intake_duplicates),
+        Check("dq_intake_missing_keys", Severity.QUARANTINE, feeds.intake, intake_missing_keys),
+        Check("dq_consent_without_phone", Severity.WARN, feeds.intake, consent_without_phone),
+        Check("dq_vip_duplicates", Severity.WARN, feeds.vip, vip_duplicates),
+        Check("dq_outcome_missing_keys", Severity.QUARANTINE, feeds.outcomes, outcome_missing_keys),
     ]

@@ -1,14 +1,17 @@
-"""What a rule's violations mean for the run, and how those of many rules are put into one table."""
+"""Rules, what their violations mean for the run, and how many rules are evaluated in few passes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepace.operators.relational import duplicate_keys
+
 
 class Severity:
     """``HALT`` stops the send, ``QUARANTINE`` copies the rows aside, ``WARN`` only reports."""
@@ -18,30 +21,94 @@ class Severity:
     WARN = "warn"
 
 
+@dataclass(frozen=True)
+class RowRule:
+    """Each row for which ``broken`` holds is a violation, reported with the columns ``shown``."""
+
+    broken: Callable[[], Column]
+    shown: Sequence[str]
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        return table.where(self.broken()).select(*self.shown)
+
+
+@dataclass(frozen=True)
+class UniqueRule:
+    """Each value of ``keys`` that occurs more than once is a violation. Nulls group together."""
+
+    keys: tuple[str, ...]
+    count_name: str = "dup_count"
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        return duplicate_keys(table, self.keys, self.count_name)
+
+
 class Check(NamedTuple):
-    """A rule applied to its tables, not yet evaluated."""
+    """A rule and its table, not yet evaluated. Without a ``test``, the rows of ``table`` are the violations."""
 
     rule: str
     severity: str
-    violations: DataFrame
+    table: DataFrame
+    test: RowRule | UniqueRule | None = None
 
 
 def all_violations(checks: Sequence[Check]) -> DataFrame:
-    """Every violation of every check as a JSON ``record``, with the campaign where the rule names one."""
+    """Every violation as a JSON ``record``, with the campaign where the rule names one.
+
+    The row rules of one table share a scan.
+    """
 
-    def uniform(check: Check) -> DataFrame:
-        campaign = F.col("campaign_id") if "campaign_id" in check.violations.columns else F.lit(None).cast("string")
-        return check.violations.select(
-            F.lit(check.rule).alias("rule"),
-            F.lit(check.severity).alias("severity"),
-            campaign.alias("campaign_id"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("record"),
-        )
+    def tag(check: Check) -> Column:
+        campaign = F.col("campaign_id") if "campaign_id" in check.test.shown else F.lit(None).cast("string")
+        record = F.to_json(F.struct(*check.test.shown), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        fields = {"rule": F.lit(check.rule), "severity": F.lit(check.severity), "campaign_id": campaign}
+        named = [value.alias(name) for name, value in (fields | {"record": record}).items()]
+        return F.when(check.test.broken(), F.struct(*named))
 
-    return reduce(DataFrame.union, map(uniform, checks))
+    def tagged(group: list[Check]) -> DataFrame:
+        faulty = group[0].table.where(reduce(lambda one, other: one | other, (check.test.broken() for check in group)))
+        return faulty.select(F.inline(F.array(*map(tag, group)))).where(F.isnotnull("rule"))
+
+    return reduce(DataFrame.union, map(tagged, _by_table(map(_as_row_check, checks))))
+
+
+def violation_counts(checks: Sequence[Check]) -> dict[str, int]:
+    """The number of violations of each rule, from one scan of each table for its row rules and its unique key."""
+
+    def counted(group: list[Check]) -> DataFrame:
+        unique = next((check for check in group if isinstance(check.test, UniqueRule)), None)
+        counts = [F.count_if(check.test.broken()).alias(check.rule) for check in group if check is not unique]
+        if unique:
+            counts.append((F.count("*") > 1).cast("long").alias(unique.rule))
+        by_key = group[0].table.groupBy(*(unique.test.keys if unique else ())).agg(*counts)
+        totals = by_key.agg(*(F.zeroifnull(F.sum(check.rule)).alias(check.rule) for check in group))
+        return totals.unpivot([], totals.columns, "rule", "violations")
+
+    fused, keyed_tables = [], set()
+    for check in checks:
+        if isinstance(check.test, UniqueRule) and id(check.table) not in keyed_tables:
+            keyed_tables.add(id(check.table))
+            fused.append(check)
+        else:
+            fused.append(_as_row_check(check))
+    return dict(reduce(DataFrame.union, map(counted, _by_table(fused))).collect())
 
 
 def blocked_campaigns(violations: DataFrame) -> DataFrame:
     """The campaigns that may not send, each with the halting rules that it breaks."""
     halting = violations.where((F.col("severity") == Severity.HALT) & F.isnotnull("campaign_id"))
     return halting.groupBy("campaign_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+
+
+def _as_row_check(check: Check) -> Check:
+    if isinstance(check.test, RowRule):
+        return check
+    violations = check.test(check.table) if check.test else check.table
+    return check._replace(table=violations, test=RowRule(F.lit(True), violations.columns))
+
+
+def _by_table(checks: Iterable[Check]) -> list[list[Check]]:
+    groups: dict[int, list[Check]] = {}
+    for check in checks:
+        groups.setdefault(id(check.table), []).append(check)
+    return list(groups.values())

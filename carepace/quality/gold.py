@@ -9,26 +9,30 @@ from carepace.config import STANDARD_POLICY, Policy, Status
 from carepace.functions.dispatch import has_status, is_one_of, is_reserved
 from carepace.functions.text import any_missing
 from carepace.operators.patients import latest_snapshot
-from carepace.operators.relational import duplicate_keys
 from carepace.operators.skew import lookup
-from carepace.quality.checks import Check, Severity
+from carepace.quality.checks import Check, RowRule, Severity, UniqueRule
 from carepace.sources.catalog import DISPATCH_KEY, WEEK_KEY
 
+# Patients with more than one row in a campaign week, whatever the statuses.
+dispatch_duplicates = UniqueRule(tuple(DISPATCH_KEY))
 
-def dispatch_duplicates(ledger: DataFrame) -> DataFrame:
-    """Patients with more than one row in a campaign week, whatever the statuses."""
-    return duplicate_keys(ledger, DISPATCH_KEY)
+dispatch_missing_keys = RowRule(lambda: any_missing(*DISPATCH_KEY, "dispatch_id"), (*DISPATCH_KEY, "dispatch_id"))
 
 
-def dispatch_missing_keys(ledger: DataFrame) -> DataFrame:
-    """Rows without a campaign, a week, a patient or an id."""
-    return ledger.where(any_missing(*DISPATCH_KEY, "dispatch_id")).select(*DISPATCH_KEY, "dispatch_id")
+def bad_tier_rule(policy: Policy) -> RowRule:
+    """Planned or sent rows whose stored tier is not exactly one that the policy contacts."""
+    shown = (*DISPATCH_KEY, "risk_tier", "send_status")
+    return RowRule(lambda: is_reserved() & ~is_one_of("risk_tier", *policy.tiers), shown)
 
 
-def dispatch_bad_tier(ledger: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Planned or sent rows whose stored tier is not exactly one that the policy contacts."""
-    wrong = ledger.where(is_reserved() & ~is_one_of("risk_tier", *policy.tiers))
-    return wrong.select(*DISPATCH_KEY, "risk_tier", "send_status")
+dispatch_bad_tier = bad_tier_rule(STANDARD_POLICY)
+
+
+def dispatch_id_duplicates(ledger: DataFrame) -> DataFrame:
+    """Ids on several rows, all of which one vendor answer would change. This audit is not part of the gate."""
+    ids = ledger.where(F.isnotnull("dispatch_id")).groupBy("dispatch_id")
+    counts = ids.agg(F.count("*").alias("dup_count"), F.count_distinct("patient_id").alias("patient_count"))
+    return counts.where(F.col("dup_count") > 1)
 
 
 def weekly_cap(totals: DataFrame) -> DataFrame:
@@ -71,11 +75,11 @@ def missing_backfill(ledger: DataFrame, totals: DataFrame) -> DataFrame:
 def halting_checks(ledger: DataFrame, totals: DataFrame, policy: Policy = STANDARD_POLICY) -> list[Check]:
     """The rules that keep a campaign from sending."""
     return [
-        Check("dq_dispatch_duplicates", Severity.HALT, dispatch_duplicates(ledger)),
+        Check("dq_dispatch_duplicates", Severity.HALT, ledger, dispatch_duplicates),
         Check("dq_weekly_cap", Severity.HALT, weekly_cap(totals)),
         Check("dq_cumulative_cap", Severity.HALT, cumulative_cap(totals)),
-        Check("dq_dispatch_missing_keys", Severity.HALT, dispatch_missing_keys(ledger)),
-        Check("dq_dispatch_bad_tier", Severity.HALT, dispatch_bad_tier(ledger, policy)),
+        Check("dq_dispatch_missing_keys", Severity.HALT, ledger, dispatch_missing_keys),
+        Check("dq_dispatch_bad_tier", Severity.HALT, ledger, bad_tier_rule(policy)),
     ]
 
 

@@ -7,59 +7,49 @@ from pyspark.sql import functions as F
 
 from carepace.functions.contact import is_false, is_true, is_valid_phone
 from carepace.functions.text import any_missing, clean_code
-from carepace.operators.relational import duplicate_keys
 from carepace.quality.bronze import OUTCOME_KEYS
-from carepace.quality.checks import Check, Severity
+from carepace.quality.checks import Check, RowRule, Severity, UniqueRule
 
+_PERMISSIONS = ("patient_id", "risk_tier", "consent_sms", "do_not_contact")
+_QUEUE_FIELDS = ("patient_id", "risk_tier", "risk_tier_rank", "weighted_priority_score")
 
-def outcomes_not_normalized(outcomes: DataFrame) -> DataFrame:
-    """Events that lack a required field, or whose type is blank or not in trimmed upper case."""
-    is_clean = clean_code("event_type").eqNullSafe(F.col("event_type"))
-    return outcomes.where(any_missing(*OUTCOME_KEYS) | ~is_clean).select(*OUTCOME_KEYS)
+# Events that lack a required field, or whose type is blank or not in trimmed upper case.
+outcomes_not_normalized = RowRule(
+    lambda: any_missing(*OUTCOME_KEYS) | ~clean_code("event_type").eqNullSafe(F.col("event_type")), OUTCOME_KEYS
+)
 
+outcome_duplicates = UniqueRule(("event_id",), "duplicate_count")
 
-def outcome_duplicates(outcomes: DataFrame) -> DataFrame:
-    """Event ids with more than one row."""
-    return duplicate_keys(outcomes, ["event_id"], "duplicate_count")
+universe_duplicates = UniqueRule(("patient_id",))
 
+# Patients whose tier or contact permissions are unknown, among them everybody seen only as an arrival.
+universe_missing_fields = RowRule(
+    lambda: any_missing(*_PERMISSIONS, "is_valid_phone"), (*_PERMISSIONS, "phone_e164", "is_valid_phone")
+)
 
-def universe_duplicates(universe: DataFrame) -> DataFrame:
-    """Patients with more than one row."""
-    return duplicate_keys(universe, ["patient_id"])
+# Patients marked eligible without consent, permission or a valid number. The number itself is tested again.
+eligible_uncontactable = RowRule(
+    lambda: F.col("is_eligible") & ~(is_true("consent_sms") & is_false("do_not_contact") & is_valid_phone()),
+    ("patient_id", "risk_tier", "is_eligible", "consent_sms", "do_not_contact", "phone_e164"),
+)
 
+# Patients marked eligible who have opted out or booked.
+eligible_suppressed = RowRule(
+    lambda: F.col("is_eligible") & (F.col("has_opted_out") | F.col("already_scheduled")),
+    ("patient_id", "is_eligible", "has_opted_out", "already_scheduled"),
+)
 
-def universe_missing_fields(universe: DataFrame) -> DataFrame:
-    """Patients whose tier or contact permissions are unknown, among them everybody seen only as an arrival."""
-    required = ["patient_id", "risk_tier", "consent_sms", "do_not_contact"]
-    return universe.where(any_missing(*required, "is_valid_phone")).select(*required, "phone_e164", "is_valid_phone")
-
-
-def eligible_uncontactable(universe: DataFrame) -> DataFrame:
-    """Patients marked eligible without consent, permission or a valid number. The number itself is tested again."""
-    contactable = is_true("consent_sms") & is_false("do_not_contact") & is_valid_phone()
-    wrong = universe.where(F.col("is_eligible") & ~contactable)
-    return wrong.select("patient_id", "risk_tier", "is_eligible", "consent_sms", "do_not_contact", "phone_e164")
-
-
-def eligible_suppressed(universe: DataFrame) -> DataFrame:
-    """Patients marked eligible who have opted out or booked."""
-    wrong = universe.where(F.col("is_eligible") & (F.col("has_opted_out") | F.col("already_scheduled")))
-    return wrong.select("patient_id", "is_eligible", "has_opted_out", "already_scheduled")
-
-
-def score_missing_fields(scored: DataFrame) -> DataFrame:
-    """Scored patients who lack something that the queue is ordered by."""
-    required = ["patient_id", "risk_tier", "risk_tier_rank", "weighted_priority_score"]
-    return scored.where(any_missing(*required)).select(*required)
+# Scored patients who lack something that the queue is ordered by.
+score_missing_fields = RowRule(lambda: any_missing(*_QUEUE_FIELDS), _QUEUE_FIELDS)
 
 
 def silver_checks(outcomes: DataFrame, universe: DataFrame, scored: DataFrame) -> list[Check]:
     return [
-        Check("dq_outcomes_not_normalized", Severity.HALT, outcomes_not_normalized(outcomes)),
-        Check("dq_outcome_duplicates", Severity.HALT, outcome_duplicates(outcomes)),
-        Check("dq_universe_duplicates", Severity.HALT, universe_duplicates(universe)),
-        Check("dq_eligible_uncontactable", Severity.HALT, eligible_uncontactable(universe)),
-        Check("dq_eligible_suppressed", Severity.HALT, eligible_suppressed(universe)),
-        Check("dq_universe_missing_fields", Severity.WARN, universe_missing_fields(universe)),
-        Check("dq_score_missing_fields", Severity.WARN, score_missing_fields(scored)),
+        Check("dq_outcomes_not_normalized", Severity.HALT, outcomes, outcomes_not_normalized),
+        Check("dq_outcome_duplicates", Severity.HALT, outcomes, outcome_duplicates),
+        Check("dq_universe_duplicates", Severity.HALT, universe, universe_duplicates),
+        Check("dq_eligible_uncontactable", Severity.HALT, universe, eligible_uncontactable),
+        Check("dq_eligible_suppressed", Severity.HALT, universe, eligible_suppressed),
+        Check("dq_universe_missing_fields", Severity.WARN, universe, universe_missing_fields),
+        Check("dq_score_missing_fields", Severity.WARN, scored, score_missing_fields),
     ]

@@ -56,6 +56,11 @@ def dq_vip_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bronze.vip_duplicates(Dataset(spark, sf_dir).vip_arrivals())
 
 
+def dq_vip_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Arrivals without a batch, a time or a patient."""
+    return bronze.vip_missing_keys(Dataset(spark, sf_dir).vip_arrivals())
+
+
 def dq_outcome_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw events without an id, a time, a patient or a type."""
     return bronze.outcome_missing_keys(Dataset(spark, sf_dir).raw_outcomes())
@@ -86,6 +91,11 @@ def dq_dispatch_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold.dispatch_duplicates(Dataset(spark, sf_dir).ledger())
 
 
+def dq_dispatch_id_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dispatch ids that several ledger rows share, with the number of rows and of different patients."""
+    return gold.dispatch_id_duplicates(Dataset(spark, sf_dir).ledger())
+
+
 def dq_dispatch_missing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ledger rows without a campaign, a week, a patient or an id."""
     return gold.dispatch_missing_keys(Dataset(spark, sf_dir).ledger())

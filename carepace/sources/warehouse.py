@@ -81,6 +81,10 @@ class Table:
         """The labels of all finished writes, oldest first."""
         return [write.label for write in self._writes()]
 
+    def has(self, label: str | None) -> bool:
+        """Whether any finished write carries this label."""
+        return label in self.labels()
+
     def is_at(self, label: str) -> bool:
         """Whether the newest write carries this label."""
         return self.labels()[-1:] == [label]
