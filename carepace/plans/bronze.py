@@ -16,7 +16,7 @@ from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.landing import LANDED_FEEDS, LandedFeed, accepted_rows, rejected_lines
-from carepace.sources.warehouse import Warehouse, new_label
+from carepace.sources.warehouse import Warehouse, new_label, stored_job
 
 
 def land_rows(
@@ -36,6 +36,7 @@ def load_bronze(warehouse: Warehouse, landed: Mapping[LandedFeed, DataFrame]) ->
     run_together(warehouse.spark, *loads)
 
 
+@stored_job
 def load_feed(warehouse: Warehouse, feed: LandedFeed, records: DataFrame) -> None:
     """Append the records of the files that were not loaded before, and quarantine their unreadable lines.
 
@@ -43,17 +44,17 @@ def load_feed(warehouse: Warehouse, feed: LandedFeed, records: DataFrame) -> Non
     a claim without its rows completes exactly that load, so no stop can lose a file or load it twice.
     """
     claims = warehouse[feed.loaded_files]
-    for label in claims.labels()[-1:]:
-        if any(label not in warehouse[spec].labels() for spec in (feed.table, feed.rejected_lines)):
-            claimed = lookup(records, claims.read_labelled(label), ["_source_file"], "left_semi")
-            store_records(warehouse, feed, materialize(claimed), label)
+    label = claims.last_label()
+    if label and not all(warehouse[spec].has(label) for spec in (feed.table, feed.rejected_lines)):
+        claimed = lookup(records, claims.read_labelled(label), ["_source_file"], "left_semi")
+        store_records(warehouse, feed, materialize(claimed), label)
 
     unseen = materialize(lookup(records, claims.read(), ["_source_file"], "left_anti") if claims.exists() else records)
     if unseen.isEmpty():
         warehouse[feed.table].create()
         return
     label = new_label()
-    claims.append(unseen.select("_source_file").distinct(), label)
+    claims.append_to_log(unseen.select("_source_file").distinct(), _unchanged, label)
     store_records(warehouse, feed, unseen, label)
 
 
@@ -61,8 +62,8 @@ def store_records(warehouse: Warehouse, feed: LandedFeed, records: DataFrame, la
     """Send good records to Bronze and bad lines to quarantine, each at most once per label."""
     run_together(
         warehouse.spark,
-        lambda: warehouse[feed.table].append(accepted_rows(records, feed), label),
-        lambda: warehouse[feed.rejected_lines].append(rejected_lines(records), label),
+        lambda: warehouse[feed.table].append_to_log(accepted_rows(records, feed), _unchanged, label),
+        lambda: warehouse[feed.rejected_lines].append_to_log(rejected_lines(records), _unchanged, label),
     )
 
 
@@ -75,3 +76,8 @@ def screen_payloads(warehouse: Warehouse) -> DataFrame:
     disposition = F.when(F.col("verdict").isin(*INVALID_VERDICTS), "quarantined").otherwise("accepted")
     warehouse[catalog.SCREENED_INTAKE].replace(checked.withColumn("disposition", disposition))
     return warehouse[catalog.SCREENED_INTAKE].read()
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    """Condensing Bronze only merges small files. Every row stays."""
+    return rows

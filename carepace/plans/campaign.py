@@ -125,7 +125,7 @@ def replay_campaign(
         for week in campaign_schedule(weeks, campaign_id)
         if last_week is None or week.week_num <= last_week
     ]
-    pending = [run for run in runs if label_for(run) not in ledger.labels()]
+    pending = [run for run in runs if not ledger.has(label_for(run))]
     if not pending:
         return
     history = with_priority(universe_history(warehouse.feeds(), [run.run_time for run in pending], policy), policy)

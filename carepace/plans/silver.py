@@ -85,7 +85,7 @@ def refresh_universe(warehouse: Warehouse, new_rows: Feeds, run_date: date, poli
     universe, curated = warehouse[catalog.UNIVERSE], warehouse[catalog.OUTCOMES].read()
     if not universe.exists():
         raise ValueError("there is no universe to refresh; use start_refreshing or build_silver first")
-    if not universe.labels()[-1].startswith(_REFRESHABLE):
+    if not universe.last_label().startswith(_REFRESHABLE):
         _store_newest_rows(warehouse, warehouse.feeds())
 
     new_snapshots, new_arrivals, changes = run_together(

@@ -26,7 +26,8 @@ class TableSpec:
     """A table's place and shape.
 
     ``day_of`` names the timestamp whose UTC day partitions the table, and ``split_by`` a column that does so by its
-    own value. ``cluster_by`` is the sort order inside the files, which lets readers skip row groups.
+    own value. ``cluster_by`` is the sort order inside the files, which lets readers skip row groups. ``keyed_by``
+    names the column by which streams look rows up.
     """
 
     layer: str
@@ -35,6 +36,7 @@ class TableSpec:
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
     split_by: str | None = None
+    keyed_by: str | None = None
     format: str = "parquet"
 
     @property

@@ -12,14 +12,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self, child: str = "") -> list[str]:
         """The names of the entries of this folder, or of a folder inside it, in order."""
         if not self.has(child):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(child)))
+        # Joining the paths in the JVM takes one call from Python, however many there are.
+        listing = self._join("\n", self._paths_of(self._system.listStatus(self._at(child))))
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def has(self, child: str) -> bool:
         return self._system.exists(self._at(child))

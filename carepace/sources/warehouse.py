@@ -6,6 +6,7 @@ folder, which counts only once Spark has put its ``_SUCCESS`` marker there::
     gold/fact_campaign_dispatch/write=000001-full-<label>/dispatch_date=2026-10-05/...    the whole table
     gold/fact_campaign_dispatch/write=000002-append-<label>/dispatch_date=2026-10-12/...  further rows
     gold/fact_campaign_dispatch/write=000003-days-<label>/dispatch_date=2026-10-12/...    these days, rewritten
+    state/counted_events/write=000040-since34-<label>/...                                 writes 34 to 39, condensed
 
 The label names the piece of work behind a write, so that a restarted job can tell what it has already done. Each
 table has one writer at a time. Superseded folders stay until the owner's retention policy removes them.
@@ -16,7 +17,8 @@ from __future__ import annotations
 import hashlib
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import wraps
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.functions.dates import utc_date
-from carepace.session import input_bytes, scratch_folder
+from carepace.session import input_bytes, releasing_steps, scratch_folder
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.feeds import Feeds
@@ -37,7 +39,11 @@ SMALL_WRITE_BYTES = 16 * 1024 * 1024
 # A log is condensed once a reader would have to combine this many writes.
 MAX_LOG_WRITES = 32
 
-_FULL, _APPEND, _DAYS = "full", "append", "days"
+# Up to this many keys are looked up by broadcasting them. More than that are joined to the table by a shuffle.
+MAX_PROBED_KEYS = 50_000
+
+_FULL, _APPEND, _DAYS, _SINCE = "full", "append", "days", "since"
+_BUCKET, _BUCKET_BITS = "key_bucket", 20
 _DAY_LIST = "_DAYS"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -56,6 +62,13 @@ class _Write(NamedTuple):
     def folder(self) -> str:
         return f"write={self.number:06d}-{self.kind}-{quote(self.label, safe='')}"
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return 1 if self.kind == _FULL else self.number
+
 
 class Table:
     """One stored table. Until its first write it holds its ``initial`` rows, or none."""
@@ -65,46 +78,63 @@ class Table:
         self.spec = spec
         self._folder = Folder(spark, path)
         self._initial = initial
+        self._finished: set[_Write] = set()
         self._listing = threading.Lock()
         self._scanned_folders: list[str] = []
         self._scanned: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._writes())
+        return self.version() > 0
 
     def version(self) -> int:
         """A number that grows with every finished write; 0 before the first."""
-        return max((write.number for write in self._writes()), default=0)
+        return next((write.number for write in self._writes()), 0)
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._writes()]
+    def last_label(self) -> str | None:
+        """The label of the newest finished write."""
+        return next((write.label for write in self._writes()), None)
 
     def has(self, label: str | None) -> bool:
         """Whether any finished write carries this label."""
-        return label in self.labels()
+        return label is not None and any(self._writes(label))
 
     def is_at(self, label: str) -> bool:
         """Whether the newest write carries this label."""
-        return self.labels()[-1:] == [label]
+        return self.last_label() == label
 
     def read(self) -> DataFrame:
         """The table as of its last finished write. The result stays valid whatever is written later."""
-        if self.exists():
-            return self._scan(self._live_folders()).select(self.spec.columns)
+        if folders := self._live_folders():
+            return self._scan(folders).select(self.spec.columns)
         if self._initial is None:
             return inline_table(self.spark, [], self.spec.schema)
         return self._initial.to(self.spec.schema)
 
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose ``keyed_by`` column has a value that occurs in ``rows``.
+
+        For a small batch the stored side is not shuffled, and Parquet skips the row groups without a wanted bucket.
+        """
+        key, folders = self.spec.keyed_by, self._live_folders()
+        keys = rows.select(key).distinct()
+        if not folders:
+            return self.read().join(keys, key, "left_semi")
+        probed = keys.withColumn(_BUCKET, _bucket_of(key)).limit(MAX_PROBED_KEYS + 1).toArrow()
+        if probed.num_rows > MAX_PROBED_KEYS:
+            return self.read().join(keys, key, "left_semi")
+        buckets = ", ".join(map(str, [-1, *probed[_BUCKET].unique().to_pylist()]))
+        near = self._scan(folders).where(f"{_BUCKET} IN ({buckets})")
+        return near.join(F.broadcast(self.spark.createDataFrame(probed)), key, "left_semi").select(self.spec.columns)
+
     def read_days_of(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows of the days on which ``rows`` lie, without opening the files of other days."""
         return self._read_days(self._days_of(rows)) if self.exists() else self.read()
 
     def read_labelled(self, label: str) -> DataFrame:
         """Only the rows of the newest write with this label."""
-        folders = {write.label: write.folder for write in self._writes()}
-        return self._scan([folders[label]]).select(self.spec.columns)
+        newest, *_ = self._writes(label)
+        return self._scan([newest.folder]).select(self.spec.columns)
 
     def create(self) -> None:
         """Store the initial rows, or an empty table, unless the table is already stored."""
@@ -120,15 +150,19 @@ class Table:
         """Add ``rows``, unless any finished write already carries ``label``."""
         if not self.exists():
             self.replace(self.read().union(conform(rows, self.spec)), label)
-        elif label not in self.labels():
+        elif not self.has(label):
             self._save(rows, self._next_write(_APPEND, label))
 
     def append_to_log(
         self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
-        """Append to a table that its readers ``condense`` anyway, first storing it condensed if it has grown long."""
-        if len(self._live_folders()) >= MAX_LOG_WRITES:
-            self.replace(condense(self.read()))
+        """Append to a table that takes many small writes, first storing the recent ones as one if there are many.
+
+        ``condense`` may drop or sum up whatever readers would, given any run of recent writes. An earlier condensed
+        run is included once as many writes have followed it, so a row is rewritten a logarithmic number of times.
+        """
+        if not self.has(label) and len(live := self._live_writes()) >= MAX_LOG_WRITES:
+            self._condense(live, condense)
         self.append(rows, label)
 
     def rewrite_days(self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -150,6 +184,18 @@ class Table:
         old = [write.folder for write in self._attempts() if write.number < newest]
         return [f"{self._folder.path}/{folder}" for folder in old if folder not in live]
 
+    def _condense(self, live: list[_Write], condense: Callable[[DataFrame], DataFrame]) -> None:
+        recent = live[:2]
+        for older in live[2:]:
+            if older.number - older.first > live[0].number - older.number:
+                break
+            recent.append(older)
+        if any(write.kind == _DAYS for write in recent):
+            self.replace(condense(self.read()))
+        else:
+            rows = self._scan([write.folder for write in recent]).select(self.spec.columns)
+            self._save(condense(rows), self._next_write(f"{_SINCE}{recent[-1].first}", None))
+
     def _days_of(self, rows: DataFrame) -> list[str]:
         return [day for (day,) in rows.select(_day_name(utc_date(self.spec.day_of))).distinct().collect()]
 
@@ -160,8 +206,22 @@ class Table:
     def _attempts(self) -> list[_Write]:
         return sorted(_Write.parse(name) for name in self._folder.names() if name.startswith("write="))
 
-    def _writes(self) -> list[_Write]:
-        return [write for write in self._attempts() if self._folder.has(f"{write.folder}/_SUCCESS")]
+    def _is_finished(self, write: _Write) -> bool:
+        if write not in self._finished and self._folder.has(f"{write.folder}/_SUCCESS"):
+            self._finished.add(write)
+        return write in self._finished
+
+    def _writes(self, label: str | None = None) -> Iterator[_Write]:
+        """The finished writes, or those with a label, newest first. Only as many are examined as are asked for."""
+        return filter(self._is_finished, (w for w in reversed(self._attempts()) if label in (None, w.label)))
+
+    def _live_writes(self) -> list[_Write]:
+        """The finished writes that no later one stands for, newest first."""
+        live: list[_Write] = []
+        for write in reversed(self._attempts()):
+            if (not live or write.number < live[-1].first) and self._is_finished(write):
+                live.append(write)
+        return live
 
     def _next_write(self, kind: str, label: str | None) -> _Write:
         number = max((write.number for write in self._attempts()), default=0) + 1
@@ -170,14 +230,12 @@ class Table:
     def _live_folders(self) -> list[str]:
         folders: list[str] = []
         rewritten: set[str] = set()
-        for write in reversed(self._writes()):
+        for write in self._live_writes():
             if rewritten:
                 days = [name for name in self._folder.names(write.folder) if "=" in name]
                 folders += [f"{write.folder}/{name}" for name in days if name.split("=")[1] not in rewritten]
             else:
                 folders.append(write.folder)
-            if write.kind == _FULL:
-                break
             if write.kind == _DAYS:
                 rewritten.update(self._folder.read_text(f"{write.folder}/{_DAY_LIST}").split())
         return folders
@@ -187,10 +245,11 @@ class Table:
         with self._listing:
             if folders != self._scanned_folders:
                 day = {self.spec.day_column: catalog.DATE} if self.spec.day_of else {}
+                bucket = {_BUCKET: catalog.LONG} if self.spec.keyed_by else {}
                 self._scanned = self.spark.read.load(
                     [f"{self._folder.path}/{folder}" for folder in folders],
                     format=self.spec.format,
-                    schema=catalog.schema(self.spec.schema, write=catalog.TEXT, **day),
+                    schema=catalog.schema(self.spec.schema, **bucket, write=catalog.TEXT, **day),
                     basePath=self._folder.path,
                 )
                 self._scanned_folders = folders
@@ -231,6 +290,17 @@ class Warehouse:
         return Feeds(*(table.read() for table in self.bronze()))
 
 
+def stored_job(job: Callable) -> Callable:
+    """Mark a job whose results all go into the warehouse, its first argument. Its intermediate copies are removed."""
+
+    @wraps(job)
+    def run(warehouse: Warehouse, *arguments, **options):
+        with releasing_steps(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The table's columns in its order and types. Other columns are dropped, and a missing one is an error."""
     return rows.select(spec.columns).to(spec.schema)
@@ -239,9 +309,13 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Conform rows to the table's schema and arrange them by day, sorted by the clustering columns.
 
-    Rebalancing lets Spark cut a heavy day into many files and write light days together.
+    Rebalancing lets Spark cut a heavy day into many files and write light days together. A table that is looked up
+    by key is sorted by the key's hash bucket instead, so that each row group covers few buckets.
     """
     rows = conform(rows, spec)
+    if spec.keyed_by:
+        bucketed = rows.withColumn(_BUCKET, _bucket_of(spec.keyed_by))
+        return bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, spec.keyed_by)
     if not spec.day_of:
         return rows
     dated = rows.withColumn(spec.day_column, utc_date(spec.day_of))
@@ -252,6 +326,10 @@ def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return spread.sortWithinPartitions(spec.day_column, *spec.cluster_by)
 
 
+def _bucket_of(key: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - _BUCKET_BITS)
+
+
 def _day_name(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(_NULL_DAY))
 
@@ -267,6 +345,6 @@ def label_for(*inputs: object) -> str:
     def identity(item: object) -> object:
         if not isinstance(item, Table):
             return item
-        return (item.spec.name, item.labels()[-1:] or new_label())
+        return (item.spec.name, item.last_label() or new_label())
 
     return hashlib.sha256(repr([identity(item) for item in inputs]).encode()).hexdigest()[:16]

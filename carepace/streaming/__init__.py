@@ -2,5 +2,6 @@
 
 No watermark is used: an opt-out counts however late it comes, and a correction may arrive months after its event.
 State that can never expire is kept in Parquet tables beside the results rather than in the executors' state store.
+A batch looks up only its own keys there and appends what it changes, so it shuffles and writes about its own size.
 Each job gives the same tables as its batch counterpart, however the input is cut into batches or replayed.
 """

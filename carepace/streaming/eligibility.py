@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepace.config import STANDARD_POLICY, Policy
 from carepace.operators import patients
-from carepace.operators.history import affected_patients, rows_of
+from carepace.operators.history import affected_patients
 from carepace.operators.outcomes import DETAIL_COLUMNS, clean_outcomes, suppressing_events
 from carepace.operators.relational import latest_by
 from carepace.session import run_together
@@ -36,9 +36,12 @@ ELIGIBILITY_LOG = TableSpec(
         version=LONG,
     ),
 )
-_SNAPSHOTS = TableSpec("state", "eligibility_snapshots", catalog.NEWEST_INTAKE.schema)
-_ARRIVALS = TableSpec("state", "eligibility_arrivals", catalog.NEWEST_ARRIVALS.schema)
-_EVENTS = TableSpec("state", "eligibility_events", EVENT_CHANGES)
+_SNAPSHOTS = TableSpec("state", "eligibility_snapshots", catalog.NEWEST_INTAKE.schema, keyed_by="patient_id")
+_ARRIVALS = TableSpec("state", "eligibility_arrivals", catalog.NEWEST_ARRIVALS.schema, keyed_by="patient_id")
+_EVENTS = TableSpec("state", "eligibility_events", EVENT_CHANGES, keyed_by="event_id")
+_BARS = TableSpec(
+    "state", "eligibility_bars", catalog.schema(patient_id=TEXT, event_type=TEXT, sign=LONG), keyed_by="patient_id"
+)
 
 
 def keep_eligibility(
@@ -78,32 +81,33 @@ def _separate(batch: DataFrame) -> Feeds:
 
 def _remember(warehouse: Warehouse, new: Feeds, label: str) -> None:
     """Add to the state what the batch says of each patient and event."""
+
+    def remember_events() -> None:
+        changes = log_event_changes(warehouse[_EVENTS], new.outcomes, label)
+        warehouse[_BARS].append_to_log(_net_events(suppressing_events(changes)), _net_events, label)
+
     run_together(
         warehouse.spark,
         lambda: warehouse[_SNAPSHOTS].append_to_log(patients.newest_intake(new.intake), patients.newest_intake, label),
         lambda: warehouse[_ARRIVALS].append_to_log(patients.newest_arrivals(new.vip), patients.newest_arrivals, label),
-        lambda: log_event_changes(warehouse[_EVENTS], new.outcomes, label),
+        remember_events,
     )
 
 
 def _reassess(warehouse: Warehouse, policy: Policy, label: str) -> None:
     """Store a new row for each patient whose state was added to under this label."""
-    snapshots, arrivals, events = warehouse[_SNAPSHOTS], warehouse[_ARRIVALS], warehouse[_EVENTS]
-    affected = affected_patients(*(state.read_labelled(label) for state in (snapshots, arrivals, events)))
-    rebuilt = patients.assemble_universe(
-        rows_of(affected, snapshots.read()),
-        rows_of(affected, arrivals.read()),
-        rows_of(affected, _standing_events(suppressing_events(events.read()))),
-        F.current_date(),
-        policy,
-    )
+    state = [warehouse[spec] for spec in (_SNAPSHOTS, _ARRIVALS, _BARS)]
+    affected = affected_patients(*(table.read_labelled(label) for table in state))
+    snapshots, arrivals, bars = (table.read_matching(affected) for table in state)
+    standing = _net_events(bars).where(F.col("sign") > 0)
+    rebuilt = patients.assemble_universe(snapshots, arrivals, standing, F.current_date(), policy)
     results = warehouse[ELIGIBILITY_LOG]
     results.append_to_log(rebuilt.withColumn("version", F.lit(results.version() + 1)), _newest, label)
 
 
-def _standing_events(changes: DataFrame) -> DataFrame:
-    """The kinds of event that each patient still has once corrections are taken off."""
-    return changes.groupBy("patient_id", "event_type").agg(F.sum("sign").alias("events")).where(F.col("events") > 0)
+def _net_events(changes: DataFrame) -> DataFrame:
+    """How many events of each kind a patient has gained once corrections are taken off."""
+    return changes.groupBy("patient_id", "event_type").agg(F.sum("sign").alias("sign"))
 
 
 def _newest(log: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carepace.operators.outcomes import DETAIL_COLUMNS, clean_outcomes, dedup_outcomes, new_versions, version_changes
-from carepace.plans.silver import merge_outcomes
 from carepace.reports.activity import DAY_KEY, EVENT_COUNTS, daily_counts
 from carepace.sources import catalog
 from carepace.sources.catalog import DATE, LONG, TEXT, TableSpec
@@ -17,39 +18,53 @@ from carepace.streaming.batches import start_stream
 EVENT_CHANGES = catalog.schema(catalog.OUTCOMES.schema, without=DETAIL_COLUMNS, sign=LONG)
 _COUNTS = ["event_count", *EVENT_COUNTS]
 
+CURATED_OUTCOMES = TableSpec(
+    "live", "curated_outcomes", catalog.schema(catalog.OUTCOMES.schema, sign=LONG), keyed_by="event_id"
+)
 DAILY_OUTCOMES = TableSpec(
     "live", "daily_outcomes", catalog.schema(campaign_id=TEXT, event_date=DATE, **dict.fromkeys(_COUNTS, LONG))
 )
-_COUNTED_EVENTS = TableSpec("state", "counted_events", EVENT_CHANGES)
+_COUNTED_EVENTS = TableSpec("state", "counted_events", EVENT_CHANGES, keyed_by="event_id")
 
 
 def keep_outcomes_curated(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the curated table, rewriting only the days that it changes."""
+    """Store each batch's new events and corrections; read the table with ``current_outcomes``."""
+    store = partial(log_event_changes, warehouse[CURATED_OUTCOMES])
+    return start_stream(warehouse, "curated_outcomes", clean_outcomes(raw), store, every)
 
-    def merge(batch: DataFrame, _label: str) -> None:
-        merge_outcomes(warehouse, batch)
 
-    return start_stream(warehouse, "curated_outcomes", clean_outcomes(raw), merge, every)
+def current_outcomes(warehouse: Warehouse) -> DataFrame:
+    """One curated row per event, as of the last finished batch."""
+    return new_versions(_survivors(warehouse[CURATED_OUTCOMES].read()))
 
 
 def keep_daily_counts(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``DAILY_OUTCOMES`` current. A correction is taken off its old day, campaign and type and put on the new."""
-    report = warehouse[DAILY_OUTCOMES]
+    """Store how each batch changes the daily counts; read their sums with ``current_daily_counts``.
+
+    A correction is taken off its old day, campaign and type and put on the new.
+    """
 
     def count(batch: DataFrame, label: str) -> None:
         changes = log_event_changes(warehouse[_COUNTED_EVENTS], batch, label)
-        days = report.read().unionByName(daily_counts(changes, weight=F.col("sign"))).groupBy(*DAY_KEY)
-        totals = days.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        report.replace(totals.where(F.col("event_count") > 0), label)
+        warehouse[DAILY_OUTCOMES].append_to_log(daily_counts(changes, weight=F.col("sign")), _summed, label)
 
     return start_stream(warehouse, "daily_outcomes", clean_outcomes(raw).drop(*DETAIL_COLUMNS), count, every)
 
 
-def log_event_changes(log: Table, batch: DataFrame, label: str) -> DataFrame:
-    """Append a batch's ``version_changes`` to a log of ``EVENT_CHANGES`` and return them, also on a replay."""
+def current_daily_counts(warehouse: Warehouse) -> DataFrame:
+    """The events of each campaign and day that has any, as of the last finished batch."""
+    return _summed(warehouse[DAILY_OUTCOMES].read()).where(F.col("event_count") > 0)
 
-    def survivors(changes: DataFrame) -> DataFrame:
-        return dedup_outcomes(changes.where(F.col("sign") == 1))
 
-    log.append_to_log(version_changes(new_versions(log.read()), batch), survivors, label)
+def log_event_changes(log: Table, batch: DataFrame, label: str) -> DataFrame:
+    """Append a batch's ``version_changes`` to a log that is keyed by event, and return them, also on a replay."""
+    log.append_to_log(version_changes(new_versions(log.read_matching(batch)), batch), _survivors, label)
     return log.read_labelled(label)
+
+
+def _survivors(changes: DataFrame) -> DataFrame:
+    return dedup_outcomes(changes.where(F.col("sign") == 1))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*DAY_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))

@@ -6,62 +6,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carepace.functions.dispatch import has_status, is_planned
+from carepace.config import Status
+from carepace.functions.dispatch import is_planned
 from carepace.operators.delivery import merge_send_results, send_results
 from carepace.operators.pacing import STATUS_COUNTS, week_totals
-from carepace.operators.skew import lookup
-from carepace.session import materialize, run_together
+from carepace.operators.relational import latest_by
+from carepace.session import run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import LONG, TEXT, WEEK_KEY, TableSpec
 from carepace.sources.warehouse import Warehouse
 from carepace.streaming.batches import start_stream
 
 _COUNTS = ["planned_sends", "sent_count", "failed_count"]
+_AMOUNTS = [*_COUNTS, "weekly_target_count"]
 
 SEND_PROGRESS = TableSpec(
-    "live",
-    "send_progress",
-    catalog.schema(campaign_id=TEXT, week_num=LONG, **dict.fromkeys(_COUNTS, LONG), open_slots=LONG),
+    "live", "send_progress", catalog.schema(campaign_id=TEXT, week_num=LONG, **dict.fromkeys(_AMOUNTS, LONG))
+)
+_AWAITED = TableSpec(
+    "state",
+    "awaited_dispatches",
+    catalog.schema(dispatch_id=TEXT, campaign_id=TEXT, week_num=LONG, rows=LONG),
+    keyed_by="dispatch_id",
+)
+_RESULTS = TableSpec(
+    "state", "send_results", catalog.schema(dispatch_id=TEXT, status=TEXT, previous=TEXT), keyed_by="dispatch_id"
 )
-_ANSWERS = TableSpec("state", "vendor_answers", catalog.schema(dispatch_id=TEXT, status_code=LONG))
 
 
 def keep_send_progress(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``SEND_PROGRESS`` current for the ledger and calendar as they stand when the stream starts.
+    """Follow the ledger and calendar as they stand when the stream starts; read with ``current_send_progress``.
 
-    The ledger is neither changed nor read again: its settled rows are counted once, and each batch classifies only
-    the planned ones anew, so an acceptance that follows a failure is never counted as both.
+    The ledger is counted once, at the start, with the results known by then. A batch stores only the ids whose result
+    it changes, and what that does to their weeks. Answers to ids that are not planned at the start are not kept, so
+    restart the stream when a run has added rows.
     """
     ledger, weeks = warehouse[catalog.LEDGER].read(), warehouse[catalog.WEEKS].read()
-    answers, progress = warehouse[_ANSWERS], warehouse[SEND_PROGRESS]
-    settled, planned = run_together(
+    awaited, results, progress = (warehouse[spec] for spec in (_AWAITED, _RESULTS, SEND_PROGRESS))
+    planned = ledger.where(is_planned() & F.isnotnull("dispatch_id")).groupBy("dispatch_id", *WEEK_KEY)
+    run_together(
         warehouse.spark,
-        lambda: materialize(
-            week_totals(weeks, ledger.where(~is_planned())).select(*WEEK_KEY, "weekly_target_count", *_COUNTS)
-        ),
-        lambda: materialize(ledger.where(is_planned()).select("dispatch_id", *WEEK_KEY, "send_status")),
+        lambda: awaited.replace(planned.agg(F.count("*").alias("rows"))),
+        lambda: progress.replace(week_totals(weeks, merge_send_results(ledger, _final(results.read())))),
     )
 
-    def publish(label: str | None = None) -> None:
-        awaited = lookup(answers.read(), planned.select("dispatch_id").distinct(), ["dispatch_id"], "left_semi")
-        progress.replace(_progress(settled, merge_send_results(planned, send_results(awaited))), label)
-
     def record(batch: DataFrame, label: str) -> None:
-        answers.append_to_log(batch.distinct(), lambda rows: rows.distinct(), label)
-        publish(label)
+        # A replayed batch whose results were stored before the stop is part of the count at the start.
+        if results.has(label):
+            return
+        answered = awaited.read_matching(batch)
+        known = _final(results.read_matching(batch)).select("dispatch_id", F.col("status").alias("previous"))
+        news = send_results(batch).join(answered, "dispatch_id", "left_semi").join(known, "dispatch_id", "left")
+        news = news.fillna({"previous": Status.PLANNED})
+        changed = (F.col("previous") != Status.SENT) & (F.col("previous") != F.col("status"))
+        results.append_to_log(news.where(changed), _final, label)
+        progress.append_to_log(_moves(answered.join(results.read_labelled(label), "dispatch_id")), _summed, label)
 
-    if not progress.exists():
-        publish()
-    return start_stream(warehouse, "send_progress", responses.select(_ANSWERS.columns), record, every)
+    return start_stream(warehouse, "send_progress", responses.select("dispatch_id", "status_code"), record, every)
 
 
-def _progress(settled: DataFrame, answered: DataFrame) -> DataFrame:
-    """Add the formerly planned rows, by their present status, to each calendar week's settled counts."""
-    live = answered.groupBy(*WEEK_KEY).agg(
-        *(F.count_if(has_status(STATUS_COUNTS[name])).alias(f"live_{name}") for name in _COUNTS)
-    )
-    totals = settled.join(live, WEEK_KEY, "left").withColumns(
-        {name: F.col(name) + F.zeroifnull(f"live_{name}") for name in _COUNTS}
-    )
+def current_send_progress(warehouse: Warehouse) -> DataFrame:
+    """Each calendar week's planned, sent and failed rows and its open slots, as of the last finished batch."""
     room = F.col("weekly_target_count") - F.col("planned_sends") - F.col("sent_count")
-    return totals.withColumn("open_slots", F.greatest(room, F.lit(0)))
+    totals = _summed(warehouse[SEND_PROGRESS].read())
+    return totals.select(*WEEK_KEY, *_COUNTS, F.greatest(room, F.lit(0)).alias("open_slots"))
+
+
+def _final(results: DataFrame) -> DataFrame:
+    """One result per id. An acceptance outlasts any failure."""
+    return latest_by(results, ["dispatch_id"], [(F.col("status") == Status.SENT).desc()])
+
+
+def _moves(changes: DataFrame) -> DataFrame:
+    """What moving ``rows`` ledger rows from their ``previous`` status to the new one does to each week's counts."""
+
+    def rows_in(column: str, name: str):
+        return F.when(F.col(column) == STATUS_COUNTS[name], F.col("rows")).otherwise(0)
+
+    moved = {name: rows_in("status", name) - rows_in("previous", name) for name in _COUNTS}
+    return _summed(changes.withColumns(moved | {"weekly_target_count": F.lit(0)}))
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy(*WEEK_KEY).agg(*(F.sum(name).alias(name) for name in _AMOUNTS))

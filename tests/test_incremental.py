@@ -12,9 +12,17 @@ from carepace.sources import catalog
 from carepace.sources import warehouse as storage
 from carepace.streaming.batches import read_feed_stream
 from carepace.streaming.eligibility import ELIGIBILITY_LOG, current_eligibility, keep_eligibility
-from carepace.streaming.outcomes import DAILY_OUTCOMES, keep_daily_counts, keep_outcomes_curated
-from carepace.streaming.progress import SEND_PROGRESS, keep_send_progress
+from carepace.streaming.outcomes import (
+    CURATED_OUTCOMES,
+    DAILY_OUTCOMES,
+    current_daily_counts,
+    current_outcomes,
+    keep_daily_counts,
+    keep_outcomes_curated,
+)
+from carepace.streaming.progress import SEND_PROGRESS, current_send_progress, keep_send_progress
 from tests.support.compare import assert_same_rows, sql_result, values
+from tests.support.events import record
 from tests.support.faults import stopping_before_write_to
 from tests.support.rows import SCHEMAS, as_arrow, dispatch, event, feeds_of, frame, october, response, snapshot, week
 
@@ -31,7 +39,8 @@ class Inbox:
 
     def deliver(self, name: str, rows) -> None:
         self.delivered += 1
-        pq.write_table(as_arrow(SCHEMAS[name], rows), self.folder / name / f"{self.delivered}.parquet")
+        pq.write_table(as_arrow(SCHEMAS[name], rows), self.folder / "arriving")
+        (self.folder / "arriving").rename(self.folder / name / f"{self.delivered}.parquet")
 
     def stream(self, name: str):
         return read_feed_stream(self.spark, str(self.folder / name), SCHEMAS[name])
@@ -62,8 +71,8 @@ def test_streamed_curation(inbox, warehouse, folders):
     def start():
         return keep_outcomes_curated(warehouse, inbox.stream(OUTCOMES))
 
-    stream_with_a_crash(inbox, folders["awkward"], start, catalog.OUTCOMES.name)
-    assert_same_rows(warehouse[catalog.OUTCOMES].read(), sql_result(folders["awkward"], "{{curate_outcomes}}"))
+    stream_with_a_crash(inbox, folders["awkward"], start, CURATED_OUTCOMES.name)
+    assert_same_rows(current_outcomes(warehouse), sql_result(folders["awkward"], "{{curate_outcomes}}"))
 
 
 def test_streamed_daily_counts(inbox, warehouse, folders):
@@ -72,7 +81,7 @@ def test_streamed_daily_counts(inbox, warehouse, folders):
 
     stream_with_a_crash(inbox, folders["awkward"], start, DAILY_OUTCOMES.name)
     expected = sql_result(folders["awkward"], "{{daily_outcome_report}}").select(DAILY_OUTCOMES.columns)
-    assert_same_rows(warehouse[DAILY_OUTCOMES].read(), expected)
+    assert_same_rows(current_daily_counts(warehouse), expected)
 
 
 def test_streamed_eligibility(inbox, warehouse, folders):
@@ -94,7 +103,7 @@ def test_a_running_stream_moves_a_corrected_event_to_its_new_day(inbox, warehous
         ]:
             inbox.deliver(OUTCOMES, [version])
             running.processAllAvailable()
-            assert values(warehouse[DAILY_OUTCOMES].read(), "event_date", "sends", "replies") == [expected]
+            assert values(current_daily_counts(warehouse), "event_date", "sends", "replies") == [expected]
     finally:
         running.stop()
 
@@ -126,7 +135,50 @@ def test_send_progress_follows_failures_and_later_acceptances(spark, inbox, tmp_
             inbox.deliver("vendor_responses", answers)
         warehouse = Warehouse(spark, str(tmp_path), initial)
         keep_send_progress(warehouse, inbox.stream("vendor_responses")).awaitTermination()
-        assert values(warehouse[SEND_PROGRESS].read(), *SEND_PROGRESS.columns[1:]) == [(1, *expected), (2, 0, 0, 0, 4)]
+        progress = current_send_progress(warehouse)
+        assert values(progress, *progress.columns[1:]) == [(1, *expected), (2, 0, 0, 0, 4)]
+
+
+def test_send_progress_counts_a_batch_once_if_it_stops_between_its_two_writes(spark, inbox, warehouse):
+    warehouse[catalog.LEDGER].replace(frame(spark, catalog.LEDGER, [dispatch("a", "PLANNED")]))
+    warehouse[catalog.WEEKS].replace(frame(spark, catalog.WEEKS, [week(1, 2, 9)]))
+    running = keep_send_progress(warehouse, inbox.stream("vendor_responses"), every="100 milliseconds")
+    with stopping_before_write_to(SEND_PROGRESS.name):
+        inbox.deliver("vendor_responses", [response("a-1", 200)])
+        running.awaitTermination(120)
+    keep_send_progress(warehouse, inbox.stream("vendor_responses")).awaitTermination()
+    assert values(current_send_progress(warehouse), "planned_sends", "sent_count") == [(0, 1)]
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        lambda warehouse, inbox: keep_outcomes_curated(warehouse, inbox.stream(OUTCOMES)),
+        lambda warehouse, inbox: keep_daily_counts(warehouse, inbox.stream(OUTCOMES)),
+        lambda warehouse, inbox: keep_eligibility(warehouse, inbox.feeds()),
+        lambda warehouse, inbox: keep_send_progress(warehouse, inbox.stream("vendor_responses"), "1 second"),
+    ],
+    ids=["curation", "daily counts", "eligibility", "send progress"],
+)
+def test_a_small_batch_on_large_state_moves_few_rows(spark, inbox, warehouse, tmp_path, as_if_large, start):
+    def deliver(count: int, day: int, code: int) -> None:
+        names = [f"P{number}" for number in range(count)]
+        inbox.deliver(INTAKE, [snapshot(name, day) for name in names])
+        inbox.deliver(OUTCOMES, [event(name, name, "OPT_OUT", day, campaign_id=name) for name in names])
+        inbox.deliver("vendor_responses", [response(f"{name}-1", code) for name in names])
+
+    def take_small_batch() -> None:
+        deliver(5, day=2, code=200)
+        (running if running.isActive else start(warehouse, inbox)).processAllAvailable()
+
+    planned = [dispatch(f"P{number}", "PLANNED", campaign_id=f"C{number}") for number in range(10_000)]
+    warehouse[catalog.LEDGER].replace(frame(spark, catalog.LEDGER, planned))
+    deliver(10_000, day=1, code=500)
+    running = start(warehouse, inbox)
+    running.processAllAvailable()
+    log = record(spark, tmp_path, take_small_batch)
+    running.stop()
+    assert 5 <= log.rows_written() < 50 and log.rows_shuffled() < 300
 
 
 @pytest.mark.parametrize("crash_at", [catalog.NEWEST_INTAKE.name, catalog.OUTCOMES.name])

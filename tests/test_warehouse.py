@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from carepace import Warehouse
 from carepace.plans.gold import merge_appointments, merge_calendar
-from carepace.session import materialize, shared_folder
+from carepace.session import materialize, releasing_steps, run_together, shared_folder
 from carepace.sources import catalog
 from carepace.sources import warehouse as storage
+from carepace.sources.files import Folder
 from tests.support.compare import values
 from tests.support.rows import dispatch, event, frame, october, week
 
@@ -98,6 +99,48 @@ def test_a_log_is_condensed_without_forgetting_its_labels(spark, warehouse, monk
     assert values(log.read(), "patient_id") == ["1", "2", "3", "4", "same"]
 
 
+def test_condensing_leaves_a_long_condensed_run_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_LOG_WRITES", 3)
+    log = warehouse[catalog.CANDIDATES]
+    for patient in "abcdef":
+        log.append_to_log(ledger_rows(spark, **{patient: 1}), lambda rows: rows)
+    live = {Path(file).parent.name.split("-")[1] for file in log.read().inputFiles()}
+    assert values(log.read(), "patient_id") == list("abcdef") and live == {"since1", "since5", "append"}
+    assert len(log.superseded_paths()) == 5
+
+
+def test_the_file_system_calls_of_a_read_do_not_grow_with_past_writes(spark, tmp_path, monkeypatch):
+    asked: list[str] = []
+    has = Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, child: asked.append(child) or has(folder, child))
+
+    def calls_after(writes: int) -> int:
+        for number in range(1, writes + 1):
+            folder = tmp_path / f"{writes}/gold/{catalog.LEDGER.name}/write={number:06d}-full-label{number}"
+            folder.mkdir(parents=True)
+            (folder / "_SUCCESS").touch()
+        asked.clear()
+        ledger = Warehouse(spark, str(tmp_path / str(writes)))[catalog.LEDGER]
+        assert ledger.read().isEmpty() and ledger.has("label1") and not ledger.has("other")
+        return len(asked)
+
+    assert calls_after(2) == calls_after(2_000) < 10
+
+
+def test_a_block_of_work_removes_its_own_steps_and_no_others(spark):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = folder_of(materialize(spark.range(1)))
+    with pytest.raises(ZeroDivisionError), releasing_steps(spark):
+        with releasing_steps(spark):
+            kept = folder_of(materialize(spark.range(1), keep=True))
+            (inner,) = run_together(spark, lambda: folder_of(materialize(spark.range(1))))
+        assert kept.exists() and not inner.exists()
+        raise ZeroDivisionError
+    assert earlier.exists() and not kept.exists()
+
+
 def test_a_heavy_day_is_written_by_several_tasks_in_clustered_order(spark, warehouse, monkeypatch, configure):
     monkeypatch.setattr(storage, "SMALL_WRITE_BYTES", 0)
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
