@@ -5,16 +5,19 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from carepace.config import CampaignRun, require_time_zone, utc_day
-from carepace.functions.dispatch import in_campaign
+from carepace.config import LOOK_BACK, CampaignRun, LateWindow, Safeguards, require_time_zone, utc_day
 from carepace.operators.pacing import STANDARD_TARGET, STANDARD_WEEKS, standard_calendar
-from carepace.plans import bronze, campaign, sending
-from carepace.plans.campaign import Step
+from carepace.plans import bronze, campaign, reporting
+from carepace.plans.campaign import Step, TakeOverError
+from carepace.plans.sending import Feedback
 from carepace.queries import all_queries
+from carepace.reports.protected import session_secret
 from carepace.session import build_session
 from carepace.sources import catalog
 from carepace.sources.dataset import Dataset
@@ -30,7 +33,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carepace").setLevel(logging.INFO)
-    return options.command(SparkSession.getActiveSession() or build_session(options.local_cores), options)
+    try:
+        return options.command(SparkSession.getActiveSession() or build_session(options.local_cores), options)
+    except TakeOverError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _launch(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -43,19 +49,28 @@ def _launch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse, run = _warehouse(spark, options), CampaignRun(options.campaign, options.week, options.run_time)
-    updates = spark.read.schema(catalog.WEEKS.schema).parquet(options.week_updates) if options.week_updates else None
-    finished = campaign.run_campaign(warehouse, run, _landed(spark, options), updates, options.stop_after)
+    updates = _table(spark, options.week_updates, catalog.WEEKS.schema)
+    safeguards = _safeguards(options, recheck=options.recheck, tier_floor=options.high_tier_floor)
+    finished = campaign.run_campaign(warehouse, run, _landed(spark, options), updates, options.stop_after, safeguards)
     return 0 if finished else HALTED
 
 
 def _send_cycle(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse, run = Warehouse(spark, options.warehouse), CampaignRun(options.campaign, options.week, options.run_time)
-    if not warehouse[catalog.UNIVERSE].exists():
-        raise SystemExit(f"{options.warehouse} has no patient universe yet; use 'launch' or 'run' first")
-    responses = spark.read.schema(catalog.VENDOR_RESPONSES).parquet(options.responses)
-    sending.run_send_cycle(warehouse, warehouse[catalog.UNIVERSE].read(), responses, run)
-    sending.release_due_messages(warehouse, utc_day(run.run_time))
-    return 0 if warehouse[catalog.BLOCKED_CAMPAIGNS].read().where(in_campaign(run)).isEmpty() else HALTED
+    warehouse, run = _running_warehouse(spark, options), CampaignRun(options.campaign, options.week, options.run_time)
+    landed, feedback = _landed(spark, options), _feedback(spark, options)
+    finished = campaign.run_campaign(warehouse, run, landed, safeguards=_safeguards(options), feedback=feedback)
+    return 0 if finished else HALTED
+
+
+def _recheck(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse, landed, feedback = _running_warehouse(spark, options), _landed(spark, options), _feedback(spark, options)
+    passed = campaign.recheck_campaigns(warehouse, options.run_time, feedback, landed, safeguards=_safeguards(options))
+    return 0 if passed else HALTED
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    reporting.publish_reports(_running_warehouse(spark, options), session_secret(spark))
+    return 0
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -68,10 +83,35 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    if not options.take_over:
-        return Warehouse(spark, options.warehouse)
-    existing = Dataset(spark, options.take_over).initial_rows(*catalog.BRONZE, *catalog.GOLD)
-    return Warehouse(spark, options.warehouse, existing)
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.take_over:
+        campaign.take_over(warehouse, Dataset(spark, options.take_over).initial_rows(*catalog.BRONZE, *catalog.GOLD))
+    campaign.require_no_open_take_over(warehouse)
+    return warehouse
+
+
+def _running_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse[catalog.UNIVERSE].exists():
+        raise SystemExit(f"{options.warehouse} has no patient universe yet; use 'launch' or 'run' first")
+    return warehouse
+
+
+def _table(spark: SparkSession, path: str | None, schema: T.StructType) -> DataFrame | None:
+    return spark.read.schema(schema).parquet(path) if path else None
+
+
+def _feedback(spark: SparkSession, options: argparse.Namespace) -> Feedback:
+    return Feedback(
+        _table(spark, options.responses, catalog.VENDOR_RESPONSES),
+        _table(spark, options.patient_responses, catalog.PATIENT_RESPONSES),
+        _table(spark, options.suppressions, catalog.LATE_SUPPRESSIONS),
+    )
+
+
+def _safeguards(options: argparse.Namespace, **of_choice) -> Safeguards:
+    window = options.last_run and LateWindow(options.last_run, timedelta(days=options.look_back_days))
+    return Safeguards(options.reject_payloads, window, **of_choice)
 
 
 def _landed(spark: SparkSession, options: argparse.Namespace) -> dict[LandedFeed, DataFrame]:
@@ -86,34 +126,56 @@ def _zoned_time(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    timed = argparse.ArgumentParser(add_help=False, parents=[stored])
+    timed.add_argument("--run-time", required=True, type=_zoned_time, help="such as 2026-10-05T08:00:00Z")
+    timed.add_argument("--landing", help="folder with CSV files under intake/, vip/ and outcomes/")
+    job = argparse.ArgumentParser(add_help=False, parents=[timed])
     job.add_argument("--campaign", required=True, help="campaign id")
-    job.add_argument("--run-time", required=True, type=_zoned_time, help="such as 2026-10-05T08:00:00Z")
-    inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--landing", help="folder with CSV files under intake/, vip/ and outcomes/")
-    inputs.add_argument("--take-over", help="folder of Parquet tables with which a new warehouse starts")
+    start = argparse.ArgumentParser(add_help=False)
+    start.add_argument("--take-over", help="folder of Parquet tables with which a new warehouse starts")
+
+    guarded = argparse.ArgumentParser(add_help=False)
+    guarded.add_argument("--reject-payloads", action="store_true", help="quarantine intake rows with invalid payloads")
+    guarded.add_argument("--last-run", type=_zoned_time, help="set aside old events that were loaded after this time")
+    guarded.add_argument("--look-back-days", type=int, default=LOOK_BACK.days, help="age from which an event is old")
+    answered = argparse.ArgumentParser(add_help=False)
+    answered.add_argument("--responses", required=True, help="Parquet table of the vendor's answers by dispatch id")
+    answered.add_argument("--patient-responses", help="Parquet table of answers by campaign and patient")
+    answered.add_argument("--suppressions", help="Parquet table of patients to hold back")
 
     parser = argparse.ArgumentParser(prog="carepace", description=__doc__)
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of the submitted cluster")
     commands = parser.add_subparsers(required=True)
 
-    launch = commands.add_parser("launch", parents=[job, inputs], help="enter a campaign and plan its first week")
+    launch = commands.add_parser("launch", parents=[job, start], help="enter a campaign and plan its first week")
     launch.add_argument("--target", type=int, default=STANDARD_TARGET, help="patients to reach in all")
     launch.add_argument("--weeks", type=int, default=STANDARD_WEEKS, help="length of the campaign")
     launch.set_defaults(command=_launch)
 
-    run = commands.add_parser("run", parents=[job, inputs], help="do the weekly run and release its messages")
+    run = commands.add_parser("run", parents=[job, start, guarded], help="do the weekly run and release its messages")
     run.add_argument("--week", required=True, type=int)
     run.add_argument("--week-updates", help="Parquet rows to merge into the calendar")
     run.add_argument("--stop-after", type=Step, choices=list(Step), default=Step.OUTBOX)
+    run.add_argument("--recheck", action="store_true", help="first suppress planned rows that are no longer eligible")
+    run.add_argument("--high-tier-floor", type=Fraction, help="share of the slots kept for the HIGH tier, such as 1/4")
     run.set_defaults(command=_run)
 
-    cycle = commands.add_parser("send-cycle", parents=[job], help="recheck and refill a week, then release what is due")
+    cycle = commands.add_parser(
+        "send-cycle", parents=[job, answered, guarded], help="settle, recheck and refill one week on fresh data"
+    )
     cycle.add_argument("--week", required=True, type=int)
-    cycle.add_argument("--responses", required=True, help="Parquet table of the vendor's answers")
     cycle.set_defaults(command=_send_cycle)
 
+    recheck = commands.add_parser(
+        "recheck", parents=[timed, answered, guarded], help="withdraw and replace messages of all running campaigns"
+    )
+    recheck.set_defaults(command=_recheck)
+
+    publish = commands.add_parser("publish", parents=[stored], help="store the reports and the protected extract")
+    publish.set_defaults(command=_publish)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help=", ".join(all_queries()))
     query.add_argument("--tables", required=True, help="folder of Parquet tables")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from fractions import Fraction
 
 
 class Tier:
@@ -88,6 +89,37 @@ class CampaignRun:
         require_time_zone(self.run_time)
 
 
+LOOK_BACK = timedelta(days=7)
+
+
+@dataclass(frozen=True)
+class LateWindow:
+    """An event loaded after ``last_run`` is too late if it happened more than ``look_back`` before the present run."""
+
+    last_run: datetime
+    look_back: timedelta = LOOK_BACK
+
+    def __post_init__(self) -> None:
+        require_time_zone(self.last_run)
+
+
+@dataclass(frozen=True)
+class Safeguards:
+    """Options of the scheduled run. All are off by default."""
+
+    # Keep intake rows with a malformed or incomplete payload out of Silver.
+    reject_payloads: bool = False
+    # Keep events that arrive too late out of Silver, so that reports on closed days do not shift.
+    late_window: LateWindow | None = None
+    # Suppress planned rows whose patient is no longer eligible, before choosing.
+    recheck: bool = False
+    # Keep this share of the week's free slots for the HIGH tier.
+    tier_floor: Fraction | None = None
+
+
+NO_SAFEGUARDS = Safeguards()
+
+
 def require_time_zone(moment: datetime) -> datetime:
     """Refuse a naive time, whose meaning would depend on the machine that reads it."""
     if moment.utcoffset() is None:

@@ -10,6 +10,9 @@ from carepace.config import Policy
 # An E.164 number: a plus sign and 8 to 15 ASCII digits, the first not zero. ``$`` would let a final newline pass.
 E164_PATTERN = r"^\+[1-9][0-9]{7,14}\z"
 
+# The reason given for a patient who is not eligible although no ``contact_objection`` applies.
+OTHER_OBJECTION = "INELIGIBLE"
+
 
 def is_true(flag: str) -> Column:
     """True only for a flag that is known to be true; never null."""

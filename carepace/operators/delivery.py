@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepace.config import Status
-from carepace.functions.contact import contact_objection, is_true
+from carepace.functions.contact import OTHER_OBJECTION, contact_objection, is_true
+from carepace.functions.dates import instant
 from carepace.functions.dispatch import is_accepted, is_planned
 from carepace.operators.skew import lookup
+from carepace.sources.catalog import DISPATCH_KEY, PAIR_KEY
 
 # The only kind of message that the programme sends.
 CHANNEL = "sms"
@@ -20,7 +24,7 @@ def recheck_suppressions(dispatches: DataFrame, universe: DataFrame) -> DataFram
     standing = universe.select("patient_id", "is_eligible", contact_objection().alias("objection"))
     lapsed = is_planned() & ~is_true("is_eligible")
     checked = lookup(dispatches, standing, ["patient_id"])
-    reason = F.coalesce("objection", F.lit("INELIGIBLE"))
+    reason = F.coalesce("objection", F.lit(OTHER_OBJECTION))
     return with_status(checked, lapsed, F.lit(Status.SUPPRESSED), reason).select(dispatches.columns)
 
 
@@ -29,6 +33,13 @@ def apply_suppressions(dispatches: DataFrame, suppressions: DataFrame) -> DataFr
     return settle_listed(lookup(dispatches, listed_patients(suppressions), ["patient_id"])).select(dispatches.columns)
 
 
+def suppress_listed(dispatches: DataFrame, suppressions: DataFrame) -> DataFrame:
+    """Suppress the planned rows of the patients on a last-minute list. The others stay planned."""
+    marked = lookup(dispatches, listed_patients(suppressions), ["patient_id"])
+    listed = is_planned() & is_true("is_listed")
+    return with_status(marked, listed, F.lit(Status.SUPPRESSED), F.col("listed_reason")).select(dispatches.columns)
+
+
 def listed_patients(suppressions: DataFrame) -> DataFrame:
     """One row per listed patient, with ``is_listed`` and ``listed_reason``, the smallest of the reasons given."""
     reason = F.min("suppression_reason").alias("listed_reason")
@@ -41,12 +52,13 @@ def settle_listed(marked: DataFrame) -> DataFrame:
     return with_status(marked, is_planned(), status, F.col("listed_reason"))
 
 
-def build_outbox(dispatches: DataFrame) -> DataFrame:
+def build_outbox(dispatches: DataFrame, run_time: datetime) -> DataFrame:
     """One message per planned row. The id stays beside the payload so that a sender can recognize a repeat."""
     payload = F.struct(
         "campaign_id", "patient_id", F.lit(CHANNEL).alias("channel"), F.lit(MESSAGE_TYPE).alias("message_type")
     )
-    return dispatches.where(is_planned()).select("dispatch_id", "week_num", "dispatch_ts", payload.alias("payload"))
+    envelope = ["dispatch_id", "week_num", "dispatch_ts", instant(run_time).alias("released_ts")]
+    return dispatches.where(is_planned()).select(*envelope, payload.alias("payload"))
 
 
 def send_results(responses: DataFrame) -> DataFrame:
@@ -54,6 +66,18 @@ def send_results(responses: DataFrame) -> DataFrame:
     return responses.where(F.isnotnull("dispatch_id")).groupBy("dispatch_id").agg(_result(F.bool_or(is_accepted())))
 
 
+def message_results(messages: DataFrame, responses: DataFrame, until: datetime) -> DataFrame:
+    """One result per answered message, from ``responses`` that name a campaign and a patient instead of an id.
+
+    An answer counts if it came after the message's ``released_ts``, and not after ``until``.
+    """
+    released = messages.groupBy(*PAIR_KEY).agg(F.collect_set(F.struct("week_num", "released_ts")).alias("releases"))
+    known = responses.where(F.col("response_ts") <= instant(until))
+    paired = lookup(known, released, PAIR_KEY, "inner").select("*", F.inline("releases"))
+    following = paired.where(F.col("response_ts") > F.col("released_ts"))
+    return following.groupBy(*DISPATCH_KEY).agg(_result(F.bool_or(is_accepted())))
+
+
 def classify_send_results(dispatches: DataFrame, responses: DataFrame) -> DataFrame:
     """Each answered message with its result, its number of attempts and the time it was first accepted."""
     attempts = responses.groupBy("dispatch_id", "response_ts").agg(F.bool_or(is_accepted()).alias("accepted"))
@@ -66,10 +90,17 @@ def classify_send_results(dispatches: DataFrame, responses: DataFrame) -> DataFr
     return lookup(messages, results, ["dispatch_id"], "inner").distinct()
 
 
-def merge_send_results(dispatches: DataFrame, results: DataFrame) -> DataFrame:
-    """Move the planned rows that have one of ``send_results`` to sent or failed. Other statuses are final."""
-    answered = lookup(dispatches, results, ["dispatch_id"])
-    return with_status(answered, is_planned() & F.isnotnull("status"), F.col("status")).select(dispatches.columns)
+def merge_send_results(dispatches: DataFrame, results: DataFrame, by_message: DataFrame | None = None) -> DataFrame:
+    """Move the planned rows that have one of ``send_results`` or ``message_results`` to sent or failed.
+
+    An acceptance in either makes a row sent. Other statuses are final.
+    """
+    answered, status = lookup(dispatches, results, ["dispatch_id"]), F.col("status")
+    if by_message is not None:
+        others = by_message.withColumnRenamed("status", "message_status")
+        answered = lookup(answered, others, DISPATCH_KEY, skewed_like=dispatches)
+        status = F.when(status == Status.SENT, status).otherwise(F.coalesce("message_status", status))
+    return with_status(answered, is_planned() & status.isNotNull(), status).select(dispatches.columns)
 
 
 def with_status(rows: DataFrame, condition: Column, status: Column, reason: Column | None = None) -> DataFrame:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepace.config import Event
-from carepace.functions.dates import instant
 from carepace.functions.text import all_present, clean_code, clean_text
 from carepace.operators.relational import latest_by, newest_first
 from carepace.sources import catalog
@@ -88,9 +86,9 @@ def new_versions(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("sign") == 1).drop("sign")
 
 
-def is_too_late(window_start: datetime) -> Column:
+def is_too_late(window_start: Column) -> Column:
     """Whether a cleaned event lies before the look-back window. An opt-out is never too late to honour."""
-    return (F.col("event_ts") < instant(window_start)) & (F.col("event_type") != Event.OPT_OUT)
+    return (F.col("event_ts") < window_start) & (F.col("event_type") != Event.OPT_OUT)
 
 
 def _version_order(versions: DataFrame) -> list[Column]:

@@ -87,6 +87,12 @@ def latest_snapshot(rows: DataFrame, time: str = "snapshot_ts") -> DataFrame:
     return latest_by(rows, ["patient_id"], newest_first([time], ties))
 
 
+def resolved_tier() -> Column:
+    """``VIP`` for a patient with an arrival, unless intake has a strictly newer snapshot."""
+    arrival_decides = F.col("arrival_ts") >= F.coalesce("intake_ts", "arrival_ts")
+    return F.when(arrival_decides, Tier.VIP).otherwise(F.coalesce("risk_tier", "arrival_tier"))
+
+
 def unify_patients(snapshots: DataFrame, arrivals: DataFrame, flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Join each patient's newest snapshot, newest arrival and outcome flags. Flags alone do not make a patient.
 
@@ -95,11 +101,10 @@ def unify_patients(snapshots: DataFrame, arrivals: DataFrame, flags: DataFrame,
     keys = ["patient_id", *by]
     marks = arrivals.select(*keys, "arrival_ts", F.col("risk_tier").alias("arrival_tier"), "vip_reason")
     joined = snapshots.join(marks.join(flags, keys, "full"), keys, "full")
-    arrival_decides = F.col("arrival_ts") >= F.coalesce("intake_ts", "arrival_ts")
     return joined.where(F.isnotnull("intake_ts") | F.isnotnull("arrival_ts")).withColumns(
         {
             "snapshot_ts": F.greatest("intake_ts", "arrival_ts"),
-            "risk_tier": F.when(arrival_decides, Tier.VIP).otherwise(F.coalesce("risk_tier", "arrival_tier")),
+            "risk_tier": resolved_tier(),
             "is_vip_arrival": F.isnotnull("arrival_ts"),
             "is_valid_phone": is_valid_phone(),
             "has_opted_out": is_true("has_opted_out"),

@@ -38,3 +38,16 @@ def validate_payloads(intake: DataFrame) -> DataFrame:
         .otherwise("VALID")
     )
     return checked.select(*intake.columns, verdict.alias("verdict"), F.nullif("_bad", F.lit("")).alias("bad_fields"))
+
+
+def with_doubted_consent(universe: DataFrame, checked: DataFrame) -> DataFrame:
+    """Make ineligible the patients whose newest snapshot, or one as new, is among the invalid ones of ``checked``.
+
+    A rejected snapshot may have withdrawn consent, so the accepted one before it cannot be relied on.
+    """
+    is_invalid = F.col("verdict").isin(*INVALID_VERDICTS)
+    newest = checked.groupBy("patient_id").agg(
+        (F.max(F.when(is_invalid, F.col("intake_ts"))) == F.max("intake_ts")).alias("is_doubted")
+    )
+    marked = universe.join(newest.where("is_doubted"), "patient_id", "left")
+    return marked.withColumn("is_eligible", F.col("is_eligible") & F.isnull("is_doubted")).drop("is_doubted")

@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.config import CampaignRun, Status, Tier
-from carepace.functions.dispatch import in_week, is_one_of, is_planned
+from carepace.config import CampaignRun, Policy, Status, Tier, utc_day
+from carepace.functions.dispatch import has_status, in_week, is_one_of, is_planned
 from carepace.operators.delivery import apply_suppressions, listed_patients, settle_listed, with_status
-from carepace.operators.pacing import week_state
+from carepace.operators.pacing import pacing_report, week_state, weeks_containing
 from carepace.operators.ranking import first_rows
-from carepace.operators.selection import available_patients, first_in_queue, stamp_dispatch
+from carepace.operators.relational import latest_by
+from carepace.operators.selection import (
+    as_planned,
+    available_patients,
+    choose_for_weeks,
+    first_in_queue,
+    stamp_dispatch,
+)
 from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
+from carepace.sources.catalog import WEEK_KEY
 
 
 @dataclass(frozen=True)
@@ -60,12 +69,35 @@ def backfill(draft: LedgerDraft, scored: DataFrame, weeks: DataFrame, run: Campa
     return draft.extended(stamp_dispatch(chosen, run, week, week.highest_rank), step)
 
 
+def backfill_running_weeks(
+    draft: LedgerDraft, scored: DataFrame, weeks: DataFrame, run_time: datetime, policy: Policy
+) -> LedgerDraft:
+    """``backfill`` for all campaigns at once, each in its lowest week that contains the day of ``run_time``."""
+    running = latest_by(weeks_containing(weeks, utc_day(run_time)), ["campaign_id"], [F.asc("week_num")])
+    marks = running.select("campaign_id", F.col("week_num").alias("running_week"))
+    own = materialize(lookup(draft.rows.drop("dispatch_id", "suppression_reason"), marks, ["campaign_id"], "inner"))
+    in_running_week = F.col("week_num").eqNullSafe(F.col("running_week"))
+    so_far = own.where(in_running_week).groupBy(*WEEK_KEY)
+    sizes = so_far.agg(F.max("selected_rank").alias("highest_rank"), F.count("*").alias("ledger_rows"))
+
+    holds = own.where(has_status(*policy.blocking_statuses) | in_running_week)
+    chosen = lookup(choose_for_weeks(scored, pacing_report(running, own), holds), sizes, WEEK_KEY)
+    ranked = chosen.withColumn("selected_rank", F.col("selected_rank") + F.zeroifnull("highest_rank"))
+    return draft.extended(as_planned(ranked, run_time, F.zeroifnull("ledger_rows")), step=1)
+
+
 def displace_for_vips(
-    draft: LedgerDraft, scored: DataFrame, weeks: DataFrame, run: CampaignRun, step: int = 1
+    draft: LedgerDraft,
+    scored: DataFrame,
+    weeks: DataFrame,
+    run: CampaignRun,
+    step: int = 1,
+    messages: DataFrame | None = None,
 ) -> LedgerDraft:
     """Admit waiting VIPs: first into free slots, then in place of the week's lowest-priority unsent patients.
 
-    A row is safe if it has been sent, or if its patient was a VIP when chosen or is one now.
+    A row is safe if it has been sent, if it is among the released ``messages``, which may be on their way, or if its
+    patient was a VIP when chosen or is one now.
     """
     week = week_state(weeks, draft.rows, run)
     if not week.in_calendar:
@@ -75,24 +107,28 @@ def displace_for_vips(
     without_slot = waiting.count() - week.selection_limit
     displaced = 0
     if without_slot > 0:
-        draft, displaced = _displace_lowest(draft, scored.where(is_vip), run, without_slot)
+        safe = scored.where(is_vip).select("patient_id")
+        if messages is not None:
+            safe = safe.union(messages.where(in_week(run)).select("patient_id")).distinct()
+        draft, displaced = _displace_lowest(draft, safe, run, without_slot)
     admitted = first_in_queue(waiting, week.selection_limit + displaced)
     return draft.extended(stamp_dispatch(admitted, run, week, week.highest_rank), step)
 
 
-def _displace_lowest(draft: LedgerDraft, vips: DataFrame, run: CampaignRun, wanted: int) -> tuple[LedgerDraft, int]:
+def _displace_lowest(draft: LedgerDraft, safe: DataFrame, run: CampaignRun, wanted: int) -> tuple[LedgerDraft, int]:
     """Displace up to ``wanted`` rows and say how many. Rows have no reliable key, so they are numbered, not joined."""
     exposed = in_week(run) & is_planned() & ~is_one_of("risk_tier", Tier.VIP)
-    vip_marks = vips.select("patient_id", F.lit(True).alias("is_vip_now"))
-    marked = materialize(lookup(draft.working.where(exposed), vip_marks, ["patient_id"]))
-    displaceable = marked.where(F.isnull("is_vip_now"))
+    marked = materialize(lookup(draft.working.where(exposed), safe.withColumn("is_safe", F.lit(True)), ["patient_id"]))
+    displaceable = marked.where(F.isnull("is_safe"))
     available = displaceable.count()
+    if not available:
+        return draft, 0
 
     ties = ["patient_id", "selected_rank", "risk_tier", "suppression_reason", "dispatch_ts", "dispatch_id"]
     lowest_first = [F.asc_nulls_first("weighted_priority_score"), *map(F.desc_nulls_first, ties)]
     numbered = first_rows(displaceable, lowest_first, available)
     decided = with_status(numbered, F.col("position") <= wanted, F.lit(Status.DISPLACED)).drop("position")
-    week_rows = marked.where("is_vip_now").unionByName(decided).drop("is_vip_now")
+    week_rows = marked.where("is_safe").unionByName(decided).drop("is_safe")
     return draft.revised(draft.working.where(~exposed).unionByName(week_rows)), min(wanted, available)
 
 

@@ -16,7 +16,7 @@ from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.landing import LANDED_FEEDS, LandedFeed, accepted_rows, rejected_lines
-from carepace.sources.warehouse import Warehouse, new_label, stored_job
+from carepace.sources.warehouse import Warehouse, label_for, new_label, stored_job
 
 
 def land_rows(
@@ -67,15 +67,21 @@ def store_records(warehouse: Warehouse, feed: LandedFeed, records: DataFrame, la
     )
 
 
-def screen_payloads(warehouse: Warehouse) -> DataFrame:
+def screen_payloads(warehouse: Warehouse, copy_accepted_payloads: bool = True) -> DataFrame:
     """Store every intake row with its verdict, as accepted or quarantined, and return the stored rows.
 
-    The two are partitions of one table, so the payloads are parsed once and both halves appear together.
+    The two are partitions of one table, so the payloads are parsed once and both halves appear together. Bronze keeps
+    every row, and quarantined rows always keep their payload.
     """
-    checked = validate_payloads(warehouse[catalog.INTAKE].read())
-    disposition = F.when(F.col("verdict").isin(*INVALID_VERDICTS), "quarantined").otherwise("accepted")
-    warehouse[catalog.SCREENED_INTAKE].replace(checked.withColumn("disposition", disposition))
-    return warehouse[catalog.SCREENED_INTAKE].read()
+    intake, screened = warehouse[catalog.INTAKE], warehouse[catalog.SCREENED_INTAKE]
+    is_invalid = F.col("verdict").isin(*INVALID_VERDICTS)
+    sorted_out = {
+        "disposition": F.when(is_invalid, "quarantined").otherwise("accepted"),
+        "payload_json": F.when(is_invalid | F.lit(copy_accepted_payloads), F.col("payload_json")),
+    }
+    checked = validate_payloads(intake.read()).withColumns(sorted_out)
+    screened.replace(checked, label_for(intake, copy_accepted_payloads))
+    return screened.read()
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:

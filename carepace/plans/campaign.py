@@ -1,16 +1,16 @@
-"""Whole runs of a campaign: the scheduled weekly run, a launch from nothing, and a replay of past weeks."""
+"""Whole runs of a campaign: the scheduled run, the send-time recheck, a launch, a take-over and a replay."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
 from datetime import UTC, datetime, time
 from enum import StrEnum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepace.config import STANDARD_POLICY, CampaignRun, Policy
+from carepace.config import NO_SAFEGUARDS, STANDARD_POLICY, CampaignRun, Policy, Safeguards
 from carepace.functions.dates import instant
 from carepace.functions.dispatch import in_campaign, in_week, is_planned
 from carepace.operators.history import universe_history
@@ -18,17 +18,25 @@ from carepace.operators.pacing import campaign_schedule
 from carepace.operators.patients import with_priority
 from carepace.operators.selection import PATIENT_COLUMNS, plan_week
 from carepace.plans import bronze, gates, gold, sending, silver
+from carepace.plans.sending import Feedback
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import DISPATCH_KEY
+from carepace.sources.inline import inline_table
 from carepace.sources.landing import LandedFeed
-from carepace.sources.warehouse import Warehouse, label_for
+from carepace.sources.warehouse import Warehouse, label_for, stored_job
 
 log = logging.getLogger(__name__)
 
 # The scheduled run takes place at this time on the first day of each campaign week.
 WEEKLY_RUN_TIME = time(8, 0, tzinfo=UTC)
 
+_TAKE_OVER_STARTED, _TAKE_OVER_COMPLETE = "started", "complete"
+
+
+class TakeOverError(RuntimeError):
+    """The warehouse is in no state for the work that was asked of it."""
+
 
 class Step(StrEnum):
     """The steps of the scheduled run, in order."""
@@ -38,24 +46,31 @@ class Step(StrEnum):
     SILVER_BUILD = auto()
     SILVER_GATE = auto()
     LEDGER_APPEND = auto()
-    APPOINTMENT_MERGE = auto()
     GOLD_GATE = auto()
     OUTBOX = auto()
 
 
+@stored_job
 def run_campaign(
     warehouse: Warehouse,
     run: CampaignRun,
     landed: Mapping[LandedFeed, DataFrame] | None = None,
     week_updates: DataFrame | None = None,
     stop_after: Step = Step.OUTBOX,
+    safeguards: Safeguards = NO_SAFEGUARDS,
+    feedback: Feedback | None = None,
 ) -> bool:
     """Take landed records through all three layers and their gates, and release the week's messages.
 
+    With ``feedback``, the run is a send cycle, which may be repeated all week: it records the answers, rechecks the
+    planned rows on the fresh data, admits VIPs and refills, instead of just appending candidates.
+
     Returns false if a gate ended the run before ``stop_after``. Started again with the same arguments, a run skips
     the builds and checks that it finds stored, and adds no file, ledger row or message a second time.
     """
-    for step in _steps(warehouse, run, landed or {}, week_updates):
+    if feedback and safeguards.tier_floor is not None:
+        raise ValueError("a send cycle admits VIPs first, so it cannot keep a floor for another tier")
+    for step in _steps(warehouse, run, landed or {}, week_updates, safeguards, feedback):
         log.info("%s week %d: finished %s", run.campaign_id, run.week, step)
         if step == stop_after:
             return True
@@ -64,32 +79,85 @@ def run_campaign(
 
 
 def _steps(
-    warehouse: Warehouse, run: CampaignRun, landed: Mapping[LandedFeed, DataFrame], week_updates: DataFrame | None
+    warehouse: Warehouse,
+    run: CampaignRun,
+    landed: Mapping[LandedFeed, DataFrame],
+    week_updates: DataFrame | None,
+    safeguards: Safeguards,
+    feedback: Feedback | None,
 ) -> Iterator[Step]:
     """Do the work, naming each step once it has passed."""
+    if not (yield from _steps_to_silver(warehouse, run.run_time, landed, run.policy, safeguards)):
+        return
+
+    gold.merge_calendar(warehouse, week_updates)
+    _update_ledger(warehouse, run, safeguards, feedback)
+    yield Step.LEDGER_APPEND
+    verdict, _ = run_together(
+        warehouse.spark,
+        lambda: gates.gold_gate(warehouse, run.run_time, run.policy),
+        lambda: gold.merge_appointments(warehouse, warehouse[catalog.OUTCOMES].read()),
+    )
+    if not verdict.blocked_campaigns().where(in_campaign(run)).isEmpty():
+        return
+    yield Step.GOLD_GATE
+
+    sending.release_messages(warehouse, warehouse[catalog.LEDGER].read().where(in_week(run)), run.run_time)
+    yield Step.OUTBOX
+
+
+def _steps_to_silver(
+    warehouse: Warehouse,
+    run_time: datetime,
+    landed: Mapping[LandedFeed, DataFrame],
+    policy: Policy,
+    safeguards: Safeguards,
+) -> Generator[Step, None, bool]:
+    """Load, check and curate the feeds. Ends with whether Gold may run."""
+    require_no_open_take_over(warehouse)
     bronze.load_bronze(warehouse, landed)
     yield Step.BRONZE_LOAD
-    gates.bronze_gate(warehouse, run.run_time)
+    gates.bronze_gate(warehouse, run_time)
     yield Step.BRONZE_GATE
 
-    silver.build_silver(warehouse, run.run_time, run.policy)
+    silver.build_silver(warehouse, run_time, policy, safeguards)
     yield Step.SILVER_BUILD
-    if gates.silver_gate(warehouse, run.run_time).halts():
-        return
+    if gates.silver_gate(warehouse, run_time).halts():
+        return False
     yield Step.SILVER_GATE
+    return True
 
-    gold.merge_calendar(warehouse, week_updates)
-    gold.plan_dispatches(warehouse, warehouse[catalog.SCORES].read(), run)
-    yield Step.LEDGER_APPEND
-    gold.merge_appointments(warehouse, warehouse[catalog.OUTCOMES].read())
-    yield Step.APPOINTMENT_MERGE
-    blocked = gates.gold_gate(warehouse, run.run_time, run.policy).blocked_campaigns()
-    if not blocked.where(in_campaign(run)).isEmpty():
+
+def _update_ledger(warehouse: Warehouse, run: CampaignRun, safeguards: Safeguards, feedback: Feedback | None) -> None:
+    if feedback:
+        sending.advance_week(warehouse, feedback, run)
         return
-    yield Step.GOLD_GATE
+    if safeguards.recheck:
+        sending.recheck_ledger(warehouse, warehouse[catalog.UNIVERSE].read(), run.run_time)
+    if safeguards.tier_floor is None:
+        gold.plan_dispatches(warehouse, warehouse[catalog.SCORES].read(), run)
+    else:
+        gold.plan_with_tier_floor(warehouse, warehouse[catalog.SCORES].read(), run, safeguards.tier_floor)
 
-    sending.release_messages(warehouse, warehouse[catalog.LEDGER].read().where(in_week(run)))
-    yield Step.OUTBOX
+
+def recheck_campaigns(
+    warehouse: Warehouse,
+    run_time: datetime,
+    feedback: Feedback,
+    landed: Mapping[LandedFeed, DataFrame] | None = None,
+    policy: Policy = STANDARD_POLICY,
+    safeguards: Safeguards = NO_SAFEGUARDS,
+) -> bool:
+    """Check all campaigns' planned rows on fresh data, withdraw the messages that may not go, and release replacements.
+
+    Returns false, with the ledger untouched, if the Silver gate halts. A campaign that breaks a halting ledger rule
+    gets its withdrawals but no new messages. Repeating the job changes nothing.
+    """
+    if Step.SILVER_GATE not in list(_steps_to_silver(warehouse, run_time, landed or {}, policy, safeguards)):
+        return False
+    sending.advance_running_weeks(warehouse, feedback, run_time, policy)
+    sending.release_due_messages(warehouse, run_time, policy)
+    return True
 
 
 def pending_messages(warehouse: Warehouse, run: CampaignRun) -> DataFrame:
@@ -104,13 +172,37 @@ def create_layer_tables(warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *(warehouse[spec].create for spec in (*catalog.BRONZE, *catalog.GOLD)))
 
 
+def take_over(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
+    """Start an unused warehouse from another system's Bronze and Gold tables, given by name: all of them or none.
+
+    The ledger cannot be rebuilt, so no job runs on the warehouse until every table is stored. After a stop, call this
+    again; once complete, it does nothing.
+    """
+    progress = warehouse[catalog.TAKE_OVER]
+    if progress.has(_TAKE_OVER_COMPLETE):
+        return
+    if not progress.exists() and any(warehouse[spec].exists() for spec in (*catalog.BRONZE, *catalog.GOLD)):
+        raise TakeOverError(f"{warehouse.root} is already in use, so it cannot take over other tables")
+    names = inline_table(warehouse.spark, [[name] for name in tables], progress.spec.schema)
+    progress.replace(names, _TAKE_OVER_STARTED)
+    create_layer_tables(Warehouse(warehouse.spark, warehouse.root, tables))
+    progress.replace(names, _TAKE_OVER_COMPLETE)
+
+
+def require_no_open_take_over(warehouse: Warehouse) -> None:
+    if warehouse[catalog.TAKE_OVER].is_at(_TAKE_OVER_STARTED):
+        raise TakeOverError(f"the take-over into {warehouse.root} is unfinished; start it again to complete it")
+
+
 def launch_campaign(warehouse: Warehouse, calendar: DataFrame, run: CampaignRun) -> None:
     """Set up all three layers, enter the campaign's calendar and plan its first week. Nothing is sent yet."""
+    require_no_open_take_over(warehouse)
     create_layer_tables(warehouse)
     silver.build_silver(warehouse, run.run_time, run.policy)
     gold.build_gold(warehouse, warehouse[catalog.SCORES].read(), warehouse[catalog.OUTCOMES].read(), calendar, run)
 
 
+@stored_job
 def replay_campaign(
     warehouse: Warehouse, campaign_id: str, policy: Policy = STANDARD_POLICY, last_week: int | None = None
 ) -> None:

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from carepace.config import CampaignRun
 from carepace.operators.outcomes import appointment_events
-from carepace.operators.pacing import require_distinct_weeks
+from carepace.operators.pacing import require_distinct_weeks, week_state
 from carepace.operators.relational import upsert
-from carepace.operators.selection import new_dispatches, plan_week
+from carepace.operators.selection import (
+    available_patients,
+    fill_with_tier_floor,
+    new_dispatches,
+    plan_week,
+    stamp_dispatch,
+)
 from carepace.session import materialize
 from carepace.sources import catalog
-from carepace.sources.warehouse import Table, Warehouse
+from carepace.sources.warehouse import Table, Warehouse, stored_job
 
 
 def build_gold(
@@ -25,6 +32,7 @@ def build_gold(
     merge_appointments(warehouse, outcomes)
 
 
+@stored_job
 def merge_calendar(warehouse: Warehouse, week_updates: DataFrame | None) -> None:
     """Add new weeks and restate stored ones; no week is ever removed."""
     if week_updates is None:
@@ -41,6 +49,7 @@ def choose_candidates(warehouse: Warehouse, scored: DataFrame, run: CampaignRun)
     return candidates.read()
 
 
+@stored_job
 def plan_dispatches(warehouse: Warehouse, scored: DataFrame, run: CampaignRun) -> None:
     """Choose the candidates and append those that the week does not have yet. A second run appends nothing."""
     ledger = warehouse[catalog.LEDGER]
@@ -51,6 +60,23 @@ def plan_dispatches(warehouse: Warehouse, scored: DataFrame, run: CampaignRun) -
         ledger.append(absent)
 
 
+@stored_job
+def plan_with_tier_floor(warehouse: Warehouse, scored: DataFrame, run: CampaignRun, share: Fraction) -> None:
+    """Fill the week's free slots, keeping ``share`` of them for the HIGH tier, and record who owes a slot to that."""
+    ledger = warehouse[catalog.LEDGER]
+    week = week_state(warehouse[catalog.WEEKS].read(), ledger.read(), run)
+    waiting = available_patients(scored, ledger.read(), run, new_to_week=True)
+    chosen = fill_with_tier_floor(waiting, week.selection_limit, share, run.policy)
+    added = materialize(stamp_dispatch(chosen, run, week, week.highest_rank))
+    if added.isEmpty():
+        ledger.create()
+        return
+    warehouse[catalog.CANDIDATES].replace(added)
+    warehouse[catalog.FLOOR_CHOICES].append(added)
+    ledger.append(added)
+
+
+@stored_job
 def merge_appointments(warehouse: Warehouse, outcomes: DataFrame) -> None:
     """Merge curated bookings, moves and cancellations into the facts; no fact is ever removed."""
     _merge(warehouse[catalog.APPOINTMENTS], materialize(appointment_events(outcomes)), ["outcome_id"])

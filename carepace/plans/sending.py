@@ -1,13 +1,20 @@
-"""Send-time jobs: changing the ledger's planned rows, and releasing messages to the vendor."""
+"""Send-time jobs: changing the ledger's planned rows, and keeping the outbox in step with them.
+
+A message is released once and never deleted. Its row can no longer be displaced, and if the row is suppressed, a
+withdrawal is stored for the sender. So the messages that may still go never outnumber the rows that hold capacity.
+"""
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carepace.config import STANDARD_POLICY, CampaignRun, Policy
-from carepace.functions.dispatch import is_planned
+from carepace.config import STANDARD_POLICY, CampaignRun, Policy, Status, utc_day
+from carepace.functions.dates import instant
+from carepace.functions.dispatch import has_status, is_planned
 from carepace.operators import delivery, vacancies
 from carepace.operators.pacing import week_totals, weeks_containing
 from carepace.operators.patients import with_priority
@@ -19,38 +26,55 @@ from carepace.quality.gold import halting_checks
 from carepace.session import materialize
 from carepace.sources import catalog
 from carepace.sources.catalog import DISPATCH_KEY, WEEK_KEY
-from carepace.sources.warehouse import Warehouse
+from carepace.sources.warehouse import Table, Warehouse, label_for, stored_job
 
 _CONTACT_FLAGS = ("has_opted_out", "already_scheduled", "do_not_contact", "consent_sms", "is_valid_phone")
 
 
-def recheck_ledger(warehouse: Warehouse, universe: DataFrame) -> LedgerDraft:
+@dataclass(frozen=True)
+class Feedback:
+    """What has come back since the last release.
+
+    ``responses`` are the vendor's answers by dispatch id, and ``patient_responses`` those by campaign and patient.
+    ``suppressions`` lists patients to hold back whom the feeds do not show as such yet.
+    """
+
+    responses: DataFrame
+    patient_responses: DataFrame | None = None
+    suppressions: DataFrame | None = None
+
+
+def recheck_ledger(warehouse: Warehouse, universe: DataFrame, run_time: datetime) -> LedgerDraft:
     """Suppress every planned row, in any campaign, whose patient is no longer eligible."""
-    return _store(warehouse, _rechecked(_open(warehouse), universe))
+    return _withdraw_and_store(warehouse, _rechecked(_open(warehouse), universe), run_time)
 
 
 def record_responses(warehouse: Warehouse, responses: DataFrame) -> LedgerDraft:
     """Move the planned rows that the vendor has answered to sent or failed."""
-    return _store(warehouse, _answered(_open(warehouse), responses))
+    draft = _open(warehouse)
+    return _store(warehouse, draft.revised(_answered(draft.working, responses)))
 
 
 def refill_week(warehouse: Warehouse, universe: DataFrame, run: CampaignRun) -> LedgerDraft:
     """Recheck the planned rows, then fill the week's vacancies."""
     patients = _send_time_view(universe, run.policy)
-    draft = _rechecked(_open(warehouse), patients)
-    return _store(warehouse, vacancies.backfill(draft, patients, warehouse[catalog.WEEKS].read(), run))
+    draft = vacancies.backfill(_rechecked(_open(warehouse), patients), patients, warehouse[catalog.WEEKS].read(), run)
+    return _withdraw_and_store(warehouse, draft, run.run_time)
 
 
 def admit_vips(warehouse: Warehouse, universe: DataFrame, run: CampaignRun) -> LedgerDraft:
     """Make room in the week for waiting VIPs. Displacements and admissions are stored in one write."""
     patients, weeks = _send_time_view(universe, run.policy), warehouse[catalog.WEEKS].read()
-    return _store(warehouse, vacancies.displace_for_vips(_open(warehouse), patients, weeks, run))
+    draft = _open(warehouse)
+    messages = read_outbox(warehouse, around=draft.working)
+    return _store(warehouse, vacancies.displace_for_vips(draft, patients, weeks, run, messages=messages))
 
 
 def send_until_full(warehouse: Warehouse, scored: DataFrame, suppressions: DataFrame, run: CampaignRun) -> LedgerDraft:
     """Settle the week against a last-minute suppression list, replacing dropouts until the week is full."""
     weeks = warehouse[catalog.WEEKS].read()
-    return _store(warehouse, vacancies.backfill_until_full(_open(warehouse), scored, weeks, suppressions, run))
+    draft = vacancies.backfill_until_full(_open(warehouse), scored, weeks, suppressions, run)
+    return _withdraw_and_store(warehouse, draft, run.run_time)
 
 
 def run_send_cycle(warehouse: Warehouse, universe: DataFrame, responses: DataFrame, run: CampaignRun) -> LedgerDraft:
@@ -60,35 +84,81 @@ def run_send_cycle(warehouse: Warehouse, universe: DataFrame, responses: DataFra
     """
     patients, weeks = _send_time_view(universe, run.policy), warehouse[catalog.WEEKS].read()
     draft = _rechecked(_open(warehouse), patients)
-    draft = vacancies.displace_for_vips(draft, patients, weeks, run, step=2)
+    messages = read_outbox(warehouse, around=draft.working)
+    draft = vacancies.displace_for_vips(draft, patients, weeks, run, step=2, messages=messages)
     draft = vacancies.backfill(draft, patients, weeks, run, step=3)
-    draft = _answered(draft, responses)
+    draft = draft.revised(_answered(draft.working, responses))
     draft = vacancies.backfill(draft, patients, weeks, run, step=5)
-    return _store(warehouse, draft)
+    return _withdraw_and_store(warehouse, draft, run.run_time)
+
+
+@stored_job
+def advance_week(warehouse: Warehouse, feedback: Feedback, run: CampaignRun) -> None:
+    """Settle all planned rows against the feedback and the stored universe, then admit VIPs to the week and fill it."""
+    draft, patients, messages = _settled(warehouse, feedback, run.run_time, run.policy)
+    weeks = warehouse[catalog.WEEKS].read()
+    draft = vacancies.displace_for_vips(draft, patients, weeks, run, messages=messages)
+    _withdraw_and_store(warehouse, vacancies.backfill(draft, patients, weeks, run), run.run_time)
 
 
-def release_due_messages(warehouse: Warehouse, day: date, policy: Policy = STANDARD_POLICY) -> None:
-    """Record which campaigns break a halting rule, and release the others' planned rows for the weeks of ``day``."""
-    ledger, weeks = warehouse[catalog.LEDGER].read(), warehouse[catalog.WEEKS].read()
-    checks = halting_checks(ledger, materialize(week_totals(weeks, ledger)), policy)
-    blocked = warehouse[catalog.BLOCKED_CAMPAIGNS]
-    blocked.replace(blocked_campaigns(all_violations(checks)))
-    cleared_weeks = weeks_containing(weeks, day).join(blocked.read(), "campaign_id", "left_anti")
-    release_messages(warehouse, lookup(ledger, cleared_weeks, WEEK_KEY, "left_semi"))
+@stored_job
+def advance_running_weeks(warehouse: Warehouse, feedback: Feedback, run_time: datetime, policy: Policy) -> None:
+    """Settle all planned rows as ``advance_week`` does, then fill every campaign's running week. Nobody is displaced."""
+    draft, patients, _ = _settled(warehouse, feedback, run_time, policy)
+    draft = vacancies.backfill_running_weeks(draft, patients, warehouse[catalog.WEEKS].read(), run_time, policy)
+    _withdraw_and_store(warehouse, draft, run_time)
 
 
-def release_messages(warehouse: Warehouse, cleared: DataFrame) -> None:
+@stored_job
+def release_due_messages(warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY) -> None:
+    """Record which campaigns break a halting rule, and release the planned rows of the others' running weeks."""
+    ledger, weeks, blocked = (warehouse[spec] for spec in (catalog.LEDGER, catalog.WEEKS, catalog.BLOCKED_CAMPAIGNS))
+    checks = halting_checks(ledger.read(), materialize(week_totals(weeks.read(), ledger.read())), policy)
+    blocked.replace(blocked_campaigns(all_violations(checks)), label_for(policy, ledger, weeks))
+    cleared = weeks_containing(weeks.read(), utc_day(run_time)).join(blocked.read(), "campaign_id", "left_anti")
+    release_messages(warehouse, lookup(ledger.read(), cleared, WEEK_KEY, "left_semi"), run_time)
+
+
+@stored_job
+def release_messages(warehouse: Warehouse, cleared: DataFrame, run_time: datetime) -> None:
     """Add a message to the outbox for each planned row that has passed the final gate and has no message yet."""
     planned = cleared.where(is_planned())
     unsent = planned.join(read_outbox(warehouse, around=planned), DISPATCH_KEY, "left_anti")
-    warehouse[catalog.OUTBOX].append(delivery.build_outbox(unsent))
+    _append_any(warehouse[catalog.OUTBOX], delivery.build_outbox(unsent, run_time))
 
 
 def read_outbox(warehouse: Warehouse, around: DataFrame | None = None) -> DataFrame:
     """The released messages with their payloads unpacked: all, or those of the dispatch days of the rows ``around``."""
     outbox = warehouse[catalog.OUTBOX]
-    stored = outbox.read() if around is None else outbox.read_days_of(around)
-    return stored.select("*", "payload.*").select("dispatch_id", *DISPATCH_KEY, "channel", "message_type")
+    stored = (outbox.read() if around is None else outbox.read_days_of(around)).select("*", "payload.*")
+    return stored.select("dispatch_id", *DISPATCH_KEY, "channel", "message_type", "released_ts")
+
+
+def ledger_with_messages(warehouse: Warehouse) -> DataFrame:
+    """Every ledger row with its message's ``released_ts``, ``withdrawn_ts`` and ``message_state``, or else nulls.
+
+    The state is ``LIVE`` for a message that may still go, ``WITHDRAWN``, or the status that the vendor's answer gave.
+    """
+    released = read_outbox(warehouse).select(*DISPATCH_KEY, "released_ts")
+    withdrawn = warehouse[catalog.WITHDRAWALS].read().select(*DISPATCH_KEY, "withdrawn_ts")
+    rows = lookup(warehouse[catalog.LEDGER].read(), released.join(withdrawn, DISPATCH_KEY, "left"), DISPATCH_KEY)
+    state = F.when(F.isnotnull("withdrawn_ts"), "WITHDRAWN").when(is_planned(), "LIVE").otherwise(F.col("send_status"))
+    return rows.withColumn("message_state", F.when(F.isnotnull("released_ts"), state))
+
+
+def _settled(
+    warehouse: Warehouse, feedback: Feedback, run_time: datetime, policy: Policy
+) -> tuple[LedgerDraft, DataFrame, DataFrame]:
+    """The ledger after the answers, the recheck and the list; the patients who may be added; and the open messages."""
+    draft, patients = _open(warehouse), _send_time_view(warehouse[catalog.UNIVERSE].read(), policy)
+    messages, by_message = read_outbox(warehouse, around=draft.working), None
+    if feedback.patient_responses is not None:
+        by_message = delivery.message_results(messages, feedback.patient_responses, run_time)
+    draft = _rechecked(draft.revised(_answered(draft.working, feedback.responses, by_message)), patients)
+    if feedback.suppressions is not None:
+        draft = draft.revised(delivery.suppress_listed(draft.working, feedback.suppressions))
+        patients = patients.join(delivery.listed_patients(feedback.suppressions), "patient_id", "left_anti")
+    return draft, patients, messages
 
 
 def _send_time_view(universe: DataFrame, policy: Policy) -> DataFrame:
@@ -105,12 +175,30 @@ def _rechecked(draft: LedgerDraft, universe: DataFrame) -> LedgerDraft:
     return draft.revised(delivery.recheck_suppressions(draft.working, universe))
 
 
-def _answered(draft: LedgerDraft, responses: DataFrame) -> LedgerDraft:
-    return draft.revised(delivery.merge_send_results(draft.working, delivery.send_results(responses)))
+def _answered(rows: DataFrame, responses: DataFrame, by_message: DataFrame | None = None) -> DataFrame:
+    return delivery.merge_send_results(rows, delivery.send_results(responses), by_message)
+
+
+def _append_any(table: Table, rows: DataFrame) -> None:
+    """Append the rows, leaving a stored table untouched if there are none."""
+    if not table.exists() or not (rows := materialize(rows)).isEmpty():
+        table.append(rows)
+
+
+def _withdraw_and_store(warehouse: Warehouse, draft: LedgerDraft, run_time: datetime) -> LedgerDraft:
+    """Withdrawals are stored first, so that no stop can leave a live message for a row that is suppressed."""
+    if warehouse[catalog.OUTBOX].exists():
+        withdrawals, suppressed = warehouse[catalog.WITHDRAWALS], draft.working.where(has_status(Status.SUPPRESSED))
+        released = suppressed.join(read_outbox(warehouse, around=suppressed), DISPATCH_KEY, "left_semi")
+        standing = released.join(withdrawals.read_days_of(suppressed), DISPATCH_KEY, "left_anti")
+        _append_any(withdrawals, standing.withColumn("withdrawn_ts", instant(run_time)))
+    return _store(warehouse, draft)
 
 
 def _store(warehouse: Warehouse, draft: LedgerDraft) -> LedgerDraft:
-    """Put the working set in place of the stored planned rows. Days that had none are not rewritten."""
+    """Put the working set in place of the stored planned rows, if it differs. Days without any are not rewritten."""
     ledger, working = warehouse[catalog.LEDGER], draft.working.select(catalog.LEDGER.columns)
-    ledger.rewrite_days(draft.working.where("added_in = 0"), lambda stored: stored.where(~is_planned()).union(working))
+    is_added = F.col("added_in") > 0
+    if not ledger.exists() or not draft.working.where(is_added | ~is_planned()).isEmpty():
+        ledger.rewrite_days(draft.working.where(~is_added), lambda stored: stored.where(~is_planned()).union(working))
     return draft

@@ -4,45 +4,81 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.config import STANDARD_POLICY, Policy, utc_day
+from carepace.config import LOOK_BACK, NO_SAFEGUARDS, STANDARD_POLICY, LateWindow, Policy, Safeguards, utc_day
+from carepace.functions.dates import instant
 from carepace.functions.priority import days_since_visit
 from carepace.operators import outcomes, patients
 from carepace.operators.history import affected_patients, rows_of
+from carepace.operators.payloads import with_doubted_consent
 from carepace.operators.relational import upsert
+from carepace.plans.bronze import screen_payloads
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.feeds import Feeds
-from carepace.sources.warehouse import Warehouse, label_for, new_label
-
-LOOK_BACK = timedelta(days=7)
+from carepace.sources.inline import inline_table
+from carepace.sources.warehouse import Warehouse, label_for, new_label, stored_job
 
 # Begins the label of a universe with which the tables of newest rows are in step.
 _REFRESHABLE = "refreshable_"
 
 
-def build_silver(warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY) -> None:
+def build_silver(
+    warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY, safeguards: Safeguards = NO_SAFEGUARDS
+) -> None:
     """Replace curated outcomes, the universe and the scores. A table already built from the same inputs is kept."""
     curated, universe, scores = (warehouse[spec] for spec in catalog.SILVER)
-    outcomes_label = label_for(warehouse[catalog.RAW_OUTCOMES])
-    if not curated.is_at(outcomes_label):
-        curated.replace(outcomes.curate_outcomes(warehouse[catalog.RAW_OUTCOMES].read()), outcomes_label)
+    raw = warehouse[catalog.RAW_OUTCOMES]
+    if safeguards.late_window:
+        _curate_within_windows(warehouse, safeguards.late_window, run_time)
+    elif not curated.is_at(outcomes_label := label_for(raw)):
+        curated.replace(outcomes.curate_outcomes(raw.read()), outcomes_label)
 
-    universe_label = label_for(utc_day(run_time), policy, curated, *warehouse.bronze())
+    universe_label = label_for(utc_day(run_time), policy, safeguards.reject_payloads, curated, *warehouse.bronze())
     if not universe.is_at(universe_label):
-        current = patients.patient_universe(warehouse.feeds(), utc_day(run_time), policy, events=curated.read())
-        universe.replace(current, universe_label)
+        universe.replace(_universe(warehouse, utc_day(run_time), policy, safeguards.reject_payloads), universe_label)
 
     scores.replace(patients.score_patients(universe.read(), run_time, policy), label_for(run_time, policy, universe))
 
 
+def _universe(warehouse: Warehouse, run_date: date, policy: Policy, reject_payloads: bool) -> DataFrame:
+    feeds, events = warehouse.feeds(), warehouse[catalog.OUTCOMES].read()
+    if not reject_payloads:
+        return patients.patient_universe(feeds, run_date, policy, events)
+    screened = screen_payloads(warehouse, copy_accepted_payloads=False)
+    accepted = feeds._replace(intake=screened.where(F.col("disposition") == "accepted"))
+    return with_doubted_consent(patients.patient_universe(accepted, run_date, policy, events), screened)
+
+
+def _curate_within_windows(warehouse: Warehouse, window: LateWindow, run_time: datetime) -> None:
+    """Curate the events that came in time, and set the others aside.
+
+    The window of every run is kept, one row each, so an event that was too late once does not slip in with a rebuild.
+    """
+    raw, windows = warehouse[catalog.RAW_OUTCOMES], warehouse[catalog.LATE_WINDOWS]
+    bounds = window.last_run, run_time - window.look_back
+    entry = inline_table(warehouse.spark, [bounds], windows.spec.schema)
+    windows.append_to_log(entry, lambda entries: entries, label_for(*bounds))
+
+    def is_missed(past: Column) -> Column:
+        return (F.col("_ingested_at") > past[0]) & outcomes.is_too_late(past[1])
+
+    all_bounds = [list(past.values()) for past in windows.read().toArrow().to_pylist()]
+    cleaned, too_late = outcomes.clean_outcomes(raw.read()), F.exists(F.lit(all_bounds), is_missed)
+    label = label_for(raw, windows)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[catalog.OUTCOMES].replace(outcomes.dedup_outcomes(cleaned.where(~too_late)), label),
+        lambda: warehouse[catalog.LATE_OUTCOMES].replace(outcomes.dedup_outcomes(cleaned.where(too_late)), label),
+    )
+
+
+@stored_job
 def merge_outcomes(warehouse: Warehouse, cleaned: DataFrame) -> None:
     """Fold cleaned deliveries into the curated table. The result is that of curating everything again."""
-    changes = warehouse[catalog.LAST_OUTCOME_CHANGES]
-    changes.replace(outcomes.version_changes(warehouse[catalog.OUTCOMES].read(), cleaned))
-    _store_changes(warehouse, changes.read())
+    _store_changes(warehouse, materialize(outcomes.version_changes(warehouse[catalog.OUTCOMES].read(), cleaned)))
 
 
 def reconcile_late_outcomes(
@@ -53,7 +89,7 @@ def reconcile_late_outcomes(
     The window keeps reports on closed days from shifting. Opt-outs are merged however late they come.
     """
     cleaned = outcomes.clean_outcomes(new_raw)
-    too_late = outcomes.is_too_late(run_time - look_back)
+    too_late = outcomes.is_too_late(instant(run_time - look_back))
     set_aside = warehouse[catalog.LATE_OUTCOMES]
     run_together(
         warehouse.spark,
@@ -74,6 +110,7 @@ def start_refreshing(warehouse: Warehouse, feeds: Feeds, run_date: date, policy:
     warehouse[catalog.UNIVERSE].replace(universe, _REFRESHABLE + new_label())
 
 
+@stored_job
 def refresh_universe(warehouse: Warehouse, new_rows: Feeds, run_date: date, policy: Policy = STANDARD_POLICY) -> None:
     """Bring the stored universe up to date from newly loaded rows, without reading the feeds' history again.
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from carepace.config import STANDARD_POLICY, CampaignRun, Policy, utc_day
+from carepace.config import STANDARD_POLICY, CampaignRun, LateWindow, Policy, Safeguards, utc_day
 from carepace.operators.patients import patient_profiles, patient_universe, score_patients
 from carepace.sources.dataset import Dataset
 
@@ -21,6 +22,17 @@ FIRST_WEEK = CampaignRun(CAMPAIGN_ID, 1, LAUNCH_TIME)
 THIS_WEEK = CampaignRun(CAMPAIGN_ID, 3, RUN_TIME)
 NEXT_WEEK = CampaignRun(CAMPAIGN_ID, 4, RUN_TIME)
 
+# The runs that carry the campaign from now to its end: two in each remaining week.
+COMING_RUNS = tuple(
+    CampaignRun(CAMPAIGN_ID, week, datetime(2026, month, day, 8, tzinfo=UTC))
+    for week, month, day in [(3, 10, 21), (3, 10, 23), (4, 10, 26), (4, 10, 29), (5, 11, 2), (5, 11, 5)]
+)
+
+HIGH_TIER_FLOOR = Fraction(1, 4)
+ALL_SAFEGUARDS = Safeguards(
+    reject_payloads=True, late_window=LateWindow(LAST_RUN_TIME), recheck=True, tier_floor=HIGH_TIER_FLOOR
+)
+
 
 def universe_of(data: Dataset, run_time: datetime = RUN_TIME, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """The universe straight from a folder's feeds, for queries that have no stored Silver layer to read."""

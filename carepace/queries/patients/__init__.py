@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.config import utc_day
-from carepace.operators import outcomes, patients
+from carepace.operators import outcomes, patients, periods
 from carepace.plans import silver
 from carepace.queries.defaults import LAST_RUN_TIME, LAUNCH_TIME, RUN_TIME, scores_of, universe_of
 from carepace.reports import population
@@ -81,6 +81,11 @@ def eligibility_changes(spark: SparkSession, sf_dir: str, since: datetime = LAUN
     return population.eligibility_changes(Dataset(spark, sf_dir).feeds(), since)
 
 
+def patient_state_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every patient's tier and eligibility since they were first known, as periods of validity for audits."""
+    return periods.state_history(Dataset(spark, sf_dir).feeds())
+
+
 def reconcile_late_outcomes(
     spark: SparkSession, sf_dir: str, last_run: datetime = LAST_RUN_TIME, run_time: datetime = RUN_TIME
 ) -> DataFrame:

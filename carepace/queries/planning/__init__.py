@@ -14,6 +14,7 @@ from carepace.operators.relational import upsert
 from carepace.plans import gold
 from carepace.queries.defaults import (
     CAMPAIGN_ID,
+    HIGH_TIER_FLOOR,
     LAUNCH_TIME,
     NEXT_RUN_TIME,
     NEXT_WEEK,
@@ -22,13 +23,12 @@ from carepace.queries.defaults import (
     scores_of,
     universe_of,
 )
+from carepace.reports import decisions
 from carepace.session import materialize
 from carepace.sources import catalog
 from carepace.sources.catalog import WEEK_KEY
 from carepace.sources.dataset import Dataset
 
-HIGH_TIER_FLOOR = Fraction(1, 4)
-
 
 def campaign_calendar(
     spark: SparkSession, sf_dir: str, campaign_id: str = CAMPAIGN_ID, launch: datetime = LAUNCH_TIME
@@ -91,6 +91,14 @@ def dispatch_candidates(spark: SparkSession, sf_dir: str, run: CampaignRun = NEX
     return gold.choose_candidates(warehouse, scores_of(data, run.run_time, run.policy), run)
 
 
+def explain_selection(spark: SparkSession, sf_dir: str, run: CampaignRun = NEXT_WEEK) -> DataFrame:
+    """Why each patient is or is not chosen for the week, with their place in line or the event that bars them."""
+    data = Dataset(spark, sf_dir)
+    events = materialize(outcomes.suppressing_events(outcomes.curate_events(data.raw_outcomes())))
+    universe = patients.patient_universe(data.feeds(), utc_day(run.run_time), run.policy, events)
+    return decisions.explain_selection(universe, events, data.ledger(), data.weeks(), run)
+
+
 def select_with_tier_floor(
     spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK, share: Fraction = HIGH_TIER_FLOOR
 ) -> DataFrame:

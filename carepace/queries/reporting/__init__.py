@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carepace.operators import outcomes
@@ -14,10 +11,6 @@ from carepace.reports import activity, audit, estimates, performance, protected
 from carepace.session import materialize
 from carepace.sources.dataset import Dataset
 
-log = logging.getLogger(__name__)
-
-PSEUDONYM_SECRET_SETTING = "spark.carepace.pseudonym.secret"
-
 
 def daily_outcome_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sends, replies, opt-outs and appointment events per campaign and day, with rates per send."""
@@ -103,16 +96,9 @@ def approx_outcome_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def protected_reporting_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Dispatch and appointment facts under pseudonyms, without clinical fields or exact times.
-
-    The secret comes from the setting ``spark.carepace.pseudonym.secret``. Without it the session draws a random one,
-    which is just as safe, but its extracts cannot be linked to those of other sessions.
-    """
-    if not spark.conf.get(PSEUDONYM_SECRET_SETTING, None):
-        log.warning("%s is not set; pseudonyms will hold for this session only", PSEUDONYM_SECRET_SETTING)
-        spark.conf.set(PSEUDONYM_SECRET_SETTING, secrets.token_hex(32))
-    data, secret = Dataset(spark, sf_dir), spark.conf.get(PSEUDONYM_SECRET_SETTING).encode()
-    return protected.reporting_extract(data.ledger(), _appointment_facts(data), secret)
+    """Dispatch and appointment facts under the session's pseudonyms, without clinical fields or exact times."""
+    data = Dataset(spark, sf_dir)
+    return protected.reporting_extract(data.ledger(), _appointment_facts(data), protected.session_secret(spark))
 
 
 def protected_reporting_summary(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepace.config import CampaignRun, utc_day
+from carepace.config import CampaignRun, Safeguards, utc_day
+from carepace.functions.dates import instant
+from carepace.functions.dispatch import in_campaign, in_week, is_planned
 from carepace.operators.pacing import standard_calendar
-from carepace.plans import campaign
+from carepace.operators.selection import PATIENT_COLUMNS
+from carepace.operators.skew import lookup
+from carepace.plans import campaign, reporting
 from carepace.plans.campaign import Step
-from carepace.plans.sending import read_outbox
-from carepace.queries.defaults import CAMPAIGN_ID, FIRST_WEEK, THIS_WEEK
+from carepace.plans.sending import Feedback, ledger_with_messages, read_outbox, record_responses
+from carepace.queries.defaults import ALL_SAFEGUARDS, CAMPAIGN_ID, COMING_RUNS, FIRST_WEEK, THIS_WEEK
 from carepace.reports.feeds import table_sizes
+from carepace.reports.protected import session_secret
 from carepace.session import scratch_folder
 from carepace.sources import catalog
 from carepace.sources.dataset import Dataset
 from carepace.sources.warehouse import Warehouse
 
+_CHOICE = (*PATIENT_COLUMNS, "selected_rank", "send_status", "suppression_reason")
+
 
 def campaign_run(
     spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK, location: str | None = None
@@ -41,6 +51,77 @@ def campaign_run_restart(spark: SparkSession, sf_dir: str, run: CampaignRun = TH
     return table_sizes(tables | {catalog.OUTBOX.name: read_outbox(warehouse)})
 
 
+def successive_weekly_runs(
+    spark: SparkSession, sf_dir: str, runs: Sequence[CampaignRun] = COMING_RUNS, location: str | None = None
+) -> DataFrame:
+    """Carry a campaign through several send cycles on one warehouse, while files land and the vendor answers.
+
+    Each run knows only what the earlier ones stored and what has arrived by its time; the calendar updates come after
+    the first. Returns the campaign's ledger, with the numbers of the runs that added, released and withdrew each row.
+    """
+    data, location = Dataset(spark, sf_dir), location or scratch_folder(spark, "warehouse")
+    feedback = Feedback(data.vendor_responses(), data.later_vendor_responses())
+    for run in runs:
+        warehouse, updates = _open(data, location), None if run is runs[0] else data.week_updates()
+        campaign.run_campaign(warehouse, run, data.records_landed_by(run.run_time), updates, feedback=feedback)
+
+    def run_at(time: str) -> Column:
+        return F.array_position(F.array(*(instant(run.run_time) for run in runs)), F.col(time))
+
+    inherited = data.ledger().where(in_campaign(run)).select("week_num", "patient_id", F.lit(True).alias("is_old"))
+    rows = ledger_with_messages(warehouse).where(in_campaign(run))
+    return lookup(rows, inherited.distinct(), ["week_num", "patient_id"], match_nulls=True).select(
+        "week_num",
+        "dispatch_ts",
+        *_CHOICE,
+        F.when(F.isnull("is_old"), run_at("dispatch_ts")).alias("added_in_run"),
+        run_at("released_ts").alias("released_in_run"),
+        run_at("withdrawn_ts").alias("withdrawn_in_run"),
+    )
+
+
+def safeguarded_campaign_run(
+    spark: SparkSession,
+    sf_dir: str,
+    run: CampaignRun = THIS_WEEK,
+    safeguards: Safeguards = ALL_SAFEGUARDS,
+    location: str | None = None,
+) -> DataFrame:
+    """The scheduled run with payload rejection, the late-data window, the recheck and the HIGH-tier floor.
+
+    Returns the week's ledger rows, with whether each owes its slot to the floor, whether it was released, and how many
+    curated events its patient has.
+    """
+    data = Dataset(spark, sf_dir)
+    warehouse = _open(data, location or scratch_folder(spark, "warehouse"))
+    released = campaign.run_campaign(warehouse, run, data.landed_records(), safeguards=safeguards)
+
+    week = warehouse[catalog.LEDGER].read().where(in_week(run))
+    floor = warehouse[catalog.FLOOR_CHOICES].read().groupBy("dispatch_id").agg(F.max("by_floor").alias("by_floor"))
+    events = warehouse[catalog.OUTCOMES].read().groupBy("patient_id").count()
+    return lookup(lookup(week, floor, ["dispatch_id"]), events, ["patient_id"], skewed_like=week).select(
+        *_CHOICE,
+        "by_floor",
+        (is_planned() & F.lit(released)).alias("released"),
+        F.zeroifnull("count").alias("event_count"),
+    )
+
+
+def publish_campaign_reports(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -> DataFrame:
+    """Do the scheduled run, record the vendor's answers and publish the reports; return three of them, stacked."""
+    data = Dataset(spark, sf_dir)
+    warehouse = _open(data, scratch_folder(spark, "warehouse"))
+    campaign.run_campaign(warehouse, run, data.landed_records(), data.week_updates())
+    record_responses(warehouse, data.vendor_responses())
+    reporting.publish_reports(warehouse, session_secret(spark))
+
+    specs = {"DAILY": reporting.DAILY_REPORT, "WEEKLY": reporting.WEEKLY_REPORT, "SCORECARD": reporting.SCORECARD}
+    reports = [warehouse[spec].read().withColumn("report", F.lit(name)) for name, spec in specs.items()]
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), reports)
+    key = ["report", "campaign_id", "event_date", "week_num"]
+    return stacked.select(*key, *stacked.drop(*key).columns)
+
+
 def first_campaign_run(spark: SparkSession, sf_dir: str, run: CampaignRun = FIRST_WEEK) -> DataFrame:
     """Launch the campaign in empty storage with the standard calendar, and return the ledger of its first week."""
     warehouse = Dataset(spark, sf_dir).working_copy(*catalog.BRONZE)

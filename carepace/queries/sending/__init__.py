@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepace.config import CampaignRun, utc_day
+from carepace.config import CampaignRun
 from carepace.functions.dispatch import in_week, is_planned
 from carepace.operators import delivery
 from carepace.operators.selection import PATIENT_COLUMNS
 from carepace.operators.vacancies import LedgerDraft
-from carepace.plans import sending
+from carepace.plans import campaign, sending
 from carepace.queries.defaults import RUN_TIME, THIS_WEEK, scores_of, universe_of
 from carepace.sources import catalog
 from carepace.sources.dataset import Dataset
@@ -35,7 +35,7 @@ def apply_late_suppressions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recheck_suppressions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suppress the planned rows of patients who are no longer eligible; return every row that was planned."""
     data = Dataset(spark, sf_dir)
-    draft = sending.recheck_ledger(data.working_copy(catalog.LEDGER), universe_of(data))
+    draft = sending.recheck_ledger(data.working_copy(catalog.LEDGER), universe_of(data), RUN_TIME)
     return draft.working.select(catalog.LEDGER.columns)
 
 
@@ -72,8 +72,31 @@ def send_cycle(spark: SparkSession, sf_dir: str, run: CampaignRun = THIS_WEEK) -
 def gated_outbox(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Release this week's messages for every campaign that passes the halting rules, and return the outbox."""
     warehouse = _ledger_copy(Dataset(spark, sf_dir))
-    sending.release_due_messages(warehouse, utc_day(run_time))
-    return sending.read_outbox(warehouse)
+    sending.release_due_messages(warehouse, run_time)
+    return sending.read_outbox(warehouse).drop("released_ts")
+
+
+def recheck_released_messages(spark: SparkSession, sf_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Release what is due, then recheck it against the landed files, the answers and the suppression list.
+
+    Returns every message with its state: withdrawn, live, sent or failed. ``is_new`` marks those of the second release.
+    """
+    data = Dataset(spark, sf_dir)
+    warehouse = data.working_copy(*catalog.BRONZE, catalog.WEEKS, catalog.LEDGER)
+    sending.release_due_messages(warehouse, run_time)
+    first_release = sending.read_outbox(warehouse).select(*catalog.DISPATCH_KEY, F.lit(True).alias("is_old"))
+
+    feedback = sending.Feedback(data.vendor_responses(), suppressions=data.late_suppressions())
+    campaign.recheck_campaigns(warehouse, run_time, feedback, data.landed_records())
+    messages = sending.ledger_with_messages(warehouse).where(F.isnotnull("released_ts"))
+    return messages.join(first_release, catalog.DISPATCH_KEY, "left").select(
+        "dispatch_id",
+        *catalog.DISPATCH_KEY,
+        "selected_rank",
+        "message_state",
+        F.when(F.isnotnull("withdrawn_ts"), F.col("suppression_reason")).alias("suppression_reason"),
+        F.isnull("is_old").alias("is_new"),
+    )
 
 
 def classify_send_results(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,2 @@
-SELECT d.* REPLACE (
-    if(is_eligible, 'PLANNED', 'SUPPRESSED') AS send_status,
-    CASE WHEN is_eligible THEN suppression_reason
-         WHEN u.patient_id IS NULL THEN 'INELIGIBLE'
-         WHEN has_opted_out THEN 'OPT_OUT_RECEIVED_PRE_SEND'
-         WHEN already_scheduled THEN 'ALREADY_SCHEDULED'
-         WHEN do_not_contact THEN 'DO_NOT_CONTACT'
-         WHEN consent_sms IS NOT TRUE THEN 'NO_CONSENT'
-         WHEN NOT is_valid_phone THEN 'INVALID_PHONE'
-         ELSE 'INELIGIBLE' END AS suppression_reason)
-FROM fact_campaign_dispatch d LEFT JOIN {{patient_universe}} u ON d.patient_id = u.patient_id
-WHERE send_status = 'PLANNED'
+WITH ledger AS (FROM fact_campaign_dispatch WHERE send_status = 'PLANNED'), universe AS {{patient_universe}}
+FROM {{ledger_after_recheck}}

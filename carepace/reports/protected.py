@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.config import Event, Status
 from carepace.functions.dates import week_start
 from carepace.functions.privacy import pseudonym
 
+log = logging.getLogger(__name__)
+
+PSEUDONYM_SECRET_SETTING = "spark.carepace.pseudonym.secret"
+
 # Counts of fewer patients than this are masked, as is usual when health statistics are published.
 SMALLEST_SHOWN_GROUP = 11
 
 
+def session_secret(spark: SparkSession) -> bytes:
+    """The secret in the setting ``spark.carepace.pseudonym.secret``, whose name makes Spark hide it in its logs.
+
+    Without it the session draws a random one, which is just as safe, but cannot link extracts of different sessions.
+    """
+    if not spark.conf.get(PSEUDONYM_SECRET_SETTING, None):
+        log.warning("%s is not set; pseudonyms will hold for this session only", PSEUDONYM_SECRET_SETTING)
+        spark.conf.set(PSEUDONYM_SECRET_SETTING, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_SECRET_SETTING).encode()
+
+
 def reporting_extract(ledger: DataFrame, appointments: DataFrame, secret: bytes) -> DataFrame:
     """One row per fact, with keyed pseudonyms for its identifiers, so that texts can still be linked to bookings.
 

@@ -89,6 +89,7 @@ OUTCOME_FEED = schema(
 )
 LANDING_LINES = schema(file_name=TEXT, line_no=LONG, feed=TEXT, landed_at=TIME, line_text=TEXT)
 VENDOR_RESPONSES = schema(dispatch_id=TEXT, response_ts=TIME, status_code=LONG, response_body=TEXT)
+PATIENT_RESPONSES = schema(campaign_id=TEXT, patient_id=TEXT, response_ts=TIME, status_code=LONG)
 LATE_SUPPRESSIONS = schema(patient_id=TEXT, suppression_reason=TEXT)
 
 # Bronze: the feeds as delivered, append-only. ``_source_file`` is null for rows that did not come from a landed file.
@@ -119,7 +120,7 @@ OUTCOMES = TableSpec(
     ("campaign_id", "patient_id"),
 )
 LATE_OUTCOMES = TableSpec("silver", "late_outcomes", OUTCOMES.schema)
-LAST_OUTCOME_CHANGES = TableSpec("silver", "last_outcome_changes", schema(OUTCOMES.schema, sign=LONG))
+LATE_WINDOWS = TableSpec("silver", "late_windows", schema(loaded_after=TIME, window_start=TIME))
 UNIVERSE = TableSpec(
     "silver",
     "patient_universe",
@@ -198,6 +199,7 @@ LEDGER = TableSpec(
     ("campaign_id", "week_num", "risk_tier"),
 )
 CANDIDATES = TableSpec("gold", "dispatch_candidates_current", LEDGER.schema)
+FLOOR_CHOICES = TableSpec("gold", "tier_floor_choices", schema(dispatch_id=TEXT, by_floor=FLAG))
 APPOINTMENTS = TableSpec(
     "gold",
     "fact_appointment_outcome",
@@ -232,11 +234,22 @@ OUTBOX = TableSpec(
         dispatch_id=TEXT,
         week_num=LONG,
         dispatch_ts=TIME,
+        released_ts=TIME,
         payload=schema(campaign_id=TEXT, patient_id=TEXT, channel=TEXT, message_type=TEXT),
     ),
     "dispatch_ts",
     format="json",
 )
+WITHDRAWALS = TableSpec(
+    "outbound",
+    "withdrawals",
+    schema(dispatch_id=TEXT, campaign_id=TEXT, week_num=LONG, patient_id=TEXT, dispatch_ts=TIME, withdrawn_ts=TIME),
+    "dispatch_ts",
+    format="json",
+)
+
+# One write when a take-over of another system's tables starts, and one when it is complete.
+TAKE_OVER = TableSpec("state", "take_over", schema(table_name=TEXT))
 
 # What the quality gates found.
 FINDINGS = TableSpec(

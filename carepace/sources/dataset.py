@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from carepace.functions.dates import instant
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.feeds import Feeds
@@ -53,6 +55,14 @@ class Dataset:
         lines = self.landing_lines()
         return {feed: parse_lines(lines, feed) for feed in LANDED_FEEDS}
 
+    def records_landed_by(self, moment: datetime) -> dict[LandedFeed, DataFrame]:
+        """The records of all files, waiting or still to come, that have landed by ``moment``."""
+        lines = self.landing_lines().union(self._read("later_landing_lines", catalog.LANDING_LINES))
+        return {feed: parse_lines(lines.where(lines["landed_at"] <= instant(moment)), feed) for feed in LANDED_FEEDS}
+
+    def later_vendor_responses(self) -> DataFrame:
+        return self._read("later_vendor_responses", catalog.PATIENT_RESPONSES)
+
     def vendor_responses(self) -> DataFrame:
         return self._read("vendor_responses", catalog.VENDOR_RESPONSES)
 

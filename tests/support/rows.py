@@ -31,6 +31,8 @@ SCHEMAS = {
     "fact_appointment_outcome": catalog.APPOINTMENTS.schema,
     "vendor_responses": catalog.VENDOR_RESPONSES,
     "late_suppressions": catalog.LATE_SUPPRESSIONS,
+    "later_landing_lines": catalog.LANDING_LINES,
+    "later_vendor_responses": catalog.PATIENT_RESPONSES,
 }
 
 
