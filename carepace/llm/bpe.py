@@ -33,7 +33,7 @@ from carepace.llm.words import running_sum
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of about this many distinct pre-tokens.
-CACHED_PRETOKENS = 400_000
+CACHED_PRETOKENS = 300_000
 
 # Byte b is written as the letter U+0100 + b. None of them is white space or has a meaning to SentencePiece.
 _ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
@@ -99,6 +99,10 @@ class Codec:
         tokens = pa.ListArray.from_arrays(starts, self._token_of_rank.take(ids.flatten()), mask=ids.is_null())
         return pc.binary_join(tokens, b"")
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _remember(self, pretokens: Iterable[str]) -> None:
         """A pre-token that is a token itself is not split, even if no series of merges leads to it."""
         pieces = {pretoken: _as_piece(pretoken.encode()) for pretoken in pretokens}
@@ -128,11 +132,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens: text that looks like one is encoded as text. A null or empty text has no ids.
     """
+    return with_results(docs, of_text(docs.sparkSession, Codec(vocabulary).encode, "array<int>"), _token_columns)
 
-    def results(ids: Column) -> dict[str, Column]:
-        return {"token_ids": ids, "n_tokens": F.size(ids).cast("long")}
 
-    return with_results(docs, of_text(docs.sparkSession, Codec(vocabulary).encode, "array<int>"), results)
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python worker per task instead of two."""
+    both = of_text(docs.sparkSession, Codec(vocabulary).round_trip, "struct<ids: array<int>, decoded: binary>")
+    return with_results(docs, both, lambda coded: _token_columns(coded["ids"]) | {"decoded": coded["decoded"]})
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -149,6 +155,10 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def _token_columns(ids: Column) -> dict[str, Column]:
+    return {"token_ids": ids, "n_tokens": F.size(ids).cast("long")}
+
+
 def _as_piece(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _ALPHABET)[0]
 

@@ -76,8 +76,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of what they decode to."""
-    vocabulary = read_vocabulary()
-    coded = bpe.decode_documents(bpe.encode_documents(read_table(spark, folder), vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(read_table(spark, folder), read_vocabulary())
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     digests = F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
