@@ -53,8 +53,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trip``: whether the ids decode to the text. A null text has none."""
-    vocabulary = read_vocabulary()
-    coded = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    coded = bpe.encode_and_decode(docs, read_vocabulary())
     return coded.withColumn("round_trip", F.col("decoded") == whole_text().cast("binary")).drop("decoded")
 
 
