@@ -33,14 +33,14 @@ def state_history(feeds: Feeds, policy: Policy = STANDARD_POLICY) -> DataFrame:
     news = materialize(_news(feeds))
     is_hot = hot_key_test(news, ["patient_id"])
     if is_hot is None:
-        return _periods(news.withColumn("span", F.lit(0))).drop("span")
+        return _periods(news.withColumn("span", F.lit(0)), policy).drop("span")
 
     news = news.withColumn("span", F.when(is_hot, F.shiftright(F.unix_micros("valid_from"), SPAN_BITS)).otherwise(0))
     by_span = Window.partitionBy("patient_id").orderBy("span")
     closing = news.where(is_hot).groupBy(*_SPAN).agg(*map(_latest, _FACTS))
     earlier = by_span.rowsBetween(Window.unboundedPreceding, -1)
     openings = closing.withColumns({fact: F.last(fact, ignorenulls=True).over(earlier) for fact in _FACTS})
-    periods = materialize(_periods(news.unionByName(openings, allowMissingColumns=True)))
+    periods = materialize(_periods(news.unionByName(openings, allowMissingColumns=True), policy))
 
     firsts = periods.where(is_hot).groupBy(*_SPAN).agg(F.min("valid_from").alias("first"))
     following = firsts.select(*_SPAN, F.lead("first").over(by_span).alias("following"))
@@ -70,14 +70,15 @@ def _news(feeds: Feeds) -> DataFrame:
     return merged.groupBy("patient_id", "valid_from").agg(*map(_latest, _FACTS))
 
 
-def _periods(news: DataFrame) -> DataFrame:
+def _periods(news: DataFrame, policy: Policy) -> DataFrame:
     """The periods that begin in each span. A row without a time opens a span and begins none."""
     timeline = Window.partitionBy(*_SPAN).orderBy("valid_from")
     in_force = news.withColumns({fact: F.last(fact, ignorenulls=True).over(timeline) for fact in _FACTS})
     known = in_force.where(F.isnotnull("snapshot") | F.isnotnull("arrival")).select(
         *_SPAN, "valid_from", "snapshot.*", "arrival.*", *(is_true(flag).alias(flag) for flag in _FACTS[2:])
     )
-    state = F.struct(patients.resolved_tier().alias("risk_tier"), is_eligible(policy).alias("is_eligible"))
-    states = known.withColumn("state", state).withColumn("before", F.lag("state").over(timeline))
+    state = F.struct("risk_tier", is_eligible(policy).alias("is_eligible"))
+    states = known.withColumn("risk_tier", patients.resolved_tier()).withColumn("state", state)
+    states = states.withColumn("before", F.lag("state").over(timeline))
     begun = states.where(F.isnotnull("valid_from") & ~F.col("state").eqNullSafe(F.col("before")))
     return begun.select(*_SPAN, "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), "state.*")

@@ -103,7 +103,7 @@ def advance_week(warehouse: Warehouse, feedback: Feedback, run: CampaignRun) ->
 
 @stored_job
 def advance_running_weeks(warehouse: Warehouse, feedback: Feedback, run_time: datetime, policy: Policy) -> None:
-    """Settle all planned rows as ``advance_week`` does, then fill every campaign's running week. Nobody is displaced."""
+    """Settle all planned rows like ``advance_week``, then fill every campaign's running week. Nobody is displaced."""
     draft, patients, _ = _settled(warehouse, feedback, run_time, policy)
     draft = vacancies.backfill_running_weeks(draft, patients, warehouse[catalog.WEEKS].read(), run_time, policy)
     _withdraw_and_store(warehouse, draft, run_time)

@@ -104,7 +104,7 @@ def _as_row_check(check: Check) -> Check:
     if isinstance(check.test, RowRule):
         return check
     violations = check.test(check.table) if check.test else check.table
-    return check._replace(table=violations, test=RowRule(F.lit(True), violations.columns))
+    return check._replace(table=violations, test=RowRule(lambda: F.lit(True), violations.columns))
 
 
 def _by_table(checks: Iterable[Check]) -> list[list[Check]]:

@@ -41,6 +41,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Parquet has checksums of its own. Hadoop's would double the number of local files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         }
     return SparkSession.builder.appName("carepace").config(map=chosen | dict(settings or {})).getOrCreate()
 

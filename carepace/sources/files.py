@@ -14,7 +14,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        self._join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self, child: str = "") -> list[str]:
@@ -22,7 +22,7 @@ class Folder:
         if not self.has(child):
             return []
         # Joining the paths in the JVM takes one call from Python, however many there are.
-        listing = self._join("\n", self._paths_of(self._system.listStatus(self._at(child))))
+        listing = self._as_sequence(self._paths_of(self._system.listStatus(self._at(child)))).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def has(self, child: str) -> bool:

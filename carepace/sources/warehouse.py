@@ -161,7 +161,7 @@ class Table:
         ``condense`` may drop or sum up whatever readers would, given any run of recent writes. An earlier condensed
         run is included once as many writes have followed it, so a row is rewritten a logarithmic number of times.
         """
-        if not self.has(label) and len(live := self._live_writes()) >= MAX_LOG_WRITES:
+        if len(live := self._live_writes()) >= MAX_LOG_WRITES:
             self._condense(live, condense)
         self.append(rows, label)
 

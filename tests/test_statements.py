@@ -17,6 +17,7 @@ WITH_SEPARATE_LARGE_ROUTE = [
     "consent_at_dispatch_audit",
     "dispatch_audit",
     "dispatch_candidates",
+    "patient_state_history",
     "plan_campaign",
     "plan_open_campaigns",
     "priority_queue",
