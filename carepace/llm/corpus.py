@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.session import materialize, using_settings
+from carepace.operators.skew import lookup
+from carepace.session import input_bytes, materialize, using_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -22,6 +23,9 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# A stored table is broadcast if its rows, written out as JSON, measure no more than this.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
 ResultColumns = Callable[[Column], dict[str, Column]]
 
 
@@ -31,6 +35,17 @@ def store(rows: DataFrame, keep: bool = False) -> DataFrame:
         return materialize(rows, keep)
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table may be broadcast. Small files are not enough, as lists compress without limit."""
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return input_bytes(stored) <= BROADCAST_BYTES and stored.agg(size).first()[0] <= BROADCAST_BYTES
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join to a stored table that holds each key once: by broadcast if it is small, else with hot keys salted."""
+    return rows.join(F.broadcast(stored), list(keys), how) if is_small(stored) else lookup(rows, stored, keys, how)
+
+
 def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
@@ -53,11 +68,12 @@ def with_results(docs: DataFrame, value: Column, results: ResultColumns) -> Data
 def with_findings(docs: DataFrame, findings: DataFrame, results: ResultColumns) -> DataFrame:
     """Add the columns that ``results`` derives from each document's row of ``findings``, a struct that may be null.
 
-    ``findings`` must hold each ``KEY`` at most once. A null id matches a null id.
+    ``findings`` must be stored and hold each ``KEY`` at most once. A null id matches a null id.
     """
     key, found = _unused_name(), _unused_name()
     packed = findings.select(F.struct(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
-    joined = docs.withColumn(key, F.struct(*_key_columns())).join(packed, key, "left")
+    keyed = docs.withColumn(key, F.struct(*_key_columns()))
+    joined = keyed.join(F.broadcast(packed) if is_small(findings) else packed, key, "left")
     return joined.withColumns(results(F.col(found))).drop(key, found)
 
 

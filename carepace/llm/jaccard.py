@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepace.llm.components import connected_components
-from carepace.llm.corpus import KEY, keyed_texts, store, with_findings
+from carepace.llm.corpus import KEY, join_stored, keyed_texts, store, with_findings
 from carepace.llm.signature_tree import Node, Traversal, bitmaps, build_tree
 from carepace.llm.tasks import map_groups, map_texts
 from carepace.llm.words import Words, running_sum
@@ -42,7 +42,8 @@ BLOCK_SHINGLES = 500_000
 # The share of hashes that step 2 counts, as a multiple of the share of its shingles that a set may have to itself.
 SCREEN_MARGIN = 1.4
 
-_SETS = "doc_id long, version long, size long, digest binary, shingles array<long>"
+# A row per shingle carries only ``set_id``, a small number that compresses well.
+_SETS = "doc_id long, version long, set_id long, size long, digest binary, shingles array<long>"
 _TASK = ["hood", "block", "other_block"]
 
 
@@ -113,17 +114,18 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     shingle = partial(_shingle_sets, width=similarity.shingle_words)
     with releasing_steps(docs.sparkSession):
         share = min(1.0, SCREEN_MARGIN * (100 - similarity.percent) / 100)
-        sketches = store(map_texts(texts, partial(shingle, share=share), _SETS))
+        numbered = texts.withColumn("set_id", F.monotonically_increasing_id())
+        sketches = store(map_texts(numbered, partial(shingle, share=share), _SETS))
         linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
         distinct = latest_by(sketches.where(linkable), ["digest"], [F.col(name) for name in KEY])
 
-        classes = store(distinct.select("digest", *KEY, "size"))
+        classes = store(distinct.select("digest", *KEY, "set_id", "size"))
         named = lookup(sketches, classes.select("digest", F.col("doc_id").alias("first")), ["digest"])
         representative = F.when(linkable, F.col("first")).otherwise(F.col("doc_id")).alias("representative")
         copies = store(named.select(*KEY, "size", representative).distinct(), keep=True)
         hopeful = store(_screen(classes, distinct, similarity), keep=True)
 
-    chosen = texts.join(hopeful, KEY, "left_semi").dropDuplicates(KEY)
+    chosen = join_stored(texts, hopeful, KEY).dropDuplicates(KEY)
     sets = store(map_texts(chosen, partial(shingle, share=1.0), _SETS).drop("digest"))
     with releasing_steps(docs.sparkSession):
         return copies, sets, store(_with_blocks(store(_neighbourhoods(sets, similarity)), similarity), keep=True)
@@ -141,7 +143,7 @@ def _shingle_sets(batch: pa.RecordBatch, width: int, share: float) -> dict:
     highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
     kept = [members[: members.searchsorted(highest, "right")] for members in sets]
     starts = running_sum(np.array([len(members) for members in kept]))
-    return {name: batch[name] for name in KEY} | {
+    return {name: batch[name] for name in (*KEY, "set_id")} | {
         "size": [len(members) for members in sets],
         "digest": [hashlib.blake2b(members, digest_size=16).digest() for members in sets],
         "shingles": pa.ListArray.from_arrays(starts, np.concatenate(kept).view(np.int64)),
@@ -155,11 +157,11 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 def _screen(classes: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The sets that still have enough shingles for a link, after those known to occur nowhere else are taken away."""
-    holders = sketches.select(*KEY, F.explode("shingles").alias("shingle")).groupBy("shingle")
-    private = holders.agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in KEY)).where("n = 1")
-    counted = classes.join(private.groupBy(*KEY).count(), KEY, "left")
+    holders = sketches.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    private = holders.agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+    counted = classes.join(private.groupBy("set_id").count(), "set_id", "left")
     rest = F.col("size") - F.zeroifnull("count")
-    return counted.where(similarity.allows(rest, F.col("size"), rest)).select(*KEY)
+    return counted.where(similarity.allows(rest, F.col("size"), rest)).select(*KEY, "set_id")
 
 
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -168,12 +170,12 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles are ordered by their number of holders, then by their first holder. The reach counts a set's shingles from
     the first one of the neighbourhood on. It limits the overlap of every pair whose first common shingle belongs here.
     """
-    shingles = sets.select(*KEY, "size", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("hood"))
+    shingles = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("hood"))
     shared = lookup(shingles, store(holders.where(F.col("holders") > 1)), ["shingle"], "inner")
-    bundles = shared.groupBy(*KEY, "size", "holders", "hood").count()
+    bundles = shared.groupBy("set_id", "holders", "hood").count().join(sets.drop("shingles"), "set_id")
 
-    of_set = Window.partitionBy(*KEY)
+    of_set = Window.partitionBy("set_id")
     ranked = bundles.withColumns(
         {
             "reach": F.sum("count").over(of_set.orderBy(F.desc("holders"), F.desc("hood"))),
@@ -181,7 +183,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
         }
     )
     prefixes = ranked.where(similarity.allows(F.col("reach"), F.col("size"), F.col("reach")))
-    return prefixes.groupBy(*KEY, "size", "hood").agg(F.max("reach").alias("reach"), F.max("typical").alias("typical"))
+    seats = prefixes.groupBy("set_id", "doc_id", "size", "hood")
+    return seats.agg(F.max("reach").alias("reach"), F.max("typical").alias("typical"))
 
 
 def _block_count() -> Column:
@@ -190,7 +193,7 @@ def _block_count() -> Column:
 
 
 def _own_block() -> Column:
-    return F.pmod(F.xxhash64(*KEY), F.col("blocks"))
+    return F.pmod(F.xxhash64("set_id"), F.col("blocks"))
 
 
 def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -208,7 +211,7 @@ def _with_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     )
     placed = lookup(members, store(hoods.where(F.col("n") > 1)), ["hood"], "inner")
     hopeful = placed.where(similarity.allows(reach, size, F.col("smallest")))
-    return hopeful.select(*KEY, "size", "reach", "hood", "blocks", "hub")
+    return hopeful.select("set_id", "doc_id", "size", "reach", "hood", "blocks", "hub")
 
 
 def _single_blocks(members: DataFrame) -> DataFrame:
@@ -245,7 +248,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 def _traverse(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Bring the sets to their tasks. With ``spanning``, return just enough links to connect what is similar."""
-    loaded = seats.select(*_TASK, *KEY, "side", "label", "reach").join(sets, KEY).drop(*KEY)
+    loaded = seats.select(*_TASK, "set_id", "side", "label", "reach").join(sets.drop(*KEY), "set_id")
     schema = "left long, right long" + ("" if spanning else ", intersection long, union long")
     return map_groups(loaded, _TASK, [], partial(_compare, percent=similarity.percent, spanning=spanning), schema)
 
