@@ -231,7 +231,7 @@ def _with_standing(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """One task for each pair of blocks of a neighbourhood, unless both are settled. Settled blocks count from -1 down."""
+    """One task per pair of blocks of a neighbourhood, unless both are settled. Settled ones count from -1 down."""
     counts = store(members.groupBy("hood", "settled").agg(_block_count()))
     counted = lookup(members.drop("blocks"), counts, ["hood", "settled"], "inner")
     dealt = counted.withColumn("side", F.when(F.col("settled"), -1 - _own_block()).otherwise(_own_block()))

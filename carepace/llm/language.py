@@ -36,7 +36,8 @@ CHAIN_WORDS = 512
 
 _LONGEST_RUN = 40
 _STEPS, _RUNS_PER_STEP, _TRAINING_CHAIN_WORDS = 120, 200, 64
-_RESULT_TYPE = "struct<lang_pred: string, lang_score: double, lang_spans: array<struct<start:long, end:long, lang:string>>>"
+_SPAN_TYPE = "struct<start: long, end: long, lang: string>"
+_RESULT_TYPE = f"struct<lang_pred: string, lang_score: double, lang_spans: array<{_SPAN_TYPE}>>"
 
 
 @dataclass(frozen=True)

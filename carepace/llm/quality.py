@@ -37,7 +37,7 @@ _SCORER_STEPS = 150
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes for prose where a measure is at or beyond ``prose``, for junk at or beyond ``junk``, and abstains between."""
+    """Votes for prose if a measure is at or beyond ``prose``, for junk at or beyond ``junk``, and else abstains."""
 
     measure: str
     prose: float

@@ -54,7 +54,9 @@ BLOCK_WORDS = 200_000
 _UNROUTED = 0
 _PASSAGE = [*KEY, "offset"]
 _RUNS = "doc_id long, version long, offset int, anchor long, start int, end int"
-_PASSAGES = "doc_id long, version long, offset int, n_words int, text string, shard long, indexed boolean, streamed boolean"
+_PASSAGES = (
+    "doc_id long, version long, offset int, n_words int, text string, shard long, indexed boolean, streamed boolean"
+)
 _SPANS = "doc_id long, version long, start int, end int"
 
 
@@ -123,7 +125,8 @@ def _passages(batch: pa.RecordBatch) -> dict:
     """Merge each text's overlapping marks of one shard, and cut out their words."""
     marks = pa.RecordBatch.from_struct_array(batch["marks"].flatten())
     owners = np.repeat(np.arange(len(batch)), batch["marks"].value_lengths())
-    marks = marks.append_column("row", pa.array(owners)).sort_by([(by, "ascending") for by in ("row", "shard", "start")])
+    order = [(name, "ascending") for name in ("row", "shard", "start")]
+    marks = marks.append_column("row", pa.array(owners)).sort_by(order)
     shard, start, end, indexed, streamed, row = (column.to_numpy(zero_copy_only=False) for column in marks.columns)
 
     continues = (row[1:] == row[:-1]) & (shard[1:] == shard[:-1]) & (start[1:] <= end[:-1])

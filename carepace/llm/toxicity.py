@@ -39,7 +39,7 @@ _STEPS, _TEXTS_PER_STEP = 400, 24
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Only the hashes that training saw twice have a row of ``counts`` and ``embeddings``; others share a last, zero one.
+    """Hashes that training saw twice have a row of ``counts`` and ``embeddings``; all others share a last, zero one.
 
     ``counts`` holds a hash's harmless and toxic examples, and ``odds`` the ratio of toxic to harmless examples overall.
     ``filters`` has a row per filter over the widest window, with zeros beyond the filter's own width.
@@ -141,7 +141,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
 
 
 def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
-    """Add the ``toxicity_threshold`` of each row's ``lang``, the default for a null or unlisted one, and ``is_toxic``."""
+    """Add the ``toxicity_threshold`` of each row's ``lang``, the default if null or unlisted, and ``is_toxic``."""
     by_language = F.create_map(*(F.lit(value) for entry in thresholds.items() for value in entry))
     own = F.try_element_at(by_language.cast("map<string, double>"), F.col("lang").cast("string"))
     threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))

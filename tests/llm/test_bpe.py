@@ -27,7 +27,8 @@ def ranks() -> dict[bytes, int]:
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +51,8 @@ def test_odd_rows_in_spark(spark, monkeypatch, ranks, expected_ids):
     rows = [*enumerate(texts), (2, texts[2]), (None, "x")]
     vocabulary = bpe.Vocabulary.from_ranks(ranks)
     encoded = bpe.encode_documents(with_clashing_columns(corpus(spark, rows)), vocabulary)
-    for row, (_, text) in zip(rows_keeping_clashing_columns(bpe.decode_documents(encoded, vocabulary)), rows, strict=True):
+    decoded = rows_keeping_clashing_columns(bpe.decode_documents(encoded, vocabulary))
+    for row, (_, text) in zip(decoded, rows, strict=True):
         assert row["token_ids"] == expected_ids(text or "") and row["n_tokens"] == len(row["token_ids"])
         assert row["decoded"] == (text or "").encode()
 

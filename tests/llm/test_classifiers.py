@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carepace.llm import language, quality, toxicity
 from carepace.llm.training import SampleBound, draw_sample
-from tests.llm.support import by_id, corpus, prose, rows_keeping_clashing_columns, with_clashing_columns
+from tests.llm.support import corpus, prose, rows_keeping_clashing_columns, with_clashing_columns
 from tests.support.compare import records, values
 
 SYLLABLES = {"aa": "ba ko li mu ne".split(), "bb": "zy xö qu wr ff".split(), "cc": "жа до ми ку ле".split()}
@@ -33,7 +33,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, pairs = np.zeros((8, 3)), np.zeros((3, 3))
     for start, end in pairwise(starts):
         paths = np.array(list(product(range(3), repeat=end - start)))
-        weights = emissions[np.arange(start, end), paths].prod(1) * np.exp(transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        moves = np.exp(transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        weights = emissions[np.arange(start, end), paths].prod(axis=1) * moves
         for path, chance_of_path in zip(paths, weights / weights.sum()):
             marginals[np.arange(start, end), path] += chance_of_path
             np.add.at(pairs, (path[:-1], path[1:]), chance_of_path)
@@ -47,7 +48,8 @@ def test_words_of_code_switched_text_get_their_own_language(spark):
     model = language.train_language_model(with_clashing_columns(corpus(spark, texts, lang=labels)))
     assert (model.transitions.argmax(axis=1) == np.arange(3)).all()
 
-    mixed = f"{prose(50, 6, SYLLABLES['aa'])} 42 {prose(51, 14, SYLLABLES['cc']).upper()} {prose(52, 5, SYLLABLES['bb'])}"
+    runs = [prose(50, 6, SYLLABLES["aa"]), "42", prose(51, 14, SYLLABLES["cc"]).upper(), prose(52, 5, SYLLABLES["bb"])]
+    mixed = " ".join(runs)
     long = f"{prose(53, 30_000, SYLLABLES['aa'])} {prose(54, 70_000, SYLLABLES['bb'])}"
     docs = with_clashing_columns(corpus(spark, [(0, mixed), (1, long), *ODD_ROWS]))
     rows = rows_keeping_clashing_columns(language.identify_languages(docs, model))

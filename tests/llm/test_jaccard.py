@@ -98,7 +98,8 @@ def test_pairs_between_representatives_equal_brute_force(spark, monkeypatch, tex
 def test_null_and_repeated_ids_and_very_long_texts(spark):
     long = prose(1, 100_000)
     same_start = f"{prose(1, 50_000)} {prose(2, 50_000)}"
-    rows = [(1, long), (2, f"{long} end"), (3, same_start), (None, "x"), (4, "x"), (5, "x"), (5, "x"), (5, "y"), (6, "y")]
+    rows = [(1, long), (2, f"{long} end"), (3, same_start)]
+    rows += [(None, "x"), (4, "x"), (5, "x"), (5, "x"), (5, "y"), (6, "y")]
     found = values(group_near_duplicates(corpus(spark, rows)), "doc_id", "component_id")
     assert found == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4), (5, 4), (5, 4), (6, 4), (None, None)]
 
