@@ -15,7 +15,8 @@ class EventLog:
     text: str
 
     def events(self, kind: str) -> list[dict]:
-        return [event for event in map(json.loads, self.text.splitlines()) if event["Event"].endswith(kind)]
+        lines = filter(None, self.text.split("\n"))
+        return [event for event in map(json.loads, lines) if event["Event"].endswith(kind)]
 
     def plans(self) -> list[str]:
         """The physical plan of every query that ran, those behind stored steps included."""

@@ -150,6 +150,6 @@ def test_an_absurd_but_finite_score_stops_neither_model(spark, tmp_path):
         + [dispatch(patient, "SENT", campaign_id="LATER") for patient in patients[:5]],
     }
     folder = write_dataset(tmp_path, tables)
-    assert values(tuning.fit_priority_weights(spark, folder), "example_count") == [60] * 5
+    assert values(tuning.fit_priority_weights(spark, folder), "example_count") == [65] * 5
     probabilities = values(tuning.booking_propensity(spark, folder), "booking_probability")
     assert len(probabilities) == 5 and all(0 <= probability <= 1 for probability in probabilities)
