@@ -106,7 +106,7 @@ def _route(texts: DataFrame, anchor_words: int, min_words: int) -> DataFrame:
         streamed = F.col("doc_id") > F.col("first")
         mark = F.struct(shard.alias("shard"), "start", "end", indexed.alias("indexed"), streamed.alias("streamed"))
         marks = shared.select(*_PASSAGE, mark.alias("mark")).repartition(*_PASSAGE).groupBy(*_PASSAGE)
-        marked = texts.join(marks.agg(F.collect_list("mark").alias("marks")), _PASSAGE)
+        marked = texts.join(marks.agg(F.collect_set("mark").alias("marks")), _PASSAGE)
         return store(map_texts(marked, _passages, _PASSAGES), keep=True)
 
 
