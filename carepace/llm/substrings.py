@@ -47,7 +47,7 @@ RUN_WINDOWS = 256
 # The reference words of all broadcast automata together; each takes some 400 bytes in a Python worker.
 BROADCAST_WORDS = 100_000
 
-# This many of the busiest shards are broadcast or cut into blocks. Any other has less than that fraction of the work.
+# A shard with one part in this many of all the work is broadcast or cut into blocks. There are at most so many.
 BUSIEST_SHARDS = 20_000
 BLOCK_WORDS = 200_000
 
@@ -151,8 +151,9 @@ def _matched_spans(passages: DataFrame, min_words: int) -> DataFrame:
         return F.sum(F.when(F.col(part), F.col("n_words")).otherwise(0))
 
     spark = passages.sparkSession
-    loads = passages.groupBy("shard").agg(words("indexed").alias("size"), words("streamed").alias("work"))
-    busiest = loads.orderBy(F.desc("work"), "shard").take(BUSIEST_SHARDS)
+    loads = store(passages.groupBy("shard").agg(words("indexed").alias("size"), words("streamed").alias("work")))
+    busy = loads.where(F.col("work") >= loads.agg(F.sum("work") / BUSIEST_SHARDS).scalar())
+    busiest = busy.orderBy(F.desc("work"), "shard").take(BUSIEST_SHARDS)
     plans = pa.table(
         {
             "shard": pa.array([load.shard for load in busiest], pa.int64()),

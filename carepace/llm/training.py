@@ -47,9 +47,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
         if len(class_sizes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} different labels")
 
-        turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
+        # A row's turn is about its place within its label, so rows far beyond the bound need not even be sorted.
+        turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 * F.col("count")
         ranked = known.join(F.broadcast(sizes), "label").select("doc_id", "label", turn.alias("turn"))
-        drawn = ranked.orderBy("turn", "doc_id", "label").limit(bound.rows)
+        drawn = ranked.where(F.col("turn") < 2 * bound.rows + 100).orderBy("turn", "doc_id", "label").limit(bound.rows)
         found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", readable_text())
         fitting = found.where(F.octet_length("text") <= bound.text_bytes // 4)
         examples = store(fitting.groupBy("turn", "doc_id", "label").agg(F.min("text").alias("text")))
