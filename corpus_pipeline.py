@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.llm import bpe, decontamination, jaccard, lines, quality
-from carepace.llm.corpus import store, whole_text
+from carepace.llm.corpus import join_stored, store, whole_text
 from carepace.llm.queries import read_table, read_vocabulary
 from carepace.operators.relational import latest_by
 from carepace.session import releasing_steps
@@ -39,10 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts without words and rows without an id are in no group, and stay.
     """
     packed = _packed(docs)
-    groups = jaccard.group_near_duplicates(packed)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = latest_by(packed, ["doc_id"], [F.asc_nulls_last("text"), F.xxhash64(F.col("row").cast("string"))])
-    return kept.join(firsts, "doc_id", "left_semi").unionByName(packed.where(F.col("doc_id").isNull())).select("row.*")
+    ids = jaccard.group_near_duplicates(packed).groupBy("doc_id", "component_id").count()
+    is_first = F.col("doc_id") == F.col("component_id")
+    marked = join_stored(packed, store(ids.where(~is_first | (F.col("count") > 1))), ["doc_id"], "left")
+    order = [F.asc_nulls_last("text"), F.xxhash64(F.col("row").cast("string"))]
+    one_of_repeats = latest_by(marked.where(is_first), ["doc_id"], order)
+    return marked.where(F.isnull("component_id")).unionByName(one_of_repeats).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
