@@ -71,7 +71,7 @@ def test_accuracy_on_labels_that_the_model_has_not_seen(results, sql, name, righ
     sql.register("result", results[name, "sample"].result())
     joined = "documents LEFT JOIN result USING (doc_id) LEFT JOIN labels USING (doc_id)"
     checks = f"avg(({right})::INT) FILTER ({among}), bool_and(coalesce(score BETWEEN 0 AND 1, false))"
-    accuracy, all_scored = sql.sql(f"SELECT {checks} FROM {joined}").fetchone()
+    ((accuracy, all_scored),) = sql.sql(f"SELECT {checks} FROM {joined}").fetchall()
     assert accuracy >= least and all_scored
 
 
