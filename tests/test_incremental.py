@@ -160,7 +160,10 @@ def test_send_progress_counts_a_batch_once_if_it_stops_between_its_two_writes(sp
     ],
     ids=["curation", "daily counts", "eligibility", "send progress"],
 )
-def test_a_small_batch_on_large_state_moves_few_rows(spark, inbox, warehouse, tmp_path, as_if_large, start):
+def test_a_small_batch_on_large_state_moves_few_rows(spark, warehouse, tmp_path, as_if_large, start):
+    # Unlike the fixture, this inbox leaves the logs to be condensed at their usual length.
+    inbox = Inbox(spark, tmp_path / "inbox")
+
     def deliver(count: int, day: int, code: int) -> None:
         names = [f"P{number}" for number in range(count)]
         inbox.deliver(INTAKE, [snapshot(name, day) for name in names])
