@@ -78,7 +78,7 @@ def _periods(news: DataFrame, policy: Policy) -> DataFrame:
         *_SPAN, "valid_from", "snapshot.*", "arrival.*", *(is_true(flag).alias(flag) for flag in _FACTS[2:])
     )
     state = F.struct("risk_tier", is_eligible(policy).alias("is_eligible"))
-    states = known.withColumn("risk_tier", patients.resolved_tier()).withColumn("state", state)
-    states = states.withColumn("before", F.lag("state").over(timeline))
+    resolved = known.withColumns({"risk_tier": patients.resolved_tier(), "is_valid_phone": is_true("is_valid_phone")})
+    states = resolved.withColumn("state", state).withColumn("before", F.lag("state").over(timeline))
     begun = states.where(F.isnotnull("valid_from") & ~F.col("state").eqNullSafe(F.col("before")))
     return begun.select(*_SPAN, "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), "state.*")

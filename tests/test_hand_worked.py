@@ -333,10 +333,10 @@ def test_a_state_that_returns_starts_a_new_period(expect):
         "patient_state_history",
         "patient_id valid_from valid_to risk_tier is_eligible",
         [("a", october(day), end, *state) for (day, *state), end in zip(states, ends)]
-        + [("b", october(3), None, "HIGH", False)],
+        + [("b", october(3), None, "HIGH", False), ("c", october(1), None, "VIP", False)],
         intake=[*(snapshot("a", day) for day in (2, 3, 6)), snapshot("b", 3)]
         + [snapshot("a", 4, risk_tier="LOW"), snapshot("a", 5, consent_sms=None)],
-        vip=[arrival("a", 4)],
+        vip=[arrival("a", 4), arrival("c")],
         events=[
             *(event(patient, patient, "OPT_OUT", day) for patient, day in [("a", 8), ("b", 1), ("unknown", 1)]),
             event("corrected", "a", "SCHEDULED", 7),
