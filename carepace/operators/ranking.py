@@ -24,13 +24,20 @@ _LAST_BLOCK = 2**63 - 1
 def with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order``.
 
+    A stored row id ends the sort key, so that a mass of equal rows is spread over many tasks too, and a retried task
+    numbers them as before.
+    """
+    identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    return number_stored(identified, [*order, F.col("_row")], name)
+
+
+def number_stored(stored: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``with_position`` for rows that are stored already, and that ``order`` tells apart.
+
     The rows are sorted into ranges, and each range numbers its own rows after those of the ranges before it. Only
-    the sizes of the ranges are collected. A stored row id ends the sort key, so that a mass of equal rows is spread
-    over many ranges too, and a retried task sees the same ranges.
+    the sizes of the ranges are collected.
     """
-    row_id = F.monotonically_increasing_id()
-    identified = materialize(rows.withColumn("_row", row_id))
-    ranged = materialize(identified.orderBy(*order, "_row").withColumn("_row", row_id))
+    ranged = materialize(stored.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()))
 
     part = F.shiftright("_row", _OFFSET_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())

@@ -15,7 +15,7 @@ from carepace.functions.dates import instant
 from carepace.functions.dispatch import has_status, in_campaign, in_week
 from carepace.functions.priority import is_not_behind, queue_order
 from carepace.operators.pacing import WeekState, campaign_schedule, pacing_report, week_state, weeks_containing
-from carepace.operators.ranking import first_rows, fits_in_heap, running_total, with_each_position, with_position
+from carepace.operators.ranking import first_rows, fits_in_heap, number_stored, running_total, with_each_position
 from carepace.operators.skew import lookup
 from carepace.session import materialize
 from carepace.sources import catalog
@@ -34,7 +34,7 @@ def eligible_pool(scored: DataFrame) -> DataFrame:
 
 def rank_queue(scored: DataFrame) -> DataFrame:
     """Every eligible patient's place in the queue."""
-    ranked = with_position(eligible_pool(scored), queue_order(), "selected_rank")
+    ranked = number_stored(materialize(eligible_pool(scored)), queue_order(), "selected_rank")
     return ranked.select(*PATIENT_COLUMNS, "selected_rank")
 
 
@@ -44,14 +44,13 @@ def first_in_queue(pool: DataFrame, count: int) -> DataFrame:
     A large count sorts only the patients up to a cut-off, which a sample puts a fifth beyond the count. The cut-off
     includes the id, so it also works when all scores tie. Should it fall short, the whole pool is sorted instead.
     """
-    if not fits_in_heap(count):
-        pool = materialize(pool)
-        depth = math.ceil(1.2 * min(count, CUT_OFF_SAMPLE))
-        sampled = pool.sample(min(1.0, CUT_OFF_SAMPLE / count), seed=0).orderBy(*queue_order()).take(depth)
-        if len(sampled) == depth:
-            front = pool.where(is_not_behind(sampled[-1]))
-            pool = front if front.count() >= count else pool
-    return first_rows(pool, queue_order(), count)
+    if fits_in_heap(count):
+        return first_rows(pool, queue_order(), count)
+    pool, depth = materialize(pool), math.ceil(1.2 * min(count, CUT_OFF_SAMPLE))
+    sampled = pool.sample(min(1.0, CUT_OFF_SAMPLE / count), seed=0).orderBy(*queue_order()).take(depth)
+    if len(sampled) == depth and (front := pool.where(is_not_behind(sampled[-1]))).count() >= count:
+        pool = front
+    return number_stored(pool, queue_order()).where(F.col("position") <= count)
 
 
 def available_patients(scored: DataFrame, ledger: DataFrame, run: CampaignRun, new_to_week: bool = False) -> DataFrame:
@@ -182,9 +181,7 @@ def choose_for_weeks(scored: DataFrame, limits: DataFrame, holds: DataFrame) ->
     holds = materialize(lookup(holds.select(*PAIR_KEY).dropna(), choosing, ["campaign_id"], "left_semi"))
     hold_counts = holds.groupBy("campaign_id").agg(F.count("*").alias("holds"))
     depth = F.col("selection_limit") + F.zeroifnull("holds")
-    demands = materialize(
-        limits.join(hold_counts, "campaign_id", "left").select(*WEEK_KEY, "selection_limit", depth.alias("depth"))
-    )
+    demands = materialize(limits.join(hold_counts, "campaign_id", "left").select(*limits.columns, depth.alias("depth")))
 
     deepest = demands.agg(F.zeroifnull(F.max("depth"))).first()[0]
     queue = materialize(first_in_queue(eligible_pool(scored), deepest).select(*PATIENT_COLUMNS, "position"))

@@ -12,7 +12,7 @@ from carepace.functions.priority import queue_order
 from carepace.operators.outcomes import suppressing_events
 from carepace.operators.pacing import week_state
 from carepace.operators.patients import with_priority
-from carepace.operators.ranking import with_position
+from carepace.operators.ranking import number_stored
 from carepace.operators.selection import PATIENT_COLUMNS
 from carepace.session import materialize
 
@@ -47,7 +47,7 @@ def explain_selection(
         .join(evidence.agg(gravest_and_earliest["event_id"].alias("evidence_event_id")), "patient_id", "left")
     )
     is_waiting = F.isnull("hold") & F.isnull("ineligible_reason")
-    queue = with_position(patients.where(is_waiting), queue_order(), "queue_position")
+    queue = number_stored(patients.where(is_waiting), queue_order(), "queue_position")
 
     slots = week_state(weeks, ledger, run).selection_limit
     by_place = F.when(F.col("queue_position") <= slots, "CHOSEN").when(is_waiting, "WAITING").otherwise("INELIGIBLE")
