@@ -19,6 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Results do not depend on any of these; they concern speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

@@ -36,7 +36,7 @@ def results(request, spark, folders):
     def compute(name: str, tables: str):
         return all_queries()[name](spark, folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
