@@ -42,7 +42,7 @@ def is_small(stored: DataFrame) -> bool:
 
 
 def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a stored table that holds each key once: by broadcast if it is small, else with hot keys salted."""
+    """Join to a stored table: by broadcast if it is small, else by a shuffle that salts the hot keys of ``rows``."""
     return rows.join(F.broadcast(stored), list(keys), how) if is_small(stored) else lookup(rows, stored, keys, how)
 
 

@@ -117,12 +117,13 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         numbered = texts.withColumn("set_id", F.monotonically_increasing_id())
         sketches = store(map_texts(numbered, partial(shingle, share=share), _SETS))
         linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-        distinct = latest_by(sketches.where(linkable), ["digest"], [F.col(name) for name in KEY])
+        candidates = sketches.where(linkable).drop("shingles")
+        classes = store(latest_by(candidates, ["digest"], [F.col(name) for name in (*KEY, "set_id")]))
 
-        classes = store(distinct.select("digest", *KEY, "set_id", "size"))
         named = lookup(sketches, classes.select("digest", F.col("doc_id").alias("first")), ["digest"])
         representative = F.when(linkable, F.col("first")).otherwise(F.col("doc_id")).alias("representative")
         copies = store(named.select(*KEY, "size", representative).distinct(), keep=True)
+        distinct = join_stored(sketches, classes.select("set_id"), ["set_id"], "left_semi")
         hopeful = store(_screen(classes, distinct, similarity), keep=True)
 
     chosen = join_stored(texts, hopeful, KEY).dropDuplicates(KEY)
@@ -248,7 +249,7 @@ def _block_pairs(members: DataFrame) -> DataFrame:
 
 def _traverse(seats: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Bring the sets to their tasks. With ``spanning``, return just enough links to connect what is similar."""
-    loaded = seats.select(*_TASK, "set_id", "side", "label", "reach").join(sets.drop(*KEY), "set_id")
+    loaded = join_stored(sets.drop(*KEY), store(seats.select(*_TASK, "set_id", "side", "label", "reach")), ["set_id"])
     schema = "left long, right long" + ("" if spanning else ", intersection long, union long")
     return map_groups(loaded, _TASK, [], partial(_compare, percent=similarity.percent, spanning=spanning), schema)
 
