@@ -55,17 +55,20 @@ def _universe(warehouse: Warehouse, run_date: date, policy: Policy, reject_paylo
 def _curate_within_windows(warehouse: Warehouse, window: LateWindow, run_time: datetime) -> None:
     """Curate the events that came in time, and set the others aside.
 
-    The window of every run is kept, one row each, so an event that was too late once does not slip in with a rebuild.
+    The window of every run is kept, one row each, and applies to what was loaded after the run before it. So a rebuild
+    neither lets in an event that was too late once, nor takes back one that was in time.
     """
     raw, windows = warehouse[catalog.RAW_OUTCOMES], warehouse[catalog.LATE_WINDOWS]
-    bounds = window.last_run, run_time - window.look_back
+    bounds = run_time, window.last_run, run_time - window.look_back
     entry = inline_table(warehouse.spark, [bounds], windows.spec.schema)
     windows.append_to_log(entry, lambda entries: entries, label_for(*bounds))
 
     def is_missed(past: Column) -> Column:
         return (F.col("_ingested_at") > past[0]) & outcomes.is_too_late(past[1])
 
-    all_bounds = [list(past.values()) for past in windows.read().toArrow().to_pylist()]
+    run_times, last_runs, starts = windows.read().toArrow().sort_by("run_time").to_pydict().values()
+    loaded_after = map(max, last_runs, [last_runs[0], *run_times])
+    all_bounds = [list(pair) for pair in zip(loaded_after, starts)]
     cleaned, too_late = outcomes.clean_outcomes(raw.read()), F.exists(F.lit(all_bounds), is_missed)
     label = label_for(raw, windows)
     run_together(

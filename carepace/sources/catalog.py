@@ -120,7 +120,7 @@ OUTCOMES = TableSpec(
     ("campaign_id", "patient_id"),
 )
 LATE_OUTCOMES = TableSpec("silver", "late_outcomes", OUTCOMES.schema)
-LATE_WINDOWS = TableSpec("silver", "late_windows", schema(loaded_after=TIME, window_start=TIME))
+LATE_WINDOWS = TableSpec("silver", "late_windows", schema(run_time=TIME, last_run=TIME, window_start=TIME))
 UNIVERSE = TableSpec(
     "silver",
     "patient_universe",

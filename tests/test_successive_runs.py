@@ -177,10 +177,10 @@ def test_a_warehouse_in_use_refuses_a_take_over(spark, warehouse):
         campaign.take_over(warehouse, {catalog.LEDGER.name: frame(spark, catalog.LEDGER, [dispatch("a", "SENT")])})
 
 
-def test_an_event_that_was_too_late_once_stays_out_in_later_runs(spark, warehouse):
-    events = [event("in time", "P", "SENT", 1), event("late", "P", "SENT", 1, loaded=10)]
+def test_later_runs_do_not_judge_again_whether_an_event_was_too_late(spark, warehouse):
+    events = [event("old", "P", "SENT", 1), event("late", "P", "SENT", 1, loaded=10), event("timely", "P", "SENT", 6)]
     warehouse[catalog.RAW_OUTCOMES].replace(frame(spark, catalog.RAW_OUTCOMES, events))
-    for day in (12, 19):
-        silver.build_silver(warehouse, october(day), safeguards=Safeguards(late_window=LateWindow(october(day - 7))))
-        assert values(warehouse[catalog.OUTCOMES].read(), "event_id") == ["in time"]
+    for day, last_run in [(12, 5), (15, 5), (19, 15)]:
+        silver.build_silver(warehouse, october(day), safeguards=Safeguards(late_window=LateWindow(october(last_run))))
+        assert values(warehouse[catalog.OUTCOMES].read(), "event_id") == ["old", "timely"]
         assert values(warehouse[catalog.LATE_OUTCOMES].read(), "event_id") == ["late"]

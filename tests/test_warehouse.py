@@ -16,6 +16,7 @@ from carepace.sources import catalog
 from carepace.sources import warehouse as storage
 from carepace.sources.files import Folder
 from tests.support.compare import values
+from tests.support.events import record
 from tests.support.rows import dispatch, event, frame, october, week
 
 
@@ -127,6 +128,18 @@ def test_the_file_system_calls_of_a_read_do_not_grow_with_past_writes(spark, tmp
     assert calls_after(2) == calls_after(2_000) < 10
 
 
+def test_a_lookup_by_key_skips_most_of_a_large_table(spark, warehouse, tmp_path):
+    spec = catalog.TableSpec("state", "keyed", catalog.schema(key=catalog.TEXT), keyed_by="key")
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.files.maxRecordsPerFile", 2_000)
+    keys = small_files.range(200_000).select((F.col("id") % 20_000).cast("string").alias("key"))
+    Warehouse(small_files, warehouse.root)[spec].replace(keys)
+
+    wanted, found = spark.range(15).select(F.col("id").cast("string").alias("key")), []
+    log = record(spark, tmp_path, lambda: found.extend(values(warehouse[spec].read_matching(wanted), "key")))
+    assert found == sorted([str(key) for key in range(15)] * 10) and log.rows_read() < 40_000
+
+
 def test_a_block_of_work_removes_its_own_steps_and_no_others(spark):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
