@@ -11,6 +11,7 @@ from carepace.functions.dispatch import is_planned
 from carepace.operators.delivery import merge_send_results, send_results
 from carepace.operators.pacing import STATUS_COUNTS, week_totals
 from carepace.operators.relational import latest_by
+from carepace.operators.skew import lookup
 from carepace.session import run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import LONG, TEXT, WEEK_KEY, TableSpec
@@ -43,7 +44,8 @@ def keep_send_progress(warehouse: Warehouse, responses: DataFrame, every: str |
     """
     ledger, weeks = warehouse[catalog.LEDGER].read(), warehouse[catalog.WEEKS].read()
     awaited, results, progress = (warehouse[spec] for spec in (_AWAITED, _RESULTS, SEND_PROGRESS))
-    planned = ledger.where(is_planned() & F.isnotnull("dispatch_id")).groupBy("dispatch_id", *WEEK_KEY)
+    answerable = ledger.where(is_planned() & F.isnotnull("dispatch_id"))
+    planned = lookup(answerable, weeks, WEEK_KEY, "left_semi").groupBy("dispatch_id", *WEEK_KEY)
     run_together(
         warehouse.spark,
         lambda: awaited.replace(planned.agg(F.count("*").alias("rows"))),

@@ -121,6 +121,7 @@ def test_an_early_opt_out_counts_until_it_is_corrected_to_another_patient(inbox,
 
 def test_send_progress_follows_failures_and_later_acceptances(spark, inbox, tmp_path):
     ledger = [dispatch("a", "PLANNED"), dispatch("a", "PLANNED"), dispatch("b", "PLANNED"), dispatch("c", "FAILED")]
+    ledger.append(dispatch("a", "PLANNED", campaign_id="NOT_IN_THE_CALENDAR"))
     initial = {
         catalog.LEDGER.name: frame(spark, catalog.LEDGER, ledger),
         catalog.WEEKS.name: frame(spark, catalog.WEEKS, [week(1, 2, 9), week(2, 4, 9)]),
