@@ -63,11 +63,12 @@ def lookup(
     execution to notice it. If ``rows`` is costly to compute, name the stored rows behind it as ``skewed_like``.
     """
     is_hot = hot_key_test(rows if skewed_like is None else skewed_like, keys)
+    salt = f"_salt_of_{keys[0]}"
     if is_hot is not None:
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-        keys = [*keys, "_salt"]
+        rows = rows.withColumn(salt, F.when(is_hot, F.spark_partition_id() % SALTS).otherwise(0))
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+        keys = [*keys, salt]
     renamed = {key: f"_table_{key}" for key in keys}
     equals = F.equal_null if match_nulls else operator.eq
     same_key = [equals(F.col(key), F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(salt, *renamed.values())
