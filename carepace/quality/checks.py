@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -73,16 +73,15 @@ def all_violations(checks: Sequence[Check]) -> DataFrame:
 
 
 def violation_counts(checks: Sequence[Check]) -> dict[str, int]:
-    """The number of violations of each rule, from one scan of each table for its row rules and its unique key."""
+    """The number of violations of each rule, from one scan of each table and one total over all of them."""
 
     def counted(group: list[Check]) -> DataFrame:
-        unique = next((check for check in group if isinstance(check.test, UniqueRule)), None)
+        table, unique = group[0].table, next((check for check in group if isinstance(check.test, UniqueRule)), None)
+        if not unique:
+            return table.select(*(check.test.broken().cast("long").alias(check.rule) for check in group))
         counts = [F.count_if(check.test.broken()).alias(check.rule) for check in group if check is not unique]
-        if unique:
-            counts.append((F.count("*") > 1).cast("long").alias(unique.rule))
-        by_key = group[0].table.groupBy(*(unique.test.keys if unique else ())).agg(*counts)
-        totals = by_key.agg(*(F.zeroifnull(F.sum(check.rule)).alias(check.rule) for check in group))
-        return totals.unpivot([], totals.columns, "rule", "violations")
+        repeated = (F.count("*") > 1).cast("long").alias(unique.rule)
+        return table.groupBy(*unique.test.keys).agg(repeated, *counts).drop(*unique.test.keys)
 
     fused, keyed_tables = [], set()
     for check in checks:
@@ -91,7 +90,8 @@ def violation_counts(checks: Sequence[Check]) -> dict[str, int]:
             fused.append(check)
         else:
             fused.append(_as_row_check(check))
-    return dict(reduce(DataFrame.union, map(counted, _by_table(fused))).collect())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(counted, _by_table(fused)))
+    return stacked.agg(*(F.zeroifnull(F.sum(rule)).alias(rule) for rule in stacked.columns)).first().asDict()
 
 
 def blocked_campaigns(violations: DataFrame) -> DataFrame:
