@@ -53,11 +53,7 @@ def choose_candidates(warehouse: Warehouse, scored: DataFrame, run: CampaignRun)
 def plan_dispatches(warehouse: Warehouse, scored: DataFrame, run: CampaignRun) -> None:
     """Choose the candidates and append those that the week does not have yet. A second run appends nothing."""
     ledger = warehouse[catalog.LEDGER]
-    absent = materialize(new_dispatches(choose_candidates(warehouse, scored, run), ledger.read(), run))
-    if absent.isEmpty():
-        ledger.create()
-    else:
-        ledger.append(absent)
+    ledger.append_any(new_dispatches(choose_candidates(warehouse, scored, run), ledger.read(), run))
 
 
 @stored_job

@@ -26,7 +26,7 @@ from carepace.quality.gold import halting_checks
 from carepace.session import materialize
 from carepace.sources import catalog
 from carepace.sources.catalog import DISPATCH_KEY, WEEK_KEY
-from carepace.sources.warehouse import Table, Warehouse, label_for, stored_job
+from carepace.sources.warehouse import Warehouse, label_for, stored_job
 
 _CONTACT_FLAGS = ("has_opted_out", "already_scheduled", "do_not_contact", "consent_sms", "is_valid_phone")
 
@@ -124,7 +124,7 @@ def release_messages(warehouse: Warehouse, cleared: DataFrame, run_time: datetim
     """Add a message to the outbox for each planned row that has passed the final gate and has no message yet."""
     planned = cleared.where(is_planned())
     unsent = planned.join(read_outbox(warehouse, around=planned), DISPATCH_KEY, "left_anti")
-    _append_any(warehouse[catalog.OUTBOX], delivery.build_outbox(unsent, run_time))
+    warehouse[catalog.OUTBOX].append_any(delivery.build_outbox(unsent, run_time))
 
 
 def read_outbox(warehouse: Warehouse, around: DataFrame | None = None) -> DataFrame:
@@ -179,19 +179,13 @@ def _answered(rows: DataFrame, responses: DataFrame, by_message: DataFrame | Non
     return delivery.merge_send_results(rows, delivery.send_results(responses), by_message)
 
 
-def _append_any(table: Table, rows: DataFrame) -> None:
-    """Append the rows, leaving a stored table untouched if there are none."""
-    if not table.exists() or not (rows := materialize(rows)).isEmpty():
-        table.append(rows)
-
-
 def _withdraw_and_store(warehouse: Warehouse, draft: LedgerDraft, run_time: datetime) -> LedgerDraft:
     """Withdrawals are stored first, so that no stop can leave a live message for a row that is suppressed."""
     if warehouse[catalog.OUTBOX].exists():
         withdrawals, suppressed = warehouse[catalog.WITHDRAWALS], draft.working.where(has_status(Status.SUPPRESSED))
         released = suppressed.join(read_outbox(warehouse, around=suppressed), DISPATCH_KEY, "left_semi")
         standing = released.join(withdrawals.read_days_of(suppressed), DISPATCH_KEY, "left_anti")
-        _append_any(withdrawals, standing.withColumn("withdrawn_ts", instant(run_time)))
+        withdrawals.append_any(standing.withColumn("withdrawn_ts", instant(run_time)))
     return _store(warehouse, draft)
 
 

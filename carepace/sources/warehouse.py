@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepace.functions.dates import utc_date
-from carepace.session import input_bytes, releasing_steps, scratch_folder
+from carepace.session import input_bytes, materialize, releasing_steps, scratch_folder
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.feeds import Feeds
@@ -153,6 +153,11 @@ class Table:
         elif not self.has(label):
             self._save(rows, self._next_write(_APPEND, label))
 
+    def append_any(self, rows: DataFrame) -> None:
+        """Add ``rows``, leaving a stored table untouched if there are none."""
+        if not self.exists() or not (rows := materialize(rows)).isEmpty():
+            self.append(rows)
+
     def append_to_log(
         self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
