@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from carepace.functions.priority import is_not_behind, queue_order
 from carepace.operators.pacing import WeekState, campaign_schedule, pacing_report, week_state, weeks_containing
 from carepace.operators.ranking import first_rows, fits_in_heap, number_stored, running_total, with_each_position
 from carepace.operators.skew import lookup
-from carepace.session import materialize
+from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import PAIR_KEY, WEEK_KEY
 
@@ -38,15 +38,16 @@ def rank_queue(scored: DataFrame) -> DataFrame:
     return ranked.select(*PATIENT_COLUMNS, "selected_rank")
 
 
-def first_in_queue(pool: DataFrame, count: int) -> DataFrame:
+def first_in_queue(pool: DataFrame, count: int, stored: bool = False) -> DataFrame:
     """The first ``count`` patients of ``pool`` in queue order, numbered from 1 by ``position``.
 
     A large count sorts only the patients up to a cut-off, which a sample puts a fifth beyond the count. The cut-off
     includes the id, so it also works when all scores tie. Should it fall short, the whole pool is sorted instead.
+    That route reads the pool several times, so it first copies one that is not ``stored`` yet.
     """
     if fits_in_heap(count):
         return first_rows(pool, queue_order(), count)
-    pool, depth = materialize(pool), math.ceil(1.2 * min(count, CUT_OFF_SAMPLE))
+    pool, depth = pool if stored else materialize(pool), math.ceil(1.2 * min(count, CUT_OFF_SAMPLE))
     sampled = pool.sample(min(1.0, CUT_OFF_SAMPLE / count), seed=0).orderBy(*queue_order()).take(depth)
     if len(sampled) == depth and (front := pool.where(is_not_behind(sampled[-1]))).count() >= count:
         pool = front
@@ -131,9 +132,9 @@ def fill_with_tier_floor(
     sizes = dict.fromkeys(policy.tiers, 0) | dict(waiting.groupBy("risk_tier").count().collect())
     on_merit = _tier_quotas(sizes, slots, {})
 
-    parts, ahead = [], 0
+    parts, ahead, position = [], 0, F.col("position")
     for name, quota in _tier_quotas(sizes, slots, {tier: math.ceil(slots * share)}).items():
-        chosen, position = first_in_queue(waiting.where(F.col("risk_tier") == name), quota), F.col("position")
+        chosen = first_in_queue(waiting.where(F.col("risk_tier") == name), quota, stored=True)
         parts.append(chosen.withColumns({"position": position + ahead, "by_floor": position > on_merit[name]}))
         ahead += quota
     return reduce(DataFrame.unionByName, parts)
@@ -176,15 +177,10 @@ def choose_for_weeks(scored: DataFrame, limits: DataFrame, holds: DataFrame) ->
     choices among the first ``k + h`` places, so only those places are generated, and its held ones are struck out.
     The work grows with the result and with the holds of the campaigns that have slots; no others reach the queue.
     """
-    limits = materialize(limits.where(F.col("selection_limit") > 0).select(*WEEK_KEY, "selection_limit"))
-    choosing = limits.select("campaign_id").distinct()
-    holds = materialize(lookup(holds.select(*PAIR_KEY).dropna(), choosing, ["campaign_id"], "left_semi"))
-    hold_counts = holds.groupBy("campaign_id").agg(F.count("*").alias("holds"))
-    depth = F.col("selection_limit") + F.zeroifnull("holds")
-    demands = materialize(limits.join(hold_counts, "campaign_id", "left").select(*limits.columns, depth.alias("depth")))
-
-    deepest = demands.agg(F.zeroifnull(F.max("depth"))).first()[0]
-    queue = materialize(first_in_queue(eligible_pool(scored), deepest).select(*PATIENT_COLUMNS, "position"))
+    pool, (demands, holds, deepest) = run_together(
+        scored.sparkSession, partial(materialize, eligible_pool(scored)), partial(_demands, limits, holds)
+    )
+    queue = materialize(first_in_queue(pool, deepest, stored=True).select(*PATIENT_COLUMNS, "position"))
     held_places = lookup(holds, queue, ["patient_id"], "inner").select("campaign_id", "position").distinct()
 
     places = with_each_position(demands, F.least("depth", F.lit(queue.count())))
@@ -192,3 +188,13 @@ def choose_for_weeks(scored: DataFrame, limits: DataFrame, holds: DataFrame) ->
     ranked = running_total(free_places, WEEK_KEY, F.col("position"), F.lit(1), "selected_rank")
     chosen = materialize(ranked.where(F.col("selected_rank") <= F.col("selection_limit")))
     return lookup(chosen, queue, ["position"]).select(*WEEK_KEY, *PATIENT_COLUMNS, "selected_rank")
+
+
+def _demands(limits: DataFrame, holds: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The weeks with slots and the ``depth`` of queue that each needs; their campaigns' holds; the greatest depth."""
+    limits = materialize(limits.where(F.col("selection_limit") > 0).select(*WEEK_KEY, "selection_limit"))
+    holds = materialize(lookup(holds.select(*PAIR_KEY).dropna(), limits, ["campaign_id"], "left_semi"))
+    hold_counts = holds.groupBy("campaign_id").agg(F.count("*").alias("holds"))
+    depth = F.col("selection_limit") + F.zeroifnull("holds")
+    demands = materialize(limits.join(hold_counts, "campaign_id", "left").select(*limits.columns, depth.alias("depth")))
+    return demands, holds, demands.agg(F.zeroifnull(F.max("depth"))).first()[0]

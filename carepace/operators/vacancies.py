@@ -111,7 +111,7 @@ def displace_for_vips(
         if messages is not None:
             safe = safe.union(messages.where(in_week(run)).select("patient_id")).distinct()
         draft, displaced = _displace_lowest(draft, safe, run, without_slot)
-    admitted = first_in_queue(waiting, week.selection_limit + displaced)
+    admitted = first_in_queue(waiting, week.selection_limit + displaced, stored=True)
     return draft.extended(stamp_dispatch(admitted, run, week, week.highest_rank), step)
 
 
@@ -151,7 +151,7 @@ def backfill_until_full(
     available = available_patients(scored, draft.rows, run, new_to_week=True)
     waiting = materialize(available.join(listed_patients(suppressions), "patient_id", "left"))
     listed = waiting.where("is_listed").count()
-    line = first_in_queue(waiting, slots + listed).withColumn("replaces", F.col("position") - slots)
+    line = first_in_queue(waiting, slots + listed, stored=True).withColumn("replaces", F.col("position") - slots)
     dropouts = first_rows(line.where("is_listed"), [F.asc("position")], listed, "dropout")
     called_up = dropouts.where(F.col("replaces") < F.col("dropout")).select("dropout", "replaces")
 
