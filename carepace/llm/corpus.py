@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.operators.skew import lookup
+from carepace.operators.skew import hot_key_test, lookup
 from carepace.session import input_bytes, materialize, using_settings
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -55,8 +55,17 @@ def _key_columns() -> list[Column]:
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only the ``KEY`` and the text of each row, so that no other column can clash with an operator's own."""
-    return docs.select(*_key_columns(), whole_text().alias("text"))
+    """Only the ``KEY`` and the text of each row, so that no other column can clash with an operator's own.
+
+    Repeats of a row share their findings. Under a very common id they are merged first, or one task would get them all.
+    """
+    texts, is_hot = docs.select(*_key_columns(), whole_text().alias("text")), _hot_id_test(docs)
+    return texts if is_hot is None else texts.where(~is_hot).union(texts.where(is_hot).distinct())
+
+
+def _hot_id_test(docs: DataFrame) -> Column | None:
+    """Only a hot id can make a hot ``KEY``, and ids can be examined without reading any text."""
+    return hot_key_test(docs.select(_key_columns()[0]), ["doc_id"])
 
 
 def with_results(docs: DataFrame, value: Column, results: ResultColumns) -> DataFrame:
@@ -73,7 +82,10 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: ResultColumns)
     key, found = _unused_name(), _unused_name()
     packed = findings.select(F.struct(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
     keyed = docs.withColumn(key, F.struct(*_key_columns()))
-    joined = keyed.join(F.broadcast(packed) if is_small(findings) else packed, key, "left")
+    if is_small(findings):
+        joined = keyed.join(F.broadcast(packed), key, "left")
+    else:
+        joined = keyed.join(packed, key, "left") if _hot_id_test(docs) is None else lookup(keyed, packed, [key])
     return joined.withColumns(results(F.col(found))).drop(key, found)
 
 

@@ -86,7 +86,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
             links = store(_traverse(_block_pairs(apart), sets, similarity, spanning=True))
             if not links.isEmpty():
                 components = connected_components(links.unionByName(components.toDF("left", "right")))
-        findings = store(copies.join(components, "doc_id", "left").select(*KEY, "size", "component_id"), keep=True)
+        findings = store(lookup(copies, components, ["doc_id"]).select(*KEY, "size", "component_id"), keep=True)
 
     def results(found: Column) -> dict[str, Column]:
         return {"n_shingles": found["size"], "component_id": F.coalesce(found["component_id"], F.col("doc_id"))}
@@ -226,7 +226,7 @@ def _single_blocks(members: DataFrame) -> DataFrame:
 def _with_standing(members: DataFrame, components: DataFrame) -> DataFrame:
     """Label the members by component, and call those ``settled`` that are connected with their hub."""
     of_hub = components.toDF("hub", "hub_component")
-    labelled = lookup(members, of_hub, ["hub"]).join(components, "doc_id", "left")
+    labelled = lookup(lookup(members, of_hub, ["hub"]), components, ["doc_id"], skewed_like=members)
     label = F.coalesce("component_id", "doc_id")
     return labelled.withColumns({"label": label, "settled": label == F.coalesce("hub_component", "hub")})
 

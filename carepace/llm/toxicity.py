@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from carepace.llm.tasks import of_text
 from carepace.llm.training import MAX_CLASSES, Adam, SampleBound, draw_sample, sigmoid
 from carepace.llm.words import DIGIT, Words, scramble
+from carepace.operators.skew import lookup
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
@@ -124,7 +125,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     Of equally good thresholds, the nearest to the default wins. A language needs ``min_examples`` of either class.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).where("toxic IN (0, 1)")
-    examples = scored.select("doc_id", "lang", "toxicity").dropna().join(marks, "doc_id")
+    examples = lookup(scored.select("doc_id", "lang", "toxicity").dropna(), marks, ["doc_id"], "inner")
     level = F.floor(F.col("toxicity") * THRESHOLD_STEPS).alias("level")
     histogram = examples.groupBy("lang", level).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
 

@@ -39,7 +39,8 @@ def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Sampl
 
     The draw goes by a hash of the id, so it does not depend on row order or partitioning. Nulls are not drawn.
     """
-    known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    ids = docs.select("doc_id").distinct()
+    known = labels.select("doc_id", "label").dropna().distinct().join(ids, "doc_id", "left_semi")
     with releasing_steps(docs.sparkSession):
         known = store(known)
         sizes = known.groupBy("label").count()
