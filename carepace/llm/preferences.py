@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.llm.corpus import store
+from carepace.llm.corpus import join_stored, store
 from carepace.operators.skew import lookup
 from carepace.session import releasing_steps
 
@@ -97,11 +97,16 @@ def _messages(turns: DataFrame, is_chosen: bool, turns_per_part: int) -> DataFra
 
 
 def _parts_after_fork(messages: DataFrame) -> DataFrame:
-    """The parts that follow the one in which a pair's sides first differ. Only digests are shuffled to find them."""
-    digest = F.unhex(F.sha2(F.to_json("message"), 256))
-    sides = messages.groupBy("place", digest).agg((F.min("is_chosen") == F.max("is_chosen")).alias("one_sided"))
+    """The parts that follow the one in which a pair's sides first differ.
+
+    Only pairs with more than part 0 can have any, and only digests of their messages are compared to find them.
+    """
+    digests = messages.select("place.*", "is_chosen", F.unhex(F.sha2(F.to_json("message"), 256)).alias("digest"))
     with releasing_steps(messages.sparkSession):
-        parts = store(sides.groupBy("place.conv_id", "place.part").agg(F.bool_or("one_sided").alias("differs")))
+        long_pairs = store(digests.where(F.col("part") != 0).select("conv_id").distinct())
+        by_message = join_stored(digests, long_pairs, ["conv_id"], "left_semi").groupBy("conv_id", "part", "digest")
+        sides = by_message.agg((F.min("is_chosen") == F.max("is_chosen")).alias("one_sided"))
+        parts = store(sides.groupBy("conv_id", "part").agg(F.bool_or("one_sided").alias("differs")))
         forks = parts.where("differs").groupBy("conv_id").agg(F.min("part").alias("fork"))
         later = lookup(parts, forks, ["conv_id"], "inner").where(F.col("part") > F.col("fork"))
         marked = later.select(F.struct("conv_id", "part").alias("place"), F.lit(True).alias("after_fork"))
