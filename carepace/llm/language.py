@@ -10,6 +10,7 @@ short runs of words of different documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,8 +32,11 @@ FEATURE_BITS = 16
 # A language's lexicon lists the words that its training texts use at least this often.
 LEXICON_MIN_COUNT = 5
 
-# A longer text is labelled as consecutive chains of about equal length, which are all worked on side by side.
-CHAIN_WORDS = 512
+# Long texts are worked on in stretches of this many words, side by side. This affects only speed.
+STRETCH_WORDS = 512
+
+# A correction that changes no message by more than this factor has died out.
+_ROUNDING = 1e-12
 
 _LONGEST_RUN = 40
 _STEPS, _RUNS_PER_STEP, _TRAINING_CHAIN_WORDS = 120, 200, 64
@@ -81,7 +85,7 @@ class LanguageModel:
     def identify(self, texts: pa.Array) -> pa.Array:
         spellings, codes, places = _lettered_words(texts)
         emissions = self.emissions(self.features(spellings), len(spellings))
-        marginals = Chains(emissions[codes.values], self.transitions, _chain_starts(codes)).marginals()
+        marginals = Chains(emissions[codes.values], self.transitions, codes.starts).marginals()
 
         shares = np.stack([codes.sums(column) for column in marginals.T], 1) / np.maximum(codes.lengths, 1)[:, None]
         names = pa.array([*self.languages, UNDETERMINED])
@@ -92,17 +96,29 @@ class LanguageModel:
 
 
 class Chains:
-    """The forward-backward algorithm on many chains at once. ``starts`` delimits them in the rows of ``emissions``."""
+    """The forward-backward algorithm on many chains at once. ``starts`` delimits them in the rows of ``emissions``.
+
+    Messages first pass within short stretches. Those that cross from one stretch into the next are then carried on for
+    as long as they change anything, which is seldom more than a few words. The result is that of the whole chains.
+    """
 
     def __init__(self, emissions: np.ndarray, transitions: np.ndarray, starts: np.ndarray) -> None:
-        lengths = np.diff(starts)
-        self._steps = [starts[:-1][lengths > step] + step for step in range(1, lengths.max(initial=0))]
         self._emissions, self._moves = emissions, np.exp(transitions)
         self._forward, self._backward = _normalized(emissions), np.ones_like(emissions)
-        for at in self._steps:
-            self._forward[at] = _normalized(self._forward.take(at - 1, 0) @ self._moves * emissions.take(at, 0))
-        for at in reversed(self._steps):
-            self._backward[at - 1] = _normalized(emissions.take(at, 0) * self._backward.take(at, 0) @ self._moves.T)
+        positions = Ragged(emissions, starts).positions
+        self._follows = np.append(positions > 0, False)
+
+        firsts = np.flatnonzero(positions % STRETCH_WORDS == 0)
+        lengths = np.diff(firsts, append=len(emissions))
+        steps = [firsts[lengths > step] + step for step in range(1, lengths.max(initial=0))]
+        for at in steps:
+            self._forward[at] = self._from_before(at)
+        for at in reversed(steps):
+            self._backward[at - 1] = self._from_after(at - 1)
+
+        seams = firsts[self._follows[firsts]]
+        _carry(self._forward, self._from_before, seams, 1, self._follows[1:])
+        _carry(self._backward, self._from_after, seams - 1, -1, self._follows)
 
     def marginals(self) -> np.ndarray:
         """The probability of each label at each position."""
@@ -110,11 +126,15 @@ class Chains:
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to be followed by each other one."""
-        counts = np.zeros_like(self._moves)
-        for at in self._steps:
-            before, after = self._forward[at - 1], self._emissions[at] * self._backward[at]
-            counts += (before / (before @ self._moves * after).sum(axis=1, keepdims=True)).T @ after
-        return counts * self._moves
+        at = np.flatnonzero(self._follows)
+        before, after = self._forward[at - 1], self._emissions[at] * self._backward[at]
+        return (before / (before @ self._moves * after).sum(axis=1, keepdims=True)).T @ after * self._moves
+
+    def _from_before(self, at: np.ndarray) -> np.ndarray:
+        return _normalized(self._forward.take(at - 1, 0) @ self._moves * self._emissions.take(at, 0))
+
+    def _from_after(self, at: np.ndarray) -> np.ndarray:
+        return _normalized(self._emissions.take(at + 1, 0) * self._backward.take(at + 1, 0) @ self._moves.T)
 
 
 def train_language_model(docs: DataFrame, bound: SampleBound = SampleBound(4_000, 6_000_000)) -> LanguageModel:
@@ -163,11 +183,13 @@ def _lettered_words(texts: pa.Array) -> tuple[Ragged, Ragged, np.ndarray]:
     return spellings, words.codes.where(lettered), words.codes.positions[lettered]
 
 
-def _chain_starts(codes: Ragged) -> np.ndarray:
-    counts = -(-codes.lengths // CHAIN_WORDS)
-    chains = Ragged.ranges(np.zeros_like(counts), counts)
-    text = chains.owners
-    return np.append(codes.starts[text] + chains.values * codes.lengths[text] // counts[text], len(codes.values))
+def _carry(messages: np.ndarray, compute: Callable, at: np.ndarray, step: int, goes_on: np.ndarray) -> None:
+    """Compute the messages ``at`` anew, then those a ``step`` beyond each that changed where its chain ``goes_on``."""
+    while len(at):
+        corrected = compute(at)
+        changed = (np.abs(corrected - messages[at]) > _ROUNDING * corrected).any(axis=1)
+        messages[at] = corrected
+        at = at[changed & goes_on[at]] + step
 
 
 def _normalized(rows: np.ndarray) -> np.ndarray:

@@ -27,7 +27,9 @@ def test_a_sample_is_balanced_bounded_and_independent_of_partitioning(spark):
     assert draw_sample(docs.repartition(7), labels, SampleBound(rows=60, text_bytes=1_000)).labels == sample.labels[:60]
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("stretch", [1, 2, 3, language.STRETCH_WORDS])
+def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch, stretch):
+    monkeypatch.setattr(language, "STRETCH_WORDS", stretch)
     chance = np.random.default_rng(0)
     emissions, transitions, starts = chance.random((8, 3)), chance.normal(size=(3, 3)), np.array([0, 4, 5, 8])
     marginals, pairs = np.zeros((8, 3)), np.zeros((3, 3))
@@ -42,6 +44,13 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert np.allclose(chains.marginals(), marginals) and np.allclose(chains.expected_transitions(), pairs)
 
 
+def test_one_telling_word_reaches_both_ends_of_a_long_chain_and_no_other_chain():
+    emissions = np.ones((3_020, 2))
+    emissions[1_500, 0] = 1e-9
+    marginals = language.Chains(emissions, 15 * np.eye(2), np.array([0, 10, 10, 3_010, 3_020])).marginals()[:, 1]
+    assert marginals[10:3_010].min() > 0.99 and np.allclose([*marginals[:10], *marginals[3_010:]], 0.5)
+
+
 def test_words_of_code_switched_text_get_their_own_language(spark):
     labels = [*list(SYLLABLES) * 10, None, "aa"]
     texts = [prose(seed, 80, SYLLABLES[name]) for seed, name in enumerate(labels[:-2])] + ["unlabelled", None]
