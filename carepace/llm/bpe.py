@@ -33,7 +33,7 @@ from carepace.llm.words import running_sum
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A task remembers the ids of about this many distinct pre-tokens.
-CACHED_PRETOKENS = 300_000
+CACHED_PRETOKENS = 100_000
 
 # Byte b is written as the letter U+0100 + b. None of them is white space or has a meaning to SentencePiece.
 _ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))

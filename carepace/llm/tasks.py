@@ -18,8 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from carepace.llm.corpus import whole_text
 
 # Spark hands Python batches of about this size. Texts are then worked on in slices, as their arrays are much larger.
-BATCH_BYTES = 8 * 1024 * 1024
-SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 768 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OUTPUT_ROWS = 10_000
@@ -37,10 +37,14 @@ def readable_text() -> Column:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts, about every ``SLICE_BYTES``."""
+    """Cut a batch between texts, about every ``SLICE_BYTES``.
+
+    After the last slice, Arrow gives back the memory that it has freed. A worker outlives its task and would keep it.
+    """
     piece = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
     cuts = np.flatnonzero(np.diff(piece)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def of_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
