@@ -79,14 +79,25 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: ResultColumns)
 
     ``findings`` must be stored and hold each ``KEY`` at most once. A null id matches a null id.
     """
-    key, found = _unused_name(), _unused_name()
-    packed = findings.select(F.struct(*KEY).alias(key), F.struct(*findings.drop(*KEY).columns).alias(found))
+    found = _unused_name()
+    joined = _join_findings(docs, findings, "left", F.struct(*findings.drop(*KEY).columns).alias(found))
+    return joined.withColumns(results(F.col(found))).drop(found)
+
+
+def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The documents that have no row in ``findings``, which must be as for ``with_findings``."""
+    return _join_findings(docs, findings, "left_anti")
+
+
+def _join_findings(docs: DataFrame, findings: DataFrame, how: str, *taken: Column) -> DataFrame:
+    key = _unused_name()
+    packed = findings.select(F.struct(*KEY).alias(key), *taken)
     keyed = docs.withColumn(key, F.struct(*_key_columns()))
     if is_small(findings):
-        joined = keyed.join(F.broadcast(packed), key, "left")
+        joined = keyed.join(F.broadcast(packed), key, how)
     else:
-        joined = keyed.join(packed, key, "left") if _hot_id_test(docs) is None else lookup(keyed, packed, [key])
-    return joined.withColumns(results(F.col(found))).drop(key, found)
+        joined = keyed.join(packed, key, how) if _hot_id_test(docs) is None else lookup(keyed, packed, [key], how)
+    return joined.drop(key)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

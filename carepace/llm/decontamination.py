@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepace.llm.corpus import KEY, keyed_texts, lower_ascii, store, whole_text, with_findings
+from carepace.llm.corpus import KEY, keyed_texts, lower_ascii, store, whole_text, with_findings, without_findings
 from carepace.operators.skew import lookup
 from carepace.session import releasing_steps
 
@@ -42,20 +42,37 @@ def find_contamination(
     windows occur, and ``contaminated``. Null, empty and wordless texts match nothing, on either side. An item without
     an id causes hits but is not listed. Every row is judged on its own text, even if its id is null or repeated.
     """
-    texts = keyed_texts(docs)
     with releasing_steps(docs.sparkSession):
         item_windows = store(_item_windows(benchmark, window_words))
-        windows = item_windows.select("phrase", "length", F.least("length", F.lit(shingle_words)).alias("width"))
-        size, widths = windows.agg(F.sum(F.octet_length("phrase") + _ENTRY_BYTES), F.collect_set("width")).first()
-        blocks = math.ceil((size or 1) / BLOCK_BYTES)
-        block = F.pmod(F.xxhash64("phrase"), F.lit(blocks))
-
-        shingles = _document_shingles(texts, sorted(widths) or [shingle_words])
-        found = (store(_occurrences(shingles, windows.where(block == index).distinct())) for index in range(blocks))
-        findings = store(_per_document(reduce(DataFrame.unionByName, found), item_windows), keep=True)
+        findings = store(_per_document(_search(docs, item_windows, shingle_words), item_windows), keep=True)
     return with_findings(docs, findings, _verdict)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, shingle_words: int = 3
+) -> DataFrame:
+    """The rows, unchanged, that ``find_contamination`` would call clean.
+
+    Only the keys of contaminated documents are joined back, so no text is shuffled while those fit a broadcast.
+    """
+    with releasing_steps(docs.sparkSession):
+        occurrences = _search(docs, store(_item_windows(benchmark, window_words)), shingle_words)
+        contaminated = store(occurrences.where(F.col("phrase").isNotNull()).select(*KEY).distinct(), keep=True)
+    return without_findings(docs, contaminated)
+
+
+def _search(docs: DataFrame, item_windows: DataFrame, shingle_words: int) -> DataFrame:
+    """The stored ``_occurrences`` of all windows, searched for block by block."""
+    windows = item_windows.select("phrase", "length", F.least("length", F.lit(shingle_words)).alias("width"))
+    size, widths = windows.agg(F.sum(F.octet_length("phrase") + _ENTRY_BYTES), F.collect_set("width")).first()
+    blocks = math.ceil((size or 1) / BLOCK_BYTES)
+    block = F.pmod(F.xxhash64("phrase"), F.lit(blocks))
+
+    shingles = _document_shingles(keyed_texts(docs), sorted(widths) or [shingle_words])
+    found = (store(_occurrences(shingles, windows.where(block == index).distinct())) for index in range(blocks))
+    return reduce(DataFrame.unionByName, found)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(text, blanked=SEPARATORS), " "), "")
 

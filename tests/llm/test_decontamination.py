@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from carepace.llm import decontamination
-from carepace.llm.decontamination import find_contamination
+from carepace.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import by_id, corpus, prose, rows_keeping_clashing_columns, with_clashing_columns
 
 ITEMS = [
@@ -49,6 +49,10 @@ def test_words_inside_any_window_are_hit(spark, monkeypatch, block_bytes):
     assert Counter(found) == Counter(cases)
     assert all(row["n_hit"] == len(row["hit_words"]) and row["contaminated"] == (row["n_hit"] > 0) for row in rows)
 
+    clean = drop_contaminated(docs, items(spark, ITEMS), window_words=4)
+    kept = [(row["doc_id"], row["text"]) for row in rows_keeping_clashing_columns(clean)]
+    assert clean.dtypes == docs.dtypes and Counter(kept) == Counter(case[:2] for case in cases if not case[3])
+
 
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     docs = corpus(spark, [f"{prose(1, 200_000)} {prose(2, 12)}"])
@@ -57,3 +61,4 @@ def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert by_id(find_contamination(corpus(spark, ["some words"]), items(spark, [])), "contaminated") == {0: False}
+    assert by_id(drop_contaminated(corpus(spark, ["some words"]), items(spark, [])), "text") == {0: "some words"}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carepace.llm import corpus as shared
 from carepace.llm.corpus import KEY, keyed_texts, store, with_findings
-from carepace.llm.decontamination import find_contamination
+from carepace.llm.decontamination import drop_contaminated, find_contamination
 from carepace.llm.jaccard import group_near_duplicates
 from carepace.llm.lines import drop_common_lines
 from carepace.llm.substrings import remove_repeated_passages
@@ -62,3 +62,9 @@ def find_the_text(docs: DataFrame) -> DataFrame:
 def test_every_repeat_comes_back_with_its_result(spark, operator, column, of_repeats, of_others):
     found = values(operator(flooded(spark, 5)), "doc_id", column)
     assert Counter(found) == Counter([(5, of_repeats)] * REPEATS + of_others)
+
+
+@pytest.mark.parametrize("hot_id", [5, None])
+def test_contaminated_repeats_go_without_the_clean_row_of_their_id(spark, hot_id):
+    clean = drop_contaminated(flooded(spark, hot_id), corpus(spark, [TEXT]).withColumnRenamed("doc_id", "item_id"))
+    assert values(clean, "doc_id", "text") == [(2, prose(2, 60)), (hot_id, prose(3, 60))]
