@@ -49,8 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a window of a benchmark item. Null and empty texts stay."""
-    found = decontamination.find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select("row.*")
+    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
