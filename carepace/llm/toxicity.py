@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepace.llm.corpus import join_stored, store
 from carepace.llm.tasks import of_text
-from carepace.llm.training import MAX_CLASSES, Adam, SampleBound, draw_sample, sigmoid
+from carepace.llm.training import Adam, SampleBound, draw_sample, sigmoid
 from carepace.llm.words import DIGIT, Words, scramble
 from carepace.operators.skew import lookup
 
@@ -119,8 +120,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", of_text(docs.sparkSession, model.score, "double"))
 
 
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> dict[str, float]:
-    """For each ``lang``, the threshold on ``toxicity`` with the best F1 score over all its labelled documents.
+def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> DataFrame:
+    """A stored table of each ``lang`` and the ``toxicity_threshold`` with the best F1 over all its labelled documents.
 
     Of equally good thresholds, the nearest to the default wins. A language needs ``min_examples`` of either class.
     """
@@ -138,15 +139,15 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     )
     order = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "threshold")
     best = results.where(F.col("examples") >= min_examples).withColumn("nth", F.row_number().over(order))
-    return dict(best.where("nth = 1").orderBy(F.desc("examples"), "lang").select("lang", "threshold").take(MAX_CLASSES))
+    return store(best.where("nth = 1").select("lang", F.col("threshold").alias("toxicity_threshold")))
 
 
-def flag_toxic(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add the ``toxicity_threshold`` of each row's ``lang``, the default if null or unlisted, and ``is_toxic``."""
-    by_language = F.create_map(*(F.lit(value) for entry in thresholds.items() for value in entry))
-    own = F.try_element_at(by_language.cast("map<string, double>"), F.col("lang").cast("string"))
-    threshold = F.coalesce(own, F.lit(DEFAULT_THRESHOLD))
-    return scored.withColumns({"toxicity_threshold": threshold, "is_toxic": F.col("toxicity") >= threshold})
+    rows = scored.drop("toxicity_threshold")
+    threshold = F.coalesce("toxicity_threshold", F.lit(DEFAULT_THRESHOLD)).alias("toxicity_threshold")
+    matched = join_stored(rows, thresholds, ["lang"], "left").select(rows["*"], threshold)
+    return matched.withColumn("is_toxic", F.col("toxicity") >= F.col("toxicity_threshold"))
 
 
 def _word_hashes(words: Words) -> np.ndarray:

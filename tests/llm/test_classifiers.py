@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carepace.llm import corpus as shared
 from carepace.llm import language, quality, toxicity
 from carepace.llm.training import SampleBound, draw_sample
 from tests.llm.support import corpus, prose, rows_keeping_clashing_columns, with_clashing_columns
@@ -90,11 +91,23 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
     rows = [(number, *group) for number, group in enumerate(groups * 10)]
     scored = spark.createDataFrame(rows, "doc_id long, lang string, toxicity double, toxic int")
     thresholds = toxicity.calibrate_thresholds(scored, scored)
-    assert thresholds == {"aa": 0.3, "bb": 0.71}
+    assert values(thresholds, "lang", "toxicity_threshold") == [("aa", 0.3), ("bb", 0.71)]
     flagged = toxicity.flag_toxic(scored.where("doc_id < 6"), thresholds)
     assert values(flagged.where("is_toxic"), "doc_id") == [1, 3, 5]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [shared.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_no_language_goes_without_its_threshold_however_many_there_are(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(shared, "BROADCAST_BYTES", broadcast_bytes)
+    columns = "id AS doc_id", "string(id DIV 2) AS lang", "IF(id % 2 = 1, 0.305D, 0.05D) AS toxicity", "id % 2 AS toxic"
+    scored = with_clashing_columns(spark.range(3_000).selectExpr(*columns))
+    stale = scored.withColumn("toxicity_threshold", F.lit("replaced"))
+    flagged = toxicity.flag_toxic(stale, toxicity.calibrate_thresholds(scored, scored, min_examples=1))
+    rows = rows_keeping_clashing_columns(flagged)
+    assert flagged.columns == [*scored.columns, "toxicity_threshold", "is_toxic"] and len(rows) == 3_000
+    assert all(row["toxicity_threshold"] == 0.3 and row["is_toxic"] == row["toxic"] for row in rows)
+
+
 def test_the_label_model_recovers_the_accuracies_of_simulated_labellers():
     chance = np.random.default_rng(1)
     on_prose, on_junk = np.array([0.98, 0.9, 0.8, 0.95, 0.7]), np.array([0.6, 0.9, 0.8, 0.7, 0.95])
