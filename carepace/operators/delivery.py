@@ -11,6 +11,7 @@ from carepace.config import Status
 from carepace.functions.contact import OTHER_OBJECTION, contact_objection, is_true
 from carepace.functions.dates import instant
 from carepace.functions.dispatch import is_accepted, is_planned
+from carepace.operators.relational import possibly_among
 from carepace.operators.skew import lookup
 from carepace.sources.catalog import DISPATCH_KEY, PAIR_KEY
 
@@ -72,8 +73,8 @@ def message_results(messages: DataFrame, responses: DataFrame, until: datetime)
     An answer counts if it came after the message's ``released_ts``, and not after ``until``.
     """
     released = messages.groupBy(*PAIR_KEY).agg(F.collect_set(F.struct("week_num", "released_ts")).alias("releases"))
-    known = responses.where(F.col("response_ts") <= instant(until))
-    paired = lookup(known, released, PAIR_KEY, "inner").select("*", F.inline("releases"))
+    known = possibly_among(responses.where(F.col("response_ts") <= instant(until)), messages, PAIR_KEY)
+    paired = lookup(known, released, PAIR_KEY, "inner", skewed_like=responses).select("*", F.inline("releases"))
     following = paired.where(F.col("response_ts") > F.col("released_ts"))
     return following.groupBy(*DISPATCH_KEY).agg(_result(F.bool_or(is_accepted())))
 

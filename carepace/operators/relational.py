@@ -7,6 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepace.session import input_bytes
+
+# Less input than this is shuffled sooner than a filter for it is built.
+UNFILTERED_BYTES = 8 * 1024 * 1024
+
+# A key filter has at most 2**19 words of 64 bits. With three million keys it lets about 2 % of the other rows pass.
+FILTER_WORD_BITS = 19
+
 
 def newest_first(times: Sequence[str], ties: Sequence[str] = ()) -> list[Column]:
     """Order by ``times`` descending, then by ``ties`` ascending, so that the order of the input never decides."""
@@ -27,6 +35,24 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], count_name: str = "dup_
     return rows.groupBy(*keys).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and some others, found without shuffling ``rows``.
+
+    This is a Bloom filter to put before an exact join. Its size is bounded: more keys only let more rows pass.
+    """
+    if input_bytes(rows) < UNFILTERED_BYTES:
+        return rows
+    digest = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    word = F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS)
+    bits = F.lit(0)
+    for shift in (0, 6, 12):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_marked, "left_semi")
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows replace the target rows with their key or are added. The source must hold each key once."""
     return target.join(source, list(keys), "left_anti").unionByName(source).select(target.columns)

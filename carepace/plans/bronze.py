@@ -16,7 +16,7 @@ from carepace.session import materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.catalog import TableSpec
 from carepace.sources.landing import LANDED_FEEDS, LandedFeed, accepted_rows, rejected_lines
-from carepace.sources.warehouse import Warehouse, label_for, new_label, stored_job
+from carepace.sources.warehouse import MAX_PROBED_KEYS, Warehouse, label_for, new_label, stored_job
 
 
 def land_rows(
@@ -49,8 +49,8 @@ def load_feed(warehouse: Warehouse, feed: LandedFeed, records: DataFrame) -> Non
         claimed = lookup(records, claims.read_labelled(label), ["_source_file"], "left_semi")
         store_records(warehouse, feed, materialize(claimed), label)
 
-    unseen = materialize(lookup(records, claims.read(), ["_source_file"], "left_anti") if claims.exists() else records)
-    if unseen.isEmpty():
+    unseen = _of_new_files(records, claims.read()) if claims.exists() else records
+    if unseen is None or (unseen := materialize(unseen)).isEmpty():
         warehouse[feed.table].create()
         return
     label = new_label()
@@ -84,6 +84,20 @@ def screen_payloads(warehouse: Warehouse, copy_accepted_payloads: bool = True) -
     return screened.read()
 
 
+def _of_new_files(records: DataFrame, loaded: DataFrame) -> DataFrame | None:
+    """The records of the files that are not among ``loaded``, or ``None`` if there is no such file.
+
+    The names are compared first. Spark applies a list of the new ones' hashes as it reads, so the lines of the other
+    files are neither shuffled nor parsed.
+    """
+    names = records.select("_source_file").distinct().join(loaded, "_source_file", "left_anti")
+    hashes = [str(value) for (value,) in names.select(F.xxhash64("_source_file")).take(MAX_PROBED_KEYS + 1)]
+    if not hashes:
+        return None
+    new = records if len(hashes) > MAX_PROBED_KEYS else records.where(f"xxhash64(_source_file) IN ({','.join(hashes)})")
+    return lookup(new, loaded, ["_source_file"], "left_anti")
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     """Condensing Bronze only merges small files. Every row stays."""
     return rows

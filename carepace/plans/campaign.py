@@ -19,7 +19,7 @@ from carepace.operators.patients import with_priority
 from carepace.operators.selection import PATIENT_COLUMNS, plan_week
 from carepace.plans import bronze, gates, gold, sending, silver
 from carepace.plans.sending import Feedback
-from carepace.session import materialize, run_together
+from carepace.session import COMPACT_TIMESTAMPS, materialize, run_together, using_settings
 from carepace.sources import catalog
 from carepace.sources.catalog import DISPATCH_KEY
 from carepace.sources.inline import inline_table
@@ -70,10 +70,11 @@ def run_campaign(
     """
     if feedback and safeguards.tier_floor is not None:
         raise ValueError("a send cycle admits VIPs first, so it cannot keep a floor for another tier")
-    for step in _steps(warehouse, run, landed or {}, week_updates, safeguards, feedback):
-        log.info("%s week %d: finished %s", run.campaign_id, run.week, step)
-        if step == stop_after:
-            return True
+    with using_settings(warehouse.spark, COMPACT_TIMESTAMPS):
+        for step in _steps(warehouse, run, landed or {}, week_updates, safeguards, feedback):
+            log.info("%s week %d: finished %s", run.campaign_id, run.week, step)
+            if step == stop_after:
+                return True
     log.error("%s week %d: halted by a quality gate; nothing was sent", run.campaign_id, run.week)
     return False
 

@@ -51,9 +51,13 @@ def bronze_gate(warehouse: Warehouse, run_time: datetime) -> Verdict:
     """Check the raw feeds and copy the rows that lack keys to side tables. Bronze itself is left as it is."""
 
     def quarantine(source: TableSpec, keys: Sequence[str], side_table: TableSpec) -> None:
-        source_label = label_for(warehouse[source])
-        if not warehouse[side_table].is_at(source_label):
-            warehouse[side_table].replace(warehouse[source].read().where(any_missing(*keys)), source_label)
+        feed, copies = warehouse[source], warehouse[side_table]
+        if copies.is_at(source_label := label_for(feed)):
+            return
+        if (appended := feed.read_appended_since(copies.last_label())) is None:
+            copies.replace(feed.read().where(any_missing(*keys)), source_label)
+        else:
+            copies.append(appended.where(any_missing(*keys)), source_label)
 
     label = label_for(run_time, *warehouse.bronze())
     verdict, *_ = run_together(

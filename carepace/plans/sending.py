@@ -18,6 +18,7 @@ from carepace.functions.dispatch import has_status, is_planned
 from carepace.operators import delivery, vacancies
 from carepace.operators.pacing import week_totals, weeks_containing
 from carepace.operators.patients import with_priority
+from carepace.operators.relational import possibly_among
 from carepace.operators.selection import PATIENT_COLUMNS
 from carepace.operators.skew import lookup
 from carepace.operators.vacancies import LedgerDraft
@@ -176,7 +177,8 @@ def _rechecked(draft: LedgerDraft, universe: DataFrame) -> LedgerDraft:
 
 
 def _answered(rows: DataFrame, responses: DataFrame, by_message: DataFrame | None = None) -> DataFrame:
-    return delivery.merge_send_results(rows, delivery.send_results(responses), by_message)
+    awaited = possibly_among(responses, rows, ["dispatch_id"])
+    return delivery.merge_send_results(rows, delivery.send_results(awaited), by_message)
 
 
 def _withdraw_and_store(warehouse: Warehouse, draft: LedgerDraft, run_time: datetime) -> LedgerDraft:
@@ -194,5 +196,5 @@ def _store(warehouse: Warehouse, draft: LedgerDraft) -> LedgerDraft:
     ledger, working = warehouse[catalog.LEDGER], draft.working.select(catalog.LEDGER.columns)
     is_added = F.col("added_in") > 0
     if not ledger.exists() or not draft.working.where(is_added | ~is_planned()).isEmpty():
-        ledger.rewrite_days(draft.working.where(~is_added), lambda stored: stored.where(~is_planned()).union(working))
+        ledger.exchange_rows(draft.working.where(~is_added), lambda stored: stored.where(~is_planned()), working)
     return draft

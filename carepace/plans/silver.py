@@ -13,7 +13,7 @@ from carepace.functions.priority import days_since_visit
 from carepace.operators import outcomes, patients
 from carepace.operators.history import affected_patients, rows_of
 from carepace.operators.payloads import with_doubted_consent
-from carepace.operators.relational import upsert
+from carepace.operators.relational import possibly_among, upsert
 from carepace.plans.bronze import screen_payloads
 from carepace.session import materialize, run_together
 from carepace.sources import catalog
@@ -28,13 +28,12 @@ _REFRESHABLE = "refreshable_"
 def build_silver(
     warehouse: Warehouse, run_time: datetime, policy: Policy = STANDARD_POLICY, safeguards: Safeguards = NO_SAFEGUARDS
 ) -> None:
-    """Replace curated outcomes, the universe and the scores. A table already built from the same inputs is kept."""
+    """Bring curated outcomes, the universe and the scores up to date. A table built from the same inputs is kept."""
     curated, universe, scores = (warehouse[spec] for spec in catalog.SILVER)
-    raw = warehouse[catalog.RAW_OUTCOMES]
     if safeguards.late_window:
         _curate_within_windows(warehouse, safeguards.late_window, run_time)
-    elif not curated.is_at(outcomes_label := label_for(raw)):
-        curated.replace(outcomes.curate_outcomes(raw.read()), outcomes_label)
+    else:
+        _curate(warehouse)
 
     universe_label = label_for(utc_day(run_time), policy, safeguards.reject_payloads, curated, *warehouse.bronze())
     if not universe.is_at(universe_label):
@@ -52,6 +51,20 @@ def _universe(warehouse: Warehouse, run_date: date, policy: Policy, reject_paylo
     return with_doubted_consent(patients.patient_universe(accepted, run_date, policy, events), screened)
 
 
+@stored_job
+def _curate(warehouse: Warehouse) -> None:
+    """Fold in the deliveries that Bronze has gained since the last build, or curate all if those cannot be told."""
+    raw, curated = warehouse[catalog.RAW_OUTCOMES], warehouse[catalog.OUTCOMES]
+    if curated.is_at(label := label_for(raw)):
+        return
+    appended = raw.read_appended_since(curated.last_label())
+    if appended is None:
+        curated.replace(outcomes.curate_outcomes(raw.read()), label)
+        return
+    known = possibly_among(curated.read(), appended, ["event_id"])
+    _apply_changes(warehouse, materialize(outcomes.version_changes(known, outcomes.clean_outcomes(appended))), label)
+
+
 def _curate_within_windows(warehouse: Warehouse, window: LateWindow, run_time: datetime) -> None:
     """Curate the events that came in time, and set the others aside.
 
@@ -161,7 +174,11 @@ def _store_newest_rows(warehouse: Warehouse, feeds: Feeds) -> None:
 
 
 def _store_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add the new versions, rewriting only the days that lose an event to a correction."""
     if not changes.isEmpty():
-        winners, losers = outcomes.new_versions(changes), changes.where(F.col("sign") == -1)
-        warehouse[catalog.OUTCOMES].rewrite_days(losers, lambda stored: upsert(stored, winners, ["event_id"]))
+        _apply_changes(warehouse, changes)
+
+
+def _apply_changes(warehouse: Warehouse, changes: DataFrame, label: str | None = None) -> None:
+    """Add the new versions, rewriting only the days that lose an event to a correction."""
+    winners, losers = outcomes.new_versions(changes), changes.where(F.col("sign") == -1)
+    warehouse[catalog.OUTCOMES].supersede(losers, winners, ["event_id"], label)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's default of twelve bytes a timestamp is slower to write and to read, and gives row groups no statistics.
+COMPACT_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Results do not depend on any of these; they concern speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,7 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **COMPACT_TIMESTAMPS,
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

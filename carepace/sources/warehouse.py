@@ -36,12 +36,18 @@ from carepace.sources.inline import inline_table
 # With less input than this no day can overload a task, and a write is bound by the number of files it opens.
 SMALL_WRITE_BYTES = 16 * 1024 * 1024
 
+# When a day is rewritten, its files below this size are merged with the added rows. Larger ones are not shuffled.
+SMALL_FILE_BYTES = 512 * 1024
+
 # A log is condensed once a reader would have to combine this many writes.
 MAX_LOG_WRITES = 32
 
 # Up to this many keys are looked up by broadcasting them. More than that are joined to the table by a shuffle.
 MAX_PROBED_KEYS = 50_000
 
+# Up to this many replaced rows are struck out by broadcasting their keys, and more than that by a shuffle.
+MAX_STRUCK_KEYS = 500_000
+
 _FULL, _APPEND, _DAYS, _SINCE = "full", "append", "days", "since"
 _BUCKET, _BUCKET_BITS = "key_bucket", 20
 _DAY_LIST = "_DAYS"
@@ -136,6 +142,17 @@ class Table:
         newest, *_ = self._writes(label)
         return self._scan([newest.folder]).select(self.spec.columns)
 
+    def read_appended_since(self, label: str | None) -> DataFrame | None:
+        """The rows appended since ``label_for(self)`` was ``label``, or ``None`` unless appends alone have followed."""
+        folders: list[str] = []
+        for write in self._live_writes():
+            if folders and label_for((self.spec.name, write.label)) == label:
+                return self._open(folders).select(self.spec.columns)
+            if write.kind != _APPEND:
+                break
+            folders.append(write.folder)
+        return None
+
     def create(self) -> None:
         """Store the initial rows, or an empty table, unless the table is already stored."""
         if not self.exists():
@@ -170,18 +187,43 @@ class Table:
             self._condense(live, condense)
         self.append(rows, label)
 
-    def rewrite_days(self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite_days(
+        self, outdated: DataFrame, change: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
         """Replace the days on which ``outdated`` rows lie by what ``change`` makes of them, leaving the others unread.
 
         ``outdated`` must cover every stored row that ``change`` alters or removes. Added rows may lie on any day.
         """
         if not self.exists():
-            self.replace(change(self.read()))
+            self.replace(change(self.read()), label)
             return
-        days, write = self._days_of(outdated), self._next_write(_DAYS, None)
-        self._folder.create_text(f"{write.folder}/{_DAY_LIST}", "\n".join(days))
+        days, write = self._start_rewrite(outdated, label)
         self._save(change(self._read_days(days)), write)
 
+    def exchange_rows(
+        self, outdated: DataFrame, keep: Callable[[DataFrame], DataFrame], added: DataFrame, label: str | None = None
+    ) -> None:
+        """``rewrite_days`` for a change that drops rows by ``keep``, which must not shuffle, and puts in ``added``.
+
+        What stays of a large file is in order already, so the task that reads it writes it out again.
+        """
+        added = conform(added, self.spec)
+        if not self.exists() or input_bytes(self.read()) < SMALL_WRITE_BYTES:
+            self.rewrite_days(outdated, lambda stored: keep(stored).unionByName(added), label)
+            return
+        days, write = self._start_rewrite(outdated, label)
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        loose, arranged = (keep(self._read_days(days, files)) for files in (is_small, ~is_small))
+        self._save(loose.unionByName(added), write, arranged)
+
+    def supersede(self, outdated: DataFrame, added: DataFrame, keys: list[str], label: str | None = None) -> None:
+        """Put ``added`` in place of the stored rows ``outdated``, which their ``keys`` tell from all others."""
+        struck = outdated.select(keys)
+        if struck.count() <= MAX_STRUCK_KEYS:
+            self.exchange_rows(outdated, lambda rows: rows.join(F.broadcast(struck), keys, "left_anti"), added, label)
+        else:
+            self.rewrite_days(outdated, lambda rows: rows.join(struck, keys, "left_anti").unionByName(added), label)
+
     def superseded_paths(self) -> list[str]:
         """Folders of earlier or abandoned writes that no new reader will open, for a retention job to remove."""
         live = {folder.split("/")[0] for folder in self._live_folders()}
@@ -204,8 +246,13 @@ class Table:
     def _days_of(self, rows: DataFrame) -> list[str]:
         return [day for (day,) in rows.select(_day_name(utc_date(self.spec.day_of))).distinct().collect()]
 
-    def _read_days(self, days: list[str]) -> DataFrame:
-        wanted = _day_name(F.col(self.spec.day_column)).isin(days)
+    def _start_rewrite(self, outdated: DataFrame, label: str | None) -> tuple[list[str], _Write]:
+        days, write = self._days_of(outdated), self._next_write(_DAYS, label)
+        self._folder.create_text(f"{write.folder}/{_DAY_LIST}", "\n".join(days))
+        return days, write
+
+    def _read_days(self, days: list[str], files: Column | bool = True) -> DataFrame:
+        wanted = _day_name(F.col(self.spec.day_column)).isin(days) & files
         return self._scan(self._live_folders()).where(wanted).select(self.spec.columns)
 
     def _attempts(self) -> list[_Write]:
@@ -249,20 +296,22 @@ class Table:
         """Open the folders, listing their files only once for as long as the same ones are asked for."""
         with self._listing:
             if folders != self._scanned_folders:
-                day = {self.spec.day_column: catalog.DATE} if self.spec.day_of else {}
-                bucket = {_BUCKET: catalog.LONG} if self.spec.keyed_by else {}
-                self._scanned = self.spark.read.load(
-                    [f"{self._folder.path}/{folder}" for folder in folders],
-                    format=self.spec.format,
-                    schema=catalog.schema(self.spec.schema, **bucket, write=catalog.TEXT, **day),
-                    basePath=self._folder.path,
-                )
-                self._scanned_folders = folders
+                self._scanned, self._scanned_folders = self._open(folders), folders
             return self._scanned
 
-    def _save(self, rows: DataFrame, write: _Write) -> None:
-        partition = self.spec.day_column or self.spec.split_by
-        writer = lay_out(rows, self.spec).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def _open(self, folders: list[str]) -> DataFrame:
+        day = {self.spec.day_column: catalog.DATE} if self.spec.day_of else {}
+        bucket = {_BUCKET: catalog.LONG} if self.spec.keyed_by else {}
+        return self.spark.read.load(
+            [f"{self._folder.path}/{folder}" for folder in folders],
+            format=self.spec.format,
+            schema=catalog.schema(self.spec.schema, **bucket, write=catalog.TEXT, **day),
+            basePath=self._folder.path,
+        )
+
+    def _save(self, rows: DataFrame, write: _Write, arranged: DataFrame | None = None) -> None:
+        partition, laid_out = self.spec.day_column or self.spec.split_by, lay_out(rows, self.spec, arranged)
+        writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(f"{self._folder.path}/{write.folder}", self.spec.format, "append", partition)
 
 
@@ -311,11 +360,12 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(spec.columns).to(spec.schema)
 
 
-def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def lay_out(rows: DataFrame, spec: TableSpec, arranged: DataFrame | None = None) -> DataFrame:
     """Conform rows to the table's schema and arrange them by day, sorted by the clustering columns.
 
     Rebalancing lets Spark cut a heavy day into many files and write light days together. A table that is looked up
-    by key is sorted by the key's hash bucket instead, so that each row group covers few buckets.
+    by key is sorted by the key's hash bucket instead, so that each row group covers few buckets. Further rows that
+    come straight from the table's day files may be given as ``arranged``, and stay in their tasks.
     """
     rows = conform(rows, spec)
     if spec.keyed_by:
@@ -328,6 +378,8 @@ def lay_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
         spread = dated.repartition(rows.sparkSession.sparkContext.defaultParallelism, spec.day_column)
     else:
         spread = dated.hint("rebalance", spec.day_column)
+    if arranged is not None:
+        spread = conform(arranged, spec).withColumn(spec.day_column, utc_date(spec.day_of)).union(spread)
     return spread.sortWithinPartitions(spec.day_column, *spec.cluster_by)
 
 
