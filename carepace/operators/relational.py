@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepace.session import input_bytes
+from carepace.session import input_bytes, materialize
 
 # Less input than this is shuffled sooner than a filter for it is built.
 UNFILTERED_BYTES = 8 * 1024 * 1024
@@ -42,17 +42,38 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     """
     if input_bytes(rows) < UNFILTERED_BYTES:
         return rows
-    digest = F.xxhash64(*(F.col(name).cast("string") for name in keys))
-    word = F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS)
+    return _filtered(rows, keys, wanted.select(_digest(keys).alias("_digest")), "left_semi")
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs once, and all the others. Only hashes of the keys are shuffled to tell them apart.
+
+    The rows of one key are never parted.
+    """
+    repeated = materialize(duplicate_keys(rows.select(_digest(keys).alias("_digest")), ["_digest"]))
+    return _filtered(rows, keys, repeated, "left_anti"), _filtered(rows, keys, repeated, "left_semi")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Source rows replace the target rows with their key or are added. The source must hold each key once."""
+    return target.join(source, list(keys), "left_anti").unionByName(source).select(target.columns)
+
+
+def _digest(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
+
+
+def _filter_place(digest: Column) -> tuple[Column, Column]:
+    """The word of a key filter that stands for a hash, and its three bits in that word."""
     bits = F.lit(0)
     for shift in (0, 6, 12):
         place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_marked, "left_semi")
+    return F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS), bits
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows replace the target rows with their key or are added. The source must hold each key once."""
-    return target.join(source, list(keys), "left_anti").unionByName(source).select(target.columns)
+def _filtered(rows: DataFrame, keys: Sequence[str], digests: DataFrame, how: str) -> DataFrame:
+    marked_word, marked_bits = _filter_place(F.col("_digest"))
+    words = digests.groupBy(marked_word.alias("_word")).agg(F.bit_or(marked_bits).alias("_bits"))
+    word, bits = _filter_place(_digest(keys))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)

@@ -94,10 +94,11 @@ def _steps(
     gold.merge_calendar(warehouse, week_updates)
     _update_ledger(warehouse, run, safeguards, feedback)
     yield Step.LEDGER_APPEND
+    curated = warehouse[catalog.OUTCOMES]
     verdict, _ = run_together(
         warehouse.spark,
         lambda: gates.gold_gate(warehouse, run.run_time, run.policy),
-        lambda: gold.merge_appointments(warehouse, warehouse[catalog.OUTCOMES].read()),
+        lambda: gold.merge_appointments(warehouse, curated.read(), label_for(curated)),
     )
     if not verdict.blocked_campaigns().where(in_campaign(run)).isEmpty():
         return

@@ -73,21 +73,27 @@ def plan_with_tier_floor(warehouse: Warehouse, scored: DataFrame, run: CampaignR
 
 
 @stored_job
-def merge_appointments(warehouse: Warehouse, outcomes: DataFrame) -> None:
-    """Merge curated bookings, moves and cancellations into the facts; no fact is ever removed."""
-    _merge(warehouse[catalog.APPOINTMENTS], materialize(appointment_events(outcomes)), ["outcome_id"])
+def merge_appointments(warehouse: Warehouse, outcomes: DataFrame, label: str | None = None) -> None:
+    """Merge curated bookings, moves and cancellations into the facts; no fact is ever removed.
 
+    ``label`` names this version of the outcomes. Facts that were last written from it are up to date already.
+    """
+    facts = warehouse[catalog.APPOINTMENTS]
+    if label is None or not facts.is_at(label):
+        _merge(facts, materialize(appointment_events(outcomes)), ["outcome_id"], label)
 
-def _merge(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
+
+def _merge(table: Table, source: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
     """Upsert into a stored table, writing only the days that change, and nothing if none does."""
     stored = table.read()
     if not table.exists():
-        table.replace(upsert(stored, source, keys))
+        table.replace(upsert(stored, source, keys), label)
         return
     changed = materialize(source.select(stored.columns).subtract(stored))
     if changed.isEmpty():
         return
     if table.spec.day_of:
-        table.rewrite_days(stored.join(changed, list(keys), "left_semi"), lambda rows: upsert(rows, changed, keys))
+        outdated = stored.join(changed, list(keys), "left_semi")
+        table.rewrite_days(outdated, lambda rows: upsert(rows, changed, keys), label)
     else:
-        table.replace(upsert(stored, changed, keys))
+        table.replace(upsert(stored, changed, keys), label)

@@ -13,13 +13,16 @@ from carepace.functions.priority import days_since_visit
 from carepace.operators import outcomes, patients
 from carepace.operators.history import affected_patients, rows_of
 from carepace.operators.payloads import with_doubted_consent
-from carepace.operators.relational import possibly_among, upsert
+from carepace.operators.relational import possibly_among, split_off_repeats, upsert
 from carepace.plans.bronze import screen_payloads
-from carepace.session import materialize, run_together
+from carepace.session import input_bytes, materialize, run_together
 from carepace.sources import catalog
 from carepace.sources.feeds import Feeds
 from carepace.sources.inline import inline_table
-from carepace.sources.warehouse import Warehouse, label_for, new_label, stored_job
+from carepace.sources.warehouse import Table, Warehouse, label_for, new_label, stored_job
+
+# From this size on, finding the redelivered events first costs less than shuffling all of Bronze's outcomes.
+LARGE_FEED_BYTES = 64 * 1024 * 1024
 
 # Begins the label of a universe with which the tables of newest rows are in step.
 _REFRESHABLE = "refreshable_"
@@ -59,12 +62,21 @@ def _curate(warehouse: Warehouse) -> None:
         return
     appended = raw.read_appended_since(curated.last_label())
     if appended is None:
-        curated.replace(outcomes.curate_outcomes(raw.read()), label)
+        _curate_all(raw, curated, label)
         return
     known = possibly_among(curated.read(), appended, ["event_id"])
     _apply_changes(warehouse, materialize(outcomes.version_changes(known, outcomes.clean_outcomes(appended))), label)
 
 
+def _curate_all(raw: Table, curated: Table, label: str) -> None:
+    """Bronze is laid out like the curated table, so an event that was delivered only once need not be moved."""
+    if not raw.exists() or input_bytes(raw.read()) < LARGE_FEED_BYTES:
+        curated.replace(outcomes.curate_outcomes(raw.read()), label)
+        return
+    once, others = split_off_repeats(raw.read(), ["event_id"])
+    curated.replace(outcomes.curate_outcomes(others), label, arranged=outcomes.clean_outcomes(once))
+
+
 def _curate_within_windows(warehouse: Warehouse, window: LateWindow, run_time: datetime) -> None:
     """Curate the events that came in time, and set the others aside.
 

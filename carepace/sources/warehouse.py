@@ -158,10 +158,13 @@ class Table:
         if not self.exists():
             self.replace(self.read())
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows`` the whole table, unless the newest write already carries ``label``."""
+    def replace(self, rows: DataFrame, label: str | None = None, arranged: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole table, unless the newest write already carries ``label``.
+
+        A table that is stored by day also takes further rows that are ``arranged`` already, as in ``lay_out``.
+        """
         if label is None or not self.is_at(label):
-            self._save(rows, self._next_write(_FULL, label))
+            self._save(rows, self._next_write(_FULL, label), arranged)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, unless any finished write already carries ``label``."""
@@ -365,7 +368,7 @@ def lay_out(rows: DataFrame, spec: TableSpec, arranged: DataFrame | None = None)
 
     Rebalancing lets Spark cut a heavy day into many files and write light days together. A table that is looked up
     by key is sorted by the key's hash bucket instead, so that each row group covers few buckets. Further rows that
-    come straight from the table's day files may be given as ``arranged``, and stay in their tasks.
+    come straight from day files of the same layout may be given as ``arranged``, and stay in their tasks.
     """
     rows = conform(rows, spec)
     if spec.keyed_by:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepace.operators import outcomes, relational
-from carepace.plans import bronze, campaign, gates, sending, silver
+from carepace.plans import bronze, campaign, gates, gold, sending, silver
 from carepace.sources import catalog
 from carepace.sources import warehouse as storage
 from carepace.sources.landing import OUTCOME_FILES, parse_lines
@@ -129,3 +129,24 @@ def test_a_run_stores_compact_timestamps_and_leaves_the_session_as_it_was(spark,
     (file,) = files_of(warehouse[catalog.RAW_OUTCOMES])
     assert "INT96" not in {column.physical_type for column in pq.ParquetFile(file).schema}
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_a_first_build_shuffles_one_hash_per_event_and_only_the_redelivered_rows(
+    spark, warehouse, tmp_path, large_files, monkeypatch
+):
+    monkeypatch.setattr(silver, "LARGE_FEED_BYTES", 0)
+    again = [event("E0", "moved", "OPT_OUT", 3), event("E1", None, "SENT", 4), HISTORY[2]]
+    once = [event("untidy", "P", " sent "), event("blank", "P", " "), event(None, "P", "SENT")]
+    deliver(warehouse, *HISTORY, *again, *once)
+    log = record(spark, tmp_path, lambda: silver.build_silver(warehouse, october(5)))
+    assert_curated_and_clustered(warehouse)
+    assert log.rows_shuffled() < len(HISTORY) + 100
+
+
+def test_a_repeated_run_does_not_merge_the_same_appointments_again(warehouse, monkeypatch):
+    merges = []
+    monkeypatch.setattr(gold, "appointment_events", lambda rows: merges.append(1) or outcomes.appointment_events(rows))
+    deliver(warehouse, event("booked", "P", "SCHEDULED"))
+    for _ in range(2):
+        assert campaign.run_campaign(warehouse, run_of())
+    assert len(merges) == 1 and values(warehouse[catalog.APPOINTMENTS].read(), "outcome_id") == ["booked"]
