@@ -177,6 +177,8 @@ def test_a_small_batch_on_large_state_moves_few_rows(spark, warehouse, tmp_path,
 
     planned = [dispatch(f"P{number}", "PLANNED", campaign_id=f"C{number}") for number in range(10_000)]
     warehouse[catalog.LEDGER].replace(frame(spark, catalog.LEDGER, planned))
+    calendar = [week(1, 1, 1, row["campaign_id"]) for row in planned]
+    warehouse[catalog.WEEKS].replace(frame(spark, catalog.WEEKS, calendar))
     deliver(10_000, day=1, code=500)
     running = start(warehouse, inbox)
     running.processAllAvailable()
